@@ -1,0 +1,132 @@
+"""Strict parsing and lossless editing of JSON objects, without leaving the JVM."""
+
+import re
+import secrets
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scanmill.functions.numeric import holds
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_STRING_BODY}"'
+_DECIMAL = r"(?i)^[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?|nan)$"
+_INTEGER = r"^[+-]?[0-9]++$"
+
+# A key that no sender can know, and therefore cannot forge.
+_GUARD = f"k{secrets.token_hex(6)}"
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a one-row generator, so that Catalyst cannot copy them into later filters."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Add the struct ``name`` with the given top-level fields of ``text`` as variants.
+
+    The struct is null unless the text is exactly one JSON object. An absent field is SQL null, unlike a JSON
+    null. Bare ``NaN`` and ``Infinity`` are numbers, and the last of a repeated key wins.
+    """
+    members = ", ".join(f"`{field}` variant" for field in fields)
+    return _with_parsed(rows, name, text, f"struct<{members}, {_GUARD} string>")
+
+
+def with_member_types(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``keys`` and ``types``: the top-level keys of an object as written, and the JSON type of each value.
+
+    Both are null unless the text is exactly one JSON object.
+    """
+    # Every string gets a leading "s", which tells "5" from 5 once both are read as text.
+    parsed = _with_parsed(rows, "_members", F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"'), "map<string, string>")
+    return parsed.withColumns(
+        {
+            "keys": F.transform(F.map_keys("_members"), lambda key: F.substr(key, F.lit(2))),
+            "types": F.transform(F.map_values("_members"), _type_of_tagged),
+        }
+    ).drop("_members")
+
+
+def _type_of_tagged(value: Column) -> Column:
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("s"), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def _with_parsed(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
+    """``from_json`` ignores whatever follows the first value, so the text is parsed with a guard behind it."""
+    guarded = F.concat(F.lit(f'{{"{_GUARD}":['), text, F.lit(f',{{"{_GUARD}":""}}]}}'))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+    parsed = evaluate_once(rows, _json=F.from_json(guarded, f"{_GUARD} array<{object_type}>, unreadable string", options))
+    values = F.col("_json")[_GUARD]
+    alone = F.col("_json.unreadable").isNull() & (F.size(values) == 2) & F.get(values, 1)[_GUARD].isNotNull()
+    return evaluate_once(parsed, **{name: F.when(alone & ~_has_odd_infinity(text), F.get(values, 0))}).drop("_json")
+
+
+def _has_odd_infinity(text: Column) -> Column:
+    """Spark also reads ``+INF``, ``-INF`` and ``+Infinity``, which other JSON readers reject."""
+    suspect = text.contains("INF") | text.contains("+I")
+    return suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+I")
+
+
+def string_value(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def number_value(value: Column) -> Column:
+    """The double of a variant that is a JSON number; null for any other."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def coerced_number(value: Column, integer_strings: bool = False) -> Column:
+    """The double of a variant that is a number, a boolean or a numeric string; null for any other."""
+    text = F.regexp_replace(value.cast("string"), r"(?U)^\s++|(?<=\S)\s++$", "")
+    spelled = F.when(text.rlike(_INTEGER if integer_strings else _DECIMAL), F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
+    return F.when(F.schema_of_variant(value) == "STRING", spelled).otherwise(value.try_cast("double"))
+
+
+def members_of(text: Column) -> Column:
+    """The members of a valid JSON object on one line, each followed by a comma: ``"a": 1, "b": 2,``."""
+    one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    # With all line breaks gone, a new one can mark the closing brace.
+    marked = F.concat(F.btrim(one_line, F.lit("{ \t")), F.lit("\n"))
+    return F.ltrim(F.replace(marked, F.lit("}\n"), F.lit(",")), F.lit(","))
+
+
+def object_of(members: Column) -> Column:
+    """The JSON object made of members in the form that :func:`members_of` gives."""
+    return F.concat(F.lit("{"), F.btrim(members, F.lit(", \t")), F.lit("}"))
+
+
+def without_keys(members: Column, keys: Sequence[str]) -> Column:
+    """``members`` without those named by ``keys``. All other text stays as it is, nested objects included."""
+    names = "|".join(map(re.escape, keys))
+    flat = ~(members.contains("{") | members.contains("[") | members.contains("\\"))
+    return F.when(flat, F.regexp_replace(members, rf'"(?:{names})"\s*+:\s*+(?:"[^"]*+"|[^,]*+)\s*+,\s*+', "")).otherwise(
+        _without_nested_keys(members, keys)
+    )
+
+
+def _without_nested_keys(members: Column, keys: Sequence[str]) -> Column:
+    """Walk the text in pieces that each end in a bracket or comma, tracking the depth."""
+    pieces = F.regexp_extract_all(members, F.lit(rf'(?:{_STRING}|\[[^"\[\]{{}}]*+\]|[^"\[\]{{}},]++)*+[\[\]{{}},]'), 0)
+
+    def state(depth: Column, dropping: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), dropping.alias("dropping"), kept.alias("kept"))
+
+    def step(before: Column, piece: Column) -> Column:
+        quoted_key = F.regexp_extract(piece, rf"^\s*+({_STRING})", 1)
+        key = F.get_json_object(F.concat(F.lit("["), quoted_key, F.lit("]")), "$[0]")
+        dropping = F.when((before.depth == 0) & (quoted_key != ""), holds(key.isin(*keys))).otherwise(before.dropping)
+        last = F.right(piece, F.lit(1))
+        depth = before.depth + F.when(last.isin("{", "["), 1).when(last == ",", 0).otherwise(-1)
+        return state(depth, dropping, F.when(dropping, before.kept).otherwise(F.concat(before.kept, piece)))
+
+    return F.aggregate(pieces, state(F.lit(0), F.lit(False), F.lit("")), step, lambda end: end.kept)

@@ -1,0 +1,152 @@
+"""Distance searches within one block of points, as run by a task of :mod:`scanmill.operators.neighbours`.
+
+Points are arrays of shape (3, n). They are split into small boxes, and distances are worked out only between boxes
+that are neither wholly out of reach nor wholly within it.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+_BOX_POINTS = 64
+_MAX_WAITING_LINKS = 2_000_000
+
+
+class Boxes:
+    """Points split at medians into boxes of at most ``_BOX_POINTS``."""
+
+    def __init__(self, xyz: np.ndarray):
+        boxes = list(_split(xyz))
+        self.xyz = xyz
+        self.sizes = np.array([len(box) for box in boxes])
+        self.starts = self.sizes.cumsum() - self.sizes
+        self.order = np.concatenate(boxes)
+        self.low = np.minimum.reduceat(xyz[:, self.order], self.starts, axis=1)
+        self.high = np.maximum.reduceat(xyz[:, self.order], self.starts, axis=1)
+
+    def members(self, chosen: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[chosen]
+        return self.order[np.arange(sizes.sum()) + (self.starts[chosen] - sizes.cumsum() + sizes).repeat(sizes)]
+
+    def enclosed(self, group: np.ndarray, reach: float) -> np.ndarray:
+        """Which boxes lie wholly within reach of every point of ``group``."""
+        low, high = _bounds(group)
+        return _length(np.maximum(self.high - low, high - self.low)) <= reach
+
+    def near(self, group: np.ndarray, reach: float, skip: np.ndarray = np.False_) -> np.ndarray:
+        """The points that may be within reach of ``group``, leaving out the boxes marked in ``skip``."""
+        low, high = _bounds(group)
+        found = self.members((_length(np.maximum(self.low - high, low - self.high).clip(min=0)) <= reach) & ~skip)
+        xyz = self.xyz[:, found]
+        return found[_length(np.maximum(xyz - high, low - xyz).clip(min=0)) <= reach]
+
+
+def count_within(queries: np.ndarray, targets: np.ndarray, radius: float) -> np.ndarray:
+    """For each query, the number of targets at most ``radius`` away."""
+    boxes, counts = Boxes(targets), np.zeros(queries.shape[1], np.int64)
+    for box in _split(queries):
+        group = queries[:, box]
+        enclosed = boxes.enclosed(group, radius)
+        within = _distances(group, targets[:, boxes.near(group, radius, enclosed)]) <= radius
+        counts[box] = np.count_nonzero(within, axis=1) + boxes.sizes[enclosed].sum()
+    return counts
+
+
+def nearest(queries: np.ndarray, targets: np.ndarray, count: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distances to each query's ``count`` nearest targets, and the first target at the least of them.
+
+    A target that is missing or beyond ``radius`` shows as an infinite distance.
+    """
+    boxes = Boxes(targets)
+    distances, closest = np.full((queries.shape[1], count), np.inf), np.zeros(queries.shape[1], np.int64)
+    for box in _split(queries):
+        # A short reach settles most queries and bounds how far the rest have to look.
+        reach = min(radius, np.ptp(queries[:, box], axis=1).max() / 3)
+        while len(box):
+            near = np.sort(boxes.near(queries[:, box], reach))
+            if len(near):
+                matrix, kept = _distances(queries[:, box], targets[:, near]), min(count, len(near))
+                closest[box] = near[matrix.argmin(axis=1)]
+                distances[box, :kept] = np.sort(np.partition(matrix, kept - 1, axis=1)[:, :kept], axis=1)
+            box = box[np.minimum(distances[box, -1], radius) > reach]
+            reach = min(radius, distances[box, -1].max(initial=0))
+    return np.where(distances <= radius, distances, np.inf), closest
+
+
+def link_within(queries: np.ndarray, targets: np.ndarray, radius: float, nodes: np.ndarray) -> np.ndarray:
+    """The lowest node that each node is linked to by chains of query-target pairs at most ``radius`` apart.
+
+    ``nodes`` numbers the queries and then the targets from 0; a point that is both has the same number twice.
+    """
+    boxes, labels = Boxes(targets), np.arange(nodes.max() + 1)
+    query_nodes, target_nodes = np.split(nodes, [queries.shape[1]])
+    box_nodes, solid = target_nodes[boxes.order[boxes.starts]], np.zeros(len(boxes.sizes), bool)
+    links, waiting = [], 0
+    for box in _split(queries):
+        group, group_nodes = queries[:, box], query_nodes[box]
+        enclosed = boxes.enclosed(group, radius)
+        near = boxes.near(group, radius, enclosed)
+        rows, columns = np.nonzero(_distances(group, targets[:, near]) <= radius)
+        links.append([group_nodes[rows], target_nodes[near[columns]]])
+        if enclosed.any():
+            solid |= enclosed
+            together = np.concatenate([group_nodes, box_nodes[enclosed]])
+            links.append([together, np.full_like(together, group_nodes[0])])
+        waiting += len(rows) + enclosed.sum()
+        if waiting > _MAX_WAITING_LINKS:
+            labels, links, waiting = merge_labels(labels, *np.concatenate(links, axis=1)), [], 0
+    links.append([target_nodes[boxes.members(solid)], box_nodes[solid].repeat(boxes.sizes[solid])])
+    return merge_labels(labels, *np.concatenate(links, axis=1))
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Vectorised union-find: join the sets of each pair of nodes, labelling a set by its lowest node."""
+    while True:
+        left, right = labels[left], labels[right]
+        apart = left != right
+        if not apart.any():
+            return labels
+        left, right = left[apart], right[apart]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := labels[labels], labels):
+            labels = shortened
+
+
+def pick_spaced(xyz: np.ndarray, spacing: float) -> np.ndarray:
+    """Mark points so that no two marked ones are closer than ``spacing`` and no further one could be marked."""
+    boxes, picked = Boxes(xyz), np.zeros(xyz.shape[1], bool)
+    for box in np.split(boxes.order, boxes.starts[1:]):
+        group = xyz[:, box]
+        near = boxes.near(group, spacing)
+        blocked = (_distances(group, xyz[:, near[picked[near]]]) < spacing).any(axis=1)
+        for place, too_close in enumerate(_distances(group, group) < spacing):
+            if not blocked[place]:
+                picked[box[place]] = True
+                blocked |= too_close
+    return picked
+
+
+def _split(xyz: np.ndarray) -> Iterator[np.ndarray]:
+    waiting = [np.arange(xyz.shape[1])]
+    while waiting:
+        box = waiting.pop()
+        if len(box) <= _BOX_POINTS:
+            yield box
+            continue
+        group, half = xyz[:, box], -(-len(box) // _BOX_POINTS) // 2 * _BOX_POINTS
+        box = box[group[np.ptp(group, axis=1).argmax()].argpartition(half)]
+        waiting += [box[:half], box[half:]]
+
+
+def _bounds(xyz: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return xyz.min(axis=1, keepdims=True), xyz.max(axis=1, keepdims=True)
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _length([np.subtract.outer(a, b) for a, b in zip(left, right)])
+
+
+def _length(offsets: np.ndarray | list[np.ndarray]) -> np.ndarray:
+    """Box bounds and point distances both go through here, so rounding can never put a point outside its bound."""
+    x, y, z = offsets
+    return np.sqrt(x * x + y * y + z * z)
