@@ -76,18 +76,18 @@ def write_text(uri: str, text: str) -> None:
 @contextmanager
 def replacing(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and then rename it, so that a lost or repeated task leaves no half file."""
-    filesystem, path = locate(uri)
-    folder = posixpath.dirname(path)
-    filesystem.create_dir(folder)
+    folder = posixpath.dirname(uri)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    sink = filesystem.open_output_stream(draft)
+    create_folder(folder)
+    filesystem, path = locate(draft)
+    sink = filesystem.open_output_stream(path)
     try:
         with sink:
             yield sink
     except Exception:
-        filesystem.delete_file(draft)
+        filesystem.delete_file(path)
         raise
-    filesystem.move(draft, path)
+    move(draft, uri)
 
 
 def move(source: str, target: str) -> None:

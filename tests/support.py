@@ -1,10 +1,13 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from scanmill.session import build_session
+from scanmill.sources import storage
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA, SCHEMAS
 from scanmill.sources.files import arrow_schema
 from scanmill.sources.topics import MESSAGE_SCHEMA
@@ -43,6 +47,30 @@ def local_session() -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A second session, so that settings do not leak into other tests."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+class Stop(Exception):
+    """Stands for a process that is killed."""
+
+
+def stopping_at(fragment: str):
+    """Within this block, a job dies at the rename that would commit a path containing ``fragment``."""
+    move = storage.move
+
+    def move_or_stop(source: str, target: str) -> None:
+        if fragment in target:
+            raise Stop(target)
+        move(source, target)
+
+    return mock.patch.object(storage, "move", move_or_stop)
+
+
 def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -86,6 +114,14 @@ def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     return table.to_pylist() if isinstance(table, pa.Table) else list(table)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that adaptive execution ended up running."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
