@@ -7,40 +7,32 @@ its size, so its index is a *floored* one.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanmill.functions.numeric import AXES, as_column
+from scanmill.functions.numeric import AXES
 
 VOXEL_SIZE = 0.1
 VOXEL = ("voxel_x", "voxel_y", "voxel_z")
 TILE = ("tile_x", "tile_y")
 
 
-def voxel_index(coordinate: Column | str, size: float) -> Column:
-    """``coordinate / size``, rounded half away from zero, as a whole-numbered double.
+def voxel_indices(size: float = VOXEL_SIZE, dtype: str = "bigint") -> list[Column]:
+    """``voxel_x``, ``voxel_y`` and ``voxel_z``: each coordinate over ``size``, rounded half away from zero.
 
-    This equals ``round`` but skips its detour through decimal text, which would dominate a scan.
+    This equals ``round`` but skips its detour through decimal text, which would dominate a scan. Ask for doubles if
+    coordinates are unchecked and may be huge.
     """
-    quotient = as_column(coordinate) / size
-    nearest = F.rint(quotient)
-    return F.when(F.abs(quotient - nearest) == 0.5, quotient + F.signum(quotient) * 0.5).otherwise(nearest)
-
-
-def voxel_indices(size: float = VOXEL_SIZE, dtype: str = "bigint") -> list[Column]:
-    """``voxel_x``, ``voxel_y`` and ``voxel_z``. Ask for doubles if coordinates are unchecked and may be huge."""
-    return [voxel_index(axis, size).cast(dtype).alias(name) for axis, name in zip(AXES, VOXEL)]
+    rounded = "if(abs({q} - rint({q})) = 0.5D, {q} + signum({q}) / 2, rint({q}))"
+    return [F.expr(f"{dtype}({rounded.format(q=f'({axis} / {size!r}D)')}) AS {name}") for axis, name in zip(AXES, VOXEL)]
 
 
 def voxel_id() -> Column:
     """The three voxel indices joined by underscores, such as ``3_-3_1``."""
-    digits = [
-        F.coalesce(index.try_cast("bigint").cast("string"), F.format_string("%.0f", index.cast("double")))
-        for index in map(F.col, VOXEL)
-    ]
-    return F.concat_ws("_", *digits).alias("voxel_id")
+    digits = (f"nvl(string(try_cast({index} AS bigint)), format_string('%.0f', double({index})))" for index in VOXEL)
+    return F.expr(f"concat_ws('_', {', '.join(digits)}) AS voxel_id")
 
 
 def tile_indices(size: float, names: tuple[str, str] = TILE) -> list[Column]:
     """The indices of the square map tile that holds ``x`` and ``y``."""
-    return [F.floor(F.col(axis) / size).alias(name) for axis, name in zip(AXES, names)]
+    return [F.expr(f"floor({axis} / {size!r}D) AS {name}") for axis, name in zip(AXES, names)]
 
 
 def voxel_district(side: int = 1000) -> Column:

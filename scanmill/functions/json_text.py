@@ -1,132 +1,148 @@
-"""Strict parsing and lossless editing of JSON objects, without leaving the JVM."""
+"""Strict parsing and lossless editing of JSON objects, without leaving the JVM.
+
+``from_json`` alone is too forgiving and too forgetful: it ignores whatever follows the first value, and cannot tell a
+null from an absent key. The functions here take the *name* of a string column.
+"""
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.functions.numeric import holds
-
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
-_DECIMAL = r"(?i)^[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?|nan)$"
-_INTEGER = r"^[+-]?[0-9]++$"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"(?i)[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?|nan)"
 
 # A key that no sender can know, and therefore cannot forge.
 _GUARD = f"k{secrets.token_hex(6)}"
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator, so that Catalyst cannot copy them into later filters."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+class FieldType(NamedTuple):
+    """A Spark type, and the SQL that makes it from a tagged ``{value}``: JSON text in which strings begin with s."""
 
+    dtype: str
+    conversion: str
 
-def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
-    """Add the struct ``name`` with the given top-level fields of ``text`` as variants.
 
-    The struct is null unless the text is exactly one JSON object. An absent field is SQL null, unlike a JSON
-    null. Bare ``NaN`` and ``Infinity`` are numbers, and the last of a repeated key wins.
-    """
-    members = ", ".join(f"`{field}` variant" for field in fields)
-    return _with_parsed(rows, name, text, f"struct<{members}, {_GUARD} string>")
+def _coercion(spelling: str) -> str:
+    return rf"""CASE WHEN {{value}} IN ('true', 'false') THEN double({{value}} = 'true')
+        WHEN startswith({{value}}, 's') THEN try_cast(
+            replace(lower(regexp_extract({{value}}, r'(?U)^s\s*+({spelling})\s*+$')), 'nan', 'NaN') AS double)
+        ELSE {NUMBER.conversion} END"""
 
 
-def with_member_types(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``keys`` and ``types``: the top-level keys of an object as written, and the JSON type of each value.
+STRING = FieldType("string", "if(startswith({value}, 's'), substr({value}, 2), NULL)")
+NUMBER = FieldType("double", """try_cast(btrim({value}, '"') AS double)""")
+# These two also take booleans and strings that spell a number; the second only strings that spell an integer.
+LENIENT_NUMBER = FieldType("double", _coercion(_DECIMAL))
+LENIENT_CODE = FieldType("double", _coercion(_INTEGER))
 
-    Both are null unless the text is exactly one JSON object.
-    """
-    # Every string gets a leading "s", which tells "5" from 5 once both are read as text.
-    parsed = _with_parsed(rows, "_members", F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"'), "map<string, string>")
-    return parsed.withColumns(
-        {
-            "keys": F.transform(F.map_keys("_members"), lambda key: F.substr(key, F.lit(2))),
-            "types": F.transform(F.map_values("_members"), _type_of_tagged),
-        }
-    ).drop("_members")
 
+def with_fields(rows: DataFrame, text: str, fields: Mapping[str, FieldType], watched: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_object``, the top-level ``fields``, and for each ``watched`` key the flag ``has_<key>``.
 
-def _type_of_tagged(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
-        .when(value.startswith("["), "array")
-        .when(value.startswith("{"), "object")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    ``is_object`` tells whether the text is exactly one JSON object. Bare ``NaN`` and ``Infinity`` are numbers, and
+    the last of a repeated key wins. A field is null if it is absent or does not convert.
 
+    A typed parse settles nearly every row. Only those that it rejects or leaves in doubt are parsed again as text.
+    """
+    types = dict.fromkeys(watched, "string") | {name: field.dtype for name, field in fields.items()}
+    schema = f"struct<{''.join(f'`{name}` {dtype}, ' for name, dtype in types.items())}{_GUARD} string>"
+    typed = {name: f"quick.{_GUARD}[0].`{name}`" for name in types}
+    tagged = {name: f"tagged[{place}]" for place, name in enumerate(types)}
+
+    doubts = [f"{text} LIKE '%null%'"] if watched else []
+    doubts += [rf"{typed[name]} RLIKE r'^([-0-9\[{{]|true|false)'" for name, field in fields.items() if field == STRING]
+    is_settled = " AND ".join([_is_alone("quick"), *(f"({doubt}) IS NOT TRUE" for doubt in doubts)])
 
-def _with_parsed(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
-    """``from_json`` ignores whatever follows the first value, so the text is parsed with a guard behind it."""
-    guarded = F.concat(F.lit(f'{{"{_GUARD}":['), text, F.lit(f',{{"{_GUARD}":""}}]}}'))
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
-    parsed = evaluate_once(rows, _json=F.from_json(guarded, f"{_GUARD} array<{object_type}>, unreadable string", options))
-    values = F.col("_json")[_GUARD]
-    alone = F.col("_json.unreadable").isNull() & (F.size(values) == 2) & F.get(values, 1)[_GUARD].isNotNull()
-    return evaluate_once(parsed, **{name: F.when(alone & ~_has_odd_infinity(text), F.get(values, 0))}).drop("_json")
+    def row(is_object: str, values: Mapping[str, str], sources: Mapping[str, str]) -> str:
+        columns = [f"{is_object} AS is_object", *(f"{values[name]} AS `{name}`" for name in fields)]
+        return f"struct({', '.join(columns + [f'{sources[key]} IS NOT NULL AS has_{key}' for key in watched])})"
 
+    converted = {name: field.conversion.format(value=tagged[name]) for name, field in fields.items()}
+    reparsed = _let("tagged", _tagged_values(text, list(types)), row("tagged IS NOT NULL", converted, tagged))
+    parsed = f"if({is_settled}, {row('true', typed, typed)}, {reparsed})"
+    return _with_struct(rows, _let("quick", _parse_guarded(text, schema, non_finite=False), parsed))
 
-def _has_odd_infinity(text: Column) -> Column:
-    """Spark also reads ``+INF``, ``-INF`` and ``+Infinity``, which other JSON readers reject."""
-    suspect = text.contains("INF") | text.contains("+I")
-    return suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+I")
 
+def with_zeroed_numbers(text: str) -> Column:
+    """The text with its JSON numbers written as 0. Whether it is valid, and its keys and types, stay the same."""
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE])"
+    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-]++)*+){number}', r"$1\0")
 
-def string_value(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for any other."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
+def with_member_types(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``members``: each top-level ``key`` as written with the JSON ``type`` of its value; null for a non-object."""
+    json_type = """CASE WHEN member.value IS NULL THEN 'null' WHEN member.value IN ('true', 'false') THEN 'boolean'
+        ELSE decode(left(member.value, 1), 's', 'string', '[', 'array', '{', 'object', 'number') END"""
+    members = f"transform(map_entries(object), member -> struct(substr(member.key, 2) AS key, {json_type} AS type))"
+    return _with_struct(rows, f"struct({_from_tagged(text, members)} AS members)")
 
-def number_value(value: Column) -> Column:
-    """The double of a variant that is a JSON number; null for any other."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
+def _with_struct(rows: DataFrame, struct: str) -> DataFrame:
+    """Add a struct's fields through a one-row generator, so that Catalyst cannot copy the parse into later filters."""
+    return rows.selectExpr("*", f"inline(array({struct}))")
 
-def coerced_number(value: Column, integer_strings: bool = False) -> Column:
-    """The double of a variant that is a number, a boolean or a numeric string; null for any other."""
-    text = F.regexp_replace(value.cast("string"), r"(?U)^\s++|(?<=\S)\s++$", "")
-    spelled = F.when(text.rlike(_INTEGER if integer_strings else _DECIMAL), F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
-    return F.when(F.schema_of_variant(value) == "STRING", spelled).otherwise(value.try_cast("double"))
 
+def _parse_guarded(text: str, object_type: str, non_finite: bool) -> str:
+    """Parse the text as the first item of an array whose second is the guard, so that trailing junk breaks it."""
+    options = f"'allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{non_finite}', 'columnNameOfCorruptRecord', 'fault'"
+    guarded = f"""concat('{{"{_GUARD}":[', {text}, ',{{"{_GUARD}":""}}]}}')"""
+    return f"from_json({guarded}, '{_GUARD} array<{object_type}>, fault string', map({options}))"
 
-def members_of(text: Column) -> Column:
-    """The members of a valid JSON object on one line, each followed by a comma: ``"a": 1, "b": 2,``."""
-    one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    # With all line breaks gone, a new one can mark the closing brace.
-    marked = F.concat(F.btrim(one_line, F.lit("{ \t")), F.lit("\n"))
-    return F.ltrim(F.replace(marked, F.lit("}\n"), F.lit(",")), F.lit(","))
 
+def _is_alone(parsed: str) -> str:
+    items = f"{parsed}.{_GUARD}"
+    return f"({parsed}.fault IS NULL AND size({items}) <=> 2 AND {items}[0] IS NOT NULL AND {items}[1].{_GUARD} <=> '')"
 
-def object_of(members: Column) -> Column:
-    """The JSON object made of members in the form that :func:`members_of` gives."""
-    return F.concat(F.lit("{"), F.btrim(members, F.lit(", \t")), F.lit("}"))
 
+def _from_tagged(text: str, result: str) -> str:
+    """SQL for ``result``, in which ``object`` is the text as a map of tagged keys and values; null for a non-object."""
+    tagged = f"""regexp_replace({text}, r'"({_STRING_BODY})"', '"s$1"')"""
+    # Spark also reads +INF, -INF and +Infinity, which other JSON readers reject.
+    odd_infinity = rf"{text} LIKE '%I%' AND regexp_replace({text}, r'{_STRING}', '') RLIKE r'INF|\+I'"
+    checked = f"if({_is_alone('parsed')} AND NOT ({odd_infinity}), {_let('object', f'parsed.{_GUARD}[0]', result)}, NULL)"
+    return _let("parsed", _parse_guarded(tagged, "map<string, string>", non_finite=True), checked)
 
-def without_keys(members: Column, keys: Sequence[str]) -> Column:
-    """``members`` without those named by ``keys``. All other text stays as it is, nested objects included."""
-    names = "|".join(map(re.escape, keys))
-    flat = ~(members.contains("{") | members.contains("[") | members.contains("\\"))
-    return F.when(flat, F.regexp_replace(members, rf'"(?:{names})"\s*+:\s*+(?:"[^"]*+"|[^,]*+)\s*+,\s*+', "")).otherwise(
-        _without_nested_keys(members, keys)
-    )
 
+def _tagged_values(text: str, keys: Sequence[str]) -> str:
+    """SQL for an array with the last tagged value of each key: null if it is absent, and 'null' for a JSON null."""
+    last = "try_element_at(transform(filter(map_entries(object), m -> m.key = wanted), m -> nvl(m.value, 'null')), -1)"
+    return _from_tagged(text, f"transform(array({', '.join(repr(f's{key}') for key in keys)}), wanted -> {last})")
 
-def _without_nested_keys(members: Column, keys: Sequence[str]) -> Column:
-    """Walk the text in pieces that each end in a bracket or comma, tracking the depth."""
-    pieces = F.regexp_extract_all(members, F.lit(rf'(?:{_STRING}|\[[^"\[\]{{}}]*+\]|[^"\[\]{{}},]++)*+[\[\]{{}},]'), 0)
 
-    def state(depth: Column, dropping: Column, kept: Column) -> Column:
-        return F.struct(depth.alias("depth"), dropping.alias("dropping"), kept.alias("kept"))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and lets ``body`` use it under ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    def step(before: Column, piece: Column) -> Column:
-        quoted_key = F.regexp_extract(piece, rf"^\s*+({_STRING})", 1)
-        key = F.get_json_object(F.concat(F.lit("["), quoted_key, F.lit("]")), "$[0]")
-        dropping = F.when((before.depth == 0) & (quoted_key != ""), holds(key.isin(*keys))).otherwise(before.dropping)
-        last = F.right(piece, F.lit(1))
-        depth = before.depth + F.when(last.isin("{", "["), 1).when(last == ",", 0).otherwise(-1)
-        return state(depth, dropping, F.when(dropping, before.kept).otherwise(F.concat(before.kept, piece)))
 
-    return F.aggregate(pieces, state(F.lit(0), F.lit(False), F.lit("")), step, lambda end: end.kept)
+def with_members(text: str, added: str, dropped: Sequence[str], may_have_dropped: str = "true") -> Column:
+    """The valid JSON object ``text`` on one line, without the ``dropped`` keys and with ``added`` at its end.
+
+    ``added`` is SQL for members such as ``"a":1,"b":2``. All other text stays as it is, nested objects included.
+    Rows for which the SQL ``may_have_dropped`` is false are not searched for the dropped keys.
+    """
+    has_breaks = rf"contains({text}, '\n') OR contains({text}, '\r')"
+    one_line = rf"if({has_breaks}, translate({text}, '\r\n', '  '), {text})"
+    # Every member gets a comma behind it. With all line breaks gone, a new one can mark the closing brace.
+    members = rf"ltrim(',', replace(btrim({one_line}, '{{ \t') || '\n', '}}\n', ','))"
+    kept = f"if({may_have_dropped}, {_let('members', members, _without_keys('members', dropped))}, {members})"
+    return F.expr(rf"concat('{{', rtrim(', \t', {kept} || {added}), '}}')")
+
+
+def _without_keys(members: str, keys: Sequence[str]) -> str:
+    """A flat object takes one replacement. Any other is walked in pieces that each end in a bracket or a comma."""
+    flat_member = rf'"(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+(?:"[^"]*+"|[^,]*+)\s*+,\s*+'
+    piece = rf'(?:{_STRING}|\[[^"\[\]{{}}]*+\]|[^"\[\]{{}},]++)*+[\[\]{{}},]'
+    key = rf"get_json_object('[' || regexp_extract(piece, r'^\s*+({_STRING})') || ']', '$[0]')"
+    dropping = f"coalesce(if(walk.depth = 0, {key} IN ({', '.join(map(repr, keys))}), NULL), walk.dropping)"
+    step = """struct(walk.depth + decode(right(piece, 1), '{', 1, '[', 1, ',', 0, -1) AS depth, dropping AS dropping,
+        if(dropping, walk.kept, walk.kept || piece) AS kept)"""
+    return rf"""if({members} RLIKE r'[\[{{\\]',
+        aggregate(regexp_extract_all({members}, r'{piece}', 0), struct(0 AS depth, false AS dropping, '' AS kept),
+                  (walk, piece) -> {_let("dropping", dropping, step)}, walk -> walk.kept),
+        regexp_replace({members}, r'{flat_member}', ''))"""

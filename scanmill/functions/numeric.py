@@ -1,6 +1,5 @@
 """Arithmetic that has to cope with nulls, NaN and infinities."""
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -29,13 +28,13 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def is_finite(*values: Column | str) -> Column:
-    """True if no value is null, NaN or infinite. Spark sorts NaN above infinity, so one comparison does."""
-    return holds(all_of(F.abs(value) < math.inf for value in values))
+def is_finite(*names: str) -> Column:
+    """True if no column is null, NaN or infinite. Spark sorts NaN above infinity, so one comparison does."""
+    return F.expr(" AND ".join(f"(abs({name}) < double('inf')) IS TRUE" for name in names))
 
 
-def finite_or_null(value: Column | str) -> Column:
-    return F.when(is_finite(value), as_column(value))
+def finite_or_null(name: str) -> Column:
+    return F.expr(f"if(abs(double({name})) < double('inf'), double({name}), NULL)")
 
 
 def squared_length(*components: Column | str) -> Column:

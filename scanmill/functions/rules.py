@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanmill.functions.numeric import AXES, all_of, holds, is_finite
+from scanmill.functions.numeric import AXES
 
 POINT_FIELDS = (*AXES, "intensity", "classification")
 
@@ -37,35 +37,39 @@ class PointRules:
 
     def accepts(self) -> Column:
         """A filter for the valid rows of a typed table, in a form that Parquet scans can apply."""
-        return self._on_map() & F.col("intensity").between(*self.intensity) & F.col("classification").isin(*self.classes)
+        return F.expr(f"{self._within(*AXES, 'intensity')} AND {self._allowed('classification')}")
 
     def reason(self) -> Column:
         """The first rule that a row of a typed table breaks. A null in any field is a parse error."""
-        readable = all_of(F.col(name).isNotNull() for name in POINT_FIELDS)
-        return self._first_fault(readable, F.col("intensity").between(*self.intensity), F.col("classification"))
+        return self._first_fault(_any_null(*POINT_FIELDS), "classification")
 
     def loose_reason(self) -> Column:
         """The same for doubles from a source with no fixed schema, where null means that a field is absent.
 
         An absent intensity passes, an absent class is invalid, and a fractional class is cut toward zero.
         """
-        intensity, label = F.col("intensity"), F.col("classification")
-        readable = all_of(F.col(axis).isNotNull() for axis in AXES) & (label.isNull() | is_finite(label))
-        intensity_fits = intensity.isNull() | intensity.between(*self.intensity)
-        return self._first_fault(readable, intensity_fits, label.try_cast("bigint"))
-
-    def _on_map(self) -> Column:
-        return all_of(F.col(axis).between(*getattr(self, axis)) for axis in AXES)
-
-    def _first_fault(self, readable: Column, intensity_fits: Column, label: Column) -> Column:
-        return (
-            F.when(~readable, PARSE_ERROR)
-            .when(~self._on_map(), COORD_OUT_OF_BOUNDS)
-            .when(~intensity_fits, INTENSITY_OUT_OF_RANGE)
-            .when(~holds(label.isin(*self.classes)), INVALID_CLASS)
-            .otherwise(VALID)
+        unreadable = f"{_any_null(*AXES)} OR abs(classification) >= double('inf')"
+        return self._first_fault(unreadable, "try_cast(classification AS bigint)")
+
+    def _first_fault(self, unreadable: str, label: str) -> Column:
+        return F.expr(
+            f"""CASE WHEN {unreadable} THEN '{PARSE_ERROR}'
+                WHEN NOT ({self._within(*AXES)}) THEN '{COORD_OUT_OF_BOUNDS}'
+                WHEN NOT ({self._within("intensity")}) THEN '{INTENSITY_OUT_OF_RANGE}'
+                WHEN {self._allowed(label)} THEN '{VALID}'
+                ELSE '{INVALID_CLASS}' END"""
         )
 
+    def _within(self, *names: str) -> str:
+        return " AND ".join("{0} >= double('{1}') AND {0} <= double('{2}')".format(name, *getattr(self, name)) for name in names)
+
+    def _allowed(self, label: str) -> str:
+        return f"{label} IN ({', '.join(map(str, self.classes))})"
+
+
+def _any_null(*names: str) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in names)
+
 
 DEFAULT_RULES = PointRules()
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from scanmill.functions.numeric import holds
 from scanmill.functions.rules import DEFAULT_RULES, PointRules
 from scanmill.models.principal_components import squared_mahalanobis
-from scanmill.models.scaling import fit_scale
 from scanmill.workspace import materialize
 
 # The 99.9th percentile of the chi-squared distribution with four degrees of freedom.
@@ -23,6 +22,6 @@ def score_frames(points: DataFrame, threshold: float = ANOMALY_SCORE, rules: Poi
         "z_deviation": F.stddev_pop(F.when(valid, F.col("z"))),
     }
     frames = materialize(points.groupBy("frame_id").agg(*(value.alias(name) for name, value in features.items())).dropna())
-    score = squared_mahalanobis(fit_scale(frames, list(features), correlate=True))
+    score = squared_mahalanobis(frames, list(features))
     scored = frames.select("frame_id", F.array(*features).alias("features"), score.alias("score"))
     return scored.withColumn("is_anomaly", F.col("score") > threshold)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.numeric import squared_length, total
-from scanmill.models.scaling import FeatureScale, fit_scale
+from scanmill.models.scaling import FeatureScale, correlations, fit_scale
+from scanmill.workspace import materialize
 
 _NO_VARIANCE = 1e-12
 
@@ -16,9 +17,10 @@ _NO_VARIANCE = 1e-12
 def principal_components(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The eigenvalues and ``loadings`` of the features' correlation matrix. Rows with a null feature are left out.
 
-    The cluster reduces the rows to that matrix in one pass; its size depends only on the number of features.
+    The cluster reduces the rows to that matrix, whose size depends only on the number of features.
     """
-    values, vectors = _directions(fit_scale(rows.dropna(subset=list(features)), features, correlate=True))
+    complete = materialize(rows.select(*features).dropna())
+    values, vectors = _directions(complete, fit_scale(complete, features))
     components = {
         "component": pa.array(range(1, len(features) + 1), pa.int32()),
         "eigenvalue": values,
@@ -28,18 +30,19 @@ def principal_components(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.sparkSession.createDataFrame(pa.table(components))
 
 
-def squared_mahalanobis(scale: FeatureScale) -> Column:
-    """A row's squared Mahalanobis distance from the mean. Directions without variance add nothing."""
+def squared_mahalanobis(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The squared Mahalanobis distance from the mean of ``rows``. Directions without variance add nothing."""
+    scale = fit_scale(rows, features)
     standardized = scale.standardized()
     along = [
         total(feature * float(weight) for feature, weight in zip(standardized, vector / np.sqrt(value)))
-        for value, vector in zip(*_directions(scale))
+        for value, vector in zip(*_directions(rows, scale))
         if value > _NO_VARIANCE
     ]
     return squared_length(F.lit(0.0), *along)
 
 
-def _directions(scale: FeatureScale) -> tuple[np.ndarray, np.ndarray]:
+def _directions(rows: DataFrame, scale: FeatureScale) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues in falling order, and their unit eigenvectors as rows."""
-    values, vectors = np.linalg.eigh(scale.correlations)
+    values, vectors = np.linalg.eigh(correlations(rows, scale))
     return values[::-1].clip(min=0), vectors.T[::-1]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,30 +14,31 @@ _CONSTANT = 1e-13
 
 @dataclass(frozen=True)
 class FeatureScale:
-    """Population statistics of some columns. A constant feature has deviation 0 and correlates with nothing."""
+    """Population means and deviations of some columns. A constant feature has deviation 0."""
 
     features: Sequence[str]
-    means: np.ndarray
-    deviations: np.ndarray
-    correlations: np.ndarray | None = None
+    means: Sequence[float]
+    deviations: Sequence[float]
 
     def standardized(self) -> list[Column]:
         """Each feature minus its mean, in deviations. A null or constant feature gives 0."""
         return [
-            F.zeroifnull((F.col(name) - float(mean)) / float(deviation)) if deviation else F.lit(0.0)
+            F.expr(f"zeroifnull(({name} - {mean!r}D) / {deviation!r}D)" if deviation else "0D")
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         ]
 
 
-def fit_scale(rows: DataFrame, features: Sequence[str], correlate: bool = False) -> FeatureScale:
-    """Measure the features in one pass, skipping nulls. To ``correlate``, drop rows with nulls first."""
-    pairs = list(combinations(features, 2)) if correlate else []
-    measured = rows.agg(*map(F.avg, features), *map(F.stddev_pop, features), *(F.covar_pop(*pair) for pair in pairs)).first()
-    means, deviations, covariances = np.split(np.array([value or 0.0 for value in measured]), [len(features), 2 * len(features)])
-    varies = deviations > _CONSTANT * np.abs(means)
-    correlations = None
-    if correlate:
-        upper, weights = np.zeros((len(features),) * 2), varies / np.where(varies, deviations, 1)
-        upper[np.triu_indices(len(features), 1)] = covariances
-        correlations = (upper + upper.T) * np.outer(weights, weights) + np.diag(varies)
-    return FeatureScale(features, means, deviations * varies, correlations)
+def fit_scale(rows: DataFrame, features: Sequence[str]) -> FeatureScale:
+    """Measure the features in one pass, skipping nulls."""
+    measured = rows.selectExpr(*(f"struct(zeroifnull(avg({name})), zeroifnull(stddev_pop({name})))" for name in features)).first()
+    deviations = [deviation if deviation > _CONSTANT * abs(mean) else 0.0 for mean, deviation in measured]
+    return FeatureScale(features, [mean for mean, _ in measured], deviations)
+
+
+def correlations(rows: DataFrame, scale: FeatureScale) -> np.ndarray:
+    """The correlation matrix of rows without nulls, with 0 throughout the row and column of a constant feature."""
+    standardized = rows.select(*scale.standardized()).toDF(*scale.features)
+    products = (f"zeroifnull(avg({a} * {b}))" for a, b in combinations_with_replacement(scale.features, 2))
+    matrix, (first, second) = np.zeros((len(scale.features),) * 2), np.triu_indices(len(scale.features))
+    matrix[first, second] = matrix[second, first] = standardized.selectExpr(*products).first()
+    return matrix

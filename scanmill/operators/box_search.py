@@ -1,28 +1,38 @@
 """Distance searches within one block of points, as run by a task of :mod:`scanmill.operators.neighbours`.
 
 Points are arrays of shape (3, n). They are split into small boxes, and distances are worked out only between boxes
-that are neither wholly out of reach nor wholly within it.
+that are neither wholly out of reach nor wholly within it. Inside this module, distances and reaches are squared.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
-_BOX_POINTS = 64
-_MAX_WAITING_LINKS = 2_000_000
+_BOX_POINTS = 96
+_LINK_CANDIDATES = 384
+_BOXES_PER_MERGE = 32
 
 
 class Boxes:
-    """Points split at medians into boxes of at most ``_BOX_POINTS``."""
+    """Points split at medians into boxes of at most ``_BOX_POINTS``. Iterating gives each box's members and points."""
 
     def __init__(self, xyz: np.ndarray):
-        boxes = list(_split(xyz))
-        self.xyz = xyz
-        self.sizes = np.array([len(box) for box in boxes])
+        boxes, waiting = [], [np.arange(xyz.shape[1])]
+        while waiting:
+            box = waiting.pop()
+            if len(box) <= _BOX_POINTS:
+                boxes.append(box)
+            else:
+                group, half = xyz.take(box, axis=1), math.ceil(len(box) / _BOX_POINTS) // 2 * _BOX_POINTS
+                waiting += np.split(box[group[np.ptp(group, axis=1).argmax()].argpartition(half)], [half])
+        self.xyz, self.order, self.sizes = xyz, np.concatenate(boxes), np.array([len(box) for box in boxes])
         self.starts = self.sizes.cumsum() - self.sizes
-        self.order = np.concatenate(boxes)
-        self.low = np.minimum.reduceat(xyz[:, self.order], self.starts, axis=1)
-        self.high = np.maximum.reduceat(xyz[:, self.order], self.starts, axis=1)
+        self.low = np.minimum.reduceat(xyz.take(self.order, axis=1), self.starts, axis=1)
+        self.high = np.maximum.reduceat(xyz.take(self.order, axis=1), self.starts, axis=1)
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((box, self.xyz.take(box, axis=1)) for box in np.split(self.order, self.starts[1:]))
 
     def members(self, chosen: np.ndarray) -> np.ndarray:
         sizes = self.sizes[chosen]
@@ -31,24 +41,26 @@ class Boxes:
     def enclosed(self, group: np.ndarray, reach: float) -> np.ndarray:
         """Which boxes lie wholly within reach of every point of ``group``."""
         low, high = _bounds(group)
-        return _length(np.maximum(self.high - low, high - self.low)) <= reach
+        return _squared(np.maximum(self.high - low, high - self.low)) <= reach
 
     def near(self, group: np.ndarray, reach: float, skip: np.ndarray = np.False_) -> np.ndarray:
         """The points that may be within reach of ``group``, leaving out the boxes marked in ``skip``."""
         low, high = _bounds(group)
-        found = self.members((_length(np.maximum(self.low - high, low - self.high).clip(min=0)) <= reach) & ~skip)
-        xyz = self.xyz[:, found]
-        return found[_length(np.maximum(xyz - high, low - xyz).clip(min=0)) <= reach]
+        found = self.members((_squared(np.maximum(np.maximum(self.low - high, low - self.high), 0)) <= reach) & ~skip)
+        xyz = self.xyz.take(found, axis=1)
+        return found[_squared(xyz - np.minimum(np.maximum(xyz, low), high)) <= reach]
+
+    def distances(self, group: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return _squared(group[:, :, None] - self.xyz.take(members, axis=1)[:, None, :])
 
 
 def count_within(queries: np.ndarray, targets: np.ndarray, radius: float) -> np.ndarray:
     """For each query, the number of targets at most ``radius`` away."""
-    boxes, counts = Boxes(targets), np.zeros(queries.shape[1], np.int64)
-    for box in _split(queries):
-        group = queries[:, box]
-        enclosed = boxes.enclosed(group, radius)
-        within = _distances(group, targets[:, boxes.near(group, radius, enclosed)]) <= radius
-        counts[box] = np.count_nonzero(within, axis=1) + boxes.sizes[enclosed].sum()
+    boxes, reach, counts = Boxes(targets), _reach(radius), np.zeros(queries.shape[1], np.int64)
+    for box, group in Boxes(queries):
+        enclosed = boxes.enclosed(group, reach)
+        within = boxes.distances(group, boxes.near(group, reach, enclosed)) <= reach
+        counts[box] = within.sum(axis=1, dtype=np.int32) + boxes.sizes[enclosed].sum()
     return counts
 
 
@@ -57,20 +69,21 @@ def nearest(queries: np.ndarray, targets: np.ndarray, count: int, radius: float)
 
     A target that is missing or beyond ``radius`` shows as an infinite distance.
     """
-    boxes = Boxes(targets)
-    distances, closest = np.full((queries.shape[1], count), np.inf), np.zeros(queries.shape[1], np.int64)
-    for box in _split(queries):
+    boxes, full_reach = Boxes(targets), _reach(radius)
+    least, closest = np.full((queries.shape[1], count), np.inf), np.zeros(queries.shape[1], np.int64)
+    for box, group in Boxes(queries):
         # A short reach settles most queries and bounds how far the rest have to look.
-        reach = min(radius, np.ptp(queries[:, box], axis=1).max() / 3)
+        reach = min(full_reach, (np.ptp(group, axis=1).max() / 5) ** 2)
         while len(box):
-            near = np.sort(boxes.near(queries[:, box], reach))
+            near = np.sort(boxes.near(group, reach))
             if len(near):
-                matrix, kept = _distances(queries[:, box], targets[:, near]), min(count, len(near))
+                matrix, kept = boxes.distances(group, near), min(count, len(near))
                 closest[box] = near[matrix.argmin(axis=1)]
-                distances[box, :kept] = np.sort(np.partition(matrix, kept - 1, axis=1)[:, :kept], axis=1)
-            box = box[np.minimum(distances[box, -1], radius) > reach]
-            reach = min(radius, distances[box, -1].max(initial=0))
-    return np.where(distances <= radius, distances, np.inf), closest
+                matrix.partition(kept - 1)
+                least[box, :kept] = np.sort(matrix[:, :kept])
+            box = box[np.minimum(least[box, -1], full_reach) > reach]
+            group, reach = queries.take(box, axis=1), min(full_reach, least[box, -1].max(initial=0))
+    return np.where(least <= full_reach, np.sqrt(least), np.inf), closest
 
 
 def link_within(queries: np.ndarray, targets: np.ndarray, radius: float, nodes: np.ndarray) -> np.ndarray:
@@ -78,24 +91,21 @@ def link_within(queries: np.ndarray, targets: np.ndarray, radius: float, nodes:
 
     ``nodes`` numbers the queries and then the targets from 0; a point that is both has the same number twice.
     """
-    boxes, labels = Boxes(targets), np.arange(nodes.max() + 1)
+    boxes, reach, labels = Boxes(targets), _reach(radius), np.arange(nodes.max() + 1)
     query_nodes, target_nodes = np.split(nodes, [queries.shape[1]])
-    box_nodes, solid = target_nodes[boxes.order[boxes.starts]], np.zeros(len(boxes.sizes), bool)
-    links, waiting = [], 0
-    for box in _split(queries):
-        group, group_nodes = queries[:, box], query_nodes[box]
-        enclosed = boxes.enclosed(group, radius)
-        near = boxes.near(group, radius, enclosed)
-        rows, columns = np.nonzero(_distances(group, targets[:, near]) <= radius)
-        links.append([group_nodes[rows], target_nodes[near[columns]]])
-        if enclosed.any():
-            solid |= enclosed
-            together = np.concatenate([group_nodes, box_nodes[enclosed]])
-            links.append([together, np.full_like(together, group_nodes[0])])
-        waiting += len(rows) + enclosed.sum()
-        if waiting > _MAX_WAITING_LINKS:
-            labels, links, waiting = merge_labels(labels, *np.concatenate(links, axis=1)), [], 0
-    links.append([target_nodes[boxes.members(solid)], box_nodes[solid].repeat(boxes.sizes[solid])])
+    links = [np.zeros((2, 0), np.int64)]
+    for box, group in Boxes(queries):
+        group_nodes, near = query_nodes[box], boxes.near(group, reach)
+        while len(near):
+            spread_out = slice(0, None, math.ceil(len(near) / _LINK_CANDIDATES))
+            tried, near = near[spread_out], np.delete(near, spread_out)
+            rows, columns = np.divmod(np.flatnonzero(boxes.distances(group, tried) <= reach), len(tried))
+            links.append([group_nodes[rows], target_nodes[tried][columns]])
+            if len(near) or len(links) > _BOXES_PER_MERGE:
+                labels, links = merge_labels(labels, *np.concatenate(links, axis=1)), links[:1]
+                # In a dense clump a few candidates tie the box to most others, which then need no measuring.
+                if np.ptp(labels[group_nodes]) == 0:
+                    near = near[labels[target_nodes[near]] != labels[group_nodes[0]]]
     return merge_labels(labels, *np.concatenate(links, axis=1))
 
 
@@ -114,39 +124,32 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 def pick_spaced(xyz: np.ndarray, spacing: float) -> np.ndarray:
     """Mark points so that no two marked ones are closer than ``spacing`` and no further one could be marked."""
-    boxes, picked = Boxes(xyz), np.zeros(xyz.shape[1], bool)
-    for box in np.split(boxes.order, boxes.starts[1:]):
-        group = xyz[:, box]
-        near = boxes.near(group, spacing)
-        blocked = (_distances(group, xyz[:, near[picked[near]]]) < spacing).any(axis=1)
-        for place, too_close in enumerate(_distances(group, group) < spacing):
+    boxes, reach, picked = Boxes(xyz), _reach(math.nextafter(spacing, 0)), np.zeros(xyz.shape[1], bool)
+    for box, group in boxes:
+        near = boxes.near(group, reach)
+        blocked = (boxes.distances(group, near[picked[near]]) <= reach).any(axis=1)
+        for place, too_close in enumerate(boxes.distances(group, box) <= reach):
             if not blocked[place]:
                 picked[box[place]] = True
                 blocked |= too_close
     return picked
 
 
-def _split(xyz: np.ndarray) -> Iterator[np.ndarray]:
-    waiting = [np.arange(xyz.shape[1])]
-    while waiting:
-        box = waiting.pop()
-        if len(box) <= _BOX_POINTS:
-            yield box
-            continue
-        group, half = xyz[:, box], -(-len(box) // _BOX_POINTS) // 2 * _BOX_POINTS
-        box = box[group[np.ptp(group, axis=1).argmax()].argpartition(half)]
-        waiting += [box[:half], box[half:]]
+def _reach(radius: float) -> float:
+    """The largest square whose root is at most ``radius``, so that comparing squares equals comparing distances."""
+    reach = radius * radius
+    while math.sqrt(wider := math.nextafter(reach, math.inf)) <= radius:
+        reach = wider
+    return reach
 
 
 def _bounds(xyz: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return xyz.min(axis=1, keepdims=True), xyz.max(axis=1, keepdims=True)
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return _length([np.subtract.outer(a, b) for a, b in zip(left, right)])
-
-
-def _length(offsets: np.ndarray | list[np.ndarray]) -> np.ndarray:
-    """Box bounds and point distances both go through here, so rounding can never put a point outside its bound."""
-    x, y, z = offsets
-    return np.sqrt(x * x + y * y + z * z)
+def _squared(offsets: np.ndarray) -> np.ndarray:
+    """Uses up ``offsets``. Bounds and distances both go through here, so rounding cannot put a point out of bounds."""
+    x, y, z = np.square(offsets, out=offsets)
+    x += y
+    x += z
+    return x

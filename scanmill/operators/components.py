@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     """
     edges = materialize(_pointing_down(edges))
     if edges.count() <= max_local_edges:
-        return edges.groupBy().applyInArrow(_solve_locally, "node bigint, component bigint")
+        return materialize_table(edges.groupBy().applyInArrow(_solve_locally, "node bigint, component bigint"))
     while not _are_stars(edges):
         edges = materialize_table(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "component")

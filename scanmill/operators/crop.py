@@ -8,35 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.grid import tile_indices
-from scanmill.functions.numeric import AXES, all_of, is_finite, squared_length
+from scanmill.functions.numeric import AXES, is_finite, squared_length
 from scanmill.functions.rules import DEFAULT_RULES, PointRules
 from scanmill.operators.validation import valid_points
+from scanmill.workspace import materialize_table
 
 CELL_SIZE = 2.0
 
 _CELL = ("cell_x", "cell_y")
 _ROUNDING_MARGIN = 1e-6
 
+_IS_POLYGON = """shape = 'polygon' AND size(outline) >= 3
+    AND forall(outline, corner -> abs(corner.x) < double('inf') AND abs(corner.y) < double('inf'))"""
+# Each edge runs upward, from its foot to its head, so the winding direction plays no part.
+_EDGES = """zip_with(outline, slice(outline, 2, size(outline)) || slice(outline, 1, 1),
+    (a, b) -> if(a.y <= b.y, struct(a AS foot, b AS head), struct(b AS foot, a AS head)))"""
+# Positive if the point lies left of the edge, and zero if it lies on the edge's line.
+_SIDE = "(e.head.x - e.foot.x) * (y - e.foot.y) - (e.head.y - e.foot.y) * (x - e.foot.x)"
+# The answer flips at every edge that the ray crosses. A point on an edge turns it null, which no flip undoes.
+_IN_OUTLINE = f"""aggregate(edges, false, (inside, e) -> CASE
+    WHEN y < e.foot.y OR y > e.head.y THEN inside
+    WHEN x BETWEEN least(e.foot.x, e.head.x) AND greatest(e.foot.x, e.head.x) AND {_SIDE} = 0 THEN NULL
+    ELSE inside != (y < e.head.y AND {_SIDE} > 0) END) IS NOT FALSE"""
+
 
 def crop_solids(
     points: DataFrame, regions: DataFrame, rules: PointRules = DEFAULT_RULES, cell_size: float = CELL_SIZE
 ) -> DataFrame:
     """The valid points in or on each box and sphere. A region with unusable bounds is empty."""
-    low, high, centre, radius = map(F.col, ("box_min", "box_max", "centre", "radius"))
-    is_box = (F.col("shape") == "box") & is_finite(*(corner[axis] for corner in (low, high) for axis in AXES))
-    is_sphere = (F.col("shape") == "sphere") & is_finite(radius, *(centre[axis] for axis in AXES)) & (radius >= 0)
-    solids = regions.where(is_box | is_sphere).select("region_id", is_box.alias("is_box"), low, high, centre, radius)
-
-    def by_shape(for_box: Column, for_sphere: Column) -> Column:
-        return F.when(F.col("is_box"), for_box).otherwise(for_sphere)
-
+    is_box = (F.col("shape") == "box") & is_finite(*(f"box_{end}.{axis}" for end in ("min", "max") for axis in AXES))
+    is_sphere = F.expr("shape = 'sphere' AND radius >= 0") & is_finite("radius", "centre.x", "centre.y", "centre.z")
+    solids = regions.where(is_box | is_sphere).withColumn("is_box", is_box)
     for axis in "xy":
-        first, last = by_shape(low[axis], centre[axis] - radius), by_shape(high[axis], centre[axis] + radius)
+        first, last = f"if(is_box, box_min.{axis}, centre.{axis} - radius)", f"if(is_box, box_max.{axis}, centre.{axis} + radius)"
         solids = _with_cells(solids, axis, first, last, rules, cell_size)
-    inside = by_shape(
-        all_of(F.col(axis).between(low[axis], high[axis]) for axis in AXES),
-        squared_length(*(F.col(axis) - centre[axis] for axis in AXES)) <= radius * radius,
-    )
+    in_box = " AND ".join(f"{axis} BETWEEN box_min.{axis} AND box_max.{axis}" for axis in AXES)
+    in_sphere = squared_length(*(F.expr(f"{axis} - centre.{axis}") for axis in AXES)) <= squared_length("radius")
+    inside = F.when(F.col("is_box"), F.expr(in_box)).otherwise(in_sphere)
     return _points_inside(valid_points(points, rules), solids, inside, cell_size)
 
 
@@ -47,56 +55,28 @@ def crop_outlines(
 
     The test casts a ray toward growing ``x``, so a cell carries only the edges that such rays can meet.
     """
-    outline = F.col("outline")
-    usable = (F.col("shape") == "polygon") & (F.size(outline) >= 3) & F.forall(outline, lambda at: is_finite(at.x, at.y))
-
-    def edge_from(start: Column, place: Column) -> Column:
-        end = F.get(outline, (place + 1) % F.size(outline))
-        rises = start.y <= end.y
-        return F.struct(F.when(rises, start).otherwise(end).alias("foot"), F.when(rises, end).otherwise(start).alias("head"))
-
-    def left_end(edge: Column) -> Column:
-        return F.least(edge.foot.x, edge.head.x)
-
-    def right_end(edge: Column) -> Column:
-        return F.greatest(edge.foot.x, edge.head.x)
-
-    def crosses_row(edge: Column) -> Column:
-        row = F.col("cell_y")
-        return (edge.foot.y / cell_size < row + 1) & (edge.head.y / cell_size >= row)
-
-    polygons = regions.where(usable).select("region_id", outline, F.transform(outline, edge_from).alias("edges"))
-    rows = _with_cells(polygons, "y", F.array_min(outline.y), F.array_max(outline.y), rules, cell_size)
-    rows = rows.select("region_id", "cell_y", F.filter("edges", crosses_row).alias("edges"))
-    first, last = F.array_min(F.transform("edges", left_end)), F.array_max(F.transform("edges", right_end))
-    cells = _with_cells(rows, "x", first, last, rules, cell_size).withColumn(
-        "edges", F.filter("edges", lambda edge: right_end(edge) / cell_size >= F.col("cell_x"))
+    size = f"{cell_size!r}D"
+    polygons = regions.where(_IS_POLYGON).selectExpr("region_id", "outline", f"{_EDGES} AS edges")
+    rows = _with_cells(polygons, "y", "array_min(outline.y)", "array_max(outline.y)", rules, cell_size).selectExpr(
+        "region_id", "cell_y", f"filter(edges, e -> e.foot.y / {size} < cell_y + 1 AND e.head.y / {size} >= cell_y) AS edges"
     )
-
-    def meet(is_inside: Column, edge: Column) -> Column:
-        """Flip at each edge that the ray crosses. A point on an edge turns null, and stays so."""
-        x, y, foot, head = F.col("x"), F.col("y"), edge.foot, edge.head
-        side = (head.x - foot.x) * (y - foot.y) - (head.y - foot.y) * (x - foot.x)
-        return (
-            F.when((y < foot.y) | (y > head.y), is_inside)
-            .when((side == 0) & (x >= left_end(edge)) & (x <= right_end(edge)), F.lit(None))
-            .otherwise(is_inside != ((y < head.y) & (side > 0)))
-        )
-
-    inside = F.coalesce(F.aggregate("edges", F.lit(False), meet), F.lit(True))
-    return _points_inside(valid_points(points, rules), cells, inside, cell_size)
+    ends = "edges.foot.x || edges.head.x"
+    cells = _with_cells(rows, "x", f"array_min({ends})", f"array_max({ends})", rules, cell_size).selectExpr(
+        "region_id", *_CELL, f"filter(edges, e -> greatest(e.foot.x, e.head.x) / {size} >= cell_x) AS edges"
+    )
+    return _points_inside(valid_points(points, rules), cells, F.expr(_IN_OUTLINE), cell_size)
 
 
-def _with_cells(regions: DataFrame, axis: str, first: Column, last: Column, rules: PointRules, cell_size: float) -> DataFrame:
+def _with_cells(regions: DataFrame, axis: str, first: str, last: str, rules: PointRules, cell_size: float) -> DataFrame:
     """One row per cell along ``axis`` from ``first`` to ``last``. The map's limits bound what a huge region costs."""
     low, high = getattr(rules, axis)
-    first, last = F.greatest(first - _ROUNDING_MARGIN, F.lit(low)), F.least(last + _ROUNDING_MARGIN, F.lit(high))
-    cells = F.when(first <= last, F.sequence(F.floor(first / cell_size), F.floor(last / cell_size)))
-    return regions.withColumn(f"cell_{axis}", F.explode(cells))
+    start, end = F.greatest(F.expr(first) - _ROUNDING_MARGIN, F.lit(low)), F.least(F.expr(last) + _ROUNDING_MARGIN, F.lit(high))
+    cells = F.when(start <= end, F.sequence(F.floor(start / cell_size), F.floor(end / cell_size)))
+    return regions.where(f"{first} IS NOT NULL").withColumn(f"cell_{axis}", F.explode(cells))
 
 
 def _points_inside(points: DataFrame, cells: DataFrame, inside: Column, cell_size: float) -> DataFrame:
+    """Spark would take the cells to be as small as the regions they came from; a written table has its true size."""
     placed = points.select("point_id", *AXES, *tile_indices(cell_size, _CELL))
-    # Spark estimates the cells at the size of the regions they came from, so it must not choose to broadcast them.
-    pairs = placed.join(cells.hint("merge"), list(_CELL))
+    pairs = placed.join(materialize_table(cells.drop("outline", "shape")), list(_CELL))
     return pairs.where(inside).select("region_id", "point_id", *AXES).dropDuplicates(["region_id", "point_id"])

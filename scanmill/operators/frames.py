@@ -20,7 +20,7 @@ def newest_headers(headers: DataFrame, *columns: str) -> DataFrame:
 def with_sensor_range(points: DataFrame, headers: DataFrame) -> DataFrame:
     """Add ``sensor_range``, the distance from the scanner. It is null if the frame has no usable pose."""
     pose = F.col("pose")
-    poses = newest_headers(headers, "pose").where(is_finite(*(pose[axis] for axis in AXES)))
+    poses = newest_headers(headers, "pose").where(is_finite("pose.x", "pose.y", "pose.z"))
     distance = length(*(F.col(axis) - pose[axis] for axis in AXES))
     return attach(points, poses, ["frame_id"], "left").withColumn("sensor_range", distance).drop("pose")
 

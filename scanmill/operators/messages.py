@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.json_text import (
-    coerced_number,
-    evaluate_once,
-    members_of,
+    LENIENT_CODE,
+    LENIENT_NUMBER,
+    with_fields,
     with_member_types,
-    with_object,
-    without_keys,
+    with_members,
+    with_zeroed_numbers,
 )
-from scanmill.functions.numeric import AXES, is_finite
 from scanmill.functions.rules import (
     DEFAULT_RULES,
     DIRTY,
@@ -37,22 +36,17 @@ def decode_points(messages: DataFrame) -> DataFrame:
 
     Also adds ``is_object``, ``was_marked`` and ``faulty_field``, the first field that makes the point unreadable.
     """
-    member = F.col("_object").getField
-    parsed = with_object(messages, "_object", F.col("payload"), (*POINT_FIELDS, *VERDICT_KEYS))
-    typed = evaluate_once(
-        parsed, **{name: coerced_number(member(name), integer_strings=name == "classification") for name in POINT_FIELDS}
+    fields = dict.fromkeys(POINT_FIELDS, LENIENT_NUMBER) | {"classification": LENIENT_CODE}
+    return with_fields(messages, "payload", fields, watched=("intensity", "classification", *VERDICT_KEYS)).selectExpr(
+        *(f"`{name}`" for name in messages.columns),
+        *POINT_FIELDS,
+        "is_object",
+        f"has_{RESULT_KEY} OR has_{REASON_KEY} AS was_marked",
+        """CASE WHEN x IS NULL THEN 'x' WHEN y IS NULL THEN 'y' WHEN z IS NULL THEN 'z'
+            WHEN has_intensity AND intensity IS NULL THEN 'intensity'
+            WHEN has_classification AND (abs(classification) < double('inf')) IS NOT TRUE THEN 'classification'
+        END AS faulty_field""",
     )
-    faults = {axis: F.col(axis).isNull() for axis in AXES} | {
-        "intensity": member("intensity").isNotNull() & F.col("intensity").isNull(),
-        "classification": member("classification").isNotNull() & ~is_finite("classification"),
-    }
-    return typed.withColumns(
-        {
-            "is_object": F.col("_object").isNotNull(),
-            "was_marked": member(RESULT_KEY).isNotNull() | member(REASON_KEY).isNotNull(),
-            "faulty_field": F.coalesce(*(F.when(is_faulty, name) for name, is_faulty in faults.items())),
-        }
-    ).drop("_object")
 
 
 def clean_points(messages: DataFrame, rules: PointRules = DEFAULT_RULES) -> DataFrame:
@@ -67,21 +61,10 @@ def mark_messages(messages: DataFrame, rules: PointRules = DEFAULT_RULES) -> Dat
     letter, which holds it under ``_raw``.
     """
     judged = decode_points(messages).withColumn("reason", _reason(rules)).withColumn("result", verdict(F.col("reason")))
-    judged = evaluate_once(judged, _members=F.when(F.col("is_object"), members_of(F.col("payload"))))
-    marked = F.concat(
-        F.lit("{"),
-        F.when(F.col("was_marked"), without_keys(F.col("_members"), VERDICT_KEYS)).otherwise(F.col("_members")),
-        F.lit(f'"{RESULT_KEY}":"'),
-        "result",
-        F.lit(f'","{REASON_KEY}":"'),
-        F.concat_ws(":", "reason", "faulty_field"),
-        F.lit('"}'),
-    )
-    dead_letter = F.to_json(
-        F.struct(F.col("result").alias(RESULT_KEY), F.col("reason").alias(REASON_KEY), F.col("payload").alias(RAW_KEY)),
-        {"ignoreNullFields": "false"},
-    )
-    record = F.when(F.col("is_object"), marked).otherwise(dead_letter)
+    verdict_members = f"""concat('"{RESULT_KEY}":"', result, '","{REASON_KEY}":"', concat_ws(':', reason, faulty_field), '"')"""
+    marked = with_members("payload", verdict_members, dropped=VERDICT_KEYS, may_have_dropped="was_marked")
+    dead_letter = F.expr(f"struct(result AS {RESULT_KEY}, reason AS {REASON_KEY}, payload AS {RAW_KEY})")
+    record = F.when(F.col("is_object"), marked).otherwise(F.to_json(dead_letter, {"ignoreNullFields": "false"}))
     return judged.select(*messages.columns, "result", "reason", record.alias("record"))
 
 
@@ -107,17 +90,15 @@ def _reason(rules: PointRules) -> Column:
 def profile_keys(messages: DataFrame) -> DataFrame:
     """Which top-level keys occur with which JSON types, how often and since when.
 
-    Messages come in few shapes, so they are counted by shape before their keys are unpacked.
+    Messages differ mostly in their numbers. With those blanked they fall into few shapes, and each is parsed once.
     """
-    objects = with_member_types(messages, F.col("payload")).where(F.col("keys").isNotNull())
-    shapes = materialize(
-        objects.groupBy("keys", "types").agg(
-            F.count("*").alias("messages"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
-        )
+    counted = messages.groupBy(with_zeroed_numbers("payload").alias("shape")).agg(
+        F.count("*").alias("messages"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
     )
-    last_type = F.element_at("types", -F.array_position(F.reverse("keys"), F.col("key_name")).cast("int"))
+    shapes = materialize(with_member_types(counted, "shape").where(F.col("members").isNotNull()).drop("shape"))
+    last_type = F.expr("element_at(members.type, -int(array_position(reverse(members.key), key_name)))")
     return (
-        shapes.withColumn("key_name", F.explode(F.array_distinct("keys")))
+        shapes.withColumn("key_name", F.explode(F.array_distinct("members.key")))
         .groupBy("key_name", last_type.alias("json_type"))
         .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         .withColumn("share", F.col("messages") / shapes.agg(F.sum("messages")).scalar())

@@ -15,15 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.functions.numeric import AXES, all_of
+from scanmill.functions.numeric import AXES
 from scanmill.operators import box_search
 from scanmill.operators.components import connected_components
-from scanmill.operators.skew import attach, crowded_groups
+from scanmill.operators.skew import Groups, attach
 from scanmill.sources.files import arrow_schema
-from scanmill.workspace import materialize
+from scanmill.workspace import materialize, materialize_table
 
 MAX_BLOCK_POINTS = 100_000
 
@@ -61,7 +61,7 @@ class Positions:
         Only the few points that share a position need a join; every other point already has its position's id.
         """
         sharers = (
-            attach(self._points, self._grouped.where("is_shared"), AXES)
+            attach(self._points, materialize_table(self._grouped.where("is_shared")), AXES)
             .where(F.col("point_id") != F.col("id"))
             .select("point_id", "id")
             .distinct()
@@ -70,35 +70,33 @@ class Positions:
 
 
 def count_neighbours(positions: DataFrame, radius: float, max_points: int = MAX_BLOCK_POINTS) -> DataFrame:
-    """Each position with ``neighbours``, the number of other positions at most ``radius`` away."""
+    """Each ``id`` with ``neighbours``, the number of other positions at most ``radius`` away."""
 
     def search(queries: Points, targets: Points) -> dict:
-        found = box_search.count_within(queries.xyz, targets.xyz, radius)
-        return {"id": queries.ids, **dict(zip(AXES, queries.xyz)), "found": found}
+        return {"id": queries.ids, "found": box_search.count_within(queries.xyz, targets.xyz, radius)}
 
     def merge(partial: DataFrame) -> DataFrame:
-        return partial.groupBy("id", *AXES).agg(F.sum("found").alias("found"))
+        return partial.groupBy("id").agg(F.sum("found").alias("found"))
 
-    schema = "id bigint, x double, y double, z double, found bigint"
-    counted = _search_blocks(_in_roles(positions, True, True), radius, search, schema, merge, max_points)
-    return counted.select("id", *AXES, (F.col("found") - 1).alias("neighbours"))
+    counted = _search_blocks(_in_roles(positions), radius, search, "id bigint, found bigint", merge, max_points)
+    return counted.select("id", (F.col("found") - 1).alias("neighbours"))
 
 
 def nearest_distances(positions: DataFrame, count: int, radius: float, max_points: int = MAX_BLOCK_POINTS) -> DataFrame:
-    """Each ``id`` with the sorted ``distances`` to its ``count`` nearest other positions; infinite beyond ``radius``."""
+    """Each position with the sorted ``distances`` to its ``count`` nearest others; infinite beyond ``radius``."""
     with_itself = count + 1
 
     def search(queries: Points, targets: Points) -> dict:
         distances, _ = box_search.nearest(queries.xyz, targets.xyz, with_itself, radius)
-        offsets = np.arange(len(distances) + 1) * with_itself
-        return {"id": queries.ids, "distances": pa.ListArray.from_arrays(offsets, distances.ravel())}
+        listed = pa.ListArray.from_arrays(np.arange(len(distances) + 1) * with_itself, distances.ravel())
+        return {"id": queries.ids, **dict(zip(AXES, queries.xyz)), "distances": listed}
 
     def merge(partial: DataFrame) -> DataFrame:
         least = F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, with_itself)
-        return partial.groupBy("id").agg(least.alias("distances"))
+        return partial.groupBy("id", *AXES).agg(least.alias("distances"))
 
-    schema = "id bigint, distances array<double>"
-    found = _search_blocks(_in_roles(positions, True, True), radius, search, schema, merge, max_points)
+    schema = "id bigint, x double, y double, z double, distances array<double>"
+    found = _search_blocks(_in_roles(positions), radius, search, schema, merge, max_points)
     return found.withColumn("distances", F.slice("distances", 2, count))
 
 
@@ -113,7 +111,7 @@ def nearest_target(queries: DataFrame, targets: DataFrame, radius: float, max_po
     def merge(partial: DataFrame) -> DataFrame:
         return partial.groupBy("id").agg(F.min(F.struct("distance", "target")).alias("best")).select("id", "best.*")
 
-    points = _in_roles(queries, True, False).unionByName(_in_roles(targets, False, True))
+    points = _in_roles(queries, is_target=False).unionByName(_in_roles(targets, is_query=False))
     return _search_blocks(points, radius, search, "id bigint, distance double, target bigint", merge, max_points)
 
 
@@ -130,23 +128,17 @@ def link_neighbours(
         ids, nodes = np.unique(np.concatenate([queries.ids, targets.ids]), return_inverse=True)
         return {"id": ids, "piece": ids[box_search.link_within(queries.xyz, targets.xyz, radius, nodes)]}
 
-    points = _in_roles(positions, True, True, within)
+    points = _in_roles(positions, within=within)
     found = _search_blocks(points, radius, search, "id bigint, piece bigint", lambda partial: partial, max_points)
-    pieces = materialize(found.groupBy("id").agg(F.min("piece").alias("node"), F.collect_set("piece").alias("pieces")))
-    joints = pieces.where(F.size("pieces") > 1).select("node", F.explode("pieces").alias("other"))
-    return attach(pieces, connected_components(joints), ["node"], "left").select(
-        "id", F.coalesce("component", "node").alias("component")
-    )
+    pieces = materialize(found)
+    lowest = materialize(pieces.groupBy("id").agg(F.min("piece").alias("node"), F.max("piece").alias("highest")))
+    joints = pieces.join(lowest.where("node != highest"), "id").select("node", F.col("piece").alias("other"))
+    return attach(lowest, connected_components(joints), ["node"], "left").selectExpr("id", "nvl(component, node) AS component")
 
 
-def _in_roles(positions: DataFrame, is_query: bool, is_target: bool, within: Sequence[str] = ()) -> DataFrame:
-    return positions.select(
-        F.xxhash64(F.lit(0), *within).alias("block"),
-        "id",
-        *AXES,
-        F.lit(is_query).alias("is_query"),
-        F.lit(is_target).alias("is_target"),
-    )
+def _in_roles(positions: DataFrame, is_query: bool = True, is_target: bool = True, within: Sequence[str] = ()) -> DataFrame:
+    block = f"xxhash64({', '.join(['0', *within])}) AS block"
+    return positions.selectExpr(block, "id", *AXES, f"{is_query} AS is_query", f"{is_target} AS is_target")
 
 
 def _search_blocks(
@@ -166,33 +158,34 @@ def _search_blocks(
             return layout.empty_table()
         return pa.table(search(Points.of(queries), Points.of(targets)), schema=layout)
 
-    fitting = []
+    results = []
     for side in _CUBE_SIDES_IN_RADII:
-        points = _into_cubes(points, side * radius, radius)
-        crowded = crowded_groups(points, ["block"], max_points)
-        if crowded is None:
-            return reduce(DataFrame.unionByName, [*fitting, points]).groupBy("block").applyInArrow(run, schema)
-        fitting.append(points.join(crowded, "block", "left_anti"))
-        points = points.join(crowded, "block", "left_semi")
-    whole = reduce(DataFrame.unionByName, fitting).groupBy("block").applyInArrow(run, schema)
-    partial = _into_lanes(points.join(crowded, "block"), max_points).groupBy("block").applyInArrow(run, schema)
-    return whole.unionByName(merge(partial))
+        blocks = Groups(_into_cubes(points.drop("group_rows"), side * radius, radius), ["block"], max_points)
+        results.append(blocks.apply(run, schema))
+        if blocks.crowded is None:
+            break
+        points = materialize(blocks.crowded)
+    else:
+        lanes = _into_lanes(points, max_points).repartition(blocks.tasks, "block")
+        results.append(merge(lanes.groupBy("block").applyInArrow(run, schema)))
+    return reduce(DataFrame.unionByName, results)
 
 
-def cube_index(coordinate: Column, side: float) -> Column:
-    """Cubes are centred on the origin, so that the ground, near z = 0, does not run along their faces."""
-    return F.floor(coordinate / side + 0.5)
+def cube_index(coordinate: str, side: float) -> str:
+    """SQL for the cube along one axis. Cubes are centred on the origin, so the ground does not run along a face."""
+    return f"floor(({coordinate}) / {side!r}D + 0.5D)"
 
 
 def _into_cubes(points: DataFrame, side: float, radius: float) -> DataFrame:
     """Subdivide the blocks. A query stays in its own cube; a target is copied to every cube within ``radius``."""
-    reach = F.when(F.col("is_target"), radius * _ROUNDING_MARGIN).otherwise(0.0)
-    cubes = [f"cube_{axis}" for axis in AXES]
-    for axis, cube in zip(AXES, cubes):
-        reached = F.sequence(cube_index(F.col(axis) - reach, side), cube_index(F.col(axis) + reach, side))
-        points = points.withColumn(cube, F.explode(reached))
-    at_home = all_of(F.col(cube) == cube_index(F.col(axis), side) for axis, cube in zip(AXES, cubes))
-    return points.withColumns({"block": F.xxhash64("block", *cubes), "is_query": F.col("is_query") & at_home}).drop(*cubes)
+    reach = f"if(is_target, {radius * _ROUNDING_MARGIN!r}D, 0)"
+    for axis in AXES:
+        first, last = cube_index(f"{axis} - {reach}", side), cube_index(f"{axis} + {reach}", side)
+        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
+    at_home = " AND ".join(f"cube_{axis} = {cube_index(axis, side)}" for axis in AXES)
+    return points.selectExpr(
+        "xxhash64(block, cube_x, cube_y, cube_z) AS block", "id", *AXES, f"is_query AND {at_home} AS is_query", "is_target"
+    )
 
 
 def _into_lanes(points: DataFrame, max_points: int) -> DataFrame:

@@ -86,7 +86,7 @@ def daily_feature_quality(points: DataFrame) -> DataFrame:
 
     def describe(name: str) -> Column:
         value = F.col(name).cast("double")
-        finite = finite_or_null(value)
+        finite = finite_or_null(name)
         return F.struct(
             F.lit(name).alias("feature"),
             F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.grid import VOXEL, VOXEL_SIZE, voxel_id, voxel_indices
 from scanmill.functions.numeric import AXES, length, squared_length
-from scanmill.operators.skew import MAX_GROUP_ROWS, attach, map_groups, split_crowded
+from scanmill.operators.skew import MAX_GROUP_ROWS, Groups, attach
 from scanmill.operators.validation import distinct_points
 from scanmill.workspace import materialize_table
 
@@ -38,9 +38,9 @@ def farthest_points(points: DataFrame, picks: int = 32, max_rows: int = MAX_GROU
     in a task; each of its picks is an aggregation across the cluster instead.
     """
     framed = points.where(F.col("frame_id").isNotNull()).select("frame_id", "point_id", *AXES)
-    ordinary, crowded = split_crowded(framed, ["frame_id"], max_rows)
-    picked = map_groups(ordinary, "frame_id", "point_id", lambda *frames: _pick_in_task(*frames, picks), _PICK_SCHEMA)
-    return picked if crowded is None else picked.unionByName(_pick_across_tasks(crowded, picks))
+    frames = Groups(framed, ["frame_id"], max_rows)
+    picked = frames.apply_sorted("point_id", lambda table, starts: _pick_in_task(table, starts, picks), _PICK_SCHEMA)
+    return picked if frames.crowded is None else picked.unionByName(_pick_across_tasks(frames.crowded, picks))
 
 
 def _pick_in_task(frames: pa.Table, starts: np.ndarray, picks: int) -> pa.Table:

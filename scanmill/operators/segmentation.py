@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.grid import VOXEL, voxel_indices
-from scanmill.functions.numeric import AXES
-from scanmill.operators.neighbours import MAX_BLOCK_POINTS, Positions, count_neighbours, link_neighbours, nearest_target
+from scanmill.functions.numeric import AXES, holds
+from scanmill.operators.neighbours import MAX_BLOCK_POINTS, Positions, link_neighbours, nearest_distances, nearest_target
 from scanmill.operators.validation import distinct_points
 from scanmill.workspace import materialize
 
@@ -56,11 +56,13 @@ def cluster_by_density(
     the result does not depend on the order of the rows.
     """
     positions = Positions(points)
-    counted = materialize(count_neighbours(positions.rows, radius, max_points))
-    is_core = F.col("neighbours") + 1 >= min_positions
-    cores, others = counted.where(is_core), counted.where(~is_core)
+    # Finding a few nearest positions stays cheap in a dense clump, where counting all neighbours would not.
+    found = nearest_distances(positions.rows, min_positions - 1, radius, max_points)
+    is_core, is_alone = ~holds(F.array_max("distances") > radius), F.array_min("distances") > radius
+    judged = materialize(found.select("id", *AXES, is_core.alias("is_core"), is_alone.alias("is_alone")))
+    cores, others = judged.where("is_core"), judged.where("NOT is_core")
 
-    nearest = nearest_target(others.where(F.col("neighbours") > 0), cores, radius, max_points)
+    nearest = nearest_target(others.where("NOT is_alone"), cores, radius, max_points)
     # Noise is looked up under its own id, which finds no cluster; a null would send it all to one task.
     anchored = cores.select("id", F.lit("core").alias("role"), F.col("id").alias("anchor")).unionByName(
         others.join(nearest, "id", "left").select(

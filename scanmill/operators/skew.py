@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmill.workspace import materialize_table
@@ -12,6 +12,9 @@ from scanmill.workspace import materialize_table
 # The most rows of one group that a task is asked to hold.
 MAX_GROUP_ROWS = 250_000
 
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 2_000_000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` onto ``rows`` such that adaptive execution can split a hot key. Null keys match each other.
@@ -25,44 +28,55 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(keyed, key == F.col("_key"), how).drop("_key")
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The ``keys`` and ``group_rows`` of the groups with more than ``limit`` rows, or None if there is none."""
-    crowded = rows.groupBy(*keys).agg(F.count("*").alias("group_rows")).where(F.col("group_rows") > limit)
-    return None if crowded.isEmpty() else materialize_table(crowded)
-
-
-def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in one task, and the rows of those that do not, if there are any."""
-    crowded = crowded_groups(rows, keys, limit)
-    if crowded is None:
-        return rows, None
-    return attach(rows, crowded, keys, "left_anti"), attach(rows, crowded, keys, "left_semi")
-
-
-def map_groups(
-    rows: DataFrame, key: str, order: str, handle: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
-) -> DataFrame:
-    """Call ``handle`` with many whole, sorted groups at once, and the row at which each starts.
+class Groups:
+    """Rows grouped by ``keys``, counted once to find the groups that are too large for one task.
 
-    With millions of small groups this avoids the cost per group of ``applyInArrow``. The key must be numeric and
-    not null, and the groups bounded, as :func:`split_crowded` leaves them.
+    ``ordinary`` has the rows of the groups with at most ``limit`` rows. ``crowded`` has the others, each with its
+    ``group_rows``, or is None, as it is on well-behaved data.
     """
 
-    def apply(table: pa.Table) -> list[pa.RecordBatch]:
-        return handle(table, group_starts(table[key])).to_batches() if len(table) else []
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            last_group = group_starts(batch[key])[-1]
-            if last_group:
-                yield from apply(pa.Table.from_batches([*waiting, batch[:last_group]]))
-                waiting = []
-            waiting.append(batch[last_group:])
-        if waiting:
-            yield from apply(pa.Table.from_batches(waiting))
-
-    return rows.repartition(key).sortWithinPartitions(key, order).mapInArrow(run, schema)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int = MAX_GROUP_ROWS):
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+        total, largest = sizes.selectExpr("zeroifnull(sum(group_rows))", "zeroifnull(max(group_rows))").first()
+        self.keys, self.ordinary, self.crowded = keys, rows, None
+        if largest > limit:
+            oversized = materialize_table(sizes.where(F.col("group_rows") > limit))
+            self.ordinary, self.crowded = attach(rows, oversized, keys, "left_anti"), attach(rows, oversized, keys)
+        self.tasks = tasks_for_rows(rows.sparkSession, total)
+
+    def apply(self, handle: Callable, schema: str) -> DataFrame:
+        """``applyInArrow`` on each ordinary group."""
+        return self.ordinary.repartition(self.tasks, *self.keys).groupBy(*self.keys).applyInArrow(handle, schema)
+
+    def apply_sorted(self, order: str, handle: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Call ``handle`` with many ordinary groups at once, each sorted, and the row at which each starts.
+
+        With millions of small groups this avoids a call for each. There must be one key, numeric and not null.
+        """
+        (key,) = self.keys
+
+        def call(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+            table = pa.Table.from_batches(batches)
+            return handle(table, group_starts(table[key])).to_batches()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = []
+            for batch in batches:
+                last_group = group_starts(batch[key])[-1]
+                if last_group or (waiting and waiting[0][key][0] != batch[key][0]):
+                    yield from call([*waiting, batch[:last_group]])
+                    waiting = []
+                waiting.append(batch[last_group:])
+            if waiting:
+                yield from call(waiting)
+
+        return self.ordinary.repartition(self.tasks, key).sortWithinPartitions(key, order).mapInArrow(run, schema)
+
+
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share rows that are costly to process. Spark would go by their bytes and use too few."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(rows // _MIN_TASK_ROWS + 1, cores * (rows // (cores * _MAX_TASK_ROWS) + 1))
 
 
 def group_starts(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.grid import voxel_indices
-from scanmill.functions.numeric import AXES, all_of
+from scanmill.functions.numeric import AXES
 from scanmill.operators import box_search
 from scanmill.operators.neighbours import MAX_BLOCK_POINTS, Points, Positions, cube_index, nearest_target
-from scanmill.operators.skew import split_crowded
+from scanmill.operators.skew import Groups
 from scanmill.workspace import materialize, materialize_table
 
 _CUBE_SIDE_IN_SPACINGS = 64
@@ -32,25 +32,25 @@ def thin_to_spacing(points: DataFrame, spacing: float = 0.1, max_points: int = M
     """
     positions = Positions(points)
     waiting, settled = positions.rows, []
-    while (crowded := split_crowded(_in_cubes(waiting, spacing, 0), ["cube"], max_points)[1]) is not None:
-        served = _thin_crowd(waiting, crowded, spacing, max_points)
+    while (cubes := Groups(_in_cubes(waiting, spacing, 0), ["cube"], max_points)).crowded is not None:
+        served = _thin_crowd(waiting, cubes, spacing, max_points)
         settled.append(served.where(F.col("keeper").isNotNull()))
         waiting = served.where(F.col("keeper").isNull()).drop("keeper")
-    keepers = positions.to_points(reduce(DataFrame.unionByName, [*settled, _sweep(waiting, spacing)]))
+    keepers = positions.to_points(reduce(DataFrame.unionByName, [*settled, _sweep(waiting, spacing, cubes.tasks)]))
     return keepers.select(
         "point_id", *AXES, (F.col("keeper") == F.col("point_id")).alias("kept"), F.col("keeper").alias("kept_point_id")
     )
 
 
-def _thin_crowd(waiting: DataFrame, crowded: DataFrame, spacing: float, max_points: int) -> DataFrame:
+def _thin_crowd(waiting: DataFrame, cubes: Groups, spacing: float, max_points: int) -> DataFrame:
     """Pick among one position per voxel of the crowded cubes, which bounds a cube's rows, and serve all they cover."""
-    seeds = crowded.groupBy(*voxel_indices(spacing)).agg(F.min(F.struct("id", *AXES)).alias("seed")).select("seed.*")
-    kept = _sweep(seeds, spacing).where(F.col("keeper") == F.col("id"))
+    seeds = cubes.crowded.groupBy(*voxel_indices(spacing)).agg(F.min(F.struct("id", *AXES)).alias("seed")).select("seed.*")
+    kept = _sweep(seeds, spacing, cubes.tasks).where(F.col("keeper") == F.col("id"))
     covered = nearest_target(waiting, kept, spacing, max_points).where(F.col("distance") < spacing)
     return materialize_table(waiting.join(covered.select("id", F.col("target").alias("keeper")), "id", "left"))
 
 
-def _sweep(positions: DataFrame, spacing: float) -> DataFrame:
+def _sweep(positions: DataFrame, spacing: float, tasks: int) -> DataFrame:
     def pick(cube: pa.Table) -> pa.Table:
         everyone, inner = Points.of(cube), Points.of(cube.filter(cube["is_inner"]))
         keeper = pa.nulls(len(cube), pa.int64())
@@ -62,18 +62,16 @@ def _sweep(positions: DataFrame, spacing: float) -> DataFrame:
 
     settled = []
     for sweep in range(_SWEEPS):
-        swept = materialize(_in_cubes(positions, spacing, sweep).groupBy("cube").applyInArrow(pick, _SCHEMA))
+        cubes = _in_cubes(positions, spacing, sweep).repartition(tasks, "cube")
+        swept = materialize(cubes.groupBy("cube").applyInArrow(pick, _SCHEMA))
         settled.append(swept.where(F.col("keeper").isNotNull()))
-        positions = swept.where(F.col("keeper").isNull())
+        positions, tasks = swept.where(F.col("keeper").isNull()), tasks // 2 + 1
     return reduce(DataFrame.unionByName, settled)
 
 
 def _in_cubes(positions: DataFrame, spacing: float, sweep: int) -> DataFrame:
     side, margin = _CUBE_SIDE_IN_SPACINGS * spacing, 1.001 * spacing
-    shifted = [F.col(axis) + side * sweep / _SWEEPS for axis in AXES]
-    return positions.select(
-        "id",
-        *AXES,
-        F.xxhash64(*(cube_index(value, side) for value in shifted)).alias("cube"),
-        all_of(cube_index(value - margin, side) == cube_index(value + margin, side) for value in shifted).alias("is_inner"),
-    )
+    shifted = [f"{axis} + {side * sweep / _SWEEPS!r}D" for axis in AXES]
+    cube = ", ".join(cube_index(value, side) for value in shifted)
+    clear_of_faces = (f"{cube_index(f'{at} - {margin!r}D', side)} = {cube_index(f'{at} + {margin!r}D', side)}" for at in shifted)
+    return positions.selectExpr("id", *AXES, f"xxhash64({cube}) AS cube", f"{' AND '.join(clear_of_faces)} AS is_inner")

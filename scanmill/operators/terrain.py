@@ -11,7 +11,7 @@ from scanmill.functions.grid import TILE, tile_indices
 from scanmill.functions.numeric import AXES, holds, median_of
 from scanmill.operators.geometry import covariances
 from scanmill.operators.ordering import values_at_ranks
-from scanmill.operators.skew import MAX_GROUP_ROWS, attach, split_crowded
+from scanmill.operators.skew import MAX_GROUP_ROWS, Groups, attach
 from scanmill.operators.validation import distinct_points
 from scanmill.sources.files import arrow_schema
 from scanmill.workspace import materialize_table
@@ -38,9 +38,9 @@ def rasterize(points: DataFrame, cell_size: float = 0.5, max_rows: int = MAX_GRO
         F.min_by("classification", F.struct(-F.col("z"), "point_id")).alias("top_class"),
     ]
     placed = points.select(*tile_indices(cell_size, CELL), "point_id", "z", "intensity", "classification")
-    ordinary, crowded = split_crowded(placed, CELL, max_rows)
-    cells = ordinary.groupBy(*CELL).agg(*summary, median_of(F.sort_array(F.collect_list("z"))).alias("median_z"))
-    if crowded is not None:
+    groups = Groups(placed, CELL, max_rows)
+    cells = groups.ordinary.groupBy(*CELL).agg(*summary, median_of(F.sort_array(F.collect_list("z"))).alias("median_z"))
+    if (crowded := groups.crowded) is not None:
         middle = {"lower": lambda size: F.shiftright(size + 1, 1), "upper": lambda size: F.shiftright(size, 1) + 1}
         medians = values_at_ranks(crowded, CELL, "z", middle).select(*CELL, F.expr("(lower + upper) / 2").alias("median_z"))
         cells = cells.unionByName(crowded.groupBy(*CELL).agg(*summary).join(medians, list(CELL)))
@@ -92,10 +92,10 @@ def ground_planes(
 
     from_centre = {axis: F.col(axis) - (F.col(tile) + 0.5) * tile_size for axis, tile in zip(AXES, TILE)}
     tiled = points.select("point_id", *AXES, *tile_indices(tile_size)).withColumns(from_centre)
-    ordinary, crowded = split_crowded(tiled, TILE, max_rows)
-    planes = ordinary.groupBy(*TILE).applyInArrow(fit, _PLANE_SCHEMA)
-    if crowded is not None:
-        planes = planes.unionByName(_fit_across_tasks(crowded, bands))
+    tiles = Groups(tiled, TILE, max_rows)
+    planes = tiles.apply(fit, _PLANE_SCHEMA)
+    if tiles.crowded is not None:
+        planes = planes.unionByName(_fit_across_tasks(tiles.crowded, bands))
     return planes.where(F.col("points") >= min_points)
 
 

@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmill.functions.json_text import evaluate_once, members_of, object_of, without_keys
+from scanmill.functions.json_text import with_members
 from scanmill.functions.rules import POINT_FIELDS
 from scanmill.functions.times import received_on
 from scanmill.operators.messages import VERDICT_KEYS, decode_points
 from scanmill.sources.batch_folder import BatchFolder
 from scanmill.sources.record_folders import read_records
+from scanmill.sources.tables import parquet_writer
 
 
 def compact_clean(spark: SparkSession, clean_dir: str, table_path: str, days: Sequence[date] | None = None) -> DataFrame:
@@ -23,14 +24,14 @@ def compact_clean(spark: SparkSession, clean_dir: str, table_path: str, days: Se
     records = read_records(BatchFolder(spark, clean_dir, "text")).select("message_id", received_on(), "payload")
     if days is not None:
         records = records.where(F.col("received_on").isin(list(days)))
-    typed = evaluate_once(decode_points(records), members=members_of(F.col("payload"))).select(
+    typed = decode_points(records).select(
         "message_id",
         "received_on",
         *POINT_FIELDS[:-1],
         F.col("classification").try_cast("int").alias("classification"),
-        object_of(without_keys(F.col("members"), (*POINT_FIELDS, *VERDICT_KEYS))).alias("other_keys"),
+        with_members("payload", "''", dropped=(*POINT_FIELDS, *VERDICT_KEYS)).alias("other_keys"),
     )
     # Rebalancing packs a day into few files, yet shares a busy day among many tasks.
-    writer = typed.hint("rebalance", "received_on").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path, mode="overwrite", partitionBy="received_on")
+    writer = parquet_writer(typed.hint("rebalance", "received_on")).option("partitionOverwriteMode", "dynamic")
+    writer.save(table_path, mode="overwrite", partitionBy="received_on")
     return spark.read.schema(typed.schema).parquet(table_path).select(*typed.columns)

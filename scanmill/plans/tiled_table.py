@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from scanmill.functions.grid import TILE, tile_indices
 from scanmill.sources import storage
+from scanmill.sources.tables import parquet_writer
 
 
 class TiledTable:
@@ -26,7 +27,7 @@ class TiledTable:
             if known.setdefault(field.name, field).dataType != field.dataType:
                 raise ValueError(f"Column {field.name!r} is stored as {known[field.name].dataType.simpleString()}")
         storage.write_text(self._schema_path, StructType(list(known.values())).json())
-        tiled.hint("rebalance", *TILE).write.parquet(self.path, mode="append", partitionBy=list(TILE))
+        parquet_writer(tiled.hint("rebalance", *TILE)).save(self.path, mode="append", partitionBy=list(TILE))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(self.path)

@@ -1,4 +1,4 @@
-"""Downsample enriched JSON lines into a stored voxel table."""
+"""From clean records to enriched JSON lines, and from those to a stored voxel table."""
 
 import logging
 from dataclasses import dataclass
@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from scanmill.functions.color import CHANNELS
 from scanmill.functions.grid import VOXEL_SIZE
+from scanmill.functions.json_text import LENIENT_NUMBER, with_fields
 from scanmill.functions.numeric import AXES, is_finite
-from scanmill.operators.features import with_brightness
+from scanmill.operators.features import enrich, with_brightness
 from scanmill.operators.profiling import PROFILED_FIELDS, profile_enriched
 from scanmill.operators.voxels import FEATURE_MEANS, downsample
-from scanmill.sources.enriched_lines import FEATURE_FIELDS, read_enriched
+from scanmill.sources.batch_folder import BatchFolder
+from scanmill.sources.enriched_lines import FEATURE_FIELDS, read_enriched, write_enriched
+from scanmill.sources.record_folders import read_records
 from scanmill.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -28,6 +32,13 @@ class VoxelRun:
     voxels: int
 
 
+def enrich_clean_records(spark: SparkSession, clean_dir: str, output_path: str) -> None:
+    """Derive the feature fields of the cleaner's clean records, and write them as input for :func:`voxelize_lines`."""
+    records = read_records(BatchFolder(spark, clean_dir, "text")).select("payload")
+    points = with_fields(records, "payload", dict.fromkeys((*AXES, "intensity", *CHANNELS), LENIENT_NUMBER))
+    write_enriched(enrich(points), output_path)
+
+
 def voxelize_lines(
     spark: SparkSession, input_path: str, output_path: str, size: float = VOXEL_SIZE, preview_rows: int = 20
 ) -> VoxelRun:
@@ -40,12 +51,13 @@ def voxelize_lines(
     log.info("Input schema: %s", full_records.schema.simpleString())
     log.info("First records:\n%s", "\n".join(map(str, preview)))
 
-    counts = Observation()
-    records = read_enriched(spark, input_path, [name for name in FEATURE_MEANS.values() if name in FEATURE_FIELDS]).observe(
-        counts, F.count("*").alias("loaded"), F.count_if(is_finite(*AXES)).alias("processed")
-    )
-    table = store(downsample(with_brightness(records), size), output_path, mode="overwrite")
-    run = VoxelRun(table, preview, counts.get["loaded"], counts.get["processed"], table.count())
+    records = read_enriched(spark, input_path, [name for name in FEATURE_MEANS.values() if name in FEATURE_FIELDS])
+    observation, counts = Observation(), (F.count("*").alias("loaded"), F.count_if(is_finite(*AXES)).alias("processed"))
+    table = store(downsample(with_brightness(records.observe(observation, *counts)), size), output_path, mode="overwrite")
+    voxels = table.count()
+    # Adaptive execution discards a stage that gives no rows, and what was observed in it.
+    counted = observation.get if voxels else records.agg(*counts).first()
+    run = VoxelRun(table, preview, counted["loaded"], counted["processed"], voxels)
     log.info("Loaded %d records, processed %d, stored %d voxels", run.loaded_records, run.processed_records, run.voxels)
     log.info("Table schema: %s", table.schema.simpleString())
     return run

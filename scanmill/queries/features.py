@@ -8,7 +8,7 @@ from scanmill.operators.features import colorize, enrich, within_distance
 from scanmill.operators.profiling import count_by_brightness, daily_feature_quality, summarize_classes
 from scanmill.queries.shared import JUDGED_ROWS, VALID_ROWS, load_points, load_valid
 from scanmill.sources.dataset import load
-from scanmill.sources.enriched_lines import FEATURE_FIELDS, parse_enriched, write_enriched
+from scanmill.sources.enriched_lines import FEATURE_FIELDS, non_blank, parse_enriched, write_enriched
 from scanmill.workspace import materialize, work_folder
 
 
@@ -30,6 +30,11 @@ FROM (SELECT *, red::BIGINT + green + blue AS light FROM {VALID_ROWS})
 """
 
 
+def preview_enriched_points(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
+    """The first records of the enriched export as the voxel job reads them. Only those few lines are parsed."""
+    return parse_enriched(non_blank(load(spark, data_dir, "enriched_lines")).orderBy("line_id").limit(rows))
+
+
 def brightness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of enriched records in each brightness class."""
     return count_by_brightness(parse_enriched(load(spark, data_dir, "enriched_lines"), fields=["brightness_class"]))

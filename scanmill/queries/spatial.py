@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.numeric import AXES
 from scanmill.functions.rules import GROUND_CLASSES, OBJECT_CLASSES
-from scanmill.operators.alignment import estimate_corrections
+from scanmill.operators.alignment import apply_corrections, estimate_corrections
 from scanmill.operators.crop import crop_outlines, crop_solids
+from scanmill.operators.features import enrich
 from scanmill.operators.segmentation import cluster_by_density, find_objects
 from scanmill.operators.terrain import ground_levels, ground_planes, rasterize, with_height
 from scanmill.operators.validation import distinct_points
+from scanmill.operators.voxels import downsample
 from scanmill.queries.shared import VALID_POINTS, VALID_ROWS, load_points, load_valid
 from scanmill.sources.dataset import load
+from scanmill.workspace import materialize_table
 
 
 def crop_boxes_and_spheres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +98,9 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_overlapping_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small yaw and shift that bring each recording in line with the others of the same street."""
     return estimate_corrections(load_valid(spark, data_dir))
+
+
+def aligned_voxel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The voxel table of the valid points after each recording has been aligned with the others."""
+    points = load_valid(spark, data_dir)
+    return downsample(enrich(apply_corrections(points, materialize_table(estimate_corrections(points)))))

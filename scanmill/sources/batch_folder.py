@@ -7,10 +7,11 @@ batch that is offered again after a stop finds its name taken.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from scanmill.sources import storage
+from scanmill.sources.tables import parquet_writer
 
 _PREFIX = "batch="
 
@@ -43,10 +44,13 @@ class BatchFolder:
     def has(self, batch: Batch) -> bool:
         return storage.exists(self.batch_path(batch.name))
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return parquet_writer(rows) if self.file_format == "parquet" else rows.write.format(self.file_format)
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         if not self.has(batch):
             with storage.draft_folder(self.path) as draft:
-                rows.write.format(self.file_format).save(f"{draft}/rows")
+                self.writer(rows).save(f"{draft}/rows")
                 storage.move(f"{draft}/rows", self.batch_path(batch.name))
 
     def read(self, schema: StructType | str, batch_names: Sequence[str] | None = None) -> DataFrame:
@@ -73,7 +77,7 @@ def append_routed(rows: DataFrame, route: str, folders: Mapping[str, BatchFolder
         return
     host = next(iter(missing.values()))
     with storage.draft_folder(host.path) as draft:
-        rows.write.format(host.file_format).partitionBy(route).save(f"{draft}/rows")
+        host.writer(rows).partitionBy(route).save(f"{draft}/rows")
         for name, folder in missing.items():
             if storage.exists(f"{draft}/rows/{route}={name}"):
                 storage.move(f"{draft}/rows/{route}={name}", folder.batch_path(batch.name))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmill.functions.json_text import evaluate_once, number_value, string_value, with_object
+from scanmill.functions.json_text import NUMBER, STRING, with_fields
 from scanmill.functions.numeric import finite_or_null
 
 # The fields of an enriched point. All are numbers except the brightness class.
@@ -27,18 +27,20 @@ FEATURE_FIELDS = (
 _TEXT_FIELD = "brightness_class"
 
 
+def non_blank(lines: DataFrame, text: str = "json_text") -> DataFrame:
+    return lines.where(F.col(text).rlike(r"\S"))
+
+
 def parse_enriched(lines: DataFrame, text: str = "json_text", fields: Sequence[str] = FEATURE_FIELDS) -> DataFrame:
     """Replace the column ``text`` by typed ``fields`` and the flag ``malformed``. Blank lines are dropped.
 
     A field that is absent, mistyped or not finite is null, and so is every field of a malformed line. Ask only for
     the fields you need: the others are skipped while parsing.
     """
-    parsed = with_object(lines.where(F.col(text).rlike(r"\S")), "_object", F.col(text), fields)
-    values = {
-        name: (string_value if name == _TEXT_FIELD else number_value)(F.col("_object")[name]) for name in fields
-    }
-    typed = evaluate_once(parsed, **values, malformed=F.col("_object").isNull()).drop(text, "_object")
-    return typed.withColumns({name: finite_or_null(name) for name in fields if name != _TEXT_FIELD})
+    types = {name: STRING if name == _TEXT_FIELD else NUMBER for name in fields}
+    parsed = with_fields(non_blank(lines, text), text, types)
+    finite = {name: finite_or_null(name) for name in fields if name != _TEXT_FIELD}
+    return parsed.withColumns(finite | {"malformed": ~F.col("is_object")}).drop(text, "is_object")
 
 
 def read_enriched(spark: SparkSession, path: str, fields: Sequence[str] = FEATURE_FIELDS) -> DataFrame:

@@ -2,10 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+_UNIQUE_COLUMNS = ("point_id", "message_id", "voxel_id", "payload")
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer without dictionaries for measurements and ids. They rarely repeat, and trying costs a third more time."""
+    plain = (name for name, dtype in rows.dtypes if dtype == "double" or name in _UNIQUE_COLUMNS)
+    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": "false" for name in plain})
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> DataFrame:
     """Write ``rows`` as Parquet and return the table as read back, with its columns in their order."""
-    rows.write.parquet(path, mode=mode, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    parquet_writer(rows).save(path, mode=mode, partitionBy=list(partition_by))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scanmill.operators.skew import attach
 from scanmill.sources import storage
 from scanmill.sources.batch_folder import Batch
+from scanmill.sources.tables import parquet_writer
 from scanmill.workspace import cached
 
 MAX_SHARDS = 100_000
 
 _SHARD = "_shard"
+_FEW_SHARDS = 4
 _MAX_FOLDERS_PER_SHARD = 16
 
 
@@ -35,12 +36,15 @@ def day_shard(time: str) -> Column:
 
 
 class VersionedTable:
-    """``shard`` is an expression over the table's columns that gives a number or a plain name, never null."""
+    """``shard`` is an expression over the table's columns that gives a number or a plain name, never null.
 
-    def __init__(self, spark: SparkSession, path: str, shard: Column | None = None):
-        self.spark = spark
-        self.path = storage.qualify(spark, path)
+    With a ``schema``, the table reads as empty before its first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shard: Column | None = None, schema: str | None = None):
+        self.spark, self.path, self.schema = spark, storage.qualify(spark, path), schema
         self.shard = (F.lit(0) if shard is None else shard).cast("string")
+        self._is_sharded = shard is not None
 
     def latest_version(self) -> int:
         """The number of the newest complete version; 0 before the first write."""
@@ -60,7 +64,8 @@ class VersionedTable:
     def read(self, version: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest, optionally only some of its shards."""
         manifest = self._manifest(version)
-        if not manifest["version"]:
+        schema = StructType.fromJson(manifest["schema"]) if manifest["version"] else self.schema
+        if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         paths = [
             f"{self.path}/data/{folder}/{_SHARD}={shard}"
@@ -68,7 +73,9 @@ class VersionedTable:
             if shards is None or shard in shards
             for folder in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        # The limit tells the optimizer that there are no rows, so that it drops joins and unions with them.
+        return rows if paths else rows.limit(0)
 
     def shards_of(self, rows: DataFrame) -> set[str]:
         """The shards that ``rows`` fall into."""
@@ -79,20 +86,22 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole next version, and return its number."""
-        return self.replace(rows, self._manifest()["shards"])
+        return self._commit(rows, self._manifest()["shards"], None, gather=self._is_sharded)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. Shards that many appends have fragmented are rewritten in the same step."""
-        shards = self._manifest()["shards"]
-        fragmented = {shard for shard, folders in shards.items() if len(folders) >= _MAX_FOLDERS_PER_SHARD}
-        self.replace(rows.unionByName(self.read(shards=fragmented)) if fragmented else rows, fragmented, batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, into: Collection[str] | None = None) -> None:
+        """Add rows; naming the shards they go ``into`` can save a shuffle. Fragmented shards are rewritten too."""
+        stored = self._manifest()["shards"]
+        fragmented = {shard for shard, folders in stored.items() if len(folders) >= _MAX_FOLDERS_PER_SHARD}
+        if fragmented:
+            rows = rows.unionByName(self.read(shards=fragmented))
+        self._commit(rows, fragmented, batch, gather=bool(fragmented) or into is None or len(into) > _FEW_SHARDS)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Upsert. ``combine`` gets the changes together with the stored rows of their shards and reduces them."""
         if self.has(batch):
             return
         if not self.latest_version():
-            self.replace(changes, (), batch)
+            self.append(changes, batch)
             return
         with cached(changes):
             shards = self.shards_of(changes)
@@ -100,19 +109,25 @@ class VersionedTable:
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, shards: Collection[str], batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of the stored rows that match one of ``keys``, which all lie in ``shards``."""
-        if self.latest_version():
-            rows = rows.unionByName(attach(self.read(shards=shards), keys, keys.columns, "left_anti"))
-        self.replace(rows, shards, batch)
+        others = self.read(shards=shards).join(keys, keys.columns, "left_anti")
+        self.replace(rows.unionByName(others), shards, batch)
+
+    def replace(self, rows: DataFrame, shards: Collection[str], batch: Batch | None = None) -> None:
+        """Make ``rows`` the new content of ``shards``."""
+        self._commit(rows, shards, batch, gather=len(shards) > _FEW_SHARDS)
 
-    def replace(self, rows: DataFrame, shards: Collection[str], batch: Batch | None = None) -> int:
+    def _commit(self, rows: DataFrame, shards: Collection[str], batch: Batch | None, gather: bool) -> int:
         """Drop the stored rows of ``shards`` and add ``rows``, as one version. Returns the newest version."""
         before = self._manifest()
         if self.has(batch):
             return before["version"]
         folder = uuid.uuid4().hex
-        # Rebalancing gives a small shard one file and shares a hot one among many tasks.
-        sharded = rows.withColumn(_SHARD, self.shard).hint("rebalance", _SHARD)
-        sharded.write.partitionBy(_SHARD).parquet(f"{self.path}/data/{folder}")
+        sharded = rows.withColumn(_SHARD, self.shard)
+        if gather or before["version"] % _MAX_FOLDERS_PER_SHARD == _MAX_FOLDERS_PER_SHARD - 1:
+            # This gives a small shard one file and shares a hot one among many tasks. Writes to few shards skip the
+            # shuffle, except now and then to keep their files from multiplying.
+            sharded = sharded.hint("rebalance", _SHARD)
+        parquet_writer(sharded).partitionBy(_SHARD).save(f"{self.path}/data/{folder}")
 
         current = {shard: folders for shard, folders in before["shards"].items() if shard not in shards}
         for name in storage.names(f"{self.path}/data/{folder}"):

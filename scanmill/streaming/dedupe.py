@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanmill.operators.validation import distinct_points
 from scanmill.sources.batch_folder import Batch
+from scanmill.sources.dataset import POINT_SCHEMA
 from scanmill.sources.versioned_table import VersionedTable, id_range_shard
 from scanmill.streaming.runner import INTERVAL, start_stream
 
@@ -17,7 +18,7 @@ class PointDeduplicator:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, id_range_shard("point_id", bits=24))
+        self.table = VersionedTable(spark, path, id_range_shard("point_id", bits=24), POINT_SCHEMA)
 
     def start(self, points: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
         return start_stream(points, self._write, checkpoint, interval)
@@ -26,7 +27,6 @@ class PointDeduplicator:
         return self.table.read()
 
     def _write(self, points: DataFrame, batch: Batch) -> None:
-        new = distinct_points(points)
-        if self.table.latest_version():
-            new = new.join(self.table.read(shards=self.table.shards_of(points)), "point_id", "left_anti")
-        self.table.append(new, batch)
+        shards = self.table.shards_of(points)
+        new = distinct_points(points).join(self.table.read(shards=shards), "point_id", "left_anti")
+        self.table.append(new, batch, into=shards)

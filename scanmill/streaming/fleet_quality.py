@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanmill.functions.rules import DEFAULT_RULES, PointRules
-from scanmill.operators.fleet import count_quality, quality_totals, with_dirty_share
+from scanmill.operators.fleet import ERROR_COUNTS, count_quality, quality_totals, with_dirty_share
 from scanmill.sources.batch_folder import Batch
 from scanmill.sources.versioned_table import VersionedTable, day_shard
 from scanmill.streaming.runner import INTERVAL, start_stream
 
 _KEYS = ("vehicle_id", "window_start")
+_SCHEMA = f"vehicle_id bigint, window_start timestamp_ntz, points bigint, {' bigint, '.join(ERROR_COUNTS)} bigint"
 
 
 class FleetQuality:
@@ -21,7 +22,7 @@ class FleetQuality:
     """
 
     def __init__(self, spark: SparkSession, path: str, width: str = "10 minutes", rules: PointRules = DEFAULT_RULES):
-        self.table = VersionedTable(spark, path, day_shard("window_start"))
+        self.table = VersionedTable(spark, path, day_shard("window_start"), _SCHEMA)
         self.width, self.rules = width, rules
 
     def start(self, points: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:

@@ -11,6 +11,7 @@ from scanmill.operators.frames import MAX_DIRTY_SHARE
 from scanmill.operators.skew import attach
 from scanmill.operators.validation import distinct_points
 from scanmill.sources.batch_folder import Batch
+from scanmill.sources.dataset import POINT_SCHEMA
 from scanmill.sources.versioned_table import VersionedTable, id_range_shard
 from scanmill.streaming.runner import INTERVAL, start_stream
 from scanmill.workspace import cached
@@ -19,6 +20,11 @@ RELEASED = "released"
 
 _FRAME = ["frame_id"]
 _HEADER_FIELDS = ("header_id", "declared_points")
+_ARRIVAL_SCHEMA = f"{POINT_SCHEMA}, header_id bigint, declared_points bigint"
+_FRAME_SCHEMA = (
+    "frame_id bigint, closed_at timestamp_ntz, declared_points bigint, points bigint, dirty_points bigint, "
+    "late_points bigint, status string"
+)
 
 
 class FrameGate:
@@ -38,9 +44,9 @@ class FrameGate:
         rules: PointRules = DEFAULT_RULES,
     ):
         shard = id_range_shard("frame_id", bits=14)
-        self.arrivals = VersionedTable(spark, f"{path}/arrivals", shard)
-        self.frames = VersionedTable(spark, f"{path}/frames", shard)
-        self.released = VersionedTable(spark, f"{path}/released", shard)
+        self.arrivals = VersionedTable(spark, f"{path}/arrivals", shard, _ARRIVAL_SCHEMA)
+        self.frames = VersionedTable(spark, f"{path}/frames", shard, _FRAME_SCHEMA)
+        self.released = VersionedTable(spark, f"{path}/released", shard, POINT_SCHEMA)
         self.wait_seconds, self.max_dirty_share, self.rules = wait_seconds, max_dirty_share, rules
 
     def start(self, points: DataFrame, headers: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
@@ -48,9 +54,9 @@ class FrameGate:
         return start_stream(arrivals.where(F.col("frame_id").isNotNull()), self._write, checkpoint, interval)
 
     def _write(self, arrivals: DataFrame, batch: Batch) -> None:
-        self.arrivals.append(arrivals, batch)
         with cached(arrivals.select("frame_id").distinct()) as touched:
             shards = self.arrivals.shards_of(touched)
+            self.arrivals.append(arrivals, batch, into=shards)
             known = attach(self.arrivals.read(shards=shards), touched, _FRAME, "left_semi")
             self.frames.replace_keys(self._judge(known), touched, shards, batch)
 

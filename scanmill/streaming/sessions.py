@@ -10,6 +10,9 @@ from scanmill.sources.versioned_table import VersionedTable, day_shard, id_range
 from scanmill.streaming.runner import INTERVAL, start_stream
 from scanmill.workspace import cached
 
+_HEADER_SCHEMA = "vehicle_id bigint, frame_id bigint, captured_at timestamp_ntz, source_file string"
+_SESSION_SCHEMA = "vehicle_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, frames bigint, file_count bigint"
+
 
 class DriveSessions:
     """A pause of more than ``gap_seconds`` starts a new session.
@@ -20,8 +23,8 @@ class DriveSessions:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * 60):
-        self.headers = VersionedTable(spark, f"{path}/headers", day_shard("captured_at"))
-        self.sessions = VersionedTable(spark, f"{path}/sessions", id_range_shard("vehicle_id", bits=6))
+        self.headers = VersionedTable(spark, f"{path}/headers", day_shard("captured_at"), _HEADER_SCHEMA)
+        self.sessions = VersionedTable(spark, f"{path}/sessions", id_range_shard("vehicle_id", bits=6), _SESSION_SCHEMA)
         self.gap_seconds = gap_seconds
 
     def start(self, headers: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
@@ -34,9 +37,6 @@ class DriveSessions:
     def _write(self, headers: DataFrame, batch: Batch) -> None:
         self.headers.append(headers, batch)
         spans = activity_spans(headers, self.gap_seconds).withColumn("is_new", F.lit(True))
-        if not self.sessions.latest_version():
-            self.sessions.append(count_sessions(join_spans(spans, self.gap_seconds), headers, self.gap_seconds), batch)
-            return
         shards = self.sessions.shards_of(headers)
         stored = self.sessions.read(shards=shards)
         with cached(join_spans(spans.union(stored.select(*SESSION, F.lit(False))), self.gap_seconds)) as merged:

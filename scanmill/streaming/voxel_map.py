@@ -16,7 +16,7 @@ class LiveVoxelMap:
     """Upserts the voxels of each batch's clean points. A map never expires, so it lives in a table, not in state."""
 
     def __init__(self, spark: SparkSession, path: str, size: float = VOXEL_SIZE, rules: PointRules = DEFAULT_RULES):
-        self.store, self.rules = VoxelStore(spark, path, size=size), rules
+        self.store, self.rules = VoxelStore(spark, path, size=size, last_received_at="timestamp_ntz"), rules
 
     def start(self, messages: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
         return start_stream(clean_points(messages, self.rules), self._write, checkpoint, interval)

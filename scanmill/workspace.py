@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from scanmill.sources import storage
+from scanmill.sources.tables import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,9 +44,7 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result can be read by column and tells the optimizer its true size, which keeps
     size estimates from compounding in loops.
     """
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, work_folder(rows.sparkSession, "table"))
 
 
 @contextmanager

@@ -7,10 +7,10 @@ from scanmill.plans.end_to_end import run_all_stages
 from scanmill.plans.publish import PublishPolicy
 from scanmill.plans.refresh import UploadRefresh
 from scanmill.plans.voxelize import profile_lines, voxelize_lines
-from scanmill.queries.features import brightness_histogram, distance_range_filter
+from scanmill.queries.features import brightness_histogram, distance_range_filter, preview_enriched_points
 from scanmill.queries.shared import load_valid
 from scanmill.queries.voxels import downsample_valid_points
-from scanmill.sources.enriched_lines import write_enriched
+from scanmill.sources.enriched_lines import FEATURE_FIELDS, write_enriched
 from tests import brute_force, expected_uploads
 from tests.awkward import upload_files, write_files
 from tests.support import Stop, assert_same_rows, stopping_at, table_rows
@@ -45,6 +45,11 @@ def test_brightness_histogram(spark, data_dir, records):
     assert dict(brightness_histogram(spark, data_dir).collect()) == Counter(record["brightness_class"] for record in records)
 
 
+def test_preview(spark, data_dir, records):
+    expected = [{name: record.get(name) for name in ("line_id", "malformed", *FEATURE_FIELDS)} for record in records]
+    assert_same_rows(preview_enriched_points(spark, data_dir), sorted(expected, key=lambda row: row["line_id"])[:20])
+
+
 def test_distance_ranges(spark, data_dir, records):
     measured = [record for record in records if "distance_from_origin" in record]
     profile = brute_force.profile(records)

@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scanmill.functions.grid import voxel_index
+from scanmill.functions.grid import voxel_indices
 from scanmill.operators.alignment import apply_corrections, estimate_corrections
 from scanmill.operators.crop import crop_outlines
 from scanmill.operators.geometry import voxel_normals
 from scanmill.operators.sampling import nearest_to_centre, random_sample
 from scanmill.operators.voxels import downsample
 from scanmill.queries.shared import load_valid
-from scanmill.queries.spatial import align_overlapping_scans, fit_ground_planes
+from scanmill.queries.spatial import align_overlapping_scans, aligned_voxel_table, fit_ground_planes
 from scanmill.queries.thinning import farthest_point_downsample, random_downsample
 from scanmill.queries.voxels import downsample_valid_points, surface_normals
 from scanmill.sources.dataset import SCHEMAS
@@ -21,13 +21,13 @@ from tests.support import assert_same_rows, at_positions, frame_of, physical_pla
 
 def test_voxel_indices_round_half_away_from_zero(spark):
     cases = {-0.25: -3, -0.05: -1, -0.04: 0, 0.05: 1, 0.15: 1, 0.25: 3, 0.35: 3, 0.049999999999999996: 0}
-    indexed = points_of(spark, ({"x": x} for x in cases)).select("x", voxel_index("x", 0.1))
+    indexed = points_of(spark, ({"x": x} for x in cases)).select("x", voxel_indices()[0])
     assert dict(indexed.collect()) == cases
 
 
 def test_voxel_indices_equal_spark_round(spark):
     values = spark.range(-200_000, 200_000).select((F.col("id") / 1000).alias("x"))
-    assert values.where(voxel_index("x", 0.1) != F.round(F.col("x") / 0.1)).isEmpty()
+    assert values.select("x", voxel_indices()[0]).where("voxel_x != round(x / 0.1D)").isEmpty()
 
 
 def test_voxel_ids_of_unchecked_points(spark):
@@ -130,3 +130,8 @@ def test_alignment_sharpens_points_it_has_not_seen(spark):
 def test_every_recording_gets_a_correction(spark, data_dir):
     files = {row["source_file"] for row in brute_force.valid(table_rows(data_dir, "lidar_points"))}
     assert sorted(row.source_file for row in align_overlapping_scans(spark, data_dir).collect()) == sorted(files)
+
+
+def test_aligned_recordings_occupy_fewer_voxels(spark):
+    data_dir = sample_data("sf0.01")
+    assert 0.9 < aligned_voxel_table(spark, data_dir).count() / downsample_valid_points(spark, data_dir).count() < 1

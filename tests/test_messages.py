@@ -78,10 +78,11 @@ def test_any_message_is_judged_as_the_json_module_reads_it(spark, payloads):
         assert_marked(row)
 
 
-def test_a_message_is_parsed_once_and_never_in_python(spark):
-    points = clean_points(messages_of(spark, [message()])).where("x > 0")
-    plan = physical_plan(points)
-    assert plan.count("from_json") == 1
+def test_filters_do_not_copy_the_parse_and_nothing_runs_in_python(spark):
+    plan = physical_plan(clean_points(messages_of(spark, [message()])).where("x > 0"))
+    (parsing_step,) = (step for step in plan.split("+- ") if "from_json" in step)
+    # One typed parse, and one as text for the rows that it leaves in doubt.
+    assert parsing_step.count("from_json") == 2
     assert "Python" not in plan
 
 
