@@ -1,4 +1,4 @@
-"""Distance searches within one block of points, as run by a task of :mod:`scanmill.operators.neighbours`.
+"""Distance searches within one block of points, as run by a task of :mod:`scanmill.operators.block_search`.
 
 Points are arrays of shape (3, n). They are split into small boxes, and distances are worked out only between boxes
 that are neither wholly out of reach nor wholly within it. Inside this module, distances and reaches are squared.

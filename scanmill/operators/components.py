@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.operators.box_search import merge_labels
+from scanmill.operators.block_math import merge_labels
 from scanmill.operators.skew import attach
 from scanmill.workspace import materialize, materialize_table
 

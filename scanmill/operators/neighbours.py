@@ -1,46 +1,26 @@
 """Exact neighbour searches over a whole map.
 
-Space is cut into cubes. Each cube goes to a task together with a rim, as wide as the search radius, of the points
-around it, so pairs are never shuffled. Three things keep tasks small however uneven the cloud is:
-
-1. points on one spot are searched once, as a *position*;
-2. a crowded cube is cut into smaller ones;
-3. one that is still crowded at twice the radius has its queries and targets dealt into lanes, each pair of lanes
-   is a task of its own, and their partial answers are merged.
+Points on one spot are searched once, as a *position*, and crowded cubes are cut smaller. A clump can still be too
+dense for any task, so each search has its own exact shortcut that settles the inside of a clump without pairs.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.functions.numeric import AXES
-from scanmill.operators import box_search
+from scanmill.functions.grid import VOXEL, voxel_indices
+from scanmill.functions.numeric import AXES, length
+from scanmill.operators import block_math
+from scanmill.operators.block_search import MAX_BLOCK_POINTS, BlockSearch, Points, in_roles
 from scanmill.operators.components import connected_components
-from scanmill.operators.skew import Groups, attach
-from scanmill.sources.files import arrow_schema
+from scanmill.operators.skew import attach
+from scanmill.operators.validation import distinct_points
 from scanmill.workspace import materialize, materialize_table
 
-MAX_BLOCK_POINTS = 100_000
-
-_CUBE_SIDES_IN_RADII = (24, 6, 2)
-_ROUNDING_MARGIN = 1.000001
-
-
-class Points(NamedTuple):
-    """Points within a task, in the order of their ids."""
-
-    ids: np.ndarray
-    xyz: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table) -> "Points":
-        table = table.sort_by("id")
-        return cls(table["id"].to_numpy(), np.array([table[axis].to_numpy() for axis in AXES]))
+_MIN_RADIUS = 1e-6
 
 
 class Positions:
@@ -48,11 +28,8 @@ class Positions:
 
     def __init__(self, points: DataFrame):
         self._points = points.select("point_id", *AXES)
-        self._grouped = materialize(
-            self._points.groupBy(*AXES).agg(
-                F.min("point_id").alias("id"), (F.min("point_id") != F.max("point_id")).alias("is_shared")
-            )
-        )
+        summary = (F.expr("min(point_id) AS id"), F.expr("min(point_id) < max(point_id) AS is_shared"))
+        self._grouped = materialize(self._points.groupBy(*AXES).agg(*summary))
         self.rows = self._grouped.drop("is_shared")
 
     def to_points(self, results: DataFrame) -> DataFrame:
@@ -60,59 +37,84 @@ class Positions:
 
         Only the few points that share a position need a join; every other point already has its position's id.
         """
-        sharers = (
-            attach(self._points, materialize_table(self._grouped.where("is_shared")), AXES)
-            .where(F.col("point_id") != F.col("id"))
-            .select("point_id", "id")
-            .distinct()
-        )
-        return results.withColumnRenamed("id", "point_id").unionByName(attach(sharers, results, ["id"]).drop("id"))
+        piles = materialize_table(results.drop(*AXES).join(self._grouped.where("is_shared").drop("is_shared"), "id"))
+        sharers = distinct_points(attach(self._points, piles, AXES).where("point_id != id").drop("id"))
+        own = results.withColumnRenamed("id", "point_id")
+        return own.union(sharers.select(*own.columns))
 
 
 def count_neighbours(positions: DataFrame, radius: float, max_points: int = MAX_BLOCK_POINTS) -> DataFrame:
     """Each ``id`` with ``neighbours``, the number of other positions at most ``radius`` away."""
 
-    def search(queries: Points, targets: Points) -> dict:
-        return {"id": queries.ids, "found": box_search.count_within(queries.xyz, targets.xyz, radius)}
+    def count(queries: Points, targets: Points) -> dict:
+        return {"id": queries.ids, "found": block_math.count_within(queries.xyz, targets.xyz, radius)}
+
+    search = BlockSearch(count, "id bigint, found bigint", radius, max_points)
+    counted, crowded = search.in_cubes(in_roles(positions))
+    if crowded is not None:
+        counted = counted.union(_count_in_clumps(search, crowded))
+    return counted.selectExpr("id", "found - 1 AS neighbours")
 
-    def merge(partial: DataFrame) -> DataFrame:
-        return partial.groupBy("id").agg(F.sum("found").alias("found"))
 
-    counted = _search_blocks(_in_roles(positions), radius, search, "id bigint, found bigint", merge, max_points)
-    return counted.select("id", (F.col("found") - 1).alias("neighbours"))
+def _count_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
+    """Positions within half the radius of a block's middle all reach each other, so they are counted wholesale."""
+    middles = crowded.groupBy("block").agg(*(F.percentile_approx(axis, 0.5, 100).alias(f"middle_{axis}") for axis in AXES))
+    is_inner = length(*(F.expr(f"{axis} - middle_{axis}") for axis in AXES)) < 0.4999 * search.radius
+    points = attach(crowded, materialize_table(middles), ["block"]).select(*crowded.columns, is_inner.alias("is_inner"))
+
+    inner = points.where("is_inner")
+    wholesale = attach(inner.where("is_query"), inner.groupBy("block").count(), ["block"]).select("id", "count")
+    outer_to_all = points.withColumn("is_query", F.expr("is_query AND NOT is_inner"))
+    inner_to_outer = points.withColumns(
+        {"block": F.xxhash64("block"), "is_query": F.expr("is_query AND is_inner"), "is_target": F.expr("NOT is_inner")}
+    )
+    return search.in_lanes(outer_to_all.union(inner_to_outer)).union(wholesale).groupBy("id").agg(F.sum("found"))
 
 
 def nearest_distances(positions: DataFrame, count: int, radius: float, max_points: int = MAX_BLOCK_POINTS) -> DataFrame:
     """Each position with the sorted ``distances`` to its ``count`` nearest others; infinite beyond ``radius``."""
-    with_itself = count + 1
+    with_itself = _nearest_distances(in_roles(positions), count + 1, radius, max_points)
+    return with_itself.withColumn("distances", F.slice("distances", 2, count))
 
-    def search(queries: Points, targets: Points) -> dict:
-        distances, _ = box_search.nearest(queries.xyz, targets.xyz, with_itself, radius)
-        listed = pa.ListArray.from_arrays(np.arange(len(distances) + 1) * with_itself, distances.ravel())
-        return {"id": queries.ids, **dict(zip(AXES, queries.xyz)), "distances": listed}
 
-    def merge(partial: DataFrame) -> DataFrame:
-        least = F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, with_itself)
-        return partial.groupBy("id", *AXES).agg(least.alias("distances"))
+def _nearest_distances(points: DataFrame, count: int, radius: float, max_points: int) -> DataFrame:
+    """In a crowded block nearly all positions have their nearest close by, so a far smaller radius is tried first."""
 
-    schema = "id bigint, x double, y double, z double, distances array<double>"
-    found = _search_blocks(_in_roles(positions), radius, search, schema, merge, max_points)
-    return found.withColumn("distances", F.slice("distances", 2, count))
+    def measure(queries: Points, targets: Points) -> dict:
+        distances, _ = block_math.nearest(queries.xyz, targets.xyz, count, radius)
+        listed = pa.ListArray.from_arrays(np.arange(len(distances) + 1) * count, distances.ravel())
+        return {"id": queries.ids, **dict(zip(AXES, queries.xyz)), "distances": listed}
+
+    search = BlockSearch(measure, "id bigint, x double, y double, z double, distances array<double>", radius, max_points)
+    found, crowded = search.in_cubes(points, sides_in_radii=[24])
+    if crowded is None:
+        return found
+    if radius > _MIN_RADIUS:
+        close_by = _nearest_distances(crowded, count, radius / 10, max_points)
+        settled = materialize(close_by.where(F.array_max("distances") <= radius))
+        unsettled = crowded.where("is_query").join(settled, "id", "left_anti").withColumn("is_target", F.lit(False))
+        found, crowded = found.union(settled), crowded.withColumn("is_query", F.lit(False)).unionByName(materialize(unsettled))
+    least = F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, count)
+    return found.union(search.in_lanes(crowded).groupBy("id", *AXES).agg(least))
 
 
 def nearest_target(queries: DataFrame, targets: DataFrame, radius: float, max_points: int = MAX_BLOCK_POINTS) -> DataFrame:
-    """For each query with a target within ``radius``: its ``id``, the ``distance`` and the lowest nearest ``target``."""
+    """For each query with a target within ``radius``: its ``id``, the ``distance`` and the lowest nearest ``target``.
 
-    def search(asking: Points, answering: Points) -> dict:
-        distances, closest = box_search.nearest(asking.xyz, answering.xyz, 1, radius)
+    Meant for when one of the two sides is sparse.
+    """
+
+    def measure(asking: Points, answering: Points) -> dict:
+        distances, closest = block_math.nearest(asking.xyz, answering.xyz, 1, radius)
         found = np.isfinite(distances[:, 0])
         return {"id": asking.ids[found], "distance": distances[found, 0], "target": answering.ids[closest[found]]}
 
-    def merge(partial: DataFrame) -> DataFrame:
-        return partial.groupBy("id").agg(F.min(F.struct("distance", "target")).alias("best")).select("id", "best.*")
-
-    points = _in_roles(queries, is_target=False).unionByName(_in_roles(targets, is_query=False))
-    return _search_blocks(points, radius, search, "id bigint, distance double, target bigint", merge, max_points)
+    search = BlockSearch(measure, "id bigint, distance double, target bigint", radius, max_points)
+    nearest, crowded = search.in_cubes(in_roles(queries, is_target=False).union(in_roles(targets, is_query=False)))
+    if crowded is None:
+        return nearest
+    best = search.in_lanes(crowded).groupBy("id").agg(F.min(F.struct("distance", "target")).alias("best"))
+    return nearest.union(best.select("id", "best.*"))
 
 
 def link_neighbours(
@@ -124,83 +126,32 @@ def link_neighbours(
     position that lies in two pieces joins them, and only that small graph of pieces is solved across the cluster.
     """
 
-    def search(queries: Points, targets: Points) -> dict:
+    def link(queries: Points, targets: Points) -> dict:
         ids, nodes = np.unique(np.concatenate([queries.ids, targets.ids]), return_inverse=True)
-        return {"id": ids, "piece": ids[box_search.link_within(queries.xyz, targets.xyz, radius, nodes)]}
+        return {"id": ids, "piece": ids[block_math.link_within(queries.xyz, targets.xyz, radius, nodes)]}
 
-    points = _in_roles(positions, within=within)
-    found = _search_blocks(points, radius, search, "id bigint, piece bigint", lambda partial: partial, max_points)
-    pieces = materialize(found)
+    search = BlockSearch(link, "id bigint, piece bigint", radius, max_points)
+    pieces, crowded = search.in_cubes(in_roles(positions, within=within))
+    pieces = materialize(pieces if crowded is None else pieces.union(_link_in_clumps(search, crowded)))
     lowest = materialize(pieces.groupBy("id").agg(F.min("piece").alias("node"), F.max("piece").alias("highest")))
-    joints = pieces.join(lowest.where("node != highest"), "id").select("node", F.col("piece").alias("other"))
+    joints = pieces.join(lowest.where("node != highest"), "id").selectExpr("node", "piece AS other")
     return attach(lowest, connected_components(joints), ["node"], "left").selectExpr("id", "nvl(component, node) AS component")
 
 
-def _in_roles(positions: DataFrame, is_query: bool = True, is_target: bool = True, within: Sequence[str] = ()) -> DataFrame:
-    block = f"xxhash64({', '.join(['0', *within])}) AS block"
-    return positions.selectExpr(block, "id", *AXES, f"{is_query} AS is_query", f"{is_target} AS is_target")
+def _link_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
+    """Link one position per small voxel. The largest piece that gives is known to be whole, so only the rest ask."""
+    link = search.search
 
+    def largest_piece(voxels: pa.Table) -> pa.Table:
+        voxels = voxels.sort_by("id")
+        pieces, piece_no = np.unique(link(Points.of(voxels), Points.of(voxels))["piece"], return_inverse=True)
+        largest = np.bincount(piece_no, voxels["positions"].to_numpy()).argmax()
+        inside = voxels.select(["block", *VOXEL]).filter(piece_no == largest)
+        return inside.append_column("piece", pa.array(np.full(len(inside), pieces[largest])))
 
-def _search_blocks(
-    points: DataFrame,
-    radius: float,
-    search: Callable[[Points, Points], dict],
-    schema: str,
-    merge: Callable[[DataFrame], DataFrame],
-    max_points: int,
-) -> DataFrame:
-    """Run ``search`` on blocks such that each query meets each target within ``radius`` exactly once."""
-    layout = arrow_schema(schema)
-
-    def run(block: pa.Table) -> pa.Table:
-        queries, targets = block.filter(block["is_query"]), block.filter(block["is_target"])
-        if not len(queries) or not len(targets):
-            return layout.empty_table()
-        return pa.table(search(Points.of(queries), Points.of(targets)), schema=layout)
-
-    results = []
-    for side in _CUBE_SIDES_IN_RADII:
-        blocks = Groups(_into_cubes(points.drop("group_rows"), side * radius, radius), ["block"], max_points)
-        results.append(blocks.apply(run, schema))
-        if blocks.crowded is None:
-            break
-        points = materialize(blocks.crowded)
-    else:
-        lanes = _into_lanes(points, max_points).repartition(blocks.tasks, "block")
-        results.append(merge(lanes.groupBy("block").applyInArrow(run, schema)))
-    return reduce(DataFrame.unionByName, results)
-
-
-def cube_index(coordinate: str, side: float) -> str:
-    """SQL for the cube along one axis. Cubes are centred on the origin, so the ground does not run along a face."""
-    return f"floor(({coordinate}) / {side!r}D + 0.5D)"
-
-
-def _into_cubes(points: DataFrame, side: float, radius: float) -> DataFrame:
-    """Subdivide the blocks. A query stays in its own cube; a target is copied to every cube within ``radius``."""
-    reach = f"if(is_target, {radius * _ROUNDING_MARGIN!r}D, 0)"
-    for axis in AXES:
-        first, last = cube_index(f"{axis} - {reach}", side), cube_index(f"{axis} + {reach}", side)
-        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
-    at_home = " AND ".join(f"cube_{axis} = {cube_index(axis, side)}" for axis in AXES)
-    return points.selectExpr(
-        "xxhash64(block, cube_x, cube_y, cube_z) AS block", "id", *AXES, f"is_query AND {at_home} AS is_query", "is_target"
-    )
-
-
-def _into_lanes(points: DataFrame, max_points: int) -> DataFrame:
-    """Replace each block by a square of smaller ones: a query fills one row of the square, a target one column."""
-    lanes = F.ceil(F.col("group_rows") / max_points)
-    own, other, as_query = F.pmod(F.xxhash64("id"), lanes), F.col("other_lane"), F.col("as_query")
-    return (
-        points.withColumn("as_query", F.explode(F.lit([True, False])))
-        .where(F.when(as_query, F.col("is_query")).otherwise(F.col("is_target")))
-        .withColumn("other_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .select(
-            F.when(as_query, F.xxhash64("block", own, other)).otherwise(F.xxhash64("block", other, own)).alias("block"),
-            "id",
-            *AXES,
-            as_query.alias("is_query"),
-            (~as_query).alias("is_target"),
-        )
-    )
+    placed, keys = crowded.select("*", *voxel_indices(search.radius / 4)), ["block", *VOXEL]
+    voxels = placed.groupBy(*keys).agg(F.min(F.struct("id", *AXES)).alias("first"), F.count("*").alias("positions"))
+    schema = ", ".join(f"{name} bigint" for name in (*keys, "piece"))
+    known = voxels.select(*keys, "first.*", "positions").groupBy("block").applyInArrow(largest_piece, schema)
+    points = attach(placed, materialize_table(known), keys, "left")
+    return search.in_lanes(points.withColumn("is_query", F.isnull("piece"))).union(points.select("id", "piece").dropna())

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.numeric import total
+from scanmill.operators.block_search import MAX_BLOCK_POINTS
 from scanmill.operators.frames import with_sensor_range
-from scanmill.operators.neighbours import MAX_BLOCK_POINTS, Positions, count_neighbours, nearest_distances
+from scanmill.operators.neighbours import Positions, count_neighbours, nearest_distances
 from scanmill.workspace import materialize
 
 

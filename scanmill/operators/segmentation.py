@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.grid import VOXEL, voxel_indices
 from scanmill.functions.numeric import AXES, holds
-from scanmill.operators.neighbours import MAX_BLOCK_POINTS, Positions, link_neighbours, nearest_distances, nearest_target
+from scanmill.operators.block_search import MAX_BLOCK_POINTS
+from scanmill.operators.neighbours import Positions, link_neighbours, nearest_distances, nearest_target
 from scanmill.operators.validation import distinct_points
 from scanmill.workspace import materialize
 

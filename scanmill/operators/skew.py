@@ -13,7 +13,10 @@ from scanmill.workspace import materialize_table
 MAX_GROUP_ROWS = 250_000
 
 _MIN_TASK_ROWS = 10_000
+_USUAL_TASK_ROWS = 100_000
 _MAX_TASK_ROWS = 2_000_000
+# Several tasks to a core even out groups of unequal size.
+_WAVES = 4
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,7 +79,8 @@ class Groups:
 def tasks_for_rows(spark: SparkSession, rows: int) -> int:
     """How many tasks should share rows that are costly to process. Spark would go by their bytes and use too few."""
     cores = spark.sparkContext.defaultParallelism
-    return min(rows // _MIN_TASK_ROWS + 1, cores * (rows // (cores * _MAX_TASK_ROWS) + 1))
+    waves = min(rows // (cores * _USUAL_TASK_ROWS) + 1, _WAVES)
+    return max(min(rows // _MIN_TASK_ROWS + 1, cores * waves), rows // _MAX_TASK_ROWS)
 
 
 def group_starts(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.grid import voxel_indices
 from scanmill.functions.numeric import AXES
-from scanmill.operators import box_search
-from scanmill.operators.neighbours import MAX_BLOCK_POINTS, Points, Positions, cube_index, nearest_target
+from scanmill.operators import block_math
+from scanmill.operators.block_search import MAX_BLOCK_POINTS, Points, cube_index
+from scanmill.operators.neighbours import Positions, nearest_target
 from scanmill.operators.skew import Groups
 from scanmill.workspace import materialize, materialize_table
 
@@ -55,8 +56,8 @@ def _sweep(positions: DataFrame, spacing: float, tasks: int) -> DataFrame:
         everyone, inner = Points.of(cube), Points.of(cube.filter(cube["is_inner"]))
         keeper = pa.nulls(len(cube), pa.int64())
         if len(inner.ids):
-            picked = box_search.pick_spaced(inner.xyz, spacing)
-            distances, closest = box_search.nearest(everyone.xyz, inner.xyz[:, picked], 1, spacing)
+            picked = block_math.pick_spaced(inner.xyz, spacing)
+            distances, closest = block_math.nearest(everyone.xyz, inner.xyz[:, picked], 1, spacing)
             keeper = pa.array(inner.ids[picked][closest], mask=distances[:, 0] >= spacing)
         return pa.table({"id": everyone.ids, **dict(zip(AXES, everyone.xyz)), "keeper": keeper})
 

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
+from scanmill.operators.block_search import MAX_BLOCK_POINTS
 from scanmill.operators.components import connected_components
-from scanmill.operators.neighbours import MAX_BLOCK_POINTS
 from scanmill.operators.noise import radius_outliers, statistical_outliers
 from scanmill.operators.segmentation import cluster_by_density, find_objects
 from scanmill.operators.spacing import thin_to_spacing
