@@ -88,7 +88,7 @@ def clean(spark: SparkSession, args: Arguments) -> None:
 
 
 def reclean(spark: SparkSession, args: Arguments) -> None:
-    """Judge the dirty folder again and move what now passes to the clean folder."""
+    """Validate the dirty folder again and move what now passes to the clean folder."""
     reclean_dirty(RecordFolders(spark, args.clean_dir, args.dirty_dir), _rules(args))
 
 

@@ -21,16 +21,10 @@ def voxel_sketches(points: DataFrame, *groups: str, size: float = VOXEL_SIZE, pr
 
 def estimate_occupied_voxels(points: DataFrame, size: float = VOXEL_SIZE) -> DataFrame:
     """About how many voxels each vehicle has mapped, and from the union of their sketches, the whole fleet."""
-    return (
-        voxel_sketches(points, "vehicle_id", size=size)
-        .rollup("vehicle_id")
-        .agg(
-            F.when(F.grouping_id() == 0, "vehicle").otherwise("all").alias("level"),
-            F.sum("points").alias("points"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("voxel_estimate"),
-        )
-        .select("level", "vehicle_id", "points", "voxel_estimate")
-    )
+    vehicles = materialize(voxel_sketches(points, "vehicle_id", size=size))
+    fleet = vehicles.selectExpr("'all' AS level", "NULL", "zeroifnull(sum(points))", "hll_union_agg(sketch)")
+    levels = vehicles.selectExpr("'vehicle' AS level", "vehicle_id", "points", "sketch").union(fleet)
+    return levels.withColumn("voxel_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def estimate_quantiles(points: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 1000) -> DataFrame:

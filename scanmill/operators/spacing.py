@@ -8,7 +8,6 @@ sweeps every point has been inside a cube.
 
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -26,12 +26,14 @@ FEATURE_MEANS = BASIC_MEANS | {
 
 def downsample(points: DataFrame, size: float = VOXEL_SIZE, means: Mapping[str, str] = FEATURE_MEANS) -> DataFrame:
     """One row per occupied voxel with its ``voxel_id`` and means. Points without a finite position are left out."""
-    return (
-        points.where(is_finite(*AXES))
-        .groupBy(*voxel_indices(size, "double"))
-        .agg(*(F.avg(source).alias(name) for name, source in means.items()))
-        .select(voxel_id(), *means)
-    )
+    return group_means(points, size, means).where("is_located").select("voxel_id", *means)
+
+
+def group_means(points: DataFrame, size: float, means: Mapping[str, str]) -> DataFrame:
+    """As :func:`downsample`, with the number of ``points``, and with the rest in groups that are not ``is_located``."""
+    averages = (F.expr(f"avg({source}) AS {name}") for name, source in means.items())
+    grouped = points.groupBy(*voxel_indices(size, "double")).agg(F.expr("count(*) AS points"), *averages)
+    return grouped.select(voxel_id(), is_finite(*VOXEL).alias("is_located"), "points", *means)
 
 
 def voxel_sums(

@@ -1,4 +1,4 @@
-"""Judge the dirty folder again, typically under wider limits, and move what now passes to the clean folder."""
+"""Validate the dirty folder again, typically under wider limits, and move what now passes to the clean folder."""
 
 import json
 

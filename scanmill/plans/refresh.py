@@ -32,15 +32,19 @@ class UploadRefresh:
         self._quarantine = BatchFolder(spark, f"{lake_dir}/quarantine")
         self._features = BatchFolder(spark, f"{lake_dir}/features")
 
-    def run(self) -> int | None:
-        """Handle all new clouds. Returns the number of this run, or None if there was nothing new."""
-        last = Batch("run", len(self._runs.batch_names()))
+    def run(self, run_no: int | None = None) -> int | None:
+        """Handle all new clouds. Returns the number of this run, or None if there was nothing new.
+
+        A scheduler may pass its own rising ``run_no``; otherwise runs that find something are numbered from 1.
+        """
+        last = Batch("run", max((Batch.parse(name).number for name in self._runs.batch_names()), default=0))
         if last.number and not self._features.has(last):
             self._ingest(last)
-        new = CLOUD.select(list_files(self.spark, self.upload_dir)).join(self._runs.read(_FILE_SCHEMA), "file_path", "left_anti")
+        uploaded = CLOUD.select(list_files(self.spark, self.upload_dir))
+        new = uploaded.join(self._runs.read(_FILE_SCHEMA), "file_path", "left_anti")
         if new.isEmpty():
             return None
-        run = Batch("run", last.number + 1)
+        run = Batch("run", max(last.number + 1, run_no or 0))
         self._runs.append(new, run)
         self._ingest(run)
         return run.number

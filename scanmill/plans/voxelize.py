@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from scanmill.functions.color import CHANNELS
 from scanmill.functions.grid import VOXEL_SIZE
 from scanmill.functions.json_text import LENIENT_NUMBER, with_fields
-from scanmill.functions.numeric import AXES, is_finite
+from scanmill.functions.numeric import AXES
 from scanmill.operators.features import enrich, with_brightness
 from scanmill.operators.profiling import PROFILED_FIELDS, profile_enriched
-from scanmill.operators.voxels import FEATURE_MEANS, downsample
+from scanmill.operators.voxels import FEATURE_MEANS, group_means
 from scanmill.sources.batch_folder import BatchFolder
 from scanmill.sources.enriched_lines import FEATURE_FIELDS, read_enriched, write_enriched
 from scanmill.sources.record_folders import read_records
@@ -52,11 +52,14 @@ def voxelize_lines(
     log.info("First records:\n%s", "\n".join(map(str, preview)))
 
     records = read_enriched(spark, input_path, [name for name in FEATURE_MEANS.values() if name in FEATURE_FIELDS])
-    observation, counts = Observation(), (F.count("*").alias("loaded"), F.count_if(is_finite(*AXES)).alias("processed"))
-    table = store(downsample(with_brightness(records.observe(observation, *counts)), size), output_path, mode="overwrite")
+    groups, observation = group_means(with_brightness(records), size, FEATURE_MEANS), Observation()
+    # Observed in the stage that writes, where a task that is run again still counts only once.
+    counts = [F.expr("zeroifnull(sum(points)) AS loaded"), F.expr("zeroifnull(sum(if(is_located, points, 0))) AS processed")]
+    located = groups.observe(observation, *counts).where("is_located").select("voxel_id", *FEATURE_MEANS)
+    table = store(located, output_path, mode="overwrite")
     voxels = table.count()
-    # Adaptive execution discards a stage that gives no rows, and what was observed in it.
-    counted = observation.get if voxels else records.agg(*counts).first()
+    # Adaptive execution discards a stage that gives no rows, and with it what would have been observed.
+    counted = observation.get if voxels else groups.agg(*counts).first()
     run = VoxelRun(table, preview, counted["loaded"], counted["processed"], voxels)
     log.info("Loaded %d records, processed %d, stored %d voxels", run.loaded_records, run.processed_records, run.voxels)
     log.info("Table schema: %s", table.schema.simpleString())

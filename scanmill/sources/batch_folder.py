@@ -26,6 +26,11 @@ class Batch(NamedTuple):
     def name(self) -> str:
         return f"{self.writer}-{self.number:010d}"
 
+    @classmethod
+    def parse(cls, name: str) -> "Batch":
+        writer, _, number = name.rpartition("-")
+        return cls(writer, int(number))
+
 
 class BatchFolder:
     """A folder of Parquet or text files that plain Spark readers can load."""

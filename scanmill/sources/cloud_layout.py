@@ -52,11 +52,13 @@ class Span(NamedTuple):
 
 def header_lines(source: pa.NativeFile) -> Iterator[tuple[list[str], int]]:
     """The words of each leading line of a file, with the offset of the line after it."""
-    offset = 0
-    while offset < min(source.size(), _MAX_HEADER_BYTES):
-        for line in storage.read_lines(source, offset, offset + 1024).removesuffix(b"\n").split(b"\n"):
+    offset, chunk_bytes = 0, 2048
+    while offset < source.size() and chunk_bytes <= _MAX_HEADER_BYTES:
+        *lines, rest = source.read_at(chunk_bytes, offset).split(b"\n")
+        for line in lines + [rest] * (offset + chunk_bytes >= source.size()):
             offset = min(offset + len(line) + 1, source.size())
             yield [word.decode(errors="replace") for word in line.split()], offset
+        chunk_bytes *= 2
 
 
 def cut(source: pa.NativeFile, header: Header, start: int, stop: int) -> Iterator[Span]:

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scanmill.operators.skew import attach
 from scanmill.sources import storage
 from scanmill.sources.batch_folder import Batch
 from scanmill.sources.tables import parquet_writer
-from scanmill.workspace import cached
 
 MAX_SHARDS = 100_000
 
@@ -67,16 +67,16 @@ class VersionedTable:
         schema = StructType.fromJson(manifest["schema"]) if manifest["version"] else self.schema
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        paths = [
-            f"{self.path}/data/{folder}/{_SHARD}={shard}"
-            for shard, folders in manifest["shards"].items()
-            if shards is None or shard in shards
-            for folder in folders
-        ]
+        paths = self._paths(manifest, shards)
         rows = self.spark.read.schema(schema).parquet(*paths)
         # The limit tells the optimizer that there are no rows, so that it drops joins and unions with them.
         return rows if paths else rows.limit(0)
 
+    def superseded_paths(self, before_version: int) -> set[str]:
+        """The folders that only versions before ``before_version`` need. Deleting them is left to retention policy."""
+        needed_once = {path for version in range(1, before_version) for path in self._paths(self._manifest(version))}
+        return needed_once - set(self._paths(self._manifest(before_version)))
+
     def shards_of(self, rows: DataFrame) -> set[str]:
         """The shards that ``rows`` fall into."""
         shards = {row[0] for row in rows.select(self.shard).distinct().take(MAX_SHARDS + 1)}
@@ -97,19 +97,19 @@ class VersionedTable:
         self._commit(rows, fragmented, batch, gather=bool(fragmented) or into is None or len(into) > _FEW_SHARDS)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Upsert. ``combine`` gets the changes together with the stored rows of their shards and reduces them."""
-        if self.has(batch):
-            return
+        """Upsert. ``combine`` gets the changes together with the stored rows of their shards and reduces them.
+
+        The changes have one row per key. They are read twice, the first time only for their shards.
+        """
         if not self.latest_version():
             self.append(changes, batch)
-            return
-        with cached(changes):
+        elif not self.has(batch):
             shards = self.shards_of(changes)
             self.replace(combine(changes.unionByName(self.read(shards=shards))), shards, batch)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, shards: Collection[str], batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of the stored rows that match one of ``keys``, which all lie in ``shards``."""
-        others = self.read(shards=shards).join(keys, keys.columns, "left_anti")
+        others = attach(self.read(shards=shards), keys, keys.columns, "left_anti")
         self.replace(rows.unionByName(others), shards, batch)
 
     def replace(self, rows: DataFrame, shards: Collection[str], batch: Batch | None = None) -> None:
@@ -141,6 +141,14 @@ class VersionedTable:
         storage.write_text(self._manifest_path(version), json.dumps(manifest))
         return version
 
+    def _paths(self, manifest: dict, shards: Collection[str] | None = None) -> list[str]:
+        return [
+            f"{self.path}/data/{folder}/{_SHARD}={shard}"
+            for shard, folders in manifest["shards"].items()
+            if shards is None or shard in shards
+            for folder in folders
+        ]
+
     def _manifest(self, version: int | None = None) -> dict:
         version = self.latest_version() if version is None else version
         if version == 0:

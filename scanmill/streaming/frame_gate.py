@@ -14,7 +14,6 @@ from scanmill.sources.batch_folder import Batch
 from scanmill.sources.dataset import POINT_SCHEMA
 from scanmill.sources.versioned_table import VersionedTable, id_range_shard
 from scanmill.streaming.runner import INTERVAL, start_stream
-from scanmill.workspace import cached
 
 RELEASED = "released"
 
@@ -54,22 +53,21 @@ class FrameGate:
         return start_stream(arrivals.where(F.col("frame_id").isNotNull()), self._write, checkpoint, interval)
 
     def _write(self, arrivals: DataFrame, batch: Batch) -> None:
-        with cached(arrivals.select("frame_id").distinct()) as touched:
-            shards = self.arrivals.shards_of(touched)
-            self.arrivals.append(arrivals, batch, into=shards)
-            known = attach(self.arrivals.read(shards=shards), touched, _FRAME, "left_semi")
-            self.frames.replace_keys(self._judge(known), touched, shards, batch)
+        shards, touched = self.arrivals.shards_of(arrivals), arrivals.select("frame_id").distinct()
+        self.arrivals.append(arrivals, batch, into=shards)
+        known = attach(self.arrivals.read(shards=shards), touched, _FRAME, "left_semi")
+        self.frames.replace_keys(self._verdicts(known), touched, shards, batch)
 
-            passed = self.frames.read(shards=shards).where(F.col("status") == RELEASED).select("frame_id", "closed_at")
-            timely = attach(known.where(self.rules.accepts()), passed, _FRAME).where(F.col("received_at") <= F.col("closed_at"))
-            self.released.replace_keys(distinct_points(timely.drop("closed_at", *_HEADER_FIELDS)), touched, shards, batch)
+        passed = self.frames.read(shards=shards).where(F.col("status") == RELEASED).select("frame_id", "closed_at")
+        timely = attach(known.where(self.rules.accepts()), passed, _FRAME).where("received_at <= closed_at")
+        self.released.replace_keys(distinct_points(timely.drop("closed_at", *_HEADER_FIELDS)), touched, shards, batch)
 
-    def _judge(self, arrivals: DataFrame) -> DataFrame:
+    def _verdicts(self, arrivals: DataFrame) -> DataFrame:
         is_point, in_time = F.col("point_id").isNotNull(), F.col("received_at") <= F.col("closed_at")
-        closing = arrivals.where(is_point).groupBy("frame_id").agg((F.min("received_at") + seconds(self.wait_seconds)).alias("closed_at"))
-        events = arrivals.select(
-            "frame_id", "point_id", "received_at", *_HEADER_FIELDS, holds(self.rules.accepts()).alias("is_valid")
-        ).distinct()
+        closed_at = F.min("received_at") + seconds(self.wait_seconds)
+        closing = arrivals.where(is_point).groupBy("frame_id").agg(closed_at.alias("closed_at"))
+        is_valid = holds(self.rules.accepts()).alias("is_valid")
+        events = arrivals.select("frame_id", "point_id", "received_at", *_HEADER_FIELDS, is_valid).distinct()
         counted = (
             attach(events, closing, _FRAME)
             .groupBy("frame_id", "closed_at")

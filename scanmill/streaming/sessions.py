@@ -8,7 +8,6 @@ from scanmill.operators.sessions import SESSION, activity_spans, count_sessions,
 from scanmill.sources.batch_folder import Batch
 from scanmill.sources.versioned_table import VersionedTable, day_shard, id_range_shard
 from scanmill.streaming.runner import INTERVAL, start_stream
-from scanmill.workspace import cached
 
 _HEADER_SCHEMA = "vehicle_id bigint, frame_id bigint, captured_at timestamp_ntz, source_file string"
 _SESSION_SCHEMA = "vehicle_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, frames bigint, file_count bigint"
@@ -39,9 +38,9 @@ class DriveSessions:
         spans = activity_spans(headers, self.gap_seconds).withColumn("is_new", F.lit(True))
         shards = self.sessions.shards_of(headers)
         stored = self.sessions.read(shards=shards)
-        with cached(join_spans(spans.union(stored.select(*SESSION, F.lit(False))), self.gap_seconds)) as merged:
-            changed = merged.where("is_new")
-            days = F.sequence(F.col("session_start").cast("date"), F.col("session_end").cast("date"))
-            known = self.headers.read(shards=self.headers.shards_of(changed.select(F.explode(days).alias("captured_at"))))
-            unchanged = stored.join(merged.where(~F.col("is_new")), list(SESSION), "left_semi")
-            self.sessions.replace(count_sessions(changed, known, self.gap_seconds).unionByName(unchanged), shards, batch)
+        merged = join_spans(spans.union(stored.select(*SESSION, F.lit(False))), self.gap_seconds)
+        changed, unchanged = merged.where("is_new"), stored.join(merged.where("NOT is_new"), list(SESSION), "left_semi")
+
+        days = changed.selectExpr("explode(sequence(date(session_start), date(session_end))) AS captured_at")
+        known = self.headers.read(shards=self.headers.shards_of(days))
+        self.sessions.replace(count_sessions(changed, known, self.gap_seconds).unionByName(unchanged), shards, batch)

@@ -10,6 +10,7 @@ from scanmill.operators.messages import clean_points
 from scanmill.plans.voxel_store import VoxelStore
 from scanmill.sources.batch_folder import Batch
 from scanmill.streaming.runner import INTERVAL, start_stream
+from scanmill.workspace import cached
 
 
 class LiveVoxelMap:
@@ -19,10 +20,11 @@ class LiveVoxelMap:
         self.store, self.rules = VoxelStore(spark, path, size=size, last_received_at="timestamp_ntz"), rules
 
     def start(self, messages: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
-        return start_stream(clean_points(messages, self.rules), self._write, checkpoint, interval)
+        return start_stream(clean_points(messages, self.rules).drop("payload"), self._write, checkpoint, interval)
 
     def read(self) -> DataFrame:
         return self.store.read().select("voxel_id", "points", *self.store.means, "last_received_at")
 
     def _write(self, points: DataFrame, batch: Batch) -> None:
-        self.store.add(points, batch, last_received_at=F.col("received_at"))
+        with cached(points):
+            self.store.add(points, batch, last_received_at=F.col("received_at"))

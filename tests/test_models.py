@@ -116,7 +116,7 @@ def test_two_frames_vary_in_one_direction_only(spark):
 
 def test_voxel_estimates_are_close(spark, data_dir):
     rows = valid_rows(data_dir)
-    groups = grouped(rows, lambda row: ("vehicle", row["vehicle_id"])) | grouped(rows, lambda row: ("all", None))
+    groups = grouped(rows, lambda row: ("vehicle", row["vehicle_id"])) | {("all", None): rows}
     estimated = {(row.level, row.vehicle_id): row for row in estimates.approx_occupied_voxels(spark, data_dir).collect()}
     assert estimated.keys() == groups.keys()
     for key, members in groups.items():

@@ -75,6 +75,7 @@ def test_a_merge_leaves_other_districts_alone(spark, tmp_path):
     store.add(points_of(spark, [{"x": 1.0}, {"x": 900.0}]), Batch("points", 0))
     store.add(points_of(spark, [{"x": 2.0}]), Batch("points", 1))
     assert len(set(store.table.read(1).inputFiles()) & set(store.table.read(2).inputFiles())) == 1
+    assert [path.rsplit("=")[-1] for path in store.table.superseded_paths(before_version=2)] == ["0_0"]
 
 
 def test_the_catalog_does_not_depend_on_the_order_of_batches(spark, datasets, tmp_path):
