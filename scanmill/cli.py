@@ -197,7 +197,9 @@ def _run_stream(job, args: Arguments, *streams) -> None:
 def _rule_options(parser: Parser) -> None:
     for name in (*AXES, "intensity"):
         limits = getattr(DEFAULT_RULES, name)
-        parser.add_argument(f"--{name}", nargs=2, type=float, default=limits, metavar=("LOW", "HIGH"), help=f"default {limits}")
+        parser.add_argument(
+            f"--{name}", nargs=2, type=float, default=limits, metavar=("LOW", "HIGH"), help=f"default {limits}"
+        )
     parser.add_argument("--classes", nargs="+", type=int, default=DEFAULT_RULES.classes, help="default 0 to 9")
 
 
@@ -215,7 +217,9 @@ def _stream_options(parser: Parser) -> None:
 
 
 def _cap_option(parser: Parser) -> None:
-    parser.add_argument("--row-cap", type=int, default=ROW_CAP, help="rows per point file, 0 for all; default %(default)s")
+    parser.add_argument(
+        "--row-cap", type=int, default=ROW_CAP, help="rows per point file, 0 for all; default %(default)s"
+    )
 
 
 def _size_option(parser: Parser) -> None:

@@ -22,7 +22,11 @@ def brightness() -> Column:
 def brightness_class() -> Column:
     """``dark``, ``medium`` or ``bright`` by equal thirds of the range; null if a channel is."""
     light = _channel_sum()
-    return F.when(light < FULL_CHANNEL, "dark").when(light < 2 * FULL_CHANNEL, "medium").when(light.isNotNull(), "bright")
+    return (
+        F.when(light < FULL_CHANNEL, "dark")
+        .when(light < 2 * FULL_CHANNEL, "medium")
+        .when(light.isNotNull(), "bright")
+    )
 
 
 def _channel_sum() -> Column:

@@ -20,8 +20,11 @@ def voxel_indices(size: float = VOXEL_SIZE, dtype: str = "bigint") -> list[Colum
     This equals ``round`` but skips its detour through decimal text, which would dominate a scan. Ask for doubles if
     coordinates are unchecked and may be huge.
     """
-    rounded = "if(abs({q} - rint({q})) = 0.5D, {q} + signum({q}) / 2, rint({q}))"
-    return [F.expr(f"{dtype}({rounded.format(q=f'({axis} / {size!r}D)')}) AS {name}") for axis, name in zip(AXES, VOXEL)]
+    quotients = {name: f"({axis} / {size}D)" for name, axis in zip(VOXEL, AXES)}
+    return [
+        F.expr(f"{dtype}(if(abs({q} - rint({q})) = 0.5D, {q} + signum({q}) / 2, rint({q}))) AS {name}")
+        for name, q in quotients.items()
+    ]
 
 
 def voxel_id() -> Column:
@@ -32,7 +35,7 @@ def voxel_id() -> Column:
 
 def tile_indices(size: float, names: tuple[str, str] = TILE) -> list[Column]:
     """The indices of the square map tile that holds ``x`` and ``y``."""
-    return [F.expr(f"floor({axis} / {size!r}D) AS {name}") for axis, name in zip(AXES, names)]
+    return [F.expr(f"floor({axis} / {size}D) AS {name}") for axis, name in zip(AXES, names)]
 
 
 def voxel_district(side: int = 1000) -> Column:

@@ -1,7 +1,7 @@
 """Arithmetic that has to cope with nulls, NaN and infinities."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -14,6 +14,10 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def total(terms: Iterable[Column]) -> Column:
     """The terms added from left to right; null if any is null."""
     return reduce(operator.add, terms)

@@ -61,7 +61,8 @@ class PointRules:
         )
 
     def _within(self, *names: str) -> str:
-        return " AND ".join("{0} >= double('{1}') AND {0} <= double('{2}')".format(name, *getattr(self, name)) for name in names)
+        limits = ((name, *getattr(self, name)) for name in names)
+        return " AND ".join(f"{name} >= double('{low}') AND {name} <= double('{high}')" for name, low, high in limits)
 
     def _allowed(self, label: str) -> str:
         return f"{label} IN ({', '.join(map(str, self.classes))})"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.functions.numeric import holds
+from scanmill.functions.numeric import holds, named
 from scanmill.functions.rules import DEFAULT_RULES, PointRules
 from scanmill.models.principal_components import squared_mahalanobis
 from scanmill.workspace import materialize
@@ -21,7 +21,7 @@ def score_frames(points: DataFrame, threshold: float = ANOMALY_SCORE, rules: Poi
         "mean_intensity": F.avg(F.when(valid, F.col("intensity"))),
         "z_deviation": F.stddev_pop(F.when(valid, F.col("z"))),
     }
-    frames = materialize(points.groupBy("frame_id").agg(*(value.alias(name) for name, value in features.items())).dropna())
+    frames = materialize(points.groupBy("frame_id").agg(*named(features)).dropna())
     score = squared_mahalanobis(frames, list(features))
     scored = frames.select("frame_id", F.array(*features).alias("features"), score.alias("score"))
     return scored.withColumn("is_anomaly", F.col("score") > threshold)

@@ -32,7 +32,9 @@ def cluster_rows(rows: DataFrame, key: str, features: Sequence[str], clusters: i
 def _learn_centres(vectors: DataFrame, features: Sequence[str], clusters: int, seed: int) -> list[list[float]]:
     if vectors.isEmpty():
         return [[0.0] * len(features)]
-    model = KMeans(k=clusters, seed=seed, tol=0.01).fit(vectors.select(array_to_vector(F.array(*features)).alias("features")))
+    model = KMeans(k=clusters, seed=seed, tol=0.01).fit(
+        vectors.select(array_to_vector(F.array(*features)).alias("features"))
+    )
     centres = [centre.tolist() for centre in model.clusterCenters()]
     # Seeding draws at random and can come up short when most rows are equal. The farthest rows fill the gap.
     while len(centres) < clusters:
@@ -45,4 +47,6 @@ def _learn_centres(vectors: DataFrame, features: Sequence[str], clusters: int, s
 
 
 def _squared_distances(features: Sequence[str], centres: list[list[float]]) -> Column:
-    return F.array(*(squared_length(*(F.col(name) - value for name, value in zip(features, centre))) for centre in centres))
+    return F.array(
+        *(squared_length(*(F.col(name) - value for name, value in zip(features, centre))) for centre in centres)
+    )

@@ -9,7 +9,11 @@ from scanmill.operators.validation import distinct_points
 
 
 def fit_falloff(
-    points: DataFrame, headers: DataFrame, vehicles: DataFrame, ranges: tuple[float, float] = (1.0, 100.0), min_points: int = 10
+    points: DataFrame,
+    headers: DataFrame,
+    vehicles: DataFrame,
+    ranges: tuple[float, float] = (1.0, 100.0),
+    min_points: int = 10,
 ) -> DataFrame:
     """Per sensor model and class, the least-squares line ``ln(intensity) = intercept + slope * ln(range)``."""
     lit = distinct_points(points.where(F.col("intensity") > 0), "frame_id", "vehicle_id", *POINT_FIELDS)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmill.functions.color import brightness
-from scanmill.functions.numeric import total
+from scanmill.functions.numeric import named
 from scanmill.operators.terrain import ground_levels, with_height
 
 _BINS = 48
@@ -32,8 +32,8 @@ def with_features(points: DataFrame) -> DataFrame:
         "greenness": _bin(F.try_divide(green, light), 0.15, 0.7),
         "height": _bin(F.asinh(F.col("height") * 20), -2.0, 7.0),
     }
-    described = with_height(points, ground_levels(points))
-    return described.select(*points.columns, F.struct(*(value.alias(name) for name, value in bins.items())).alias("bins"))
+    described = with_height(points, ground_levels(points)).withColumn("bins", F.struct(*named(bins)))
+    return described.select(*points.columns, "bins")
 
 
 def _bin(value: Column, low: float, high: float) -> Column:
@@ -74,14 +74,18 @@ class PointClassifier:
         """Add ``predicted_class`` to points from :func:`with_features`; null if the model saw no labels."""
         if not self.classes:
             return points.withColumn("predicted_class", F.lit(None).cast("int"))
-        best = F.greatest(F.lit(None), *(F.struct(self._score(place), F.lit(label)) for place, label in enumerate(self.classes)))
-        return points.withColumn("predicted_class", best["col2"])
+        scores = ", ".join(
+            f"struct({self._score(place)}, {label} AS label)" for place, label in enumerate(self.classes)
+        )
+        return points.withColumn("predicted_class", F.expr(f"array_max(array({scores})).label"))
 
-    def _score(self, place: int) -> Column:
-        def lookup(feature: str, weights: np.ndarray) -> Column:
-            return F.expr(f"zeroifnull(get(array({', '.join(f'{weight:.6f}D' for weight in weights)}), bins.{feature}))")
-
-        return total(lookup(feature, table[place]) for feature, table in self.evidence.items()) + float(self.priors[place])
+    def _score(self, place: int) -> str:
+        """SQL for the log-probability of one class."""
+        terms = [f"{self.priors[place]:.6f}D"]
+        for feature, table in self.evidence.items():
+            by_bin = ", ".join(f"{weight:.6f}D" for weight in table[place])
+            terms.append(f"zeroifnull(get(array({by_bin}), bins.{feature}))")
+        return " + ".join(terms)
 
 
 def _smoothed_shares(counts: np.ndarray) -> np.ndarray:
@@ -94,4 +98,6 @@ def _smoothed_shares(counts: np.ndarray) -> np.ndarray:
 def accuracy(predicted: DataFrame) -> DataFrame:
     """``points`` and ``accuracy`` per class of labelled, predicted points, and overall under a null class."""
     is_right = F.col("predicted_class").eqNullSafe(F.col("classification"))
-    return predicted.rollup("classification").agg(F.count("*").alias("points"), F.avg(is_right.cast("int")).alias("accuracy"))
+    return predicted.rollup("classification").agg(
+        F.count("*").alias("points"), F.avg(is_right.cast("int")).alias("accuracy")
+    )

@@ -23,14 +23,16 @@ class FeatureScale:
     def standardized(self) -> list[Column]:
         """Each feature minus its mean, in deviations. A null or constant feature gives 0."""
         return [
-            F.expr(f"zeroifnull(({name} - {mean!r}D) / {deviation!r}D)" if deviation else "0D")
+            F.expr(f"zeroifnull(({name} - {mean}D) / {deviation}D)" if deviation else "0D")
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         ]
 
 
 def fit_scale(rows: DataFrame, features: Sequence[str]) -> FeatureScale:
     """Measure the features in one pass, skipping nulls."""
-    measured = rows.selectExpr(*(f"struct(zeroifnull(avg({name})), zeroifnull(stddev_pop({name})))" for name in features)).first()
+    measured = rows.selectExpr(
+        *(f"struct(zeroifnull(avg({name})), zeroifnull(stddev_pop({name})))" for name in features)
+    ).first()
     deviations = [deviation if deviation > _CONSTANT * abs(mean) else 0.0 for mean, deviation in measured]
     return FeatureScale(features, [mean for mean, _ in measured], deviations)
 

@@ -54,7 +54,10 @@ def estimate_corrections(points: DataFrame, size: float = 0.5, steps: int = 4) -
         F.count("*").alias("shared_voxels"), _rms().alias("rms_after")
     )
     return centres.join(outcome, "source_file", "left").select(
-        *centres.columns, *(F.zeroifnull(name).alias(name) for name in (*CORRECTION, "shared_voxels")), "rms_before", "rms_after"
+        *centres.columns,
+        *(F.zeroifnull(name).alias(name) for name in (*CORRECTION, "shared_voxels")),
+        "rms_before",
+        "rms_after",
     )
 
 

@@ -38,7 +38,9 @@ class Points(NamedTuple):
         return cls(ids[order], np.array([table[axis].to_numpy()[order] for axis in AXES]))
 
 
-def in_roles(positions: DataFrame, is_query: bool = True, is_target: bool = True, within: Sequence[str] = ()) -> DataFrame:
+def in_roles(
+    positions: DataFrame, is_query: bool = True, is_target: bool = True, within: Sequence[str] = ()
+) -> DataFrame:
     """Positions as input for a search. Only those that agree in the ``within`` columns will meet."""
     block = f"xxhash64({', '.join(['0', *within])}) AS block"
     return positions.selectExpr(block, "id", *AXES, f"{is_query} AS is_query", f"{is_target} AS is_target")
@@ -46,7 +48,7 @@ def in_roles(positions: DataFrame, is_query: bool = True, is_target: bool = True
 
 def cube_index(coordinate: str, side: float) -> str:
     """SQL for the cube along one axis. Cubes are centred on the origin, so the ground does not run along a face."""
-    return f"floor(({coordinate}) / {side!r}D + 0.5D)"
+    return f"floor(({coordinate}) / {side}D + 0.5D)"
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ class BlockSearch:
     radius: float
     max_points: int = MAX_BLOCK_POINTS
 
-    def in_cubes(self, points: DataFrame, sides_in_radii: Sequence[int] = (24, 6)) -> tuple[DataFrame, DataFrame | None]:
+    def in_cubes(
+        self, points: DataFrame, sides_in_radii: Sequence[int] = (24, 6)
+    ) -> tuple[DataFrame, DataFrame | None]:
         """Search the cubes that fit in a task, cutting the others to each side in turn.
 
         Returns the results, and the rows of the blocks that are still crowded, if there are any.
@@ -78,7 +82,9 @@ class BlockSearch:
         Queries and targets are each dealt into as many lanes as they need, and each pair of lanes is searched on its
         own. The cost is linear as long as one side is small, which callers arrange before they come here.
         """
-        counts = (F.expr(f"ceil(count_if(is_{role}) / {self.max_points}) AS {role}_lanes") for role in ("query", "target"))
+        counts = (
+            F.expr(f"ceil(count_if(is_{role}) / {self.max_points}) AS {role}_lanes") for role in ("query", "target")
+        )
         lanes = materialize_table(points.groupBy("block").agg(*counts).where("query_lanes > 0 AND target_lanes > 0"))
         pairs = lanes.selectExpr("zeroifnull(sum(query_lanes * target_lanes))").first()[0]
 
@@ -87,16 +93,19 @@ class BlockSearch:
                 attach(points.where(f"is_{role}"), lanes, ["block"])
                 .selectExpr("*", f"pmod(xxhash64(id), {role}_lanes) AS {role}_lane")
                 .selectExpr("*", f"explode(sequence(0, {other}_lanes - 1)) AS {other}_lane")
-                .selectExpr("block", "query_lane", "target_lane", "id", *AXES, f"true AS is_{role}", f"false AS is_{other}")
+                .selectExpr(
+                    "block", "query_lane", "target_lane", "id", *AXES, f"true AS is_{role}", f"false AS is_{other}"
+                )
             )
 
-        keys, tasks = ("block", "query_lane", "target_lane"), tasks_for_rows(points.sparkSession, 2 * pairs * self.max_points)
+        keys = ("block", "query_lane", "target_lane")
+        tasks = tasks_for_rows(points.sparkSession, 2 * pairs * self.max_points)
         both = dealt("query", "target").unionByName(dealt("target", "query"))
         return both.repartition(tasks, *keys).groupBy(*keys).applyInArrow(self._task(), self.schema)
 
     def _cut(self, points: DataFrame, side: float) -> DataFrame:
         """Subdivide the blocks. A query stays in its own cube; a target is copied to every cube within the radius."""
-        reach = f"if(is_target, {self.radius * _ROUNDING_MARGIN!r}D, 0)"
+        reach = f"if(is_target, {self.radius * _ROUNDING_MARGIN}D, 0)"
         for axis in AXES:
             first, last = cube_index(f"{axis} - {reach}", side), cube_index(f"{axis} + {reach}", side)
             points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")

@@ -61,4 +61,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("node", "other")).alias("side", "end"))
-    return ends.groupBy("end").agg(((F.min("side") == 0) & (F.count("*") > 1)).alias("unsettled")).where("unsettled").isEmpty()
+    return (
+        ends.groupBy("end")
+        .agg(((F.min("side") == 0) & (F.count("*") > 1)).alias("unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )

@@ -40,7 +40,8 @@ def crop_solids(
     is_sphere = F.expr("shape = 'sphere' AND radius >= 0") & is_finite("radius", "centre.x", "centre.y", "centre.z")
     solids = regions.where(is_box | is_sphere).withColumn("is_box", is_box)
     for axis in "xy":
-        first, last = f"if(is_box, box_min.{axis}, centre.{axis} - radius)", f"if(is_box, box_max.{axis}, centre.{axis} + radius)"
+        first = f"if(is_box, box_min.{axis}, centre.{axis} - radius)"
+        last = f"if(is_box, box_max.{axis}, centre.{axis} + radius)"
         solids = _with_cells(solids, axis, first, last, rules, cell_size)
     in_box = " AND ".join(f"{axis} BETWEEN box_min.{axis} AND box_max.{axis}" for axis in AXES)
     in_sphere = squared_length(*(F.expr(f"{axis} - centre.{axis}") for axis in AXES)) <= squared_length("radius")
@@ -55,10 +56,12 @@ def crop_outlines(
 
     The test casts a ray toward growing ``x``, so a cell carries only the edges that such rays can meet.
     """
-    size = f"{cell_size!r}D"
+    size = f"{cell_size}D"
     polygons = regions.where(_IS_POLYGON).selectExpr("region_id", "outline", f"{_EDGES} AS edges")
     rows = _with_cells(polygons, "y", "array_min(outline.y)", "array_max(outline.y)", rules, cell_size).selectExpr(
-        "region_id", "cell_y", f"filter(edges, e -> e.foot.y / {size} < cell_y + 1 AND e.head.y / {size} >= cell_y) AS edges"
+        "region_id",
+        "cell_y",
+        f"filter(edges, e -> e.foot.y / {size} < cell_y + 1 AND e.head.y / {size} >= cell_y) AS edges",
     )
     ends = "edges.foot.x || edges.head.x"
     cells = _with_cells(rows, "x", f"array_min({ends})", f"array_max({ends})", rules, cell_size).selectExpr(
@@ -70,7 +73,8 @@ def crop_outlines(
 def _with_cells(regions: DataFrame, axis: str, first: str, last: str, rules: PointRules, cell_size: float) -> DataFrame:
     """One row per cell along ``axis`` from ``first`` to ``last``. The map's limits bound what a huge region costs."""
     low, high = getattr(rules, axis)
-    start, end = F.greatest(F.expr(first) - _ROUNDING_MARGIN, F.lit(low)), F.least(F.expr(last) + _ROUNDING_MARGIN, F.lit(high))
+    start = F.greatest(F.expr(first) - _ROUNDING_MARGIN, F.lit(low))
+    end = F.least(F.expr(last) + _ROUNDING_MARGIN, F.lit(high))
     cells = F.when(start <= end, F.sequence(F.floor(start / cell_size), F.floor(end / cell_size)))
     return regions.where(f"{first} IS NOT NULL").withColumn(f"cell_{axis}", F.explode(cells))
 

@@ -21,7 +21,9 @@ def enrich(points: DataFrame) -> DataFrame:
         "brightness_class": brightness_class(),
         **{f"{channel}_normalized": normalized(channel) for channel in CHANNELS},
     }
-    return with_brightness(points.withColumns({name: value for name, value in derived.items() if name not in points.columns}))
+    return with_brightness(
+        points.withColumns({name: value for name, value in derived.items() if name not in points.columns})
+    )
 
 
 def with_brightness(points: DataFrame) -> DataFrame:
@@ -46,8 +48,12 @@ def colorize(points: DataFrame, steps: DataFrame, full_intensity: float = DEFAUL
     listed under the buckets it overlaps, which turns the range lookup into an equi-join.
     """
     position = F.col("scale_position")
-    placed = points.withColumn("scale_position", F.col("intensity") / full_intensity).withColumn("bucket", _bucket(position))
-    stretches = _stretches(steps).withColumn("bucket", F.explode(F.sequence(_bucket(F.col("low")), _bucket(F.col("high")))))
+    placed = points.withColumn("scale_position", F.col("intensity") / full_intensity).withColumn(
+        "bucket", _bucket(position)
+    )
+    stretches = _stretches(steps).withColumn(
+        "bucket", F.explode(F.sequence(_bucket(F.col("low")), _bucket(F.col("high"))))
+    )
     matched = attach(placed, stretches, ["bucket"]).where((position >= F.col("low")) & (position < F.col("high")))
 
     def blend(channel: str) -> Column:

@@ -41,7 +41,11 @@ def cap_rows(points: DataFrame, cap: int = ROW_CAP) -> DataFrame:
     values = [name for name in points.columns if name not in ("source_file", "point_id")]
     blocked = with_id_blocks(points, "point_id").withColumn("copies", F.lit(1))
     has_room = F.col("copies_before") < limit
-    offsets = block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", {"copies": SUM}).where(has_room).drop("copies")
+    offsets = (
+        block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", {"copies": SUM})
+        .where(has_room)
+        .drop("copies")
+    )
     counted = (
         blocked.join(offsets, _BLOCK)
         .groupBy(*_BLOCK, "copies_before", "point_id")
@@ -79,7 +83,11 @@ def progress_marks(points: DataFrame, fails: Column, every: int = 10_000) -> Dat
         carry_within(counted, _BLOCK, "point_id", folds)
         .where(next_mark <= through)
         .withColumn("row_no", F.explode(F.sequence(next_mark, through, F.lit(every))))
-        .select("source_file", "row_no", (F.col("failed_before") + F.least("failed", F.col("row_no") - before)).alias("so_far"))
+        .select(
+            "source_file",
+            "row_no",
+            (F.col("failed_before") + F.least("failed", F.col("row_no") - before)).alias("so_far"),
+        )
     )
 
     files = with_range_block(rows.groupBy("source_file").agg(*sums), "source_file")

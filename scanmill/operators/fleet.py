@@ -59,7 +59,9 @@ def roll_up_quality(points: DataFrame, vehicles: DataFrame, rules: PointRules =
     return with_dirty_share(rolled.select("level", *groups, "points", *ERROR_COUNTS))
 
 
-def degradation_alerts(points: DataFrame, days: int = 7, factor: float = 2.0, rules: PointRules = DEFAULT_RULES) -> DataFrame:
+def degradation_alerts(
+    points: DataFrame, days: int = 7, factor: float = 2.0, rules: PointRules = DEFAULT_RULES
+) -> DataFrame:
     """Alert where a vehicle's daily dirty share exceeds ``factor`` times its own share over the ``days`` before."""
     daily = (
         points.where(F.col("vehicle_id").isNotNull())
@@ -85,7 +87,10 @@ def measure_drift(points: DataFrame, vehicles: DataFrame, bins: int = 16, bin_wi
     daily = points.groupBy("vehicle_id", received_on()).agg(
         F.count("*").alias("points"),
         F.sum("intensity").alias("intensity"),
-        *(F.count_if(F.floor(F.col("intensity") / bin_width) == number).alias(name) for number, name in enumerate(counts)),
+        *(
+            F.count_if(F.floor(F.col("intensity") / bin_width) == number).alias(name)
+            for number, name in enumerate(counts)
+        ),
     )
     daily = materialize(daily.join(vehicles.select("vehicle_id", "sensor_model").dropna(), "vehicle_id"))
     usual = daily.groupBy("sensor_model").agg(
@@ -139,7 +144,9 @@ def daily_distance(headers: DataFrame, max_step: float = 50.0) -> DataFrame:
         .select("vehicle_id", "source_file", F.struct("frame_no", "frame_id").alias("place"), received_on(), "pose")
     )
     drive = ["vehicle_id", "source_file"]
-    paired = carry_forward(with_range_block(frames, *drive, "place"), drive, [RANGE_BLOCK], "place", {"pose": LAST_KNOWN})
+    paired = carry_forward(
+        with_range_block(frames, *drive, "place"), drive, [RANGE_BLOCK], "place", {"pose": LAST_KNOWN}
+    )
     step = length(*(F.col("pose")[axis] - F.col("pose_before")[axis] for axis in AXES[:2]))
     return paired.groupBy("vehicle_id", "received_on").agg(
         F.count("*").alias("frames"),

@@ -31,7 +31,9 @@ def dirty_shares(points: DataFrame, rules: PointRules = DEFAULT_RULES) -> DataFr
     return points.where(F.col("frame_id").isNotNull()).groupBy("frame_id").agg(share.alias("frame_dirty_share"))
 
 
-def corrupt_frames(points: DataFrame, max_share: float = MAX_DIRTY_SHARE, rules: PointRules = DEFAULT_RULES) -> DataFrame:
+def corrupt_frames(
+    points: DataFrame, max_share: float = MAX_DIRTY_SHARE, rules: PointRules = DEFAULT_RULES
+) -> DataFrame:
     """The ``frame_id`` of each frame in which more than ``max_share`` of the rows are invalid."""
     return dirty_shares(points, rules).where(F.col("frame_dirty_share") > max_share).select("frame_id")
 
@@ -71,8 +73,13 @@ def check_completeness(points: DataFrame, headers: DataFrame) -> DataFrame:
 def missing_ranges(headers: DataFrame) -> DataFrame:
     """The runs of frame numbers that are absent between two present ones of the same recording."""
     numbers = newest_headers(headers, "source_file", "frame_no").dropna(subset="frame_no").drop("frame_id").distinct()
-    paired = carry_forward(with_id_blocks(numbers, "frame_no"), ["source_file"], ID_BLOCKS, "frame_no", {"frame_no": LAST_KNOWN})
+    paired = carry_forward(
+        with_id_blocks(numbers, "frame_no"), ["source_file"], ID_BLOCKS, "frame_no", {"frame_no": LAST_KNOWN}
+    )
     first, last = F.col("frame_no_before") + 1, F.col("frame_no") - 1
     return paired.where(first < F.col("frame_no")).select(
-        "source_file", first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing_frames")
+        "source_file",
+        first.alias("first_missing"),
+        last.alias("last_missing"),
+        (last - first + 1).alias("missing_frames"),
     )

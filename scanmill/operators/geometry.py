@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.grid import voxel_id, voxel_indices
-from scanmill.functions.numeric import AXES
+from scanmill.functions.numeric import AXES, named
 
 COVARIANCES = ("var_x", "var_y", "var_z", "cov_xy", "cov_xz", "cov_yz")
 NORMAL = ("normal_x", "normal_y", "normal_z")
@@ -41,7 +41,7 @@ def voxel_shapes(points: DataFrame, size: float = 0.5) -> DataFrame:
     extents = {f"extent_{axis}": F.max(axis) - F.min(axis) for axis in AXES}
     return (
         points.groupBy(*voxel_indices(size))
-        .agg(F.count("*").alias("points"), *(extent.alias(name) for name, extent in extents.items()), *covariances())
+        .agg(F.count("*").alias("points"), *named(extents), *covariances())
         .select(voxel_id(), "points", (F.col("points") / size**3).alias("density"), *extents, *COVARIANCES)
     )
 

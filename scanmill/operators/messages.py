@@ -3,14 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.functions.json_text import (
-    LENIENT_CODE,
-    LENIENT_NUMBER,
-    with_fields,
-    with_member_types,
-    with_members,
-    with_zeroed_numbers,
-)
+from scanmill.functions.json_editing import with_members, with_zeroed_numbers
+from scanmill.functions.json_parsing import LENIENT_CODE, LENIENT_NUMBER, with_fields, with_member_types
 from scanmill.functions.rules import (
     DEFAULT_RULES,
     DIRTY,
@@ -61,8 +55,8 @@ def mark_messages(messages: DataFrame, rules: PointRules = DEFAULT_RULES) -> Dat
     letter, which holds it under ``_raw``.
     """
     judged = decode_points(messages).withColumn("reason", _reason(rules)).withColumn("result", verdict(F.col("reason")))
-    verdict_members = f"""concat('"{RESULT_KEY}":"', result, '","{REASON_KEY}":"', concat_ws(':', reason, faulty_field), '"')"""
-    marked = with_members("payload", verdict_members, dropped=VERDICT_KEYS, may_have_dropped="was_marked")
+    added = f"""concat('"{RESULT_KEY}":"', result, '","{REASON_KEY}":"', concat_ws(':', reason, faulty_field), '"')"""
+    marked = with_members("payload", VERDICT_KEYS, added, may_have_dropped="was_marked")
     dead_letter = F.expr(f"struct(result AS {RESULT_KEY}, reason AS {REASON_KEY}, payload AS {RAW_KEY})")
     record = F.when(F.col("is_object"), marked).otherwise(F.to_json(dead_letter, {"ignoreNullFields": "false"}))
     return judged.select(*messages.columns, "result", "reason", record.alias("record"))
@@ -93,14 +87,20 @@ def profile_keys(messages: DataFrame) -> DataFrame:
     Messages differ mostly in their numbers. With those blanked they fall into few shapes, and each is parsed once.
     """
     counted = messages.groupBy(with_zeroed_numbers("payload").alias("shape")).agg(
-        F.count("*").alias("messages"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
+        F.count("*").alias("messages"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
     )
     shapes = materialize(with_member_types(counted, "shape").where(F.col("members").isNotNull()).drop("shape"))
     last_type = F.expr("element_at(members.type, -int(array_position(reverse(members.key), key_name)))")
     return (
         shapes.withColumn("key_name", F.explode(F.array_distinct("members.key")))
         .groupBy("key_name", last_type.alias("json_type"))
-        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .withColumn("share", F.col("messages") / shapes.agg(F.sum("messages")).scalar())
         .select("key_name", "json_type", "messages", "share", "first_seen", "last_seen")
     )

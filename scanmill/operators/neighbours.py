@@ -24,7 +24,7 @@ _MIN_RADIUS = 1e-6
 
 
 class Positions:
-    """The distinct positions of a table of points. ``rows`` has ``x``, ``y``, ``z`` and as ``id`` the lowest point's."""
+    """The distinct positions of some points. ``rows`` has ``x``, ``y``, ``z`` and the lowest point's ``id``."""
 
     def __init__(self, points: DataFrame):
         self._points = points.select("point_id", *AXES)
@@ -58,7 +58,9 @@ def count_neighbours(positions: DataFrame, radius: float, max_points: int = MAX_
 
 def _count_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
     """Positions within half the radius of a block's middle all reach each other, so they are counted wholesale."""
-    middles = crowded.groupBy("block").agg(*(F.percentile_approx(axis, 0.5, 100).alias(f"middle_{axis}") for axis in AXES))
+    middles = crowded.groupBy("block").agg(
+        *(F.percentile_approx(axis, 0.5, 100).alias(f"middle_{axis}") for axis in AXES)
+    )
     is_inner = length(*(F.expr(f"{axis} - middle_{axis}") for axis in AXES)) < 0.4999 * search.radius
     points = attach(crowded, materialize_table(middles), ["block"]).select(*crowded.columns, is_inner.alias("is_inner"))
 
@@ -85,7 +87,9 @@ def _nearest_distances(points: DataFrame, count: int, radius: float, max_points:
         listed = pa.ListArray.from_arrays(np.arange(len(distances) + 1) * count, distances.ravel())
         return {"id": queries.ids, **dict(zip(AXES, queries.xyz)), "distances": listed}
 
-    search = BlockSearch(measure, "id bigint, x double, y double, z double, distances array<double>", radius, max_points)
+    search = BlockSearch(
+        measure, "id bigint, x double, y double, z double, distances array<double>", radius, max_points
+    )
     found, crowded = search.in_cubes(points, sides_in_radii=[24])
     if crowded is None:
         return found
@@ -93,12 +97,15 @@ def _nearest_distances(points: DataFrame, count: int, radius: float, max_points:
         close_by = _nearest_distances(crowded, count, radius / 10, max_points)
         settled = materialize(close_by.where(F.array_max("distances") <= radius))
         unsettled = crowded.where("is_query").join(settled, "id", "left_anti").withColumn("is_target", F.lit(False))
-        found, crowded = found.union(settled), crowded.withColumn("is_query", F.lit(False)).unionByName(materialize(unsettled))
+        found = found.union(settled)
+        crowded = crowded.withColumn("is_query", F.lit(False)).unionByName(materialize(unsettled))
     least = F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, count)
     return found.union(search.in_lanes(crowded).groupBy("id", *AXES).agg(least))
 
 
-def nearest_target(queries: DataFrame, targets: DataFrame, radius: float, max_points: int = MAX_BLOCK_POINTS) -> DataFrame:
+def nearest_target(
+    queries: DataFrame, targets: DataFrame, radius: float, max_points: int = MAX_BLOCK_POINTS
+) -> DataFrame:
     """For each query with a target within ``radius``: its ``id``, the ``distance`` and the lowest nearest ``target``.
 
     Meant for when one of the two sides is sparse.
@@ -135,7 +142,9 @@ def link_neighbours(
     pieces = materialize(pieces if crowded is None else pieces.union(_link_in_clumps(search, crowded)))
     lowest = materialize(pieces.groupBy("id").agg(F.min("piece").alias("node"), F.max("piece").alias("highest")))
     joints = pieces.join(lowest.where("node != highest"), "id").selectExpr("node", "piece AS other")
-    return attach(lowest, connected_components(joints), ["node"], "left").selectExpr("id", "nvl(component, node) AS component")
+    return attach(lowest, connected_components(joints), ["node"], "left").selectExpr(
+        "id", "nvl(component, node) AS component"
+    )
 
 
 def _link_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
@@ -154,4 +163,6 @@ def _link_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} bigint" for name in (*keys, "piece"))
     known = voxels.select(*keys, "first.*", "positions").groupBy("block").applyInArrow(largest_piece, schema)
     points = attach(placed, materialize_table(known), keys, "left")
-    return search.in_lanes(points.withColumn("is_query", F.isnull("piece"))).union(points.select("id", "piece").dropna())
+    return search.in_lanes(points.withColumn("is_query", F.isnull("piece"))).union(
+        points.select("id", "piece").dropna()
+    )

@@ -20,7 +20,11 @@ def radius_outliers(
 
 
 def statistical_outliers(
-    points: DataFrame, neighbours: int = 8, radius: float = 1.0, deviations: float = 2.0, max_points: int = MAX_BLOCK_POINTS
+    points: DataFrame,
+    neighbours: int = 8,
+    radius: float = 1.0,
+    deviations: float = 2.0,
+    max_points: int = MAX_BLOCK_POINTS,
 ) -> DataFrame:
     """Mark the points whose mean distance to their nearest positions is unusually large for the map.
 

@@ -93,5 +93,8 @@ def values_at_ranks(
     sizes = counted.groupBy(*keys).agg(F.sum("copies").alias("size"))
     placed = attach(carry_forward(counted, keys, [RANGE_BLOCK], value, {"copies": SUM}), sizes, keys)
     return placed.groupBy(*keys).agg(
-        *(F.max(F.when(F.col("copies_before") < rank(F.col("size")), F.col(value))).alias(name) for name, rank in ranks.items())
+        *(
+            F.max(F.when(F.col("copies_before") < rank(F.col("size")), F.col(value))).alias(name)
+            for name, rank in ranks.items()
+        )
     )

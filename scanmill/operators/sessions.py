@@ -30,13 +30,17 @@ def join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
         spans.withColumn("opens", ~holds(F.col("session_start") <= reached + seconds(gap_seconds)))
         .withColumn("session_no", F.count_if("opens").over(in_order))
         .groupBy("vehicle_id", "session_no")
-        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.bool_or("is_new").alias("is_new"))
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.bool_or("is_new").alias("is_new"),
+        )
         .drop("session_no")
     )
 
 
 def count_sessions(sessions: DataFrame, headers: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add each session's distinct ``frames`` and ``file_count``. A slot belongs to one session, so this is an equi-join."""
+    """Add each session's distinct ``frames`` and ``file_count``. A header finds its session by its time slot."""
     covered = F.sequence(time_slot("session_start", gap_seconds), time_slot("session_end", gap_seconds))
     slots = sessions.select(*SESSION, F.explode(covered).alias("slot"))
     return (

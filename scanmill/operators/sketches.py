@@ -27,7 +27,9 @@ def estimate_occupied_voxels(points: DataFrame, size: float = VOXEL_SIZE) -> Dat
     return levels.withColumn("voxel_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
-def estimate_quantiles(points: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 1000) -> DataFrame:
+def estimate_quantiles(
+    points: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 1000
+) -> DataFrame:
     """Percentiles of height, intensity and distance per class, off by at most ``1 / accuracy`` in rank."""
     measures = {"z": F.col("z"), "intensity": F.col("intensity"), "distance": length(*AXES)}
     fractions = [percent / 100 for percent in percents]

@@ -44,7 +44,11 @@ def thin_to_spacing(points: DataFrame, spacing: float = 0.1, max_points: int = M
 
 def _thin_crowd(waiting: DataFrame, cubes: Groups, spacing: float, max_points: int) -> DataFrame:
     """Pick among one position per voxel of the crowded cubes, which bounds a cube's rows, and serve all they cover."""
-    seeds = cubes.crowded.groupBy(*voxel_indices(spacing)).agg(F.min(F.struct("id", *AXES)).alias("seed")).select("seed.*")
+    seeds = (
+        cubes.crowded.groupBy(*voxel_indices(spacing))
+        .agg(F.min(F.struct("id", *AXES)).alias("seed"))
+        .select("seed.*")
+    )
     kept = _sweep(seeds, spacing, cubes.tasks).where(F.col("keeper") == F.col("id"))
     covered = nearest_target(waiting, kept, spacing, max_points).where(F.col("distance") < spacing)
     return materialize_table(waiting.join(covered.select("id", F.col("target").alias("keeper")), "id", "left"))
@@ -71,7 +75,9 @@ def _sweep(positions: DataFrame, spacing: float, tasks: int) -> DataFrame:
 
 def _in_cubes(positions: DataFrame, spacing: float, sweep: int) -> DataFrame:
     side, margin = _CUBE_SIDE_IN_SPACINGS * spacing, 1.001 * spacing
-    shifted = [f"{axis} + {side * sweep / _SWEEPS!r}D" for axis in AXES]
+    shifted = [f"{axis} + {side * sweep / _SWEEPS}D" for axis in AXES]
     cube = ", ".join(cube_index(value, side) for value in shifted)
-    clear_of_faces = (f"{cube_index(f'{at} - {margin!r}D', side)} = {cube_index(f'{at} + {margin!r}D', side)}" for at in shifted)
+    clear_of_faces = (
+        f"{cube_index(f'{at} - {margin}D', side)} = {cube_index(f'{at} + {margin}D', side)}" for at in shifted
+    )
     return positions.selectExpr("id", *AXES, f"xxhash64({cube}) AS cube", f"{' AND '.join(clear_of_faces)} AS is_inner")

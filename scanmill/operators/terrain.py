@@ -20,7 +20,9 @@ CELL = ("cell_x", "cell_y")
 PLANE = ("centre_z", "slope_x", "slope_y")
 BANDS = (0.5, 0.4, 0.3, 0.2, 0.1)
 
-_PLANE_SCHEMA = "tile_x bigint, tile_y bigint, points bigint, centre_z double, slope_x double, slope_y double, inliers bigint"
+_PLANE_SCHEMA = (
+    "tile_x bigint, tile_y bigint, points bigint, centre_z double, slope_x double, slope_y double, inliers bigint"
+)
 _MIN_FIT_POINTS = 10
 _MIN_DETERMINANT = 1e-6
 
@@ -42,7 +44,9 @@ def rasterize(points: DataFrame, cell_size: float = 0.5, max_rows: int = MAX_GRO
     cells = groups.ordinary.groupBy(*CELL).agg(*summary, median_of(F.sort_array(F.collect_list("z"))).alias("median_z"))
     if (crowded := groups.crowded) is not None:
         middle = {"lower": lambda size: F.shiftright(size + 1, 1), "upper": lambda size: F.shiftright(size, 1) + 1}
-        medians = values_at_ranks(crowded, CELL, "z", middle).select(*CELL, F.expr("(lower + upper) / 2").alias("median_z"))
+        medians = values_at_ranks(crowded, CELL, "z", middle).select(
+            *CELL, F.expr("(lower + upper) / 2").alias("median_z")
+        )
         cells = cells.unionByName(crowded.groupBy(*CELL).agg(*summary).join(medians, list(CELL)))
     return cells.select(*CELL, "points", "min_z", "median_z", "max_z", "mean_intensity", "top_class")
 
@@ -56,7 +60,10 @@ def ground_levels(points: DataFrame, cell_size: float = 1.0) -> DataFrame:
     around = bases.withColumn("dx", F.explode(F.lit([-1, 0, 1]))).withColumn("dy", F.explode(F.lit([-1, 0, 1])))
     return (
         around.groupBy((F.col("cell_x") + F.col("dx")).alias("cell_x"), (F.col("cell_y") + F.col("dy")).alias("cell_y"))
-        .agg(F.sort_array(F.collect_list("base")).alias("bases"), F.bool_or(F.expr("dx = 0 AND dy = 0")).alias("occupied"))
+        .agg(
+            F.sort_array(F.collect_list("base")).alias("bases"),
+            F.bool_or(F.expr("dx = 0 AND dy = 0")).alias("occupied"),
+        )
         .where("occupied")
         .select(*CELL, median_of(F.col("bases")).alias("ground_z"))
     )
@@ -121,7 +128,9 @@ def _fit_in_task(xyz: np.ndarray, bands: Sequence[float]) -> dict:
         near = xyz[:, np.abs(_residual(*xyz, plane)) <= band]
         if near.shape[1] >= _MIN_FIT_POINTS:
             (var_x, cov_xy, cov_xz), (_, var_y, cov_yz), _ = np.cov(near, bias=True)
-            moments = dict(zip(AXES, near.mean(axis=1)), var_x=var_x, var_y=var_y, cov_xy=cov_xy, cov_xz=cov_xz, cov_yz=cov_yz)
+            moments = dict(
+                zip(AXES, near.mean(axis=1)), var_x=var_x, var_y=var_y, cov_xy=cov_xy, cov_xz=cov_xz, cov_yz=cov_yz
+            )
             if _determinant(moments) >= _MIN_DETERMINANT:
                 plane = _least_squares(moments)
     inliers = np.count_nonzero(np.abs(_residual(*xyz, plane)) <= bands[-1])
@@ -138,7 +147,9 @@ def _fit_across_tasks(tiled: DataFrame, bands: Sequence[float]) -> DataFrame:
 
     moments = F.col("moments")
     is_sound = holds((moments["points"] >= _MIN_FIT_POINTS) & (_determinant(moments) >= _MIN_DETERMINANT))
-    refitted = [F.when(is_sound, new).otherwise(F.col(name)).alias(name) for name, new in zip(PLANE, _least_squares(moments))]
+    refitted = [
+        F.when(is_sound, new).otherwise(F.col(name)).alias(name) for name, new in zip(PLANE, _least_squares(moments))
+    ]
     measured = F.struct(F.count("*").alias("points"), *(F.avg(axis).alias(axis) for axis in AXES), *covariances())
     for band in bands:
         near = attach(points, planes, TILE).where(within(band)).groupBy(*TILE).agg(measured.alias("moments"))

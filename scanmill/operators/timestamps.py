@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.numeric import holds
 from scanmill.functions.times import MAX_DELAY_SECONDS, MICROS_PER_SECOND, add_micros, micros_between
-from scanmill.operators.ordering import ID_BLOCKS, LAST_KNOWN, RANGE_BLOCK, carry_forward, with_id_blocks, with_range_block
+from scanmill.operators.ordering import (
+    ID_BLOCKS,
+    LAST_KNOWN,
+    RANGE_BLOCK,
+    carry_forward,
+    with_id_blocks,
+    with_range_block,
+)
 from scanmill.operators.skew import attach
 from scanmill.operators.validation import distinct_points
 
@@ -25,7 +32,9 @@ def find_time_faults(points: DataFrame) -> DataFrame:
     )
 
 
-def with_delay_status(points: DataFrame, on_time_seconds: int = 60, max_delay_seconds: int = MAX_DELAY_SECONDS) -> DataFrame:
+def with_delay_status(
+    points: DataFrame, on_time_seconds: int = 60, max_delay_seconds: int = MAX_DELAY_SECONDS
+) -> DataFrame:
     """Add ``delay_us`` from sensor time to arrival, a ``status``, and whether the point is ``accepted``."""
     delay = F.col("delay_us")
     status = (
@@ -51,7 +60,11 @@ def repair_frame_times(frames: DataFrame, max_delay_seconds: int = MAX_DELAY_SEC
     is_trusted = holds(micros_between("captured_at", "received_at").between(0, max_delay_seconds * MICROS_PER_SECOND))
     judged = frames.withColumn("is_trusted", is_trusted)
     repaired = attach(judged, _interpolated_times(judged), ["source_file", "frame_no"], "left")
-    status = F.when(F.col("is_trusted"), "trusted").when(F.col("estimate").isNotNull(), "interpolated").otherwise("unknown")
+    status = (
+        F.when(F.col("is_trusted"), "trusted")
+        .when(F.col("estimate").isNotNull(), "interpolated")
+        .otherwise("unknown")
+    )
     time = F.when(F.col("is_trusted"), F.col("captured_at")).otherwise(F.col("estimate"))
     return repaired.select("frame_id", "source_file", "frame_no", status.alias("status"), time.alias("frame_time"))
 
@@ -69,7 +82,9 @@ def _interpolated_times(frames: DataFrame) -> DataFrame:
     both_ways = (
         with_range_block(numbers, "source_file", "frame_no")
         .withColumns({"looks_back": F.explode(F.lit([True, False])), "place": F.col("frame_no")})
-        .withColumns({name: F.when(looks_back, F.col(name)).otherwise(F.bitwise_not(name)) for name in ("place", RANGE_BLOCK)})
+        .withColumns(
+            {name: F.when(looks_back, F.col(name)).otherwise(F.bitwise_not(name)) for name in ("place", RANGE_BLOCK)}
+        )
     )
     scanned = carry_forward(both_ways, ["source_file", "looks_back"], [RANGE_BLOCK], "place", {"anchor": LAST_KNOWN})
     flanked = (

@@ -54,14 +54,18 @@ def voxel_sums(
 def add_sums(sums: DataFrame) -> DataFrame:
     """Reduce rows of :func:`voxel_sums` to one per voxel."""
     values = [name for name in sums.columns if name not in VOXEL]
-    return sums.groupBy(*VOXEL).agg(*((F.max if name.startswith("last_") else F.sum)(name).alias(name) for name in values))
+    return sums.groupBy(*VOXEL).agg(
+        *((F.max if name.startswith("last_") else F.sum)(name).alias(name) for name in values)
+    )
 
 
 def means_of_sums(sums: DataFrame, means: Mapping[str, str]) -> DataFrame:
     """Turn :func:`voxel_sums` into ``voxel_id`` and means, keeping the other columns."""
     kept = [name for name in sums.columns if name not in VOXEL and not name.startswith(("sum_", "count_"))]
     return sums.select(
-        voxel_id(), *kept, *(F.try_divide(f"sum_{source}", f"count_{source}").alias(name) for name, source in means.items())
+        voxel_id(),
+        *kept,
+        *(F.try_divide(f"sum_{source}", f"count_{source}").alias(name) for name, source in means.items()),
     )
 
 
@@ -77,7 +81,10 @@ def pyramid(points: DataFrame, levels: int = 5, size: float = VOXEL_SIZE) -> Dat
         layers.append(add_sums(layers[-1].withColumns(as_child)))
     return reduce(
         DataFrame.unionByName,
-        (means_of_sums(layer, BASIC_MEANS).select(F.lit(level).alias("level"), "*") for level, layer in enumerate(layers)),
+        (
+            means_of_sums(layer, BASIC_MEANS).select(F.lit(level).alias("level"), "*")
+            for level, layer in enumerate(layers)
+        ),
     )
 
 
@@ -136,7 +143,11 @@ def scene_changes(points: DataFrame, split_at: Column, size: float = 0.5, min_po
     voxels = (
         by_class.repartition("voxel_x", "voxel_y")
         .groupBy(*VOXEL)
-        .agg(F.sum("earlier").alias("earlier"), F.sum("later").alias("later"), most_frequent("classification", both).alias("main_class"))
+        .agg(
+            F.sum("earlier").alias("earlier"),
+            F.sum("later").alias("later"),
+            most_frequent("classification", both).alias("main_class"),
+        )
     )
 
     def only_in(scan: str, other: str) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmill.functions.json_text import with_members
+from scanmill.functions.json_editing import with_members
 from scanmill.functions.rules import POINT_FIELDS
 from scanmill.functions.times import received_on
 from scanmill.operators.messages import VERDICT_KEYS, decode_points
@@ -15,7 +15,9 @@ from scanmill.sources.record_folders import read_records
 from scanmill.sources.tables import parquet_writer
 
 
-def compact_clean(spark: SparkSession, clean_dir: str, table_path: str, days: Sequence[date] | None = None) -> DataFrame:
+def compact_clean(
+    spark: SparkSession, clean_dir: str, table_path: str, days: Sequence[date] | None = None
+) -> DataFrame:
     """Write the clean records of ``days``, by default all, to the table, and return the whole table.
 
     Each day that is written replaces that day and no other. The point fields become typed columns, and the rest of
@@ -29,7 +31,7 @@ def compact_clean(spark: SparkSession, clean_dir: str, table_path: str, days: Se
         "received_on",
         *POINT_FIELDS[:-1],
         F.col("classification").try_cast("int").alias("classification"),
-        with_members("payload", "''", dropped=(*POINT_FIELDS, *VERDICT_KEYS)).alias("other_keys"),
+        with_members("payload", dropped=(*POINT_FIELDS, *VERDICT_KEYS)).alias("other_keys"),
     )
     # Rebalancing packs a day into few files, yet shares a busy day among many tasks.
     writer = parquet_writer(typed.hint("rebalance", "received_on")).option("partitionOverwriteMode", "dynamic")

@@ -28,7 +28,11 @@ ALL_KINDS = (CLOUD, LEGEND, SCALE)
 
 
 def convert_folder(
-    spark: SparkSession, upload_dir: str, output_dir: str, kinds: Sequence[FileKind] = ALL_KINDS, range_bytes: int = RANGE_BYTES
+    spark: SparkSession,
+    upload_dir: str,
+    output_dir: str,
+    kinds: Sequence[FileKind] = ALL_KINDS,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Convert every file of the given kinds, at any depth of ``upload_dir``. See :func:`convert_files`."""
     return convert_files(list_files(spark, upload_dir), output_dir, kinds, range_bytes)
@@ -85,7 +89,9 @@ def read_vertices(outcomes: DataFrame) -> DataFrame:
 
 def read_points(outcomes: DataFrame, stand_ins: Mapping[str, str] | None = None) -> DataFrame:
     """The standard fields of converted clouds. ``stand_ins`` names properties to use for undeclared fields."""
-    points = scan_tables(_of_kind(outcomes, CLOUD), lambda table: standard_columns(table, stand_ins=stand_ins), STANDARD_SCHEMA)
+    points = scan_tables(
+        _of_kind(outcomes, CLOUD), lambda table: standard_columns(table, stand_ins=stand_ins), STANDARD_SCHEMA
+    )
     return points.withColumnRenamed("row_no", "vertex_no")
 
 

@@ -35,8 +35,15 @@ def remap_clouds(
     is_clean = rules.loose_reason() == VALID
 
     centred = {axis: F.col(axis) - F.zeroifnull(F.get("origin", place)) for place, axis in enumerate(AXES)}
-    remapped = attach(read_points(outcomes, stand_ins), origins, ["file_path"], "left").withColumns(centred).drop("origin")
-    counted = {"clean_as_is": read_points(outcomes).where(is_clean), "clean_remapped": store(remapped.where(is_clean), output_path)}
+    remapped = (
+        attach(read_points(outcomes, stand_ins), origins, ["file_path"], "left")
+        .withColumns(centred)
+        .drop("origin")
+    )
+    counted = {
+        "clean_as_is": read_points(outcomes).where(is_clean),
+        "clean_remapped": store(remapped.where(is_clean), output_path),
+    }
 
     report = outcomes.join(origins, "file_path", "left").select(
         "file_path", F.col("origin").isNotNull().alias("has_origin"), F.col("rows_written").alias("vertices")

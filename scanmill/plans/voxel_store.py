@@ -20,7 +20,12 @@ class VoxelStore:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, means: Mapping[str, str] = BASIC_MEANS, size: float = VOXEL_SIZE, **highest: str
+        self,
+        spark: SparkSession,
+        path: str,
+        means: Mapping[str, str] = BASIC_MEANS,
+        size: float = VOXEL_SIZE,
+        **highest: str,
     ):
         columns = dict.fromkeys((*VOXEL, "points"), "bigint") | highest
         for source in means.values():
@@ -62,7 +67,9 @@ class PointStore:
         if districts:
             remaining = attach(self.points.read(shards=districts), frames, ["frame_id"], "left_anti")
             corrected = voxel_sums(attach(remaining, losses, VOXEL, "left_semi"), self.voxels.means, self.voxels.size)
-            sums.replace(attach(sums.read(shards=districts), losses, VOXEL, "left_anti").unionByName(corrected), districts)
+            sums.replace(
+                attach(sums.read(shards=districts), losses, VOXEL, "left_anti").unionByName(corrected), districts
+            )
             self.points.replace(remaining, districts)
         left = losses.join(sums.read(shards=districts), list(VOXEL), "left").fillna(0, "points")
         return means_of_sums(left, self.voxels.means)

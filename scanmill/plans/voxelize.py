@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.color import CHANNELS
 from scanmill.functions.grid import VOXEL_SIZE
-from scanmill.functions.json_text import LENIENT_NUMBER, with_fields
+from scanmill.functions.json_parsing import LENIENT_NUMBER, with_fields
 from scanmill.functions.numeric import AXES
 from scanmill.operators.features import enrich, with_brightness
 from scanmill.operators.profiling import PROFILED_FIELDS, profile_enriched
@@ -54,7 +54,9 @@ def voxelize_lines(
     records = read_enriched(spark, input_path, [name for name in FEATURE_MEANS.values() if name in FEATURE_FIELDS])
     groups, observation = group_means(with_brightness(records), size, FEATURE_MEANS), Observation()
     # Observed in the stage that writes, where a task that is run again still counts only once.
-    counts = [F.expr("zeroifnull(sum(points)) AS loaded"), F.expr("zeroifnull(sum(if(is_located, points, 0))) AS processed")]
+    counts = [
+        F.expr("zeroifnull(sum(points)) AS loaded"), F.expr("zeroifnull(sum(if(is_located, points, 0))) AS processed")
+    ]
     located = groups.observe(observation, *counts).where("is_located").select("voxel_id", *FEATURE_MEANS)
     table = store(located, output_path, mode="overwrite")
     voxels = table.count()

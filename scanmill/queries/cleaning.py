@@ -92,7 +92,9 @@ FROM {VALID_POINTS} JOIN judged USING (x, y, z)
 def sensor_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid point's distance from its scanner, and whether that is too near, too far or in range."""
     headers, vehicles = load(spark, data_dir, "frame_headers"), load(spark, data_dir, "vehicles")
-    return check_sensor_range(load_valid(spark, data_dir), headers, vehicles).select("point_id", "sensor_range", "status")
+    return check_sensor_range(load_valid(spark, data_dir), headers, vehicles).select(
+        "point_id", "sensor_range", "status"
+    )
 
 
 SENSOR_RANGES_SQL = f"""

@@ -50,7 +50,9 @@ def distance_range_filter(spark: SparkSession, data_dir: str, bounds: tuple[floa
 
 def colorize_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A viewing colour for each valid point, looked up by its intensity in the colour scale."""
-    colored = colorize(load_valid(spark, data_dir).select("point_id", "intensity"), load(spark, data_dir, "color_steps"))
+    colored = colorize(
+        load_valid(spark, data_dir).select("point_id", "intensity"), load(spark, data_dir, "color_steps")
+    )
     return colored.drop("intensity")
 
 

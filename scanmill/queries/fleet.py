@@ -35,7 +35,8 @@ def sensor_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEGRADATION_ALERTS_SQL = f"""
-WITH daily AS (SELECT vehicle_id, received_at::DATE AS received_on, count(*) AS points, count(*) FILTER (NOT ok) AS dirty
+WITH daily AS (SELECT vehicle_id, received_at::DATE AS received_on, count(*) AS points,
+                      count(*) FILTER (NOT ok) AS dirty
                FROM {JUDGED_ROWS} WHERE vehicle_id IS NOT NULL GROUP BY ALL)
 SELECT vehicle_id, received_on, points, dirty / points AS dirty_share,
        sum(dirty) OVER week / sum(points) OVER week AS baseline_share,
@@ -84,7 +85,8 @@ def intensity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INTENSITY_DRIFT_SQL = f"""
-WITH used AS (SELECT vehicle_id, received_at::DATE AS received_on, sensor_model, intensity, floor(intensity / 4096) AS bin,
+WITH used AS (SELECT vehicle_id, received_at::DATE AS received_on, sensor_model, intensity,
+                     floor(intensity / 4096) AS bin,
                      count(*) OVER (PARTITION BY vehicle_id, received_on, bin)
                          / count(*) OVER (PARTITION BY vehicle_id, received_on) AS own_share,
                      count(*) OVER (PARTITION BY sensor_model, bin) / count(*) OVER model AS usual_share,

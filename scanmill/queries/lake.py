@@ -92,7 +92,8 @@ def retract_corrupt_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRECTED_VOXELS_SQL = f"""
 WITH stored AS (SELECT *, frame_id IS NULL OR 10 * count(*) FILTER (NOT ok) OVER frame <= count(*) OVER frame AS stays
                 FROM {JUDGED_ROWS} WINDOW frame AS (PARTITION BY frame_id) QUALIFY ok)
-SELECT {voxel_id_sql(0.1)} AS voxel_id, count(*) FILTER (NOT stays) AS removed_points, count(*) FILTER (stays) AS points,
+SELECT {voxel_id_sql(0.1)} AS voxel_id,
+       count(*) FILTER (NOT stays) AS removed_points, count(*) FILTER (stays) AS points,
        avg(x) FILTER (stays) AS mean_x, avg(y) FILTER (stays) AS mean_y, avg(z) FILTER (stays) AS mean_z,
        avg(intensity) FILTER (stays) AS mean_intensity
 FROM stored GROUP BY voxel_id HAVING removed_points > 0

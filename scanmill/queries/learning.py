@@ -50,13 +50,20 @@ def classify_points(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) ->
     points = distinct_points(load_valid(spark, data_dir), *POINT_FIELDS, *CHANNELS, "received_at")
     is_labelled = F.col("classification") != UNLABELLED
     for_training = (is_labelled & (F.col("received_at") < moment(cutoff))).alias("for_training")
-    described = materialize(point_classifier.with_features(points).select("point_id", "classification", "bins", for_training))
+    described = materialize(
+        point_classifier.with_features(points).select("point_id", "classification", "bins", for_training)
+    )
 
     point_classifier.train(described.where("for_training"), f"{folder}/model")
     model = point_classifier.PointClassifier.load(spark, f"{folder}/model")
-    predicted = model.predict(described.where(~F.col("for_training"))).select("point_id", "classification", "predicted_class")
+    predicted = model.predict(described.where(~F.col("for_training"))).select(
+        "point_id", "classification", "predicted_class"
+    )
     scores = store(point_classifier.accuracy(predicted.where(is_labelled)), f"{folder}/accuracy")
-    log.info("Held-out accuracy by class, None being overall: %s", {row.classification: row.accuracy for row in scores.collect()})
+    log.info(
+        "Held-out accuracy by class, None being overall: %s",
+        {row.classification: row.accuracy for row in scores.collect()},
+    )
     return predicted
 
 
@@ -74,7 +81,9 @@ def voxel_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_intensity_falloff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How intensity falls with range for each sensor model and class, so that vehicles can be compared."""
-    return fit_falloff(load_valid(spark, data_dir), load(spark, data_dir, "frame_headers"), load(spark, data_dir, "vehicles"))
+    return fit_falloff(
+        load_valid(spark, data_dir), load(spark, data_dir, "frame_headers"), load(spark, data_dir, "vehicles")
+    )
 
 
 INTENSITY_FALLOFF_SQL = f"""

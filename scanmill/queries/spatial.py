@@ -43,7 +43,8 @@ def crop_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 POINTS_IN_OUTLINES_SQL = f"""
 WITH corners AS (SELECT region_id, unnest(outline) AS a, unnest(outline[2:] || outline[:1]) AS b
                  FROM crop_regions WHERE shape = 'polygon' AND len(outline) >= 3),
-edges AS (FROM corners QUALIFY bool_and(coalesce(isfinite(a.x) AND isfinite(a.y), false)) OVER (PARTITION BY region_id)),
+edges AS (FROM corners
+          QUALIFY bool_and(coalesce(isfinite(a.x) AND isfinite(a.y), false)) OVER (PARTITION BY region_id)),
 met AS (SELECT *, (b.x - a.x) * (y - a.y) - (b.y - a.y) * (x - a.x) AS side
         FROM {VALID_POINTS} JOIN edges ON y BETWEEN least(a.y, b.y) AND greatest(a.y, b.y))
 SELECT region_id, point_id, x, y, z FROM met GROUP BY region_id, point_id, x, y, z

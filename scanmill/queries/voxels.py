@@ -6,7 +6,15 @@ from scanmill.functions.times import moment
 from scanmill.operators.features import enrich
 from scanmill.operators.geometry import voxel_normals, voxel_shapes
 from scanmill.operators.voxels import downsample, majority_class, pyramid, scene_changes
-from scanmill.queries.shared import BASIC_MEANS, CUTOFF, FEATURE_MEANS, VALID_POINTS, VALID_ROWS, load_valid, voxel_id_sql
+from scanmill.queries.shared import (
+    BASIC_MEANS,
+    CUTOFF,
+    FEATURE_MEANS,
+    VALID_POINTS,
+    VALID_ROWS,
+    load_valid,
+    voxel_id_sql,
+)
 from scanmill.sources.dataset import load
 from scanmill.sources.tables import store
 from scanmill.workspace import work_folder

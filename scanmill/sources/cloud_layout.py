@@ -98,7 +98,9 @@ def decode(source: pa.NativeFile, header: Header, span: Span, records_before: in
     return max(first_vertex, 0), _decode_text(wanted.cast(pa.string()), vertex, has_plus=b"+" in text)
 
 
-def _binary_spans(source: pa.NativeFile, header: Header, element: Element, start: int, span_bytes: int) -> Iterator[Span]:
+def _binary_spans(
+    source: pa.NativeFile, header: Header, element: Element, start: int, span_bytes: int
+) -> Iterator[Span]:
     left, width = element.records, _fixed_width(element)
     while left and element.properties:
         if width:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmill.functions.json_text import NUMBER, STRING, with_fields
+from scanmill.functions.json_parsing import NUMBER, STRING, with_fields
 from scanmill.functions.numeric import finite_or_null
 
 # The fields of an enriched point. All are numbers except the brightness class.

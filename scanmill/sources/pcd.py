@@ -1,7 +1,7 @@
 """Frames as PCD files (Point Cloud Data, version 0.7), one file per frame."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ DATA binary
 _RECORD = np.dtype([("x", "<f8"), ("y", "<f8"), ("z", "<f8"), ("intensity", "<f8"), ("classification", "<i4")])
 
 _ENCODINGS = {"ascii": ASCII, "binary": LITTLE_ENDIAN}
+_REQUIRED_ENTRIES = {"FIELDS", "SIZE", "TYPE", "POINTS"}
 _FIELD_TYPES = {"I1", "I2", "I4", "I8", "U1", "U2", "U4", "U8", "F4", "F8"}
 _PIECE_SCHEMA = "frame_id bigint, first_id bigint, points bigint, location string"
 
@@ -67,11 +68,11 @@ def _write_in_pieces(points: DataFrame, root: str) -> DataFrame:
         runs = (batch[a:b] for batch in batches for a, b in pairwise([*group_starts(batch["frame_id"]), len(batch)]))
         for frame_id, frame_runs in groupby(runs, lambda run: run["frame_id"][0].as_py()):
             first_run = next(frame_runs)
-            piece = {"frame_id": frame_id, "first_id": first_run["point_id"][0].as_py()}
-            location = f"{scratch}/{frame_id}_{piece['first_id']}"
-            with storage.replacing(location) as sink:
-                size = sink.write(_encode(first_run).tobytes()) + sum(sink.write(_encode(run).tobytes()) for run in frame_runs)
-            yield pa.RecordBatch.from_pylist([piece | {"points": size // _RECORD.itemsize, "location": location}], layout)
+            first_id = first_run["point_id"][0].as_py()
+            piece = {"frame_id": frame_id, "first_id": first_id, "location": f"{scratch}/{frame_id}_{first_id}"}
+            with storage.replacing(piece["location"]) as sink:
+                size = sum(sink.write(_encode(run).tobytes()) for run in chain([first_run], frame_runs))
+            yield pa.RecordBatch.from_pylist([piece | {"points": size // _RECORD.itemsize}], layout)
 
     def stream(locations: list[str]) -> Iterator[bytes]:
         for location in locations:
@@ -104,8 +105,9 @@ def parse_header(source: pa.NativeFile) -> Header:
     entries = {}
     for words, offset in header_lines(source):
         match words:
-            case ["DATA", encoding] if encoding in _ENCODINGS and entries.keys() >= {"FIELDS", "SIZE", "TYPE", "POINTS"}:
-                return Header(_ENCODINGS[encoding], [Element(VERTEX, int(entries["POINTS"][0]), _fields(entries))], offset)
+            case ["DATA", encoding] if encoding in _ENCODINGS and entries.keys() >= _REQUIRED_ENTRIES:
+                points = Element(VERTEX, int(entries["POINTS"][0]), _fields(entries))
+                return Header(_ENCODINGS[encoding], [points], offset)
             case ["DATA", *_]:
                 break
             case [keyword, _, *_]:

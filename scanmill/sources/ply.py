@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.sources import storage
-from scanmill.sources.cloud_layout import ASCII, BIG_ENDIAN, LITTLE_ENDIAN, VERTEX, Element, Header, Property, header_lines
+from scanmill.sources.cloud_layout import (
+    ASCII,
+    BIG_ENDIAN,
+    LITTLE_ENDIAN,
+    VERTEX,
+    Element,
+    Header,
+    Property,
+    header_lines,
+)
 from scanmill.sources.cloud_scan import plan_splits, read_split
 from scanmill.sources.file_tables import PART_SCHEMA, FileTables
 from scanmill.sources.files import RANGE_BYTES, map_files, spread

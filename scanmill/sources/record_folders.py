@@ -34,7 +34,9 @@ class RecordFolders:
             F.lit(_BEFORE_RECORD),
             F.substr("record", F.lit(2)),
         )
-        append_routed(marked.select("result", line.alias("value")), "result", {CLEAN: self.clean, DIRTY: self.dirty}, batch)
+        append_routed(
+            marked.select("result", line.alias("value")), "result", {CLEAN: self.clean, DIRTY: self.dirty}, batch
+        )
 
     def read(self, result: str, batch_names: Sequence[str] | None = None) -> DataFrame:
         """The records of the ``clean`` or the ``dirty`` folder."""

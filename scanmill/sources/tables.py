@@ -8,7 +8,7 @@ _UNIQUE_COLUMNS = ("point_id", "message_id", "voxel_id", "payload")
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer without dictionaries for measurements and ids. They rarely repeat, and trying costs a third more time."""
+    """A writer without dictionaries for measurements and ids, which rarely repeat and are written faster without."""
     plain = (name for name, dtype in rows.dtypes if dtype == "double" or name in _UNIQUE_COLUMNS)
     return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": "false" for name in plain})
 

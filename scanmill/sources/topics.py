@@ -86,7 +86,9 @@ class KafkaBroker:
 
 def read_decoded(spark: SparkSession, broker: Broker, topics: Sequence[str], schema: str) -> DataFrame:
     """What a consumer finds: each message's ``topic``, its sorted ``message_keys``, and the fields of ``schema``."""
-    messages = reduce(DataFrame.union, (broker.read(spark, topic).withColumn("topic", F.lit(topic)) for topic in topics))
+    messages = reduce(
+        DataFrame.union, (broker.read(spark, topic).withColumn("topic", F.lit(topic)) for topic in topics)
+    )
     keys = F.array_join(F.sort_array(F.json_object_keys("payload")), ",")
     return messages.select("topic", keys.alias("message_keys"), F.inline(F.array(F.from_json("payload", schema))))
 

@@ -107,7 +107,9 @@ class VersionedTable:
             shards = self.shards_of(changes)
             self.replace(combine(changes.unionByName(self.read(shards=shards))), shards, batch)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, shards: Collection[str], batch: Batch | None = None) -> None:
+    def replace_keys(
+        self, rows: DataFrame, keys: DataFrame, shards: Collection[str], batch: Batch | None = None
+    ) -> None:
         """Put ``rows`` in the place of the stored rows that match one of ``keys``, which all lie in ``shards``."""
         others = attach(self.read(shards=shards), keys, keys.columns, "left_anti")
         self.replace(rows.unionByName(others), shards, batch)

@@ -32,5 +32,7 @@ class FleetQuality:
         return with_dirty_share(self.table.read())
 
     def _write(self, points: DataFrame, batch: Batch) -> None:
-        counts = count_quality(points.withColumn("window_start", F.window("ts", self.width).start), *_KEYS, rules=self.rules)
+        counts = count_quality(
+            points.withColumn("window_start", F.window("ts", self.width).start), *_KEYS, rules=self.rules
+        )
         self.table.merge(counts, lambda rows: rows.groupBy(*_KEYS).agg(*quality_totals()), batch)

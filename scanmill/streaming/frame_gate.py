@@ -48,8 +48,12 @@ class FrameGate:
         self.released = VersionedTable(spark, f"{path}/released", shard, POINT_SCHEMA)
         self.wait_seconds, self.max_dirty_share, self.rules = wait_seconds, max_dirty_share, rules
 
-    def start(self, points: DataFrame, headers: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
-        arrivals = points.unionByName(headers.select("frame_id", "received_at", *_HEADER_FIELDS), allowMissingColumns=True)
+    def start(
+        self, points: DataFrame, headers: DataFrame, checkpoint: str, interval: str | None = INTERVAL
+    ) -> StreamingQuery:
+        arrivals = points.unionByName(
+            headers.select("frame_id", "received_at", *_HEADER_FIELDS), allowMissingColumns=True
+        )
         return start_stream(arrivals.where(F.col("frame_id").isNotNull()), self._write, checkpoint, interval)
 
     def _write(self, arrivals: DataFrame, batch: Batch) -> None:

@@ -10,7 +10,9 @@ from scanmill.sources.versioned_table import VersionedTable, day_shard, id_range
 from scanmill.streaming.runner import INTERVAL, start_stream
 
 _HEADER_SCHEMA = "vehicle_id bigint, frame_id bigint, captured_at timestamp_ntz, source_file string"
-_SESSION_SCHEMA = "vehicle_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, frames bigint, file_count bigint"
+_SESSION_SCHEMA = (
+    "vehicle_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, frames bigint, file_count bigint"
+)
 
 
 class DriveSessions:

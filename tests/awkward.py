@@ -14,7 +14,9 @@ from scanmill.sources.dataset import SCHEMAS
 from scanmill.sources.files import arrow_schema
 
 FILES = ["hot", "hot", "hot", "a", "a b", "a.b", "Z", "é", "～", "\U0001f697", "_x[1]", "Metadata", "my_metadata"]
-STRUCT_CODES = {"char": "b", "uchar": "B", "short": "h", "ushort": "H", "int": "i", "uint": "I", "float": "f", "double": "d"}
+STRUCT_CODES = {
+    "char": "b", "uchar": "B", "short": "h", "ushort": "H", "int": "i", "uint": "I", "float": "f", "double": "d"
+}
 BASE = {"x": 1, "y": 2, "z": 3, "intensity": 10, "classification": 1}
 
 
@@ -60,7 +62,9 @@ MESSAGES_BY_REASON = {
         *(message(intensity=value) for value in (-1, 65535.5, 131071, math.nan)),
         message(intensity=-1, classification=12),
     ],
-    "invalid_class": [message(without="classification"), *(message(classification=value) for value in (10, 31, -1, 1e12, 1e300))],
+    "invalid_class": [
+        message(without="classification"), *(message(classification=value) for value in (10, 31, -1, 1e12, 1e300))
+    ],
     "parse_error": [
         message(without="x"),
         message(without="x", X=1),
@@ -89,7 +93,9 @@ MESSAGES_BY_REASON = {
 }
 
 
-def ply_bytes(encoding: str, elements: dict[str, tuple[list[str], list[tuple]]], newline: str = "\n", note: str = "") -> bytes:
+def ply_bytes(
+    encoding: str, elements: dict[str, tuple[list[str], list[tuple]]], newline: str = "\n", note: str = ""
+) -> bytes:
     """A PLY file. Each element has property declarations, such as ``float x`` or ``list uchar int ids``, and rows."""
     lines, body = ["ply", f"format {encoding} 1.0", f"comment {note}"], b""
     for name, (declarations, rows) in elements.items():
@@ -112,15 +118,31 @@ def ply_bytes(encoding: str, elements: dict[str, tuple[list[str], list[tuple]]],
 
 def upload_files() -> dict[str, bytes]:
     rng = random.Random(5)
-    declarations = ["float x", "double y", "float z", "ushort intensity", "uchar classification", "uint pulse", "char tilt"]
+    declarations = [
+        "float x", "double y", "float z", "ushort intensity", "uchar classification", "uint pulse", "char tilt"
+    ]
     declarations += ["uchar red", "uchar green", "uchar blue"]
     rows = [
-        (rng.randint(-40, 40) / 100, rng.random(), rng.choice([0.1, 0.25, math.nan]), 65535, n % 12, 2**32 - 1 - n, -n % 9 - 8, 255, n, 0)
+        (
+            rng.randint(-40, 40) / 100,
+            rng.random(),
+            rng.choice([0.1, 0.25, math.nan]),
+            65535,
+            n % 12,
+            2**32 - 1 - n,
+            -n % 9 - 8,
+            255,
+            n,
+            0,
+        )
         for n in range(150)
     ]
     plain = {"vertex": (declarations, rows)}
     faces = (["list uchar int corners"], [([1, 2, 3],), ([],), ([4, 5, 6, 7],)] * 20)
-    listed = (["list ushort short echoes", *declarations], [(list(range(-1, n % 4 * n // 3)), *row) for n, row in enumerate(rows)])
+    listed = (
+        ["list ushort short echoes", *declarations],
+        [(list(range(-1, n % 4 * n // 3)), *row) for n, row in enumerate(rows)],
+    )
     files = {}
     for encoding in ("ascii", "binary_little_endian", "binary_big_endian"):
         meshed = ply_bytes(encoding, {"edge": faces, "vertex": listed, "face": faces})
@@ -134,7 +156,10 @@ def upload_files() -> dict[str, bytes]:
             f"{encoding}/faces_only.ply": ply_bytes(encoding, {"face": faces}),
         }
     text = files["ascii/plain.ply"]
-    shifted = (["double x", "double y", "double z", "float reflectance", "float label"], [(4e5 + n, 5e6, 41, n * 9e3, n + 0.5) for n in range(12)])
+    shifted = (
+        ["double x", "double y", "double z", "float reflectance", "float label"],
+        [(4e5 + n, 5e6, 41, n * 9e3, n + 0.5) for n in range(12)],
+    )
     return files | {
         "words.ply": text[:-300] + text[-300:].replace(b"65535", b"lost", 1),
         "overflow.ply": text.replace(b"65535", b"65536", 1),
@@ -147,7 +172,9 @@ def upload_files() -> dict[str, bytes]:
         "metadata/kept.ply": text,
         "folder.ply/inner.ply": text,
         "flat.ply": ply_bytes("ascii", {"vertex": (["float x", "float y", "int classification"], [(1, 2, 3)])}),
-        "bare.ply": ply_bytes("ascii", {"vertex": (["float x", "float y", "float z", "float classification"], [(1, 2, 3, -0.9)])}),
+        "bare.ply": ply_bytes(
+            "ascii", {"vertex": (["float x", "float y", "float z", "float classification"], [(1, 2, 3, -0.9)])}
+        ),
         "national.ply": ply_bytes("ascii", {"vertex": shifted}, note="origin 400000 5e6 40.0"),
         "UPPER.PLY": text,
         "both.txt": "Ground 1\r\n Road \t marking 2\r\rorphan\nRoad 001\nvoid -1\n路肩　石 +3".encode(),
@@ -156,7 +183,8 @@ def upload_files() -> dict[str, bytes]:
         "words.txt": b"Road 1\nTree three\n",
         "huge_id.txt": b"Road 9223372036854775808\n",
         "latin.txt": "Böschung 4\n".encode("latin-1"),
-        "scale.xml": b"""<s><step r="1" g="2" b="3" pos="0.5"/><!-- <step/> --><Step/><a><step pos='2.5e-1' b='9' g='-8' r=' 7 '>
+        "scale.xml": b"""<s><step r="1" g="2" b="3" pos="0.5"/><!-- <step/> --><Step/>
+            <a><step pos='2.5e-1' b='9' g='-8' r=' 7 '>
             <step r="1" g="2" b="3" pos="0.5"/></step></a><step xmlns="urn:other"/></s>""",
         "root.xml": b'<step r="1" g="2" b="3" pos="0.5"/>',
         "cut.xml": b'<s><step r="1" g="2" b="3" pos="0.5"/>',
@@ -182,21 +210,28 @@ def write_awkward_dataset(folder: Path, seed: int = 11) -> str:
         return rng.choice(odd) if rng.random() < chance else usual
 
     def arrival() -> datetime:
-        return datetime(2025, 3, 6) + timedelta(days=rng.choice([-9, -2, -1, 0, 0, 2, 3]), seconds=rng.choice([-1, 0, 60, 61, 9000]))
+        return (
+            datetime(2025, 3, 6)
+            + timedelta(days=rng.choice([-9, -2, -1, 0, 0, 2, 3]), seconds=rng.choice([-1, 0, 60, 61, 9000]))
+        )
 
     def clock(received_at: datetime) -> datetime | None:
         delay = timedelta(seconds=rng.choice([0, 0, 1e-6, -1e-6, 60, 60.000001, 1800, 172800, 172800.000001]))
         return sometimes(received_at - delay, None, datetime(1969, 12, 31, 23, 59, 59, 1), chance=0.1)
 
     def spot(reach: int = 16) -> dict:
-        return {axis: sometimes(rng.randint(-reach, reach) / 16, None, math.nan, math.inf, chance=0.01) for axis in "xyz"}
+        return {
+            axis: sometimes(rng.randint(-reach, reach) / 16, None, math.nan, math.inf, chance=0.01) for axis in "xyz"
+        }
 
     points = []
     ids = {*range(-300, 300), *range(65_300, 65_900), *(rng.randint(-(2**62), 2**62) for _ in range(900))}
     for point_id in sorted(ids):
         frame_id = sometimes(rng.choice([1, 1, rng.randint(-3, 30), rng.randint(-3, 30)]), None, 2**50)
         received_at = sometimes(datetime(2025, 3, 3 + (frame_id or 0) % 6), arrival(), chance=0.3)
-        position = sometimes(spot(), {"x": -0.0, "y": 0.0, "z": 0.0}, {"x": 0.0, "y": 0.0, "z": 0.0}, spot(60), chance=0.3)
+        position = sometimes(
+            spot(), {"x": -0.0, "y": 0.0, "z": 0.0}, {"x": 0.0, "y": 0.0, "z": 0.0}, spot(60), chance=0.3
+        )
         points += [
             {"point_id": point_id, "source_file": rng.choice(FILES), "frame_id": frame_id, "ts": clock(received_at)}
             | {"vehicle_id": sometimes(rng.randint(1, 6), None), "received_at": received_at}
@@ -209,10 +244,20 @@ def write_awkward_dataset(folder: Path, seed: int = 11) -> str:
     rng.shuffle(points)
 
     headers = [
-        {"header_id": header_id, "frame_id": sometimes(rng.randint(0, 150), 1, chance=0.2), "source_file": rng.choice(FILES[:5])}
-        | {"vehicle_id": sometimes(rng.randint(1, 2), None), "frame_no": sometimes(rng.randint(-5, 40), None, 2**20, 2**45, chance=0.1)}
+        {
+            "header_id": header_id,
+            "frame_id": sometimes(rng.randint(0, 150), 1, chance=0.2),
+            "source_file": rng.choice(FILES[:5]),
+        }
+        | {
+            "vehicle_id": sometimes(rng.randint(1, 2), None),
+            "frame_no": sometimes(rng.randint(-5, 40), None, 2**20, 2**45, chance=0.1),
+        }
         | {"received_at": (received_at := arrival()), "captured_at": clock(received_at)}
-        | {"declared_points": sometimes(rng.randint(15, 35), None), "pose": sometimes(spot(sometimes(60, 2000)) | {"yaw": 0.5}, None)}
+        | {
+            "declared_points": sometimes(rng.randint(15, 35), None),
+            "pose": sometimes(spot(sometimes(60, 2000)) | {"yaw": 0.5}, None),
+        }
         for header_id in rng.sample(range(1000), 500)
     ]
     regions = [
@@ -225,8 +270,14 @@ def write_awkward_dataset(folder: Path, seed: int = 11) -> str:
     lines = [
         json.dumps(
             spot()
-            | {"intensity": sometimes(rng.randint(0, 99), "5", True, None), "distance_from_origin": rng.choice([4.9, 5, 100, 101, None])}
-            | {f"{channel}_normalized": sometimes(rng.random(), None, "NaN", [1]) for channel in ("red", "green", "blue")}
+            | {
+                "intensity": sometimes(rng.randint(0, 99), "5", True, None),
+                "distance_from_origin": rng.choice([4.9, 5, 100, 101, None]),
+            }
+            | {
+                f"{channel}_normalized": sometimes(rng.random(), None, "NaN", [1])
+                for channel in ("red", "green", "blue")
+            }
             | {"brightness_class": rng.choice(["dark", "Dark", "", 'a" b', None, 5, {"a": 1}])}
         )
         for _ in range(300)
@@ -240,14 +291,18 @@ def write_awkward_dataset(folder: Path, seed: int = 11) -> str:
         crop_regions=regions,
         raw_messages=[{"message_id": -n, "received_at": arrival(), "payload": text} for n, text in enumerate(payloads)],
         enriched_lines=[{"line_id": n, "json_text": text} for n, text in enumerate(lines)],
-        upload_files=[{"file_path": path, "modified_at": arrival(), "file_bytes": data} for path, data in upload_files().items()],
+        upload_files=[
+            {"file_path": path, "modified_at": arrival(), "file_bytes": data} for path, data in upload_files().items()
+        ],
         vehicles=[
             {"vehicle_id": n, "fleet": fleet, "sensor_model": model, "max_range": reach}
             for n, (fleet, model, reach) in enumerate(zip("aaAb", "mmMm", [9.0, 2.0, math.nan, None]))
         ]
         + [{"vehicle_id": 4}],
         class_legend=[{"class_id": n, "class_name": f"class {n}"} for n in (0, 1, 5, 2**40)],
-        color_steps=[{"r": n, "g": n * n, "b": 7, "position": at} for n, at in enumerate([0.5, 0.1, 0.5, math.nan, 1.5, 0.501])],
+        color_steps=[
+            {"r": n, "g": n * n, "b": 7, "position": at} for n, at in enumerate([0.5, 0.1, 0.5, math.nan, 1.5, 0.501])
+        ],
     )
 
 

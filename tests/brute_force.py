@@ -49,7 +49,9 @@ def reason_of(point: dict | None, max_intensity: int = 65535, max_class: int = 9
         numbers = {}
     checks = {
         "parse_error": lambda: numbers.keys() >= set("xyz"),
-        "coord_out_of_bounds": lambda: abs(numbers["x"]) <= 2000 and abs(numbers["y"]) <= 2000 and -200 <= numbers["z"] <= 500,
+        "coord_out_of_bounds": lambda: abs(numbers["x"]) <= 2000
+        and abs(numbers["y"]) <= 2000
+        and -200 <= numbers["z"] <= 500,
         "intensity_out_of_range": lambda: "intensity" not in numbers or 0 <= numbers["intensity"] <= max_intensity,
         "invalid_class": lambda: numbers.get("classification") in range(max_class + 1),
     }
@@ -91,7 +93,10 @@ def voxel_table(records: Iterable[dict]) -> list[dict]:
     for voxel_id, rows in by_voxel(row for row in records if all(row.get(axis) is not None for axis in "xyz")).items():
         colors = [[row.get(f"{channel}_normalized") for channel in CHANNELS] for row in rows]
         table.append(
-            {"voxel_id": voxel_id, "mean_brightness": mean_of([{"b": fmean(rgb)} for rgb in colors if None not in rgb], "b")}
+            {
+                "voxel_id": voxel_id,
+                "mean_brightness": mean_of([{"b": fmean(rgb)} for rgb in colors if None not in rgb], "b"),
+            }
             | {f"mean_{name}": mean_of(rows, name) for name in FIELDS[:4]}
             | {f"mean_{channel}_norm": mean_of(rows, f"{channel}_normalized") for channel in CHANNELS}
         )
@@ -102,7 +107,11 @@ def enriched_records(lines: Iterable[dict]) -> list[dict]:
     records = []
     for line in (line for line in lines if line["json_text"].strip()):
         parsed = json_object(line["json_text"])
-        fields = {key: float(value) for key, value in (parsed or {}).items() if type(value) in (int, float) and math.isfinite(value)}
+        fields = {
+            key: float(value)
+            for key, value in (parsed or {}).items()
+            if type(value) in (int, float) and math.isfinite(value)
+        }
         label = (parsed or {}).get("brightness_class")
         label = label if isinstance(label, str) else None
         records.append(fields | {"line_id": line["line_id"], "malformed": parsed is None, "brightness_class": label})
@@ -162,7 +171,10 @@ def ply_vertices(data: bytes) -> list[dict] | None:
         for name, count, properties in elements:
             for _ in range(count):
                 words = lines.pop().split() if encoding == "ascii" else []
-                row = {p[-1]: [value(p[2]) for _ in range(value(p[1]))] if p[0] == "list" else value(p[0]) for p in properties}
+                row = {
+                    p[-1]: [value(p[2]) for _ in range(value(p[1]))] if p[0] == "list" else value(p[0])
+                    for p in properties
+                }
                 vertices += [row] * (name == "vertex")
     except (IndexError, ValueError, struct.error):
         return None
@@ -225,7 +237,11 @@ def objects(points: list[dict]) -> list[dict]:
             found.append(
                 {"object_id": rows[first]["point_id"], "classification": label, "points": len(members)}
                 | {"voxels": len(by_voxel(members, 0.25))}
-                | {f"{pick.__name__}_{axis}": pick(row[axis] for row in members) for pick in (min, max) for axis in "xyz"}
+                | {
+                    f"{pick.__name__}_{axis}": pick(row[axis] for row in members)
+                    for pick in (min, max)
+                    for axis in "xyz"
+                }
                 | {f"mean_{name}": mean_of(members, name) for name in FIELDS[:4]}
             )
     return [row for row in found if row["points"] >= 10]
@@ -248,7 +264,9 @@ def farthest_points(points: list[dict], picks: int = 32) -> list[dict]:
 
 def ground_planes(points: list[dict]) -> list[dict]:
     result = []
-    for (tile_x, tile_y), rows in grouped(once(points), lambda p: (math.floor(p["x"] / 10), math.floor(p["y"] / 10))).items():
+    for (tile_x, tile_y), rows in grouped(
+        once(points), lambda p: (math.floor(p["x"] / 10), math.floor(p["y"] / 10))
+    ).items():
         x, y, z = (xyz_of(rows) - [tile_x * 10 + 5, tile_y * 10 + 5, 0]).T
         design, plane = np.column_stack([np.ones(len(z)), x, y]), np.array([sorted(z)[math.ceil(len(z) / 4) - 1], 0, 0])
         for band in (0.5, 0.4, 0.3, 0.2, 0.1):
@@ -256,7 +274,12 @@ def ground_planes(points: list[dict]) -> list[dict]:
             if near.sum() >= 10 and np.linalg.det(np.cov(x[near], y[near], bias=True)) >= 1e-6:
                 plane = np.linalg.lstsq(design[near], z[near])[0]
         result.append(
-            {"tile_x": tile_x, "tile_y": tile_y, "points": len(z), "inliers": int((np.abs(z - design @ plane) <= 0.1).sum())}
+            {
+                "tile_x": tile_x,
+                "tile_y": tile_y,
+                "points": len(z),
+                "inliers": int((np.abs(z - design @ plane) <= 0.1).sum()),
+            }
             | dict(zip(("centre_z", "slope_x", "slope_y"), plane.tolist()))
         )
     return [row for row in result if row["points"] >= 50]

@@ -39,7 +39,15 @@ def vertices(files: dict[str, bytes]) -> list[dict]:
         for number, row in enumerate(rows or []):
             others = {name: float(value) for name, value in row.items() if not isinstance(value, list)}
             standard = {name: others.pop(name, None) for name in _STANDARD}
-            result.append({"file_path": path, "vertex_no": number, "other_names": list(others), "other_values": list(others.values())} | standard)
+            result.append(
+                {
+                    "file_path": path,
+                    "vertex_no": number,
+                    "other_names": list(others),
+                    "other_values": list(others.values()),
+                }
+                | standard
+            )
     return result
 
 
@@ -64,7 +72,9 @@ def catalog(files: dict[str, bytes]) -> list[dict]:
     for path in _parsed(files, ".ply"):
         header, described = brute_force.ply_header(files[path]), [None] * 4
         if header:
-            count, names = next((count, [p[-1] for p in properties]) for name, count, properties in header[1] if name == "vertex")
+            count, names = next(
+                (count, [p[-1] for p in properties]) for name, count, properties in header[1] if name == "vertex"
+            )
             missing = [name for name in ("x", "y", "z", "classification") if name not in names]
             described = [header[0], count, ",".join(names), ",".join(missing)]
         result.append(

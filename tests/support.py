@@ -41,7 +41,9 @@ _HEADER = {"frame_id": 1, "vehicle_id": 1, "source_file": "run", "captured_at":
 
 
 def local_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"
+    }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -100,8 +102,12 @@ def headers_of(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
     return frame_of(spark, header_rows(changes), HEADER_SCHEMA)
 
 
-def messages_of(spark: SparkSession, payloads: Iterable[str | None], first_id: int = 0, at: datetime = NOON) -> DataFrame:
-    rows = ({"message_id": number, "received_at": at, "payload": text} for number, text in enumerate(payloads, first_id))
+def messages_of(
+    spark: SparkSession, payloads: Iterable[str | None], first_id: int = 0, at: datetime = NOON
+) -> DataFrame:
+    rows = (
+        {"message_id": number, "received_at": at, "payload": text} for number, text in enumerate(payloads, first_id)
+    )
     return frame_of(spark, rows, MESSAGE_SCHEMA)
 
 
@@ -150,5 +156,7 @@ def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        return (
+            math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        )
     return got == wanted

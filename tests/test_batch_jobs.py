@@ -42,7 +42,9 @@ def test_profile(spark, records, lines_path):
 
 
 def test_brightness_histogram(spark, data_dir, records):
-    assert dict(brightness_histogram(spark, data_dir).collect()) == Counter(record["brightness_class"] for record in records)
+    assert dict(brightness_histogram(spark, data_dir).collect()) == Counter(
+        record["brightness_class"] for record in records
+    )
 
 
 def test_preview(spark, data_dir, records):
@@ -54,7 +56,8 @@ def test_distance_ranges(spark, data_dir, records):
     measured = [record for record in records if "distance_from_origin" in record]
     profile = brute_force.profile(records)
     expected = [
-        {name: record.get(name) for name in ("line_id", *"xyz", "distance_from_origin")} | {"range_name": label, "low": low, "high": high}
+        {name: record.get(name) for name in ("line_id", *"xyz", "distance_from_origin")}
+        | {"range_name": label, "low": low, "high": high}
         for label, low, high in (("own", profile["min_distance"], profile["max_distance"]), ("given", 5.0, 100.0))
         for record in measured
         if low <= record["distance_from_origin"] <= high
@@ -70,7 +73,9 @@ def test_the_voxel_job_reads_what_enrichment_writes(spark, datasets, tmp_path):
 
 def test_all_stages_in_one_go(spark, tmp_path):
     files = upload_files()
-    run = run_all_stages(spark, write_files(tmp_path / "in", files), str(tmp_path / "voxels"), policy=PublishPolicy(row_cap=100))
+    run = run_all_stages(
+        spark, write_files(tmp_path / "in", files), str(tmp_path / "voxels"), policy=PublishPolicy(row_cap=100)
+    )
     assert_same_rows(run.table, expected_uploads.voxel_table(files, cap=100), tolerance=1e-12)
     assert run.counts["converted"] == len(expected_uploads.vertices(files))
     assert run.counts["converted"] > run.counts["published"] == run.counts["clean"] + run.counts["dirty"]

@@ -58,7 +58,9 @@ def test_a_table_keeps_every_property_in_its_own_type(conversion, encoding):
     table = pa.concat_tables(map(pq.read_table, parts))
     assert_same_rows(table, ply_vertices(FILES[f"{encoding}/mesh.ply"]), tolerance=0)
     assert [str(table[name].type) for name in ("x", "y", "pulse", "tilt")] == ["float", "double", "uint32", "int8"]
-    assert pq.read_metadata(max(parts, key=lambda part: part.stat().st_size)).row_group(0).column(0).compression == "SNAPPY"
+    assert pq.read_metadata(
+        max(parts, key=lambda part: part.stat().st_size)
+    ).row_group(0).column(0).compression == "SNAPPY"
 
 
 def test_a_broken_file_leaves_nothing_behind(conversion):
@@ -67,9 +69,15 @@ def test_a_broken_file_leaves_nothing_behind(conversion):
 
 
 def test_bytes_written_by_hand(spark, tmp_path):
-    header = b"ply\nformat binary_big_endian 1.0\nelement vertex 2\nproperty float32 x\nproperty uint8 red\nend_header\n"
+    header = (
+        b"ply\nformat binary_big_endian 1.0\nelement vertex 2\nproperty float32 x\nproperty uint8 red\nend_header\n"
+    )
     folder = write_files(tmp_path / "in", {"a.ply": header + b"\x3f\xc0\x00\x00\xff" + b"\xff\x80\x00\x00\x0a"})
-    rows = convert.read_points(convert.convert_folder(spark, folder, str(tmp_path / "out"))).orderBy("vertex_no").collect()
+    rows = (
+        convert.read_points(convert.convert_folder(spark, folder, str(tmp_path / "out")))
+        .orderBy("vertex_no")
+        .collect()
+    )
     assert [(row.x, row.red, row.y) for row in rows] == [(1.5, 255, None), (-math.inf, 10, None)]
 
 
@@ -95,7 +103,9 @@ def test_success_counts_clouds_only(spark, tmp_path, files, flag):
 @pytest.mark.parametrize("entries_per_walk", [1, 10_000])
 def test_listing_finds_every_file_however_the_walk_is_shared(spark, upload_dir, entries_per_walk):
     listed = rows_of(list_files(spark, upload_dir, entries_per_walk=entries_per_walk))
-    assert sorted((row["file_path"], row["size_bytes"]) for row in listed) == sorted((path, len(data)) for path, data in FILES.items())
+    assert sorted((row["file_path"], row["size_bytes"]) for row in listed) == sorted(
+        (path, len(data)) for path, data in FILES.items()
+    )
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -104,11 +114,18 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 
 
 def test_catalog(spark, upload_dir):
-    assert_same_rows(catalog_clouds(convert.CLOUD.select(list_files(spark, upload_dir))), expected_uploads.catalog(FILES))
+    assert_same_rows(
+        catalog_clouds(convert.CLOUD.select(list_files(spark, upload_dir))), expected_uploads.catalog(FILES)
+    )
 
 
 def test_remapping(spark, upload_dir, tmp_path):
     report = remap_clouds(spark, upload_dir, str(tmp_path / "clean"))
     assert_same_rows(report, expected_uploads.remapped(FILES))
-    saved = spark.read.parquet(str(tmp_path / "clean")).where("file_path = 'national.ply'").orderBy("vertex_no").collect()
+    saved = (
+        spark.read.parquet(str(tmp_path / "clean"))
+        .where("file_path = 'national.ply'")
+        .orderBy("vertex_no")
+        .collect()
+    )
     assert [(row.x, row.y, row.z, row.intensity) for row in saved] == [(n, 0, 1, n * 9000) for n in range(8)]

@@ -16,7 +16,16 @@ from scanmill.queries.thinning import farthest_point_downsample, random_downsamp
 from scanmill.queries.voxels import downsample_valid_points, surface_normals
 from scanmill.sources.dataset import SCHEMAS
 from tests import brute_force
-from tests.support import assert_same_rows, at_positions, frame_of, physical_plan, points_of, rows_of, sample_data, table_rows
+from tests.support import (
+    assert_same_rows,
+    at_positions,
+    frame_of,
+    physical_plan,
+    points_of,
+    rows_of,
+    sample_data,
+    table_rows,
+)
 
 
 def test_voxel_indices_round_half_away_from_zero(spark):
@@ -51,11 +60,15 @@ def test_surface_normals(spark, data_dir):
     voxels = brute_force.by_voxel(brute_force.valid(table_rows(data_dir, "lidar_points")), 0.5)
     spots = {voxel_id: np.unique(brute_force.xyz_of(rows) + 0.0, axis=0) for voxel_id, rows in voxels.items()}
     rows = rows_of(surface_normals(spark, data_dir))
-    assert {row["voxel_id"]: row["positions"] for row in rows} == {key: len(xyz) for key, xyz in spots.items() if len(xyz) >= 5}
+    assert {row["voxel_id"]: row["positions"] for row in rows} == {
+        key: len(xyz) for key, xyz in spots.items() if len(xyz) >= 5
+    }
     for row in rows:
         _, spread, directions = np.linalg.svd(spots[row["voxel_id"]] - spots[row["voxel_id"]].mean(axis=0))
         a, b, c = spread**2
-        assert [row["linearity"], row["planarity"], row["scattering"]] == pytest.approx([(a - b) / a, (b - c) / a, c / a], abs=1e-9)
+        assert [row["linearity"], row["planarity"], row["scattering"]] == pytest.approx(
+            [(a - b) / a, (b - c) / a, c / a], abs=1e-9
+        )
         normal = np.array([row[f"normal_{axis}"] for axis in "xyz"])
         assert abs(normal @ directions[2]) == pytest.approx(1) and normal.max() >= -normal.min() - 1e-12
 
@@ -63,12 +76,17 @@ def test_surface_normals(spark, data_dir):
 def test_a_line_has_no_normal_and_a_tie_goes_to_the_first_axis(spark):
     line = [(n / 64, n / 64, 0) for n in range(6)]
     diagonal_wall = [(10 + n / 64, n / 64, n * n % 5 / 64) for n in range(8)]
-    normals = {row.voxel_id: row[-3:] for row in voxel_normals(points_of(spark, at_positions(line + diagonal_wall))).collect()}
+    normals = {
+        row.voxel_id: row[-3:] for row in voxel_normals(points_of(spark, at_positions(line + diagonal_wall))).collect()
+    }
     assert normals == {"0_0_0": (None, None, None), "20_0_0": pytest.approx((0.5**0.5, -(0.5**0.5), 0), abs=1e-9)}
 
 
 def test_ground_planes(spark, data_dir):
-    assert_same_rows(fit_ground_planes(spark, data_dir), brute_force.ground_planes(brute_force.valid(table_rows(data_dir, "lidar_points"))))
+    assert_same_rows(
+        fit_ground_planes(spark, data_dir),
+        brute_force.ground_planes(brute_force.valid(table_rows(data_dir, "lidar_points"))),
+    )
 
 
 def test_farthest_points(spark, data_dir):
@@ -86,7 +104,8 @@ def test_a_crossed_outline_holds_its_edges_and_corners(spark):
 
 def test_the_random_sample_is_fair_and_stable(spark):
     data_dir = sample_data("sf0.01")
-    points, sample = brute_force.once(brute_force.valid(table_rows(data_dir, "lidar_points"))), rows_of(random_downsample(spark, data_dir))
+    points = brute_force.once(brute_force.valid(table_rows(data_dir, "lidar_points")))
+    sample = rows_of(random_downsample(spark, data_dir))
     drawn = {row["point_id"] for row in sample}
     assert_same_rows(sample, [{name: row[name] for name in sample[0]} for row in points if row["point_id"] in drawn])
     for column in ("source_file", "classification", "all"):
@@ -98,11 +117,19 @@ def test_the_random_sample_is_fair_and_stable(spark):
 
 def test_alignment_undoes_known_errors(spark):
     rng = np.random.default_rng(2)
-    errors = {"a": (0.004, 0.03, -0.02, 0.02), "b": (-0.001, -0.04, 0.0, -0.03), "c": (-0.003, 0.01, 0.02, 0.01), "alone": (0, 500, 0, 0)}
+    errors = {
+        "a": (0.004, 0.03, -0.02, 0.02),
+        "b": (-0.001, -0.04, 0.0, -0.03),
+        "c": (-0.003, 0.01, 0.02, 0.01),
+        "alone": (0, 500, 0, 0),
+    }
     surfaces = [([-4, -4, 0], [4, 4, 0]), ([4, -4, 0], [4, 4, 3]), ([-4, 4, 0], [4, 4, 3])]
     rows, true_positions = [], []
     for name, (yaw, *shift) in errors.items():
-        xyz = np.concatenate([rng.uniform(low, high, (1500, 3)) for low, high in surfaces]) + rng.normal(0, 0.004, (4500, 3))
+        xyz = (
+            np.concatenate([rng.uniform(low, high, (1500, 3)) for low, high in surfaces])
+            + rng.normal(0, 0.004, (4500, 3))
+        )
         turn = np.array([[math.cos(yaw), math.sin(yaw), 0], [-math.sin(yaw), math.cos(yaw), 0], [0, 0, 1]])
         rows += at_positions(xyz @ turn + shift + [100, -50, 0], source_file=name)
         true_positions.append(xyz + [100, -50, 0])

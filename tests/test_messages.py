@@ -11,7 +11,9 @@ from tests import brute_force
 from tests.awkward import BASE, MESSAGES_BY_REASON, message
 from tests.support import assert_same_rows, messages_of, physical_plan, rows_of, table_rows
 
-JSON_TYPES = {int: "number", float: "number", str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+JSON_TYPES = {
+    int: "number", float: "number", str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"
+}
 VERDICT_KEYS = ("_clean_result", "_clean_reason")
 
 
@@ -24,11 +26,15 @@ def assert_marked(row: dict) -> None:
     assert row["result"] == ("clean" if row["reason"] == "valid" else "dirty")
     assert "\n" not in row["record"] and "\r" not in row["record"]
     if row["reason"] == "json_parse_error":
-        assert json.loads(row["record"]) == {"_clean_result": "dirty", "_clean_reason": row["reason"], "_raw": row["payload"]}
+        assert json.loads(row["record"]) == {
+            "_clean_result": "dirty", "_clean_reason": row["reason"], "_raw": row["payload"]
+        }
         return
     *kept, result, (reason_key, reason) = members(row["record"])
     assert kept == [member for member in members(row["payload"]) if member[0] not in VERDICT_KEYS]
-    assert (result, reason_key, reason.split(":")[0]) == (("_clean_result", row["result"]), "_clean_reason", row["reason"])
+    assert (result, reason_key, reason.split(":")[0]) == (
+        ("_clean_result", row["result"]), "_clean_reason", row["reason"]
+    )
 
 
 @pytest.mark.parametrize("reason", MESSAGES_BY_REASON)
@@ -87,9 +93,13 @@ def test_filters_do_not_copy_the_parse_and_nothing_runs_in_python(spark):
 
 
 def test_schema_profile(spark, data_dir):
-    parsed = [(brute_force.json_object(row["payload"]), row["received_at"]) for row in table_rows(data_dir, "raw_messages")]
+    parsed = [
+        (brute_force.json_object(row["payload"]), row["received_at"]) for row in table_rows(data_dir, "raw_messages")
+    ]
     parsed = [(value, at) for value, at in parsed if value is not None]
-    sightings = ({"key": (key, JSON_TYPES[type(item)]), "at": at} for value, at in parsed for key, item in value.items())
+    sightings = (
+        {"key": (key, JSON_TYPES[type(item)]), "at": at} for value, at in parsed for key, item in value.items()
+    )
     expected = [
         {"key_name": key, "json_type": kind, "messages": len(rows), "share": len(rows) / len(parsed)}
         | {"first_seen": min(row["at"] for row in rows), "last_seen": max(row["at"] for row in rows)}

@@ -21,7 +21,9 @@ def valid_rows(data_dir: str) -> list[dict]:
 
 
 def voxel_vectors(data_dir: str, names: tuple[str, ...]) -> dict[str, list[float]]:
-    vectors = {key: [mean_of(rows, name) for name in names] for key, rows in brute_force.by_voxel(valid_rows(data_dir)).items()}
+    vectors = {
+        key: [mean_of(rows, name) for name in names] for key, rows in brute_force.by_voxel(valid_rows(data_dir)).items()
+    }
     return {key: vector for key, vector in vectors.items() if None not in vector}
 
 
@@ -37,19 +39,27 @@ def test_held_out_accuracy(spark, scale):
 
 def test_every_point_outside_training_gets_a_known_class(spark, data_dir):
     points, predicted = brute_force.once(valid_rows(data_dir)), rows_of(learning.classify_points(spark, data_dir))
-    assert sorted(row["point_id"] for row in predicted) == [row["point_id"] for row in points if not is_for_training(row)]
-    assert {row["predicted_class"] for row in predicted} <= {row["classification"] for row in points if is_for_training(row)}
+    assert sorted(row["point_id"] for row in predicted) == [
+        row["point_id"] for row in points if not is_for_training(row)
+    ]
+    assert {row["predicted_class"] for row in predicted} <= {
+        row["classification"] for row in points if is_for_training(row)
+    }
 
 
 def test_predictions_ignore_row_order_and_later_labels(spark, datasets, tmp_path):
     rows = [row if is_for_training(row) else row | {"classification": 0} for row in valid_rows(datasets["sample"])]
     schema = pq.read_schema(f"{datasets['sample']}/lidar_points.parquet")
     pq.write_table(pa.Table.from_pylist(rows[::-1], schema), tmp_path / "lidar_points.parquet")
-    assert_same_rows(*(learning.classify_points(spark, folder).drop("classification") for folder in (datasets["sample"], tmp_path)))
+    assert_same_rows(
+        *(learning.classify_points(spark, folder).drop("classification") for folder in (datasets["sample"], tmp_path))
+    )
 
 
 def test_without_training_points_nothing_is_predicted(spark, datasets):
-    assert {row.predicted_class for row in learning.classify_points(spark, datasets["sample"], "2000-01-01").collect()} == {None}
+    assert {
+        row.predicted_class for row in learning.classify_points(spark, datasets["sample"], "2000-01-01").collect()
+    } == {None}
 
 
 def test_voxels_join_their_nearest_of_eight_tight_centres(spark, datasets):
@@ -74,7 +84,9 @@ def test_rare_vectors_get_their_own_centres(spark):
 
 @pytest.mark.parametrize("name", ["sample", "awkward"])
 def test_principal_components(spark, datasets, name):
-    correlations = np.corrcoef(np.transpose(list(voxel_vectors(datasets[name], (*"xyz", "intensity", *CHANNELS)).values())))
+    correlations = np.corrcoef(
+        np.transpose(list(voxel_vectors(datasets[name], (*"xyz", "intensity", *CHANNELS)).values()))
+    )
     rows = rows_of(learning.voxel_principal_components(spark, datasets[name]).orderBy("component"))
     values, loadings = np.array([row["eigenvalue"] for row in rows]), np.array([row["loadings"] for row in rows])
     assert values.tolist() == sorted(values, reverse=True)
@@ -91,7 +103,9 @@ def test_components_without_variance(spark, count):
 
 def test_rounding_noise_is_not_variation(spark):
     points = points_of(spark, [{"x": 0.1, "y": 1.0}, {"x": (0.1 + 0.1 + 0.1) / 3, "y": 3.0}, {"x": 0.1, "y": None}])
-    assert sorted(map(tuple, points.select(*fit_scale(points, ["x", "y"]).standardized()).collect())) == [(0, -1), (0, 0), (0, 1)]
+    assert sorted(
+        map(tuple, points.select(*fit_scale(points, ["x", "y"]).standardized()).collect())
+    ) == [(0, -1), (0, 0), (0, 1)]
 
 
 def test_frame_scores(spark, data_dir):
@@ -117,7 +131,9 @@ def test_two_frames_vary_in_one_direction_only(spark):
 def test_voxel_estimates_are_close(spark, data_dir):
     rows = valid_rows(data_dir)
     groups = grouped(rows, lambda row: ("vehicle", row["vehicle_id"])) | {("all", None): rows}
-    estimated = {(row.level, row.vehicle_id): row for row in estimates.approx_occupied_voxels(spark, data_dir).collect()}
+    estimated = {
+        (row.level, row.vehicle_id): row for row in estimates.approx_occupied_voxels(spark, data_dir).collect()
+    }
     assert estimated.keys() == groups.keys()
     for key, members in groups.items():
         assert estimated[key].points == len(members)
@@ -126,7 +142,9 @@ def test_voxel_estimates_are_close(spark, data_dir):
 
 def test_quantile_estimates_are_close_in_rank(spark):
     data_dir = sample_data("sf0.01")
-    measured = (row | {"distance": math.sqrt(sum(row[axis] * row[axis] for axis in "xyz"))} for row in valid_rows(data_dir))
+    measured = (
+        row | {"distance": math.sqrt(sum(row[axis] * row[axis] for axis in "xyz"))} for row in valid_rows(data_dir)
+    )
     classes = grouped(measured, lambda row: row["classification"])
     rows = estimates.approx_point_quantiles(spark, data_dir).collect()
     assert len({row[:3] for row in rows}) == len(rows) == 15 * len(classes)

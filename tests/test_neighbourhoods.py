@@ -32,7 +32,9 @@ def cloud() -> list[dict]:
 
 
 def assert_spaced(rows: list[dict], points: list[dict]) -> None:
-    assert_same_rows(*([{name: row[name] for name in ("point_id", *"xyz")} for row in side] for side in (rows, points)), 0)
+    assert_same_rows(
+        *([{name: row[name] for name in ("point_id", *"xyz")} for row in side] for side in (rows, points)), 0
+    )
     place = {row["point_id"]: number for number, row in enumerate(rows)}
     apart, kept = brute_force.distances(brute_force.xyz_of(rows)), np.array([row["kept"] for row in rows], bool)
     assert (apart[kept][:, kept] < 0.1).sum() == kept.sum()
@@ -44,7 +46,9 @@ def assert_spaced(rows: list[dict], points: list[dict]) -> None:
 def test_radius_outliers(spark, cloud, max_points):
     piles, apart = brute_force.positions(cloud)
     counts = ((apart <= 0.5).sum(axis=1) - 1).tolist()
-    expected = [{"point_id": p["point_id"], "neighbours": n, "is_noise": n < 3} for pile, n in zip(piles, counts) for p in pile]
+    expected = [
+        {"point_id": p["point_id"], "neighbours": n, "is_noise": n < 3} for pile, n in zip(piles, counts) for p in pile
+    ]
     assert_same_rows(radius_outliers(points_of(spark, cloud), max_points=max_points), expected)
 
 
@@ -63,7 +67,9 @@ def test_statistical_outliers(spark, cloud, max_points):
 
 @task_sizes
 def test_density_clusters(spark, cloud, max_points):
-    assert_same_rows(cluster_by_density(points_of(spark, cloud), max_points=max_points), brute_force.density_clusters(cloud))
+    assert_same_rows(
+        cluster_by_density(points_of(spark, cloud), max_points=max_points), brute_force.density_clusters(cloud)
+    )
 
 
 @task_sizes
@@ -79,7 +85,9 @@ def test_spacing_holds_everywhere_whatever_the_row_order(spark, cloud, max_point
 
 
 def test_density_clusters_of_a_dataset(spark, data_dir):
-    used = [row for row in brute_force.valid(table_rows(data_dir, "lidar_points")) if row["classification"] not in (1, 2, 3)]
+    used = [
+        row for row in brute_force.valid(table_rows(data_dir, "lidar_points")) if row["classification"] not in (1, 2, 3)
+    ]
     assert_same_rows(density_clusters(spark, data_dir), brute_force.density_clusters(used))
 
 

@@ -30,7 +30,9 @@ def received(spark, broker, topic: str) -> list[dict]:
 
 
 def counts(delivery) -> dict:
-    return {row.file_name: (row.total_rows, row.delivered, row.failed, row.abandoned) for row in delivery.report.collect()}
+    return {
+        row.file_name: (row.total_rows, row.delivered, row.failed, row.abandoned) for row in delivery.report.collect()
+    }
 
 
 def test_each_table_is_sent_with_its_own_columns(spark, broker, folder):
@@ -57,7 +59,9 @@ def test_each_table_is_sent_with_its_own_columns(spark, broker, folder):
     assert received(spark, broker, METADATA_TOPIC) == [{"class_id": 1}, {"r": 2}]
     assert (delivery.success, delivery.delivered, delivery.arrived) == (True, 7, {POINT_TOPIC: 5, METADATA_TOPIC: 2})
     order = [row.file_name for row in delivery.report.dropna().orderBy("send_order").collect()]
-    assert order == ["Metadata.parquet", "_odd [1].parquet", "empty.parquet", "a_metadata.parquet", "b_colorscale.parquet"]
+    assert order == [
+        "Metadata.parquet", "_odd [1].parquet", "empty.parquet", "a_metadata.parquet", "b_colorscale.parquet"
+    ]
 
 
 @pytest.mark.parametrize("cap, sent", [(13, 13), (0, 20)])
@@ -105,21 +109,35 @@ def test_nothing_to_publish_is_an_error(spark, broker, folder, name):
 
 
 def test_a_point_table_is_capped_before_failures_count(spark, broker):
-    rows = [{"source_file": name, "point_id": n // 2, "x": float(n // 2 % 3)} for name in ("a", "metadata") for n in range(20)]
+    rows = [
+        {"source_file": name, "point_id": n // 2, "x": float(n // 2 % 3)}
+        for name in ("a", "metadata")
+        for n in range(20)
+    ]
     delivery = publish_points(points_of(spark, rows), broker, F.col("x") == 2, PublishPolicy(row_cap=7, error_budget=2))
-    assert counts(delivery) == {"a.parquet": (7, 5, 2, False), "metadata.parquet": (20, 8, 3, True), None: (27, 13, 5, True)}
+    assert counts(delivery) == {
+        "a.parquet": (7, 5, 2, False), "metadata.parquet": (20, 8, 3, True), None: (27, 13, 5, True)
+    }
     assert sorted(row["point_id"] for row in received(spark, broker, POINT_TOPIC)) == [0, 0, 1, 1, 3]
 
 
 def test_without_a_cap_every_copy_is_numbered(spark):
-    copies = spark.range(150_000).select(F.lit("run").alias("source_file"), (F.col("id") < 5).cast("bigint").alias("point_id"))
-    numbered = cap_rows(copies, cap=0).groupBy("point_id").agg(F.min("row_no"), F.max("row_no"), F.count_distinct("row_no"))
+    copies = spark.range(150_000).select(
+        F.lit("run").alias("source_file"), (F.col("id") < 5).cast("bigint").alias("point_id")
+    )
+    numbered = (
+        cap_rows(copies, cap=0)
+        .groupBy("point_id")
+        .agg(F.min("row_no"), F.max("row_no"), F.count_distinct("row_no"))
+    )
     assert sorted(map(tuple, numbered.collect())) == [(0, 1, 149_995, 149_995), (1, 149_996, 150_000, 5)]
 
 
 def test_progress_marks_fall_inside_runs_of_copies_too(spark):
     ids = [-(2**45), *[3] * 9, 70_000, *[70_001] * 3, 2**41]
-    rows = [{"source_file": name, "point_id": n} for name, count in (("a", 15), ("b", 2), ("c", 8)) for n in ids[:count]]
+    rows = [
+        {"source_file": name, "point_id": n} for name, count in (("a", 15), ("b", 2), ("c", 8)) for n in ids[:count]
+    ]
     expected, failed = [], 0
     for place, row in enumerate(rows, start=1):
         failed += row["point_id"] % 2

@@ -2,7 +2,19 @@
 
 import pytest
 
-from scanmill.queries import cleaning, estimates, features, fleet, frames, lake, learning, publishing, spatial, thinning, voxels
+from scanmill.queries import (
+    cleaning,
+    estimates,
+    features,
+    fleet,
+    frames,
+    lake,
+    learning,
+    publishing,
+    spatial,
+    thinning,
+    voxels,
+)
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {

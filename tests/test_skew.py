@@ -12,7 +12,16 @@ from scanmill.queries.shared import load_valid
 from scanmill.queries.spatial import TOP_VIEW_SQL
 from scanmill.sources import pcd
 from tests import brute_force
-from tests.support import assert_same_rows, at_positions, physical_plan, point_rows, points_of, run_sql, session_with, table_rows
+from tests.support import (
+    assert_same_rows,
+    at_positions,
+    physical_plan,
+    point_rows,
+    points_of,
+    run_sql,
+    session_with,
+    table_rows,
+)
 
 
 def test_a_hot_key_is_split_although_the_lookup_is_grouped_by_it(spark):
@@ -25,20 +34,26 @@ def test_a_hot_key_is_split_although_the_lookup_is_grouped_by_it(spark):
             "spark.sql.shuffle.partitions": "64",
         },
     )
-    rows = session.range(90_000, numPartitions=8).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("key"))
+    rows = session.range(90_000, numPartitions=8).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("key")
+    )
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in physical_plan(joined)
     assert joined.where("key IS NULL AND count = 30000").count() == 30_000
 
 
 def test_exact_medians_of_crowded_cells(spark, datasets):
-    assert_same_rows(rasterize(load_valid(spark, datasets["awkward"]), max_rows=20), run_sql(TOP_VIEW_SQL, datasets["awkward"]))
+    assert_same_rows(
+        rasterize(load_valid(spark, datasets["awkward"]), max_rows=20), run_sql(TOP_VIEW_SQL, datasets["awkward"])
+    )
 
 
 def test_farthest_points_of_crowded_frames(spark, datasets):
     pile = point_rows({"point_id": 10**9 + n, "frame_id": 99, "x": float(n % 2)} for n in range(80))
     points = brute_force.valid(table_rows(datasets["awkward"], "lidar_points")) + pile
-    assert_same_rows(farthest_points(points_of(spark, points), picks=5, max_rows=60), brute_force.farthest_points(points, 5))
+    assert_same_rows(
+        farthest_points(points_of(spark, points), picks=5, max_rows=60), brute_force.farthest_points(points, 5)
+    )
 
 
 def test_groups_stay_whole_across_arrow_batches(spark, datasets):
@@ -57,4 +72,6 @@ def test_ground_planes_of_crowded_tiles(spark, datasets):
 @pytest.mark.parametrize("max_rows, range_bytes", [(40, 1 << 20), (10**6, 500)], ids=["crowded frames", "split files"])
 def test_large_pcd_frames(spark, datasets, tmp_path, max_rows, range_bytes):
     pcd.write_frames(load_valid(spark, datasets["awkward"]), str(tmp_path), max_rows)
-    assert_same_rows(pcd.read_frames(spark, str(tmp_path), range_bytes), run_sql(FRAME_POINTS_SQL, datasets["awkward"]), 0)
+    assert_same_rows(
+        pcd.read_frames(spark, str(tmp_path), range_bytes), run_sql(FRAME_POINTS_SQL, datasets["awkward"]), 0
+    )

@@ -86,13 +86,20 @@ def test_the_catalog_does_not_depend_on_the_order_of_batches(spark, datasets, tm
 
 
 def test_a_retraction_can_be_resumed_and_repeated(spark, tmp_path):
-    rows = [{"frame_id": 1, "x": 0.01}, {"frame_id": None, "x": 0.03}, {"frame_id": 1, "x": 500.0}, {"frame_id": 2, "x": 7.0}]
+    rows = [
+        {"frame_id": 1, "x": 0.01},
+        {"frame_id": None, "x": 0.03},
+        {"frame_id": 1, "x": 500.0},
+        {"frame_id": 2, "x": 7.0},
+    ]
     store, frames = PointStore(spark, str(tmp_path)), points_of(spark, [{"frame_id": 1}])
     store.add(points_of(spark, rows), Batch("points"))
     with stopping_at("points/versions/"), pytest.raises(Stop):
         store.retract_frames(frames)
 
-    changed = {row.voxel_id: (row.removed_points, row.points, row.mean_x) for row in store.retract_frames(frames).collect()}
+    changed = {
+        row.voxel_id: (row.removed_points, row.points, row.mean_x) for row in store.retract_frames(frames).collect()
+    }
     assert changed == {"0_0_0": (1, 1, 0.03), "5000_0_0": (1, 0, None)}
     version = store.points.latest_version()
     assert store.retract_frames(frames).isEmpty() and store.points.latest_version() == version
@@ -123,7 +130,9 @@ def test_writing_a_frame_again_replaces_its_file(spark, tmp_path):
     pcd.write_frames(points_of(spark, [{"frame_id": 1}, {"frame_id": 1}, {"frame_id": -2}]), str(tmp_path))
     pcd.write_frames(points_of(spark, [{"frame_id": 1, "x": 0.1}]), str(tmp_path))
     assert sorted(path.name for path in tmp_path.iterdir()) == ["-2.pcd", "1.pcd"]
-    assert sorted((row.frame_id, row.x) for row in pcd.read_frames(spark, str(tmp_path)).collect()) == [(-2, 0.0), (1, 0.1)]
+    assert sorted(
+        (row.frame_id, row.x) for row in pcd.read_frames(spark, str(tmp_path)).collect()
+    ) == [(-2, 0.0), (1, 0.1)]
 
 
 def test_pcd_files_of_other_tools_are_read_by_their_own_header(spark, tmp_path: Path):

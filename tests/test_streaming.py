@@ -91,7 +91,9 @@ def test_the_cleaner_writes_each_record_once_to_its_topic_and_folder(spark, raw,
     expected = mark_messages(first.union(second)).drop("payload")
     assert_same_rows(cleaner.read(), expected)
     for topic, result in ((CLEAN_TOPIC, "clean"), (DIRTY_TOPIC, "dirty")):
-        records = expected.where(F.col("result") == result).select("message_id", "received_at", F.col("record").alias("payload"))
+        records = expected.where(F.col("result") == result).select(
+            "message_id", "received_at", F.col("record").alias("payload")
+        )
         assert_same_rows(cleaner.broker.read(spark, topic), records)
 
 
@@ -99,7 +101,9 @@ def test_the_cleaner_reports_progress_and_writes_plain_json_lines(spark, raw, cl
     raw.add(messages_of(spark, [message(x=5), message(x=6), "?"]))
     (progress,) = run(cleaner).recentProgress
     assert progress.observedMetrics[METRICS].asDict() == {"clean": 2, "dirty": 1}
-    assert sorted((row.x, row._clean_result) for row in spark.read.json(cleaner.folders.clean.path).collect()) == [(5, "clean"), (6, "clean")]
+    assert sorted(
+        (row.x, row._clean_result) for row in spark.read.json(cleaner.folders.clean.path).collect()
+    ) == [(5, "clean"), (6, "clean")]
 
 
 def test_a_fresh_checkpoint_is_not_taken_for_a_repeat(spark, raw, cleaner, tmp_path):
@@ -121,13 +125,17 @@ def test_recleaning_moves_recovered_records_once(spark, cleaner, stop_at):
         reclean_dirty(cleaner.folders, wider)
         rows = cleaner.read().orderBy("message_id").collect()
         assert [row.reason for row in rows] == ["valid", "valid", "invalid_class", "json_parse_error"] * 2
-        assert [(row.result, row.record.count("_clean_result")) for row in rows[:3]] == [("clean", 1), ("clean", 1), ("dirty", 1)]
+        assert [(row.result, row.record.count("_clean_result")) for row in rows[:3]] == [
+            ("clean", 1), ("clean", 1), ("dirty", 1)
+        ]
 
 
 def test_compacting_a_day_again_replaces_only_that_day(spark, cleaner, tmp_path):
     def arrive(number: int, day: int) -> None:
         payloads = [message(without="intensity", x="2.5", classification=9.9, unit={"x": [1]}), message(red=7)]
-        cleaner.folders.append(mark_messages(messages_of(spark, payloads, number * 2, datetime(2025, 3, day))), Batch("run", number))
+        cleaner.folders.append(
+            mark_messages(messages_of(spark, payloads, number * 2, datetime(2025, 3, day))), Batch("run", number)
+        )
 
     arrive(0, day=4)
     arrive(1, day=5)
@@ -195,7 +203,12 @@ def test_frame_verdicts_follow_rows_that_are_read_later(spark, points, headers,
     run(gate, points, headers)
     assert state() == ({1: ("incomplete", 1, 0), 2: ("undeclared", 1, 0)}, [])
 
-    points.add(points_of(spark, [{"point_id": 2, "received_at": after(seconds=60)}, {"point_id": 3, "received_at": after(seconds=61)}]))
+    points.add(
+        points_of(
+            spark,
+            [{"point_id": 2, "received_at": after(seconds=60)}, {"point_id": 3, "received_at": after(seconds=61)}],
+        )
+    )
     headers.add(headers_of(spark, [{"header_id": 3, "frame_id": 2, "declared_points": 1}]))
     run(gate, points, headers, stop_at="released/versions/")
     assert state() == ({1: ("released", 2, 1), 2: ("released", 1, 0)}, [1, 2, 9])
@@ -215,7 +228,10 @@ def test_a_late_header_joins_two_sessions(spark, headers, run, tmp_path):
     def sessions() -> list[tuple]:
         minute = timedelta(minutes=1)
         rows = job.read().collect()
-        return sorted((row.vehicle_id, (row.session_start - NOON) / minute, (row.session_end - NOON) / minute, row.frames) for row in rows)
+        return sorted(
+            (row.vehicle_id, (row.session_start - NOON) / minute, (row.session_end - NOON) / minute, row.frames)
+            for row in rows
+        )
 
     arrive(0, 30, 30, 60.5, 700, 760)
     arrive(730, vehicle_id=2)
