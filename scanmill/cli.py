@@ -76,7 +76,7 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 def publish(spark: SparkSession, args: Arguments) -> bool:
     """Publish the rows of a Parquet folder as JSON messages."""
     delivery = publish_folder(spark, args.parquet_dir, _broker(args), PublishPolicy(args.row_cap), args.recursive)
-    delivery.report.orderBy("success", "send_order").show(truncate=False)
+    delivery.report().orderBy("success", "send_order").show(truncate=False)
     print(*delivery.first_errors, sep="\n")
     return delivery.success
 

@@ -16,26 +16,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.numeric import AXES
-from scanmill.operators.skew import Groups, attach, tasks_for_rows
+from scanmill.operators.skew import Groups, attach, map_groups, tasks_for_rows
 from scanmill.sources.files import arrow_schema
 from scanmill.workspace import materialize, materialize_table
 
 MAX_BLOCK_POINTS = 100_000
 
 _ROUNDING_MARGIN = 1.000001
+_LANE_PAIR = "xxhash64(block, query_lane, target_lane) AS block"
 
 
 class Points(NamedTuple):
-    """Points within a task, in the order of their ids."""
+    """Points within a task."""
 
     ids: np.ndarray
     xyz: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table) -> "Points":
-        ids = table["id"].to_numpy()
-        order = ids.argsort()
-        return cls(ids[order], np.array([table[axis].to_numpy()[order] for axis in AXES]))
+        return cls(table["id"].to_numpy(), np.array([table[axis].to_numpy() for axis in AXES]))
+
+    def by_id(self, rows: np.ndarray) -> "Points":
+        """Some of the points, in the order of their ids."""
+        rows = rows[self.ids[rows].argsort()]
+        return Points(self.ids[rows], self.xyz.take(rows, axis=1))
 
 
 def in_roles(
@@ -70,7 +74,7 @@ class BlockSearch:
         results = []
         for side in sides_in_radii:
             blocks = Groups(self._cut(points, side * self.radius), ["block"], self.max_points)
-            results.append(blocks.apply(self._task(), self.schema))
+            results.append(self._run(blocks.ordinary, blocks.tasks))
             if blocks.crowded is None:
                 return reduce(DataFrame.union, results), None
             points = materialize(blocks.crowded.drop("group_rows"))
@@ -93,15 +97,11 @@ class BlockSearch:
                 attach(points.where(f"is_{role}"), lanes, ["block"])
                 .selectExpr("*", f"pmod(xxhash64(id), {role}_lanes) AS {role}_lane")
                 .selectExpr("*", f"explode(sequence(0, {other}_lanes - 1)) AS {other}_lane")
-                .selectExpr(
-                    "block", "query_lane", "target_lane", "id", *AXES, f"true AS is_{role}", f"false AS is_{other}"
-                )
+                .selectExpr(_LANE_PAIR, "id", *AXES, f"true AS is_{role}", f"false AS is_{other}")
             )
 
-        keys = ("block", "query_lane", "target_lane")
-        tasks = tasks_for_rows(points.sparkSession, 2 * pairs * self.max_points)
         both = dealt("query", "target").unionByName(dealt("target", "query"))
-        return both.repartition(tasks, *keys).groupBy(*keys).applyInArrow(self._task(), self.schema)
+        return self._run(both, tasks_for_rows(points.sparkSession, 2 * pairs * self.max_points))
 
     def _cut(self, points: DataFrame, side: float) -> DataFrame:
         """Subdivide the blocks. A query stays in its own cube; a target is copied to every cube within the radius."""
@@ -113,13 +113,16 @@ class BlockSearch:
         block = "xxhash64(block, cube_x, cube_y, cube_z) AS block"
         return points.selectExpr(block, "id", *AXES, f"is_query AND {at_home} AS is_query", "is_target")
 
-    def _task(self) -> Callable[[pa.Table], pa.Table]:
+    def _run(self, points: DataFrame, tasks: int) -> DataFrame:
         search, layout = self.search, arrow_schema(self.schema)
 
-        def run(block: pa.Table) -> pa.Table:
-            queries, targets = block.filter(block["is_query"]), block.filter(block["is_target"])
-            if not len(queries) or not len(targets):
-                return layout.empty_table()
-            return pa.table(search(Points.of(queries), Points.of(targets)), schema=layout)
+        def search_each(blocks: pa.Table, starts: np.ndarray) -> pa.Table:
+            everyone, found = Points.of(blocks), [layout.empty_table()]
+            is_query, is_target = blocks["is_query"].to_numpy(), blocks["is_target"].to_numpy()
+            for rows in np.split(np.arange(len(blocks)), starts[1:]):
+                queries, targets = rows[is_query[rows]], rows[is_target[rows]]
+                if len(queries) and len(targets):
+                    found.append(pa.table(search(everyone.by_id(queries), everyone.by_id(targets)), schema=layout))
+            return pa.concat_tables(found)
 
-        return run
+        return map_groups(points, ["block"], search_each, self.schema, tasks)

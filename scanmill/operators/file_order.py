@@ -17,6 +17,8 @@ from scanmill.operators.ordering import (
     with_id_blocks,
     with_range_block,
 )
+from scanmill.operators.skew import attach
+from scanmill.workspace import materialize_table
 
 ROW_CAP = 500_000
 
@@ -41,13 +43,9 @@ def cap_rows(points: DataFrame, cap: int = ROW_CAP) -> DataFrame:
     values = [name for name in points.columns if name not in ("source_file", "point_id")]
     blocked = with_id_blocks(points, "point_id").withColumn("copies", F.lit(1))
     has_room = F.col("copies_before") < limit
-    offsets = (
-        block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", {"copies": SUM})
-        .where(has_room)
-        .drop("copies")
-    )
+    blocks = block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", {"copies": SUM})
     counted = (
-        blocked.join(offsets, _BLOCK)
+        attach(blocked, materialize_table(blocks.where(has_room).drop("copies")), _BLOCK)
         .groupBy(*_BLOCK, "copies_before", "point_id")
         .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in values))
     )
@@ -69,13 +67,13 @@ def progress_marks(points: DataFrame, fails: Column, every: int = 10_000) -> Dat
     folds = {"rows": SUM, "failed": SUM}
     rows = points.select("source_file", "point_id", F.lit(1).alias("rows"), holds(fails).cast("int").alias("failed"))
     blocked = with_id_blocks(rows, "point_id")
-    blocks = block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", folds)
+    blocks = materialize_table(block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", folds))
     sums = [F.sum(name).alias(name) for name in folds]
 
     before, through = F.col("rows_before"), F.col("rows_before") + F.col("rows")
     next_mark = before - before % every + every
     counted = (
-        blocked.join(blocks.where(next_mark <= through).drop(*folds), _BLOCK)
+        attach(blocked, blocks.where(next_mark <= through).drop(*folds), _BLOCK)
         .groupBy(*_BLOCK, "rows_before", "failed_before", "point_id")
         .agg(*sums)
     )
@@ -90,7 +88,7 @@ def progress_marks(points: DataFrame, fails: Column, every: int = 10_000) -> Dat
         )
     )
 
-    files = with_range_block(rows.groupBy("source_file").agg(*sums), "source_file")
+    files = with_range_block(blocks.groupBy("source_file").agg(*sums), "source_file")
     end_marks = files.where(F.col("rows") % every != 0).select("source_file", "rows", "failed")
     failed = F.col("failed_before") + F.col("so_far")
     return (

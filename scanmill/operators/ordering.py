@@ -68,7 +68,8 @@ def block_totals(
     totals = rows.groupBy(*keys, *blocks).agg(
         *(fold.of_block(F.col(name), F.col(order)).alias(name) for name, fold in folds.items())
     )
-    return carry_forward(totals, keys, blocks[:-1], blocks[-1], folds)
+    # A further level reads the totals twice, which must not mean reading the rows twice.
+    return carry_forward(materialize(totals) if blocks[1:] else totals, keys, blocks[:-1], blocks[-1], folds)
 
 
 def carry_within(rows: DataFrame, block: Sequence[str], order: str, folds: Mapping[str, Fold]) -> DataFrame:

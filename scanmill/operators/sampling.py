@@ -1,5 +1,7 @@
 """Ways to thin a cloud to some of its own measured points."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.grid import VOXEL, VOXEL_SIZE, voxel_id, voxel_indices
 from scanmill.functions.numeric import AXES, length, squared_length
-from scanmill.operators.skew import MAX_GROUP_ROWS, Groups, attach
+from scanmill.operators.skew import MAX_GROUP_ROWS, Groups, attach, map_groups
 from scanmill.operators.validation import distinct_points
 from scanmill.workspace import materialize_table
 
@@ -39,7 +41,8 @@ def farthest_points(points: DataFrame, picks: int = 32, max_rows: int = MAX_GROU
     """
     framed = points.where(F.col("frame_id").isNotNull()).select("frame_id", "point_id", *AXES)
     frames = Groups(framed, ["frame_id"], max_rows)
-    picked = frames.apply_sorted("point_id", lambda table, starts: _pick_in_task(table, starts, picks), _PICK_SCHEMA)
+    pick = partial(_pick_in_task, picks=picks)
+    picked = map_groups(frames.ordinary, ["frame_id", "point_id"], pick, _PICK_SCHEMA, frames.tasks)
     return picked if frames.crowded is None else picked.unionByName(_pick_across_tasks(frames.crowded, picks))
 
 

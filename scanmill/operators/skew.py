@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from scanmill.workspace import materialize_table
 
+GroupHandler = Callable[[pa.Table, np.ndarray], pa.Table]
+
 # The most rows of one group that a task is asked to hold.
 MAX_GROUP_ROWS = 250_000
 
@@ -51,29 +53,31 @@ class Groups:
         """``applyInArrow`` on each ordinary group."""
         return self.ordinary.repartition(self.tasks, *self.keys).groupBy(*self.keys).applyInArrow(handle, schema)
 
-    def apply_sorted(self, order: str, handle: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
-        """Call ``handle`` with many ordinary groups at once, each sorted, and the row at which each starts.
-
-        With millions of small groups this avoids a call for each. There must be one key, numeric and not null.
-        """
-        (key,) = self.keys
-
-        def call(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-            table = pa.Table.from_batches(batches)
-            return handle(table, group_starts(table[key])).to_batches()
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting = []
-            for batch in batches:
-                last_group = group_starts(batch[key])[-1]
-                if last_group or (waiting and waiting[0][key][0] != batch[key][0]):
-                    yield from call([*waiting, batch[:last_group]])
-                    waiting = []
-                waiting.append(batch[last_group:])
-            if waiting:
-                yield from call(waiting)
-
-        return self.ordinary.repartition(self.tasks, key).sortWithinPartitions(key, order).mapInArrow(run, schema)
+
+def map_groups(rows: DataFrame, order: Sequence[str], handle: GroupHandler, schema: str, tasks: int) -> DataFrame:
+    """Call ``handle`` with many whole groups at once, and the row at which each starts.
+
+    With millions of small groups this avoids the cost per group of ``applyInArrow``. The first column of ``order``,
+    numeric and not null, makes the groups, which must each fit in a task; any others sort the rows within them.
+    """
+    key = order[0]
+
+    def call(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        return handle(table, group_starts(table[key])).combine_chunks().to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            last_group = group_starts(batch[key])[-1]
+            if last_group or (waiting and waiting[0][key][0] != batch[key][0]):
+                yield from call([*waiting, batch[:last_group]])
+                waiting = []
+            waiting.append(batch[last_group:])
+        if waiting:
+            yield from call(waiting)
+
+    return rows.repartition(tasks, key).sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
 def tasks_for_rows(spark: SparkSession, rows: int) -> int:

@@ -6,8 +6,9 @@ faces is swept again on a shifted grid. An axis can put a point near a face in o
 sweeps every point has been inside a cube.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from scanmill.functions.numeric import AXES
 from scanmill.operators import block_math
 from scanmill.operators.block_search import MAX_BLOCK_POINTS, Points, cube_index
 from scanmill.operators.neighbours import Positions, nearest_target
-from scanmill.operators.skew import Groups
+from scanmill.operators.skew import Groups, map_groups
 from scanmill.workspace import materialize, materialize_table
 
 _CUBE_SIDE_IN_SPACINGS = 64
@@ -55,22 +56,24 @@ def _thin_crowd(waiting: DataFrame, cubes: Groups, spacing: float, max_points: i
 
 
 def _sweep(positions: DataFrame, spacing: float, tasks: int) -> DataFrame:
-    def pick(cube: pa.Table) -> pa.Table:
-        everyone, inner = Points.of(cube), Points.of(cube.filter(cube["is_inner"]))
-        keeper = pa.nulls(len(cube), pa.int64())
-        if len(inner.ids):
-            picked = block_math.pick_spaced(inner.xyz, spacing)
-            distances, closest = block_math.nearest(everyone.xyz, inner.xyz[:, picked], 1, spacing)
-            keeper = pa.array(inner.ids[picked][closest], mask=distances[:, 0] >= spacing)
-        return pa.table({"id": everyone.ids, **dict(zip(AXES, everyone.xyz)), "keeper": keeper})
-
-    settled = []
+    settled, pick = [], partial(_pick_in_cubes, spacing=spacing)
     for sweep in range(_SWEEPS):
-        cubes = _in_cubes(positions, spacing, sweep).repartition(tasks, "cube")
-        swept = materialize(cubes.groupBy("cube").applyInArrow(pick, _SCHEMA))
-        settled.append(swept.where(F.col("keeper").isNotNull()))
-        positions, tasks = swept.where(F.col("keeper").isNull()), tasks // 2 + 1
-    return reduce(DataFrame.unionByName, settled)
+        swept = materialize(map_groups(_in_cubes(positions, spacing, sweep), ["cube"], pick, _SCHEMA, tasks))
+        settled.append(swept.where("keeper IS NOT NULL"))
+        positions, tasks = swept.where("keeper IS NULL"), tasks // 4 + 1
+    return reduce(DataFrame.union, settled)
+
+
+def _pick_in_cubes(cubes: pa.Table, starts: np.ndarray, spacing: float) -> pa.Table:
+    points, is_inner = Points.of(cubes), cubes["is_inner"].to_numpy()
+    keepers, is_left = np.zeros(len(cubes), np.int64), np.ones(len(cubes), bool)
+    for rows in np.split(np.arange(len(cubes)), starts[1:]):
+        inner = points.by_id(rows[is_inner[rows]])
+        if len(inner.ids):
+            kept = inner.by_id(np.flatnonzero(block_math.pick_spaced(inner.xyz, spacing)))
+            distances, closest = block_math.nearest(points.xyz.take(rows, axis=1), kept.xyz, 1, spacing)
+            keepers[rows], is_left[rows] = kept.ids[closest], distances[:, 0] >= spacing
+    return cubes.select(["id", *AXES]).append_column("keeper", pa.array(keepers, mask=is_left))
 
 
 def _in_cubes(positions: DataFrame, spacing: float, sweep: int) -> DataFrame:

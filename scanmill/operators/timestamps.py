@@ -9,7 +9,9 @@ from scanmill.operators.ordering import (
     ID_BLOCKS,
     LAST_KNOWN,
     RANGE_BLOCK,
+    block_totals,
     carry_forward,
+    carry_within,
     with_id_blocks,
     with_range_block,
 )
@@ -19,8 +21,10 @@ from scanmill.operators.validation import distinct_points
 
 def find_time_faults(points: DataFrame) -> DataFrame:
     """The points whose ``ts`` is missing, or earlier than the last known time of their recording."""
-    blocked = with_id_blocks(distinct_points(points, "source_file", "ts"), "point_id")
-    paired = carry_forward(blocked, ["source_file"], ID_BLOCKS, "point_id", {"ts": LAST_KNOWN})
+    blocked, block, folds = with_id_blocks(points, "point_id"), ["source_file", *ID_BLOCKS], {"ts": LAST_KNOWN}
+    carried = block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", folds).drop("ts")
+    once = with_id_blocks(distinct_points(points, "source_file", "ts"), "point_id")
+    paired = carry_within(once.join(carried, block), block, "point_id", folds)
     time, previous = F.col("ts"), F.col("ts_before")
     return paired.where(time.isNull() | (time < previous)).select(
         "point_id",

@@ -13,6 +13,7 @@ from scanmill.functions.grid import VOXEL, VOXEL_SIZE, voxel_id, voxel_indices
 from scanmill.functions.numeric import AXES, is_finite, most_frequent
 from scanmill.functions.rules import UNLABELLED
 from scanmill.operators.validation import distinct_points
+from scanmill.workspace import materialize
 
 # The columns of a voxel table, and the point column that each one averages.
 BASIC_MEANS = {"mean_x": "x", "mean_y": "y", "mean_z": "z", "mean_intensity": "intensity"}
@@ -43,30 +44,22 @@ def voxel_sums(
 
     ``highest`` adds columns that keep a maximum; their names must start with ``last_``.
     """
-    return points.groupBy(*voxel_indices(size)).agg(
-        F.count("*").alias("points"),
-        *(F.max(value).alias(name) for name, value in highest.items()),
-        *(F.sum(source).alias(f"sum_{source}") for source in means.values()),
-        *(F.count(source).alias(f"count_{source}") for source in means.values()),
-    )
+    totals = [f"{kind}({source}) AS {kind}_{source}" for source in means.values() for kind in ("sum", "count")]
+    maxima = (F.max(value).alias(name) for name, value in highest.items())
+    return points.groupBy(*voxel_indices(size)).agg(F.expr("count(*) AS points"), *maxima, *map(F.expr, totals))
 
 
 def add_sums(sums: DataFrame) -> DataFrame:
     """Reduce rows of :func:`voxel_sums` to one per voxel."""
-    values = [name for name in sums.columns if name not in VOXEL]
-    return sums.groupBy(*VOXEL).agg(
-        *((F.max if name.startswith("last_") else F.sum)(name).alias(name) for name in values)
-    )
+    kinds = {name: "max" if name.startswith("last_") else "sum" for name in sums.columns if name not in VOXEL}
+    return sums.groupBy(*VOXEL).agg(*(F.expr(f"{kind}({name}) AS {name}") for name, kind in kinds.items()))
 
 
 def means_of_sums(sums: DataFrame, means: Mapping[str, str]) -> DataFrame:
     """Turn :func:`voxel_sums` into ``voxel_id`` and means, keeping the other columns."""
     kept = [name for name in sums.columns if name not in VOXEL and not name.startswith(("sum_", "count_"))]
-    return sums.select(
-        voxel_id(),
-        *kept,
-        *(F.try_divide(f"sum_{source}", f"count_{source}").alias(name) for name, source in means.items()),
-    )
+    quotients = (F.expr(f"try_divide(sum_{source}, count_{source}) AS {name}") for name, source in means.items())
+    return sums.select(voxel_id(), *kept, *quotients)
 
 
 def pyramid(points: DataFrame, levels: int = 5, size: float = VOXEL_SIZE) -> DataFrame:
@@ -75,17 +68,12 @@ def pyramid(points: DataFrame, levels: int = 5, size: float = VOXEL_SIZE) -> Dat
     A level is summed from the level below, so the points are scanned and shuffled once. The factor is odd because
     voxels are centred on the grid: only then does each lie wholly inside one parent.
     """
-    layers = [voxel_sums(points, BASIC_MEANS, size).withColumn("child_voxels", F.lit(0).cast("bigint"))]
-    as_child = {index: F.floor((F.col(index) + 1) / 3) for index in VOXEL} | {"child_voxels": F.lit(1)}
-    while len(layers) < levels:
-        layers.append(add_sums(layers[-1].withColumns(as_child)))
-    return reduce(
-        DataFrame.unionByName,
-        (
-            means_of_sums(layer, BASIC_MEANS).select(F.lit(level).alias("level"), "*")
-            for level, layer in enumerate(layers)
-        ),
-    )
+    sums, layers = voxel_sums(points, BASIC_MEANS, size).withColumn("child_voxels", F.lit(0).cast("bigint")), []
+    as_child = {index: F.expr(f"floor(({index} + 1) / 3)") for index in VOXEL} | {"child_voxels": F.lit(1)}
+    for level in range(levels):
+        sums = materialize(add_sums(sums.withColumns(as_child)) if level else sums)
+        layers.append(means_of_sums(sums, BASIC_MEANS).selectExpr(f"{level} AS level", "*"))
+    return reduce(DataFrame.unionByName, layers)
 
 
 def majority_class(points: DataFrame, legend: DataFrame, size: float = VOXEL_SIZE) -> DataFrame:

@@ -24,7 +24,7 @@ def publish_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = publish_points(points, FolderBroker(work_folder(spark, "topics")), fails=~is_finite(*AXES))
     if sum(delivery.arrived.values()) != delivery.delivered:
         raise RuntimeError(f"Sent {delivery.delivered} messages but found {delivery.arrived}")
-    return delivery.report
+    return delivery.report()
 
 
 DELIVERY_REPORT_SQL = f"""

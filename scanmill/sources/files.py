@@ -26,6 +26,7 @@ _FOLDERS_PER_TASK = 100
 _BYTES_PER_TASK = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
 _ROWS_PER_BATCH = 1_000
+_SCANNED_ROWS_PER_BATCH = 20_000
 
 
 def list_files(
@@ -105,10 +106,8 @@ def scan_files(pieces: DataFrame, read: Callable[[dict], Iterable[dict]], schema
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                for columns in read(piece):
-                    yield from _as_table(columns, layout).to_batches(max_chunksize=65_536)
+        results = (columns for batch in batches for piece in batch.to_pylist() for columns in read(piece))
+        yield from _in_even_batches(_as_table(columns, layout) for columns in results)
 
     return pieces.mapInArrow(run, schema)
 
@@ -122,3 +121,16 @@ def _as_table(columns: dict, layout: pa.Schema) -> pa.Table:
     rows = next(len(value) for name, value in columns.items() if name not in constants)
     filled = {name: pa.repeat(pa.scalar(value, layout.field(name).type), rows) for name, value in constants.items()}
     return pa.table(columns | filled, schema=layout)
+
+
+def _in_even_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Join small tables and cut large ones, since every batch has a fixed cost on its way into the JVM."""
+    waiting, rows = [], 0
+    for table in tables:
+        waiting.append(table)
+        rows += len(table)
+        if rows >= _SCANNED_ROWS_PER_BATCH:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches(2 * _SCANNED_ROWS_PER_BATCH)
+            waiting, rows = [], 0
+    if rows:
+        yield from pa.concat_tables(waiting).combine_chunks().to_batches()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmill.functions.rules import POINT_FIELDS
-from scanmill.operators.skew import MAX_GROUP_ROWS, Groups, group_starts
+from scanmill.operators.skew import MAX_GROUP_ROWS, Groups, group_starts, map_groups
 from scanmill.sources import storage
 from scanmill.sources.cloud_layout import ASCII, LITTLE_ENDIAN, VERTEX, Element, Header, Property, header_lines
 from scanmill.sources.cloud_scan import plan_splits, read_split, standard_columns
@@ -54,7 +54,7 @@ def write_frames(points: DataFrame, folder: str, max_rows: int = MAX_GROUP_ROWS)
 
     framed = points.where(F.col("frame_id").isNotNull()).select("frame_id", "point_id", *POINT_FIELDS)
     frames = Groups(framed, ["frame_id"], max_rows)
-    files = frames.apply_sorted("point_id", write, "frame_id bigint")
+    files = map_groups(frames.ordinary, ["frame_id", "point_id"], write, "frame_id bigint", frames.tasks)
     if frames.crowded is not None:
         files = files.union(_write_in_pieces(frames.crowded, root))
     storage.create_folder(root)

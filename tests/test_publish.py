@@ -31,7 +31,7 @@ def received(spark, broker, topic: str) -> list[dict]:
 
 def counts(delivery) -> dict:
     return {
-        row.file_name: (row.total_rows, row.delivered, row.failed, row.abandoned) for row in delivery.report.collect()
+        row.file_name: (row.total_rows, row.delivered, row.failed, row.abandoned) for row in delivery.report().collect()
     }
 
 
@@ -58,7 +58,7 @@ def test_each_table_is_sent_with_its_own_columns(spark, broker, folder):
     assert received(spark, broker, POINT_TOPIC) == sorted([*rows, {"at": "2025-03-04 05:00:00"}], key=json.dumps)
     assert received(spark, broker, METADATA_TOPIC) == [{"class_id": 1}, {"r": 2}]
     assert (delivery.success, delivery.delivered, delivery.arrived) == (True, 7, {POINT_TOPIC: 5, METADATA_TOPIC: 2})
-    order = [row.file_name for row in delivery.report.dropna().orderBy("send_order").collect()]
+    order = [row.file_name for row in delivery.report().dropna().orderBy("send_order").collect()]
     assert order == [
         "Metadata.parquet", "_odd [1].parquet", "empty.parquet", "a_metadata.parquet", "b_colorscale.parquet"
     ]
