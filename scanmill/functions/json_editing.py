@@ -28,10 +28,10 @@ def with_members(text: str, dropped: Sequence[str], added: str = "''", may_have_
     """
     one_line = rf"if(contains({text}, '\n') OR contains({text}, '\r'), translate({text}, '\r\n', '  '), {text})"
     # The braces go and every member gets a comma behind it. With all line breaks gone, a new one can mark the end.
-    members = rf"ltrim(',', replace(btrim({one_line}, '{{ \t') || '\n', '}}\n', ','))"
+    members = rf"trim(LEADING ',' FROM replace(btrim({one_line}, '{{ \t') || '\n', '}}\n', ','))"
     filtered = rf"if(members RLIKE r'[\[{{\\]', {_filter_nested(dropped)}, {_filter_flat(dropped)})"
     kept = f"if({may_have_dropped}, {let('members', members, filtered)}, {members})"
-    return F.expr(rf"concat('{{', rtrim(', \t', {kept} || {added}), '}}')")
+    return F.expr(rf"concat('{{', trim(TRAILING ', \t' FROM {kept} || {added}), '}}')")
 
 
 def _filter_flat(dropped: Sequence[str]) -> str:

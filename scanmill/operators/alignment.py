@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.grid import VOXEL, voxel_indices
@@ -23,13 +23,17 @@ CORRECTION = ("yaw", "shift_x", "shift_y", "shift_z")
 
 # How far a patch moves along its normal for one unit of each part of the correction.
 _GRADIENT = ("leverage", *NORMAL)
+# A voxel is flat if it has this many positions beyond one per recording, and its variances have at most this ratio.
 _MIN_SPARE_POSITIONS = 5
 _MAX_THICKNESS = 0.02
+# A patch weighs as many positions as it has, up to this many, and half as much at this distance from the surface.
 _FULL_WEIGHT_POSITIONS = 5
 _OUTLIER_DISTANCE = 0.05
 # Keeps a recording in place along directions that its surfaces leave open, such as down a bare street.
 _RESTRAINT = 1.0
 
+_RMS = "sqrt(sum(weight * residual * residual) / sum(weight))"
+
 
 def estimate_corrections(points: DataFrame, size: float = 0.5, steps: int = 4) -> DataFrame:
     """One row per recording with the correction that :func:`apply_corrections` takes.
@@ -50,15 +54,12 @@ def estimate_corrections(points: DataFrame, size: float = 0.5, steps: int = 4) -
     corrections = None
     for _ in range(steps):
         corrections = materialize_table(_improve(_measure(shared, corrections)))
-    outcome = _measure(shared, corrections).groupBy("source_file", *CORRECTION, "rms_before").agg(
-        F.count("*").alias("shared_voxels"), _rms().alias("rms_after")
-    )
-    return centres.join(outcome, "source_file", "left").select(
-        *centres.columns,
-        *(F.zeroifnull(name).alias(name) for name in (*CORRECTION, "shared_voxels")),
-        "rms_before",
-        "rms_after",
+    outcome = (
+        _measure(shared, corrections)
+        .groupBy("source_file", *CORRECTION, "rms_before")
+        .agg(F.expr(f"{_RMS} AS rms_after"), F.count("*").alias("shared_voxels"))
     )
+    return centres.join(outcome, "source_file", "left").fillna(0, [*CORRECTION, "shared_voxels"])
 
 
 def apply_corrections(points: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def apply_corrections(points: DataFrame, corrections: DataFrame) -> DataFrame:
 def _on_shared_surfaces(patches: DataFrame, centres: DataFrame) -> DataFrame:
     """The patches of flat voxels seen by several recordings, each with its ``level`` along the voxel's normal."""
     # Spread is pooled within recordings, so the very offsets being sought do not tilt the normal.
-    pooled = (_weighted_mean(F.col(name), F.col("positions")).alias(name) for name in COVARIANCES)
+    pooled = (F.expr(f"sum({name} * positions) / sum(positions) AS {name}") for name in COVARIANCES)
     shape = F.col("shape")
     surfaces = (
         patches.groupBy(*VOXEL)
@@ -101,21 +102,21 @@ def _measure(shared: DataFrame, corrections: DataFrame | None) -> DataFrame:
     if corrections is None:
         placed = shared.withColumns({"moved": F.lit(0.0), "rms_before": F.lit(None).cast("double")})
     else:
-        moved = total(F.col(slope) * F.col(amount) for slope, amount in zip(_GRADIENT, CORRECTION))
-        placed = attach(shared, corrections, ["source_file"]).withColumn("moved", moved)
-    level = F.col("level") + F.col("moved")
-    agreed = placed.groupBy(*VOXEL).agg(_weighted_mean(level, F.col("weight")).alias("agreed"))
-    return attach(placed, agreed, VOXEL).withColumn("residual", level - F.col("agreed"))
+        moved = " + ".join(f"{slope} * {amount}" for slope, amount in zip(_GRADIENT, CORRECTION))
+        placed = attach(shared, corrections, ["source_file"]).withColumn("moved", F.expr(moved))
+    agreed = placed.groupBy(*VOXEL).agg(F.expr("sum(weight * (level + moved)) / sum(weight) AS agreed"))
+    return attach(placed, agreed, VOXEL).withColumn("residual", F.expr("level + moved - agreed"))
 
 
 def _improve(measured: DataFrame) -> DataFrame:
     """Solve each recording's least-squares problem. Far-off patches, such as a car that has moved, count less."""
-    weight = F.col("weight") / (1 + (F.col("residual") / _OUTLIER_DISTANCE) ** 2)
-    slopes, wanted = [F.col(name) for name in _GRADIENT], F.col("moved") - F.col("residual")
-    products = [a * b for a, b in combinations_with_replacement(slopes, 2)] + [slope * wanted for slope in slopes]
-    equations = measured.groupBy("source_file").agg(
-        F.array(*(F.sum(weight * product) for product in products)).alias("sums"),
-        F.coalesce(F.max("rms_before"), _rms()).alias("rms_before"),
+    left_side = [f"{a} * {b}" for a, b in combinations_with_replacement(_GRADIENT, 2)]
+    right_side = [f"{slope} * (moved - residual)" for slope in _GRADIENT]
+    sums = ", ".join(f"sum(trust * {product})" for product in left_side + right_side)
+    equations = (
+        measured.withColumn("trust", F.expr(f"weight / (1 + pow(residual / {_OUTLIER_DISTANCE}D, 2))"))
+        .groupBy("source_file")
+        .agg(F.expr(f"array({sums}) AS sums"), F.expr(f"coalesce(max(rms_before), {_RMS}) AS rms_before"))
     )
     solve = F.arrow_udf(_solve, ", ".join(f"{name} double" for name in CORRECTION))
     return equations.withColumn("solution", solve("sums")).select("source_file", "solution.*", "rms_before")
@@ -129,11 +130,3 @@ def _solve(sums: pa.Array) -> pa.Array:
     matrices[:, rows, columns] = matrices[:, columns, rows] = values[:, :-size]
     solutions = np.linalg.solve(matrices + _RESTRAINT * np.eye(size), values[:, -size:, None])
     return pa.StructArray.from_arrays(list(solutions[:, :, 0].T), CORRECTION)
-
-
-def _weighted_mean(value: Column, weight: Column) -> Column:
-    return F.sum(value * weight) / F.sum(weight)
-
-
-def _rms() -> Column:
-    return F.sqrt(_weighted_mean(F.col("residual") ** 2, F.col("weight")))

@@ -20,6 +20,7 @@ from scanmill.operators.skew import attach
 from scanmill.operators.validation import distinct_points
 from scanmill.workspace import materialize, materialize_table
 
+# Below this, shrinking the radius further would not thin out a clump of real measurements.
 _MIN_RADIUS = 1e-6
 
 
@@ -58,11 +59,10 @@ def count_neighbours(positions: DataFrame, radius: float, max_points: int = MAX_
 
 def _count_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
     """Positions within half the radius of a block's middle all reach each other, so they are counted wholesale."""
-    middles = crowded.groupBy("block").agg(
-        *(F.percentile_approx(axis, 0.5, 100).alias(f"middle_{axis}") for axis in AXES)
-    )
+    medians = (F.percentile_approx(axis, 0.5, 100).alias(f"middle_{axis}") for axis in AXES)
+    middles = materialize_table(crowded.groupBy("block").agg(*medians))
     is_inner = length(*(F.expr(f"{axis} - middle_{axis}") for axis in AXES)) < 0.4999 * search.radius
-    points = attach(crowded, materialize_table(middles), ["block"]).select(*crowded.columns, is_inner.alias("is_inner"))
+    points = attach(crowded, middles, ["block"]).select(*crowded.columns, is_inner.alias("is_inner"))
 
     inner = points.where("is_inner")
     wholesale = attach(inner.where("is_query"), inner.groupBy("block").count(), ["block"]).select("id", "count")
@@ -87,9 +87,8 @@ def _nearest_distances(points: DataFrame, count: int, radius: float, max_points:
         listed = pa.ListArray.from_arrays(np.arange(len(distances) + 1) * count, distances.ravel())
         return {"id": queries.ids, **dict(zip(AXES, queries.xyz)), "distances": listed}
 
-    search = BlockSearch(
-        measure, "id bigint, x double, y double, z double, distances array<double>", radius, max_points
-    )
+    schema = "id bigint, x double, y double, z double, distances array<double>"
+    search = BlockSearch(measure, schema, radius, max_points)
     found, crowded = search.in_cubes(points, sides_in_radii=[24])
     if crowded is None:
         return found
@@ -142,13 +141,16 @@ def link_neighbours(
     pieces = materialize(pieces if crowded is None else pieces.union(_link_in_clumps(search, crowded)))
     lowest = materialize(pieces.groupBy("id").agg(F.min("piece").alias("node"), F.max("piece").alias("highest")))
     joints = pieces.join(lowest.where("node != highest"), "id").selectExpr("node", "piece AS other")
-    return attach(lowest, connected_components(joints), ["node"], "left").selectExpr(
-        "id", "nvl(component, node) AS component"
-    )
+    labelled = attach(lowest, connected_components(joints), ["node"], "left")
+    return labelled.selectExpr("id", "nvl(component, node) AS component")
 
 
 def _link_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
-    """Link one position per small voxel. The largest piece that gives is known to be whole, so only the rest ask."""
+    """Find the bulk of each block from one position per small voxel, and search in full only from the others.
+
+    All positions of such a voxel reach each other, and a block has a bounded number of voxels. Links have no
+    direction, so any link that leaves the bulk is found from its other end.
+    """
     link = search.search
 
     def largest_piece(voxels: pa.Table) -> pa.Table:
@@ -163,6 +165,5 @@ def _link_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} bigint" for name in (*keys, "piece"))
     known = voxels.select(*keys, "first.*", "positions").groupBy("block").applyInArrow(largest_piece, schema)
     points = attach(placed, materialize_table(known), keys, "left")
-    return search.in_lanes(points.withColumn("is_query", F.isnull("piece"))).union(
-        points.select("id", "piece").dropna()
-    )
+    bulk = points.select("id", "piece").dropna()
+    return bulk.union(search.in_lanes(points.withColumn("is_query", F.isnull("piece"))))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +47,15 @@ def convert_files(
     Returns the outcomes: per file its ``kind``, ``output_path``, ``size_bytes``, ``rows_written`` and any ``error``.
     """
     root = storage.qualify(files.sparkSession, output_dir)
+    stagers = {
+        CLOUD: partial(stage_clouds, range_bytes=range_bytes),
+        LEGEND: partial(stage_legends, range_bytes=range_bytes),
+        SCALE: stage_color_scales,
+    }
 
     def convert(kind: FileKind) -> DataFrame:
         tables = FileTables(root, kind)
-        if kind == SCALE:
-            parts = stage_color_scales(kind.select(files), tables)
-        else:
-            parts = (stage_clouds if kind == CLOUD else stage_legends)(kind.select(files), tables, range_bytes)
-        return tables.commit(parts).withColumn("kind", F.lit(kind.name))
+        return tables.commit(stagers[kind](kind.select(files), tables)).withColumn("kind", F.lit(kind.name))
 
     storage.create_folder(root)
     outcomes = materialize(reduce(DataFrame.unionByName, map(convert, kinds)))
@@ -89,9 +90,7 @@ def read_vertices(outcomes: DataFrame) -> DataFrame:
 
 def read_points(outcomes: DataFrame, stand_ins: Mapping[str, str] | None = None) -> DataFrame:
     """The standard fields of converted clouds. ``stand_ins`` names properties to use for undeclared fields."""
-    points = scan_tables(
-        _of_kind(outcomes, CLOUD), lambda table: standard_columns(table, stand_ins=stand_ins), STANDARD_SCHEMA
-    )
+    points = scan_tables(_of_kind(outcomes, CLOUD), partial(standard_columns, stand_ins=stand_ins), STANDARD_SCHEMA)
     return points.withColumnRenamed("row_no", "vertex_no")
 
 

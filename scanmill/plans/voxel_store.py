@@ -67,9 +67,8 @@ class PointStore:
         if districts:
             remaining = attach(self.points.read(shards=districts), frames, ["frame_id"], "left_anti")
             corrected = voxel_sums(attach(remaining, losses, VOXEL, "left_semi"), self.voxels.means, self.voxels.size)
-            sums.replace(
-                attach(sums.read(shards=districts), losses, VOXEL, "left_anti").unionByName(corrected), districts
-            )
+            untouched = attach(sums.read(shards=districts), losses, VOXEL, "left_anti")
+            sums.replace(untouched.unionByName(corrected), districts)
             self.points.replace(remaining, districts)
         left = losses.join(sums.read(shards=districts), list(VOXEL), "left").fillna(0, "points")
         return means_of_sums(left, self.voxels.means)

@@ -54,15 +54,13 @@ def voxelize_lines(
     records = read_enriched(spark, input_path, [name for name in FEATURE_MEANS.values() if name in FEATURE_FIELDS])
     groups, observation = group_means(with_brightness(records), size, FEATURE_MEANS), Observation()
     # Observed in the stage that writes, where a task that is run again still counts only once.
-    counts = [
-        F.expr("zeroifnull(sum(points)) AS loaded"), F.expr("zeroifnull(sum(if(is_located, points, 0))) AS processed")
-    ]
+    counts = [F.expr("sum(points) AS loaded"), F.expr("sum(if(is_located, points, 0)) AS processed")]
     located = groups.observe(observation, *counts).where("is_located").select("voxel_id", *FEATURE_MEANS)
     table = store(located, output_path, mode="overwrite")
     voxels = table.count()
     # Adaptive execution discards a stage that gives no rows, and with it what would have been observed.
     counted = observation.get if voxels else groups.agg(*counts).first()
-    run = VoxelRun(table, preview, counted["loaded"], counted["processed"], voxels)
+    run = VoxelRun(table, preview, counted["loaded"] or 0, counted["processed"] or 0, voxels)
     log.info("Loaded %d records, processed %d, stored %d voxels", run.loaded_records, run.processed_records, run.voxels)
     log.info("Table schema: %s", table.schema.simpleString())
     return run

@@ -58,7 +58,8 @@ class FileTables:
     def commit(self, parts: DataFrame) -> DataFrame:
         """Reveal the staged parts of every file without an error. Gives one row per file, and is safe to repeat."""
         described = F.struct("part_no", "rows", "bytes")
-        files = parts.groupBy("file_path").agg(
+        by_file = parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_path")
+        files = by_file.groupBy("file_path").agg(
             F.min("error").alias("error"),
             F.sort_array(F.collect_list(F.when(F.col("rows").isNotNull(), described))).alias("parts"),
         )

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scanmill.sources import storage
-from scanmill.workspace import materialize
+from scanmill.workspace import materialize_table
 
 RANGE_BYTES = 32 << 20
 
@@ -57,7 +57,8 @@ def list_files(
     is_folder = F.col("size_bytes").isNull()
     folders, found = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
     while True:
-        listed = materialize(map_files(folders, walk, "file_path string, size_bytes bigint"))
+        # A checkpoint would inherit the size of the one starting row, and get the listing broadcast in joins.
+        listed = materialize_table(map_files(folders, walk, "file_path string, size_bytes bigint"))
         found.append(listed.where(~is_folder))
         unvisited = listed.where(is_folder).count()
         if not unvisited:

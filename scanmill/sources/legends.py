@@ -12,12 +12,13 @@ from scanmill.sources.files import RANGE_BYTES, arrow_schema, byte_ranges, map_f
 
 LEGEND_SCHEMA = "class_id bigint, class_name string"
 
+_CHUNK_SCHEMA = "file_path string, size_bytes bigint, start bigint, content binary"
 # Anything but Unicode white space and the four ASCII separator controls.
 _WORD = r"(?U)[^\s\x1c-\x1f]+"
 
 
 def parse_legends(chunks: DataFrame) -> DataFrame:
-    """Turn chunks of whole lines (``file_path``, ``start``, ``content``) into one row per file and class.
+    """Turn chunks of whole lines, with their ``start`` and ``content``, into one row per file and class.
 
     Lines of fewer than two words are skipped, and the last line for an id wins. A fault gives a row with an
     ``error``; skipped lines give one row without class or error, so that an empty legend still shows.
@@ -25,6 +26,7 @@ def parse_legends(chunks: DataFrame) -> DataFrame:
     text = F.col("content").cast("string")
     lines = chunks.select(
         "file_path",
+        "size_bytes",
         "start",
         F.is_valid_utf8(text).alias("is_text"),
         F.posexplode(F.split(F.make_valid_utf8(text), r"[\r\n]")).alias("line_no", "line"),
@@ -34,7 +36,7 @@ def parse_legends(chunks: DataFrame) -> DataFrame:
     class_id = F.when(is_entry & last_word.rlike(r"^[+-]?[0-9]+$"), last_word.try_cast("bigint"))
     class_name = F.when(is_entry, F.array_join(F.slice("words", 1, F.size("words") - 1), " "))
     error = F.when(~F.col("is_text"), "the file is not UTF-8").when(is_entry & class_id.isNull(), "an id is no integer")
-    return lines.groupBy("file_path", class_id.alias("class_id")).agg(
+    return lines.groupBy("file_path", "size_bytes", class_id.alias("class_id")).agg(
         F.max_by(class_name, F.struct("start", "line_no")).alias("class_name"), F.min(error).alias("error")
     )
 
@@ -57,7 +59,7 @@ def stage_legends(files: DataFrame, tables: FileTables, range_bytes: int = RANGE
         return pa.Table.from_pylist([part], part_layout)
 
     ranges = spread(byte_ranges(files, range_bytes), size_bytes="stop - start")
-    chunks = map_files(ranges, read, "file_path string, start bigint, content binary", rows_per_batch=1)
+    chunks = map_files(ranges, read, _CHUNK_SCHEMA, rows_per_batch=1)
     part_no = F.pmod(F.hash("class_id"), F.floor(F.col("size_bytes") / range_bytes) + 1).cast("int")
-    entries = parse_legends(chunks).join(files.select("file_path", "size_bytes"), "file_path")
-    return entries.withColumn("part_no", part_no).groupBy("file_path", "part_no").applyInArrow(stage, PART_SCHEMA)
+    entries = parse_legends(chunks).withColumn("part_no", part_no)
+    return entries.groupBy("file_path", "part_no").applyInArrow(stage, PART_SCHEMA)

@@ -7,8 +7,10 @@ import pytest
 
 from scanmill.plans import convert
 from scanmill.plans.remap import remap_clouds
+from scanmill.sources.file_tables import FileTables
 from scanmill.sources.files import RANGE_BYTES, list_files
-from scanmill.sources.ply import catalog_clouds
+from scanmill.sources.ply import catalog_clouds, stage_clouds
+from scanmill.workspace import materialize
 from tests import expected_uploads
 from tests.awkward import ply_bytes, upload_files, write_files
 from tests.brute_force import ply_vertices
@@ -81,6 +83,17 @@ def test_bytes_written_by_hand(spark, tmp_path):
     assert [(row.x, row.red, row.y) for row in rows] == [(1.5, 255, None), (-math.inf, 10, None)]
 
 
+def test_tasks_that_run_again_change_nothing(spark, tmp_path):
+    files = list_files(spark, write_files(tmp_path / "in", {"a.ply": cloud(*range(100))}))
+    tables = FileTables(f"file://{tmp_path}/out", convert.CLOUD)
+    staging = stage_clouds(files, tables, range_bytes=200)
+    staging.collect()
+    committing = tables.commit(materialize(staging))
+    assert committing.collect() == committing.collect()
+    staging.collect()
+    assert stored_x(spark, tmp_path / "out" / "a.parquet") == list(range(100))
+
+
 def test_a_rerun_replaces_only_the_tables_of_its_own_files(spark, tmp_path):
     output, long = tmp_path / "out", cloud(*range(100))
     first = write_files(tmp_path / "first", {"shrinks.ply": long, "breaks.ply": long, "stays.ply": cloud(7)})
