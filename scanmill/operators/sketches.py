@@ -16,7 +16,8 @@ def voxel_sketches(points: DataFrame, *groups: str, size: float = VOXEL_SIZE, pr
     The standard error is about ``1.04 / sqrt(2**precision)``, which is 0.8% by default.
     """
     voxel = F.xxhash64(*voxel_indices(size))
-    return points.groupBy(*groups).agg(F.count("*").alias("points"), F.hll_sketch_agg(voxel, precision).alias("sketch"))
+    sketch = F.hll_sketch_agg(voxel, precision).alias("sketch")
+    return _in_few_tasks(points).groupBy(*groups).agg(F.count("*").alias("points"), sketch)
 
 
 def estimate_occupied_voxels(points: DataFrame, size: float = VOXEL_SIZE) -> DataFrame:
@@ -33,7 +34,7 @@ def estimate_quantiles(
     """Percentiles of height, intensity and distance per class, off by at most ``1 / accuracy`` in rank."""
     measures = {"z": F.col("z"), "intensity": F.col("intensity"), "distance": length(*AXES)}
     fractions = [percent / 100 for percent in percents]
-    classes = points.groupBy("classification").agg(
+    classes = _in_few_tasks(points).groupBy("classification").agg(
         F.count("*").alias("points"),
         *(F.percentile_approx(value, fractions, accuracy).alias(name) for name, value in measures.items()),
     )
@@ -56,3 +57,8 @@ def densest_voxels(points: DataFrame, min_share: float = 0.0005, size: float = 1
         .where(F.col("point_estimate") / F.col("total_points") >= min_share)
         .select(voxel_id(), "point_estimate", "total_points")
     )
+
+
+def _in_few_tasks(points: DataFrame) -> DataFrame:
+    """Each task sends a group's summary to one reducer, so their number should follow the cluster, not the data."""
+    return points.coalesce(4 * points.sparkSession.sparkContext.defaultParallelism)

@@ -3,7 +3,6 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanmill.functions.grid import TILE, tile_indices
@@ -33,8 +32,9 @@ class TiledTable:
         return self.spark.read.schema(self._schema()).parquet(self.path)
 
     def read_tile(self, tile_x: int, tile_y: int) -> DataFrame:
-        """One tile. No file of another tile is opened."""
-        return self.read().where((F.col("tile_x") == tile_x) & (F.col("tile_y") == tile_y))
+        """One tile. No other is even listed."""
+        folders = filter(storage.exists, [f"{self.path}/tile_x={tile_x}/tile_y={tile_y}"])
+        return self.spark.read.schema(self._schema()).option("basePath", self.path).parquet(*folders)
 
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(storage.read_text(self._schema_path)))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanmill.sources import storage
@@ -31,17 +31,22 @@ def list_row_groups(spark: SparkSession, folder: str, recursive: bool = False) -
 
     A table is one file or a folder of parts. A part whose footer is unreadable gives a row with an ``error``.
     """
-    table = r"(.*\.parquet)" if recursive else r"([^/]*\.parquet)"
-    file_name = F.coalesce(
-        F.nullif(F.regexp_extract("file_path", rf"^{table}/[^/_.][^/]*$", 1), F.lit("")),
-        F.when(F.col("file_path").rlike(rf"^(?!.*\.parquet/[_.]){table}$"), F.col("file_path")),
-    )
-    parts = list_files(spark, folder, max_depth=None if recursive else 1).withColumn("file_name", file_name).dropna()
+    files = list_files(spark, folder, max_depth=None if recursive else 1)
+    parts = files.withColumn("file_name", _table_of(F.col("file_path"))).dropna()
+    if not recursive:
+        parts = parts.where(~F.col("file_name").contains("/"))
     in_table = Window.partitionBy("file_name").orderBy("location", "row_group")
     groups = map_files(spread(parts, size_bytes="0"), _describe, _ROW_GROUP_SCHEMA)
     return materialize(groups.withColumn("rows_before", F.sum("rows").over(in_table) - F.col("rows")))
 
 
+def _table_of(path: Column) -> Column:
+    """The table that a file is or is a part of. Null for other files, and for markers such as ``_SUCCESS``."""
+    parent, name = F.regexp_extract(path, r"(?s)^(.*)/", 1), F.substring_index(path, "/", -1)
+    as_part = F.when(~name.rlike("^[_.]"), parent)
+    return F.when(parent.endswith(".parquet"), as_part).when(path.endswith(".parquet"), path)
+
+
 def _describe(part: dict) -> Iterator[dict]:
     try:
         with storage.open_file(part["location"]) as source:
@@ -65,26 +70,33 @@ def read_as_json(row_groups: DataFrame) -> DataFrame:
 
 
 def _read_row_group(group: dict) -> Iterator[dict]:
-    blank = {"file_name": group["file_name"], "payload": None, "error": group["error"]}
+    fault = group["error"]
     try:
-        if blank["error"] is None:
-            with storage.open_file(group["location"]) as source:
-                position, last = group["rows_before"], group["rows_before"] + group["rows"]
-                for batch in pq.ParquetFile(source).iter_batches(row_groups=[group["row_group"]], use_threads=False):
-                    wanted = batch[: last - position]
-                    yield blank | {"position": position + 1 + np.arange(len(wanted)), "payload": _json_objects(wanted)}
-                    position += len(wanted)
-                    if position == last:
-                        return
+        if fault is None:
+            yield from _encode_row_group(group)
     except (pa.ArrowException, OSError) as error:
-        blank["error"] = str(error)
-    yield blank | {"position": [WHOLE_FILE], "error": f"unreadable file: {blank['error']}"}
+        fault = str(error)
+    if fault is not None:
+        yield {"file_name": group["file_name"], "position": [WHOLE_FILE], "payload": None, "error": fault}
+
+
+def _encode_row_group(group: dict) -> Iterator[dict]:
+    done, last = group["rows_before"], group["rows_before"] + group["rows"]
+    with storage.open_file(group["location"]) as source:
+        for batch in pq.ParquetFile(source).iter_batches(row_groups=[group["row_group"]], use_threads=False):
+            payloads = _json_objects(batch[: last - done])
+            positions = done + 1 + np.arange(len(payloads))
+            yield {"file_name": group["file_name"], "position": positions, "payload": payloads, "error": None}
+            done += len(payloads)
+            if done == last:
+                break
 
 
 def _json_objects(batch: pa.RecordBatch) -> pa.Array:
     pieces = []
     for name, column in zip(batch.schema.names, batch.columns):
-        pieces += [f"{',' if pieces else '{'}{json.dumps(name, ensure_ascii=False)}:", _json_values(column)]
+        opening = "," if pieces else "{"
+        pieces += [f"{opening}{json.dumps(name, ensure_ascii=False)}:", _json_values(column)]
     return pc.binary_join_element_wise(*pieces, "}", "")
 
 

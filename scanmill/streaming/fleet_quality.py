@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scanmill.functions.rules import DEFAULT_RULES, PointRules
+from scanmill.functions.rules import DEFAULT_RULES, POINT_FIELDS, PointRules
 from scanmill.operators.fleet import ERROR_COUNTS, count_quality, quality_totals, with_dirty_share
 from scanmill.sources.batch_folder import Batch
 from scanmill.sources.versioned_table import VersionedTable, day_shard
@@ -26,13 +26,13 @@ class FleetQuality:
         self.width, self.rules = width, rules
 
     def start(self, points: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
-        return start_stream(points.where(F.col("ts").isNotNull()), self._write, checkpoint, interval)
+        window_start = F.window("ts", self.width).start.alias("window_start")
+        timed = points.where(F.col("ts").isNotNull()).select("vehicle_id", window_start, *POINT_FIELDS)
+        return start_stream(timed, self._write, checkpoint, interval)
 
     def read(self) -> DataFrame:
         return with_dirty_share(self.table.read())
 
     def _write(self, points: DataFrame, batch: Batch) -> None:
-        counts = count_quality(
-            points.withColumn("window_start", F.window("ts", self.width).start), *_KEYS, rules=self.rules
-        )
+        counts = count_quality(points, *_KEYS, rules=self.rules)
         self.table.merge(counts, lambda rows: rows.groupBy(*_KEYS).agg(*quality_totals()), batch)

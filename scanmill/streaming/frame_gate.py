@@ -14,6 +14,7 @@ from scanmill.sources.batch_folder import Batch
 from scanmill.sources.dataset import POINT_SCHEMA
 from scanmill.sources.versioned_table import VersionedTable, id_range_shard
 from scanmill.streaming.runner import INTERVAL, start_stream
+from scanmill.workspace import cached
 
 RELEASED = "released"
 
@@ -51,14 +52,18 @@ class FrameGate:
     def start(
         self, points: DataFrame, headers: DataFrame, checkpoint: str, interval: str | None = INTERVAL
     ) -> StreamingQuery:
-        arrivals = points.unionByName(
-            headers.select("frame_id", "received_at", *_HEADER_FIELDS), allowMissingColumns=True
-        )
+        announcements = headers.select("frame_id", "received_at", *_HEADER_FIELDS)
+        arrivals = points.unionByName(announcements, allowMissingColumns=True)
         return start_stream(arrivals.where(F.col("frame_id").isNotNull()), self._write, checkpoint, interval)
 
     def _write(self, arrivals: DataFrame, batch: Batch) -> None:
-        shards, touched = self.arrivals.shards_of(arrivals), arrivals.select("frame_id").distinct()
-        self.arrivals.append(arrivals, batch, into=shards)
+        with cached(arrivals.select("frame_id")) as frame_ids:
+            shards = self.arrivals.shards_of(frame_ids)
+            self.arrivals.append(arrivals, batch, into=shards)
+            self._revise(frame_ids.distinct(), shards, batch)
+
+    def _revise(self, touched: DataFrame, shards: set[str], batch: Batch) -> None:
+        """Replace the verdicts and the released points of the touched frames."""
         known = attach(self.arrivals.read(shards=shards), touched, _FRAME, "left_semi")
         self.frames.replace_keys(self._verdicts(known), touched, shards, batch)
 

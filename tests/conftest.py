@@ -10,7 +10,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory) -> dict[str, str]:
+def datasets(spark, tmp_path_factory) -> dict[str, str]:
     return {
         "sample": sample_data("sf0.001"),
         "awkward": write_awkward_dataset(tmp_path_factory.mktemp("awkward")),

@@ -114,6 +114,7 @@ def test_new_columns_do_not_rewrite_old_files(spark, tmp_path):
     table.append(points.select("x", "y", "red"))
     assert first_files < set(table.read().inputFiles())
     assert {(row.x, row.red) for row in table.read_tile(-1, 0).collect()} == {(-0.5, None), (-0.5, 10)}
+    assert table.read_tile(5, 5).isEmpty()
     with pytest.raises(ValueError, match="red"):
         table.append(points.select("x", "y", F.lit("crimson").alias("red")))
 
