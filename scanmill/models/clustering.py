@@ -32,9 +32,9 @@ def cluster_rows(rows: DataFrame, key: str, features: Sequence[str], clusters: i
 def _learn_centres(vectors: DataFrame, features: Sequence[str], clusters: int, seed: int) -> list[list[float]]:
     if vectors.isEmpty():
         return [[0.0] * len(features)]
-    model = KMeans(k=clusters, seed=seed, tol=0.01).fit(
-        vectors.select(array_to_vector(F.array(*features)).alias("features"))
-    )
+    training = vectors.select(array_to_vector(F.array(*features)).alias("features"))
+    # The block solver, which MLlib would otherwise choose, fails when seeding finds fewer centres than asked.
+    model = KMeans(k=clusters, seed=seed, tol=0.01, solver="row").fit(training)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     # Seeding draws at random and can come up short when most rows are equal. The farthest rows fill the gap.
     while len(centres) < clusters:

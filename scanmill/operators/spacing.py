@@ -3,7 +3,8 @@
 A task gets one cube and picks only among points at least one spacing inside its faces. Such picks cannot clash with
 another cube's, and every point they cover is in the same cube, so tasks exchange nothing. What is left along the
 faces is swept again on a shifted grid. An axis can put a point near a face in only one of four shifts, so after four
-sweeps every point has been inside a cube.
+sweeps every point has been inside a cube. Crowded cubes are thinned beforehand; a shifted cube overlaps at most eight
+unshifted ones, so it is bounded too.
 """
 
 from functools import partial, reduce

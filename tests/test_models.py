@@ -75,6 +75,13 @@ def test_voxels_join_their_nearest_of_eight_tight_centres(spark, datasets):
     assert squared.min(axis=1).mean() <= 1
 
 
+@pytest.mark.parametrize("count", [0, 1, 3])
+def test_fewer_rows_than_clusters(spark, count):
+    points = points_of(spark, ({"x": float(n * n), "y": float(n**3)} for n in range(count)))
+    rows = cluster_rows(points, "point_id", ["x", "y"]).collect()
+    assert sorted((row.cluster_no, row.squared_distance) for row in rows) == [(n, 0) for n in range(count)]
+
+
 def test_rare_vectors_get_their_own_centres(spark):
     points = points_of(spark, [{"x": 0.0}] * 500 + [{"x": x} for x in (1e-3, 2e-3, 1.0, 1000.0)] + [{"x": None}])
     rows = rows_of(cluster_rows(points, "point_id", ["x", "y"]))
