@@ -1,5 +1,7 @@
 """Connected components of a graph that is given as a table of edges."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,55 +9,52 @@ from pyspark.sql import functions as F
 
 from scanmill.operators.block_math import merge_labels
 from scanmill.operators.skew import attach
-from scanmill.workspace import materialize, materialize_table
+from scanmill.workspace import materialize_table
 
-MAX_LOCAL_EDGES = 1_000_000
+EDGES_AT_ONCE = 1_000_000
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """From edges (``node``, ``other``), each ``node`` with the lowest node of its ``component``, where they differ.
 
-    A graph that is counted and found small is solved in one task. Any other alternates the large-star and
-    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), whose number of
-    passes grows with the logarithm of the graph's size rather than with the length of its chains.
+    Alternates the small-star and large-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
+    (2014), whose number of passes grows with the logarithm of the graph's size rather than with the length of its
+    chains. In the small-star step a task contracts all that it sees, ``edges_at_once`` at a time, which saves passes.
     """
-    edges = materialize(_pointing_down(edges))
-    if edges.count() <= max_local_edges:
-        return materialize_table(edges.groupBy().applyInArrow(_solve_locally, "node bigint, component bigint"))
-    while not _are_stars(edges):
-        edges = materialize_table(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("other", "component")
+    edges = _contract(edges.select("node", "other"), edges_at_once)
+    while True:
+        edges = materialize_table(_contract(edges.repartition("node").sortWithinPartitions("node"), edges_at_once))
+        if _are_stars(edges):
+            return edges.withColumnRenamed("other", "component")
+        edges = _large_star(edges)
 
 
-def _solve_locally(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([edges["node"].to_numpy(), edges["other"].to_numpy()], return_inverse=True)
-    lowest = nodes[merge_labels(np.arange(len(nodes)), *ends.reshape(2, -1))]
-    return pa.table({"node": nodes[nodes != lowest], "component": lowest[nodes != lowest]})
+def _contract(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """Replace each stretch of edges by edges from every node in it to the lowest node that it reaches there."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= edges_at_once:
+                yield _stars(pa.Table.from_batches(waiting))
+                waiting = []
+        if waiting:
+            yield _stars(pa.Table.from_batches(waiting))
 
-def _pointing_down(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where(F.col("node") != F.col("other"))
-        .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        .distinct()
-    )
+    return edges.mapInArrow(run, "node bigint, other bigint")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    nodes, ends = np.unique([edges["node"].to_numpy(), edges["other"].to_numpy()], return_inverse=True)
+    lowest = nodes[merge_labels(np.arange(len(nodes)), *ends.reshape(2, -1))]
+    return pa.record_batch({"node": nodes[nodes != lowest], "other": lowest[nodes != lowest]})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest neighbour."""
-    onward = attach(edges, _lowest_neighbours(edges).withColumnRenamed("node", "other"), ["other"], "left")
-    return onward.select("node", F.coalesce("lowest", "other").alias("other")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node, and all its lower neighbours, to the lowest of them."""
-    joined = attach(edges, _lowest_neighbours(edges), ["node"])
-    moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return joined.select(moved.alias("node"), F.col("lowest").alias("other")).distinct()
+    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest")).withColumnRenamed("node", "other")
+    return attach(edges, lowest, ["other"], "left").select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

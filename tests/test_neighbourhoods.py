@@ -11,7 +11,16 @@ from scanmill.operators.spacing import thin_to_spacing
 from scanmill.queries.spatial import density_clusters, extract_objects
 from scanmill.queries.thinning import min_spacing_downsample
 from tests import brute_force
-from tests.support import assert_same_rows, at_positions, frame_of, point_rows, points_of, rows_of, table_rows
+from tests.support import (
+    assert_same_rows,
+    at_positions,
+    frame_of,
+    point_rows,
+    points_of,
+    rows_of,
+    session_with,
+    table_rows,
+)
 
 task_sizes = pytest.mark.parametrize("max_points", [MAX_BLOCK_POINTS, 150], ids=["roomy", "cramped"])
 
@@ -101,8 +110,9 @@ def test_spacing_of_a_dataset(spark, data_dir):
     assert_spaced(rows_of(min_spacing_downsample(spark, data_dir)), points)
 
 
-@pytest.mark.parametrize("max_local_edges", [10_000, 0], ids=["in one task", "across tasks"])
-def test_components_of_a_chain_a_star_and_a_tangle(spark, max_local_edges):
+@pytest.mark.parametrize("coalesce", ["true", "false"], ids=["few tasks", "many tasks"])
+def test_components_of_a_chain_a_star_and_a_tangle(spark, coalesce):
+    spark = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesce})
     rng = np.random.default_rng(1)
     chain, star, tangle = np.split(rng.permutation(400), [150, 250])
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *rng.choice(tangle, (110, 2))]
@@ -111,4 +121,4 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, max_local_edges):
     labels = brute_force.components(linked | linked.T).tolist()
     table = frame_of(spark, ({"node": a, "other": b} for a, b in edges), "node bigint, other bigint")
     expected = [{"node": node, "component": label} for node, label in enumerate(labels) if node != label]
-    assert_same_rows(connected_components(table, max_local_edges), expected)
+    assert_same_rows(connected_components(table), expected)
