@@ -13,8 +13,10 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": "false" for name in plain})
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error", **options: str
+) -> DataFrame:
     """Write ``rows`` as Parquet and return the table as read back, with its columns in their order."""
-    parquet_writer(rows).save(path, mode=mode, partitionBy=list(partition_by))
+    parquet_writer(rows).save(path, mode=mode, partitionBy=list(partition_by), **options)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

@@ -38,13 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+def materialize_table(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet, written with ``options``.
 
     Unlike a checkpoint, the result can be read by column and tells the optimizer its true size, which keeps
     size estimates from compounding in loops.
     """
-    return store(rows, work_folder(rows.sparkSession, "table"))
+    return store(rows, work_folder(rows.sparkSession, "table"), **options)
 
 
 @contextmanager
