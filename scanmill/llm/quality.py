@@ -17,6 +17,8 @@ from scanmill.llm.expressions import WORD, let, map_windows, split_words
 BUCKETS = 1 << 16
 MAX_TRUSTED = 500_000
 
+# The n-grams are made of runs of letters and digits, and of single other characters.
+_TOKEN = r"[\p{L}\p{N}]+|[^\x20\x09-\x0D]"
 _ORDERS = (1, 2)
 _REPEAT_WINDOW = 3
 
@@ -27,7 +29,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.1
+    min_score: float = -0.2
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,12 @@ class RatioModel:
 
     log_ratios: tuple[float, ...] = field(repr=False)
 
-    def score(self, words: Column) -> Column:
-        """The mean log ratio of a document's words and word pairs; 0 without words."""
+    def score(self, text: Column) -> Column:
+        """The mean log ratio of a text's tokens and pairs of tokens; 0 if it has none."""
         # Spark folds this into one constant; an array of literals would be an expression per bucket.
         log_ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
         return let(
-            _ngram_buckets(words, len(self.log_ratios)),
+            _ngram_buckets(text, len(self.log_ratios)),
             lambda buckets: F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + log_ratios[bucket])
             / F.greatest(F.size(buckets), F.lit(1)),
         )
@@ -51,7 +53,7 @@ def fit_ratio_model(
     docs: DataFrame,
     trusted: DataFrame,
     buckets: int = BUCKETS,
-    smoothing: float = 4.0,
+    smoothing: float = 16.0,
     max_trusted: int = MAX_TRUSTED,
 ) -> RatioModel:
     """Count hashed n-grams in all ``docs`` and in those whose ``doc_id`` is in ``trusted``, in one scan.
@@ -64,8 +66,8 @@ def fit_ratio_model(
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        .select("trusted", F.explode(let(split_words(F.col("text")), lambda words: _ngram_buckets(words, buckets))))
-        .groupBy("col")
+        .select("trusted", F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count("trusted").alias("in_trusted"), F.count("*").alias("in_corpus"))
         .collect()
     )
@@ -95,7 +97,7 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
 
     def measure(words: Column) -> Column:
         counts = (count(words).cast("bigint").alias(name) for name, count in measures.items())
-        return F.struct(*counts, model.score(words).alias("score"))
+        return F.struct(*counts, model.score(text).alias("score"))
 
     # Behind a generator the text is measured once, even when a filter on the verdict follows.
     measured = docs.drop(*measures, "score").select("*", F.inline(F.array(let(split_words(text), measure))))
@@ -104,11 +106,14 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= rules.min_score)})
 
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
+def _ngram_buckets(text: Column, buckets: int) -> Column:
     def bucket(members: list[Column], _: Column) -> Column:
         return F.pmod(F.xxhash64(*members), F.lit(buckets))
 
-    return F.concat(*(map_windows(words, order, bucket) for order in _ORDERS))
+    return let(
+        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0),
+        lambda tokens: F.concat(*(map_windows(tokens, order, bucket) for order in _ORDERS)),
+    )
 
 
 def _repeated_lines(text: Column) -> Column:

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -23,9 +24,9 @@ def measures(text: str | None) -> tuple[int, ...]:
 
 
 def buckets_of(text: str | None) -> list[int]:
-    words = [word.encode() for word in words_of(text)]
-    singles = [xxhash.xxh64_intdigest(word, 42) for word in words]
-    return [value % BUCKETS for value in singles + list(map(xxhash.xxh64_intdigest, words[1:], singles))]
+    tokens = [token.encode() for token in re.findall(r"[^\W_]+|[^\x20\x09-\x0D]", text or "")]
+    singles = [xxhash.xxh64_intdigest(token, 42) for token in tokens]
+    return [value % BUCKETS for value in singles + list(map(xxhash.xxh64_intdigest, tokens[1:], singles))]
 
 
 def test_measures_scores_and_verdicts_match_brute_force(spark):
