@@ -136,27 +136,25 @@ def _digest(url: Column) -> Column:
 
 
 def _steps(max_order: int) -> Column:
-    """A row for each ``symbol`` of ``url``, and for its end, with the ``history`` of the characters before it."""
+    """A row for each ``symbol`` of ``url``, and for its end, with its ``contexts`` from the empty one to the longest."""
 
     def step(members: list[Column], _: Column) -> Column:
-        return F.struct(F.concat_ws("", *members[:-1]).alias("history"), members[-1].alias("symbol"))
+        contexts = (F.concat_ws("", *members[max_order - order : -1]) for order in range(max_order + 1))
+        return F.struct(F.array(*contexts).alias("contexts"), members[-1].alias("symbol"))
 
     padded = F.split(F.concat(F.lit(_START * max_order), "url", F.lit(_END)), "")
     return F.inline(let(padded, lambda characters: map_windows(characters, max_order + 1, step)))
 
 
-def _suffixes(max_order: int) -> list[Column]:
-    return [F.right(F.col("history"), F.lit(order)) for order in range(max_order + 1)]
-
-
 def _count_contexts(examples: DataFrame, max_order: int, min_count: int) -> DataFrame:
     longest = (
         examples.select("blocked", _steps(max_order))
-        .groupBy("history", "symbol")
+        .groupBy(F.col("contexts")[max_order].alias("history"), "symbol")
         .agg(F.count_if(~F.col("blocked")).alias("accepted"), F.count_if("blocked").alias("rejected"))
     )
+    suffixes = F.array(*(F.right(F.col("history"), F.lit(order)) for order in range(max_order + 1)))
     ngrams = (
-        longest.withColumn("context", F.explode(F.array(*_suffixes(max_order))))
+        longest.withColumn("context", F.explode(suffixes))
         .groupBy("context", "symbol")
         .agg(*(F.sum(name).alias(name) for name in _CLASSES))
     )
@@ -179,8 +177,8 @@ def _scores(urls: DataFrame, model: UrlModel, *carried: str) -> DataFrame:
         seen, kinds = F.zeroifnull(F.try_element_at("followers", "symbol")[name]), F.col("kinds")[name]
         return F.coalesce(F.try_divide(seen + kinds * F.col(name), F.col("total")[name] + kinds), name)
 
-    for suffix in _suffixes(model.max_order):
-        joined = steps.withColumn("context", suffix).join(model.contexts, "context", "left")
+    for order in range(model.max_order + 1):
+        joined = steps.withColumn("context", F.col("contexts")[order]).join(model.contexts, "context", "left")
         steps = joined.withColumns({name: refined(name) for name in _CLASSES}).select(steps.columns)
     log_ratio = F.rint(F.log(F.col("rejected") / F.col("accepted")) * _SCALE).cast("bigint")
     return steps.groupBy("digest", *carried).agg((F.sum(log_ratio) / F.count("*") / _SCALE).alias("score"))
