@@ -1,8 +1,8 @@
 """Token ids from a ready-made vocabulary file of the ``tokenizers`` library."""
 
 import os
-from array import array
 from dataclasses import dataclass, field
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from scanmill.llm.annotation import annotate
-from scanmill.llm.arrays import from_binary, to_binary
+from scanmill.llm.arrays import from_binary, offsets_of, to_binary
 
-_SLICE_BYTES = 2 << 20
-_REMEMBERED_WORDS = 500_000
-_ENCODED_AT_ONCE = 2_000
+_SLICE_BYTES = 6 << 20
+_MEMORY_BYTES = 64 << 20
+_WORDS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -33,8 +33,8 @@ class Vocabulary:
     def load(cls, name: str, end_id: int, word_by_word: bool = False, folder: str | None = None) -> Self:
         """Read the file ``name`` from ``folder``, by default the one that ``TOKENIZER_DIR`` names.
 
-        ``word_by_word`` promises that the tokenizer drops white space and never looks across it. Each task then
-        encodes a word once however often it occurs, which gives the same ids several times faster.
+        ``word_by_word`` promises that the tokenizer drops white space and never looks across it. Each worker then
+        remembers the ids of the words it has met, which gives the same ids several times faster.
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         tokenizer = _parse(definition)
@@ -69,11 +69,9 @@ def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary, schema: str, shape) -> DataFrame:
-    def make_kernel():
-        encoder = _Encoder(vocabulary)
-        return lambda texts: [shape(*encoder.encode(texts))]
-
-    return annotate(docs, "text", make_kernel, schema, _SLICE_BYTES)
+    # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(vocabulary))
+    return annotate(docs, "text", lambda: lambda texts: [shape(*shared.value.encode(texts))], schema, _SLICE_BYTES)
 
 
 def _parse(definition: str) -> Tokenizer:
@@ -88,33 +86,48 @@ def _parse(definition: str) -> Tokenizer:
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._tokenizer = _parse(vocabulary.definition)
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return _parse(self._vocabulary.definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets."""
-        if self._vocabulary.word_by_word:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            cells = self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
-            ids, word_offsets = from_binary(cells, self._vocabulary.id_type)
-            offsets = word_offsets[words.offsets.to_numpy()]
-        else:
-            ids, offsets = from_binary(pa.array(self._packed(texts.to_pylist())), self._vocabulary.id_type)
+        ids, offsets = self._word_by_word(texts) if self._vocabulary.word_by_word else self._whole(texts)
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, words: list[str]) -> pa.BinaryArray:
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known = self._known = {word: known[word] for word in words if word in known}
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._packed(new)))
-        return pa.array([known[word] for word in words], pa.binary())
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encode, code = self._tokenizer.encode_batch_fast, self._vocabulary.id_type.char
-        return [
-            array(code, encoding.ids).tobytes()
-            for first in range(0, len(texts), _ENCODED_AT_ONCE)
-            for encoding in encode(texts[first : first + _ENCODED_AT_ONCE], add_special_tokens=False)
-        ]
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
+        parts = [np.array(encoding.ids, self._vocabulary.id_type) for (encoding,) in encodings]
+        return np.concatenate(parts), offsets_of([len(part) for part in parts])
+
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        ids, word_offsets = from_binary(self._recall(coded.dictionary).take(coded.indices), self._vocabulary.id_type)
+        return ids, word_offsets[words.offsets.to_numpy()]
+
+    def _recall(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of distinct words. A full memory keeps its older half, since common words are met first."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
+        places, rows = pc.index_in(self._known_words, value_set=words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new))
+        self._known_words, self._known_ids = (
+            pa.concat_arrays([self._known_words, new]),
+            pa.concat_arrays([self._known_ids, self._encode_words(new.to_numpy(zero_copy_only=False).tolist())]),
+        )
+        return self._known_ids.take(rows)
+
+    def _encode_words(self, words: list[str]) -> pa.BinaryArray:
+        ids, sizes = [], []
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            sizes += np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)).tolist()
+        return to_binary(np.array(ids, self._vocabulary.id_type), offsets_of(sizes))
