@@ -24,6 +24,7 @@ _UNRENDERED = frozenset(
     "video".split()
 )
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
+_HOLDERS = {"tr": ROW_GROUPS | {"table"}} | dict.fromkeys(CELLS, ROW_GROUPS | {"table", "tr"})
 _SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
@@ -66,7 +67,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """The body of any page, however broken. ``html`` and ``head`` are implied; what belongs in a head is unrendered."""
-    html = html.replace("\0", "").replace("\r\n", "\n").replace("\r", "\n").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
     builder, position = _TreeBuilder(), 0
     while match := _MARKUP.search(html, position):
         builder.add_text(_decoded(html[position : match.start()]))
@@ -143,8 +144,7 @@ class _TreeBuilder:
 
     def _enter_table(self, tag: str) -> bool:
         """Return to the element that may hold this part of a table, implying a row for a cell. False outside tables."""
-        holders = {"table"} | (ROW_GROUPS if tag in CELLS or tag == "tr" else set()) | ({"tr"} if tag in CELLS else set())
-        if not (depth := self._find(holders, ("template",))):
+        if not (depth := self._find(_HOLDERS.get(tag, ("table",)), ("template",))):
             return False
         del self._open[depth + 1 :]
         if tag in CELLS and self.current.tag != "tr":

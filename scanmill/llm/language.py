@@ -77,7 +77,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 6
     A further language must raise the log-likelihood by ``penalty`` plus half the log of the number of spans.
     ``lang_pred`` is the learned language with the largest share, or on a tie the first by name. Its score is that
     share times the probability that its spans are in no other language, so text in an unknown script scores 0. A null
-    text, one without a letter, and any text under a model that learned nothing get ``und`` and 0. Rows are judged alone.
+    text, one without a letter, and any text under a model that learned nothing get ``und`` and 0. Each row is judged
+    alone, so repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     slice_bytes = _CELLS_AT_ONCE // model.log_probs.shape[1]

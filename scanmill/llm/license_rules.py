@@ -37,16 +37,16 @@ def _gap(words: int) -> str:
 
 _WORDINGS = (
     ("agpl-3.0", "affero", f"affero {_GPL} {_FSF} 3"),
-    ("agpl-3.0", "cooperation", "specifically designed to ensure cooperation with the community in the case of network"),
+    ("agpl-3.0", "cooperation", "ensure cooperation with the community in the case of network server software"),
     ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
-    ("apache-2.0", "apache", f"apache {_LICENSE} version 2 0 the {_LICENSE} you may not use (?:this|these) files? except"),
+    ("apache-2.0", "apache", f"apache {_LICENSE} version 2 0 the {_LICENSE} you may not use (?:this|these) files?"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("artistic-1.0", "semblance", "maintains some semblance of artistic control over the development"),
     ("artistic-2.0", "artistic", "copyright holder maintains some artistic control over the development"),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer in return"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("boost-1.0", "organization", "permission is hereby granted free of charge to any person or organization obtaining"),
+    ("boost-1.0", "organization", "permission is hereby granted free of charge to any person or organization"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modifications?"),
     ("bsd-3-clause", "endorse", f"neither the names? of {_gap(20)}may be used to endorse or promote products derived"),
     ("bsd-3-clause", "endorse", f"the names? of {_gap(12)}may not be used to endorse or promote products derived"),
@@ -63,7 +63,7 @@ _WORDINGS = (
     ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
     ("fsfap", "royalty", "copying and distribution of this file with or without modification " + _gap(6) + "royalty"),
     ("fsful", "unlimited", "the free software foundation gives unlimited permission to copy"),
-    ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts and (?:with )?no back cover texts"),
+    ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("gpl-1.0", "foundation", f"gnu {_GPL} {_FSF} 1"),
     ("gpl-2.0", "foundation", f"gnu {_GPL} {_FSF} 2"),
     ("gpl-2.0", "1991", f"gnu {_GPL} version 2 june 1991"),
@@ -87,9 +87,9 @@ _WORDINGS = (
     ("perl", "perl", "under the same terms as (?:perl|the perl 5 programming language system) itself"),
     ("php", "php", "this product includes php(?: software)? freely available from"),
     ("postgresql", "agreement", "for any purpose without fee and without a written agreement is hereby granted"),
-    ("proprietary", "prohibited", f"unauthori[sz]ed (?:copying|reproduction|use) {_gap(10)}is (?:strictly )?prohibited"),
+    ("proprietary", "prohibited", f"unauthori[sz]ed (?:copying|reproduction|use) {_gap(12)}prohibited"),
     ("proprietary", "reproduced", f"no part of this {_gap(2)}may be reproduced"),
-    ("proprietary", "written", f"(?:may|must|shall) not be (?:copied|reproduced) {_gap(14)}written (?:permission|consent)"),
+    ("proprietary", "written", f"not be (?:copied|reproduced) {_gap(14)}written (?:permission|consent)"),
     ("sleepycat", "accompanied", "redistributions in any form must be accompanied by information on how to obtain"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),

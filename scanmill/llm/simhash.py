@@ -97,8 +97,8 @@ def link_fingerprints(
 
     links = map_groups(placed, ["shard"], search, "node bigint, other bigint", tasks_for_rows(rows.sparkSession, count))
     groups = distinct.join(connected_components(links), "node", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node"))
-    return attach(rows, groups, ["fingerprint"], "left").select("doc_id", "fingerprint", component.alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node")).alias("component_id")
+    return attach(rows, groups, ["fingerprint"], "left").select("doc_id", "fingerprint", component)
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:

@@ -67,7 +67,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_b
     rows = docs.toDF(*("text" if name.lower() == "text" else f"c{at}" for at, name in enumerate(docs.columns)))
     doc_id = rows.columns[[name.lower() for name in docs.columns].index("doc_id")]
     rows = rows.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64(doc_id, "text"), F.lit(block_count)).cast("int")).groupBy("block")
+    block = F.pmod(F.xxhash64(doc_id, "text"), F.lit(block_count)).cast("int")
+    blocks = rows.withColumn("block", block).groupBy("block")
 
     sketches = blocks.applyInArrow(_of_group(partial(_sketch_block, window, shards)), _SKETCHES)
     estimates = sketches.groupBy("shard").applyInArrow(_merge_sketches, _ESTIMATES)
@@ -131,7 +132,8 @@ def _packets(block: pa.Table, shards: np.ndarray, **columns: np.ndarray) -> pa.T
     """One row for each shard, with the entries of ``columns`` that go to it. ``shards`` is sorted."""
     firsts = np.flatnonzero(np.diff(shards.astype(np.int64), prepend=-1))
     cells = {name: to_binary(values, np.append(firsts, len(shards))) for name, values in columns.items()}
-    return pa.table({"shard": shards[firsts].astype(np.int32), "block": pa.repeat(block["block"][0], len(firsts))} | cells)
+    address = {"shard": shards[firsts].astype(np.int32), "block": pa.repeat(block["block"][0], len(firsts))}
+    return pa.table(address | cells)
 
 
 def _sketch_block(window: int, shards: int, block: pa.Table) -> pa.Table:
@@ -159,7 +161,8 @@ def _digest_suspects(window: int, shards: int, block: pa.Table, estimates: pa.Ta
 
     order, is_first, has_twin = _sort_digests(digests)
     sent = order[is_first]
-    packets = _packets(block, (digests["high"][sent] >> 32) * shards >> 32, digests=digests[sent], windows=numbers[sent])
+    owners = (digests["high"][sent] >> 32) * shards >> 32
+    packets = _packets(block, owners, digests=digests[sent], windows=numbers[sent])
     # Windows repeated within the block need no answer. They ride along in even shares, whatever their digests.
     settled = np.sort(numbers[order[has_twin]])
     shares = np.linspace(0, len(settled), len(packets) + 1).astype(np.int64)

@@ -6,9 +6,9 @@ that into the probability of rejection. Everything that touches the rows is a co
 """
 
 import math
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -55,7 +55,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     for a null URL or one without ``://``. Of equally long rules the first wins.
     """
     host, path = (F.regexp_extract(_url(), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    parsed = pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
     outcomes = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
@@ -76,8 +76,8 @@ def fit_url_model(
     shorter suffixes. The model is broadcast if it has at most ``max_broadcast`` n-grams and joined by shuffle if not,
     with equal results. Rows whose verdict is neither ``allow`` nor ``block`` teach nothing.
     """
-    known = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
-    known = materialize_table(known.select(_url().alias("url"), (F.col("verdict") == BLOCK).alias("blocked")).distinct())
+    decided, blocked = examples.where(F.col("verdict").isin(ALLOW, BLOCK)), F.col("verdict") == BLOCK
+    known = materialize_table(decided.select(_url().alias("url"), blocked.alias("blocked")).distinct())
     held_out = F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT_ONE_IN)) == 0
 
     contexts = materialize_table(_count_contexts(known.where(~held_out), max_order, min_context_count))
@@ -136,7 +136,7 @@ def _digest(url: Column) -> Column:
 
 
 def _steps(max_order: int) -> Column:
-    """A row for each ``symbol`` of ``url``, and for its end, with its ``contexts`` from the empty one to the longest."""
+    """A row for each ``symbol`` of ``url``, and for its end, with its ``contexts`` in order of length."""
 
     def step(members: list[Column], _: Column) -> Column:
         contexts = (F.concat_ws("", *members[max_order - order : -1]) for order in range(max_order + 1))

@@ -76,7 +76,8 @@ def test_no_rows_and_nothing_learned(spark):
 
 
 def test_held_out_accuracy(spark, corpus_dir):
-    declared, found = by_id(load(spark, corpus_dir, "documents")), queries.language_mixtures(spark, corpus_dir).collect()
+    declared = by_id(load(spark, corpus_dir, "documents"))
+    found = queries.language_mixtures(spark, corpus_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
     assert len(found) == len(declared)
     assert np.mean([row.lang_pred == declared[row.doc_id].lang for row in found if row.held_out]) > 0.95

@@ -78,7 +78,8 @@ def test_the_query_counts_base_phrases_like_brute_force(spark, corpus_dir, tmp_p
     found = by_id(queries.license_scan(spark, str(tmp_path)))
     for number, text in enumerate(texts):
         words = tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
-        places = {at: phrases[run] for at in range(len(words)) for n in (2, 3) if (run := words[at : at + n]) in phrases}
+        runs = ((at, words[at : at + length]) for at in range(len(words)) for length in (2, 3))
+        places = {at: phrases[run] for at, run in runs if run in phrases}
         base = (len(places), min(places, default=None), max(places, default=None), ",".join(sorted({*places.values()})))
         assert found[number][1:6] == (len(words), *base)
         assert {*places.values()} <= {*found[number].labels.split(",")}

@@ -34,7 +34,8 @@ RULED = {
 def labelled(seeds: range, noise: float = 0.0) -> list[tuple[str, str]]:
     def one(seed: int) -> tuple[str, str]:
         host, page = prose(seed, 2, "win bet xx 24 cash" if seed % 2 else "news lib wiki doc uni").split()
-        return f"https://{host}.example/{page}/{seed}", BLOCK if seed % 2 ^ (random.Random(-seed).random() < noise) else ALLOW
+        mislabelled = random.Random(f"label {seed}").random() < noise
+        return f"https://{host}.example/{page}/{seed}", BLOCK if seed % 2 != mislabelled else ALLOW
 
     return [one(seed) for seed in seeds]
 
@@ -42,7 +43,8 @@ def labelled(seeds: range, noise: float = 0.0) -> list[tuple[str, str]]:
 def log_likelihood(url: str, examples: list[tuple[str, str]], verdict: str, max_order: int) -> float:
     def steps(text: str) -> list[tuple[list[str], str]]:
         padded = "\x02" * max_order + text + "\x03"
-        return [([padded[at - k : at] for k in range(max_order + 1)], padded[at]) for at in range(max_order, len(padded))]
+        places = range(max_order, len(padded))
+        return [([padded[at - order : at] for order in range(max_order + 1)], padded[at]) for at in places]
 
     followers, uses, total = defaultdict(Counter), Counter(), 0.0
     for text, own in examples:
@@ -69,7 +71,7 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_scores_match_brute_force(spark, max_broadcast):
     examples = labelled(range(60))
     model = fit_url_model(numbered(spark, [*examples, *examples[:9], ("x", None)], EXAMPLES), 3, 2, max_broadcast)
-    urls = [*(url for url, _ in labelled(range(55, 65))), *RULED, "🙂://🙂", "http://long.example/" + "win" * 20_000]
+    urls = [*(url for url, _ in labelled(range(55, 65))), *RULED, "🙂://🙂", "http://a.example/" + "win" * 20_000]
     found = by_id(filter_urls(numbered(spark, enumerate(urls), PAGES), [], model))
     training = [row for row in examples if np.uint64(xxhash.xxh64_intdigest(row[0], 42)).view(np.int64) % 5]
     for number, url in enumerate(url or "" for url in urls):
