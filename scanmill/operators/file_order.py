@@ -20,7 +20,8 @@ from scanmill.operators.ordering import (
 from scanmill.operators.skew import attach
 from scanmill.workspace import materialize_table
 
-ROW_CAP = 500_000
+# The usual cap for a trial run. Nothing is capped unless a caller asks for it.
+TRIAL_ROW_CAP = 500_000
 
 # A file whose name contains one of these holds a legend or a colour scale rather than points.
 METADATA_MARKERS = ("metadata", "colorscale")
@@ -33,7 +34,7 @@ def is_metadata(name: Column) -> Column:
     return F.array_contains(F.array(*(name.contains(marker) for marker in METADATA_MARKERS)), True)
 
 
-def cap_rows(points: DataFrame, cap: int = ROW_CAP) -> DataFrame:
+def cap_rows(points: DataFrame, cap: int = TRIAL_ROW_CAP) -> DataFrame:
     """The first ``cap`` rows of each point file, with their ``row_no`` from 1.
 
     Metadata files stay whole, and so does every file if ``cap`` is zero or less. Blocks that lie wholly past the

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanmill.functions.numeric import AXES, is_finite
 from scanmill.functions.rules import POINT_FIELDS
-from scanmill.operators.file_order import cap_rows, progress_marks
-from scanmill.plans.publish import publish_points
+from scanmill.operators.file_order import TRIAL_ROW_CAP, cap_rows, progress_marks
+from scanmill.plans.publish import PublishPolicy, publish_points
 from scanmill.queries.shared import load_points
 from scanmill.sources.cloud_scan import STANDARD_FIELDS
 from scanmill.sources.topics import FolderBroker
@@ -18,13 +18,14 @@ _NUMBERED_ROWS = """(
     FROM lidar_points)"""
 
 
-def publish_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish under an error budget, where a row without a finite position fails, and report per file and overall."""
+def publish_delivery_report(spark: SparkSession, data_dir: str, row_cap: int = TRIAL_ROW_CAP) -> DataFrame:
+    """A trial run under an error budget, where a row without a finite position fails, reported per file and overall."""
     points = load_points(spark, data_dir).select("source_file", "point_id", *STANDARD_FIELDS)
-    delivery = publish_points(points, FolderBroker(work_folder(spark, "topics")), fails=~is_finite(*AXES))
-    if sum(delivery.arrived.values()) != delivery.delivered:
-        raise RuntimeError(f"Sent {delivery.delivered} messages but found {delivery.arrived}")
-    return delivery.report()
+    broker = FolderBroker(work_folder(spark, "topics"))
+    delivery = publish_points(points, broker, ~is_finite(*AXES), PublishPolicy(row_cap))
+    if delivery.refused or sum(delivery.arrived.values()) != delivery.delivered:
+        raise RuntimeError(f"Sent {delivery.delivered + delivery.refused} messages but found {delivery.arrived}")
+    return delivery.report().drop("file_rows", "cut_rows", "refused")
 
 
 DELIVERY_REPORT_SQL = f"""

@@ -7,12 +7,16 @@ batch that is offered again after a stop finds its name taken.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from scanmill.sources import storage
 from scanmill.sources.tables import parquet_writer
 
+# The most that one micro-batch of a stream reads. The rest waits for the next; nothing is dropped.
+BYTES_PER_BATCH = 4 << 30
+
 _PREFIX = "batch="
 
 
@@ -64,25 +68,39 @@ class BatchFolder:
         paths = list(filter(storage.exists, wanted))
         return self.spark.read.format(self.file_format).schema(schema).load(paths, recursiveFileLookup=True)
 
-    def read_stream(self, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-        """All rows, past and future, as a stream."""
+    def read_parts(self, schema: StructType | str, column: str, values: Sequence) -> DataFrame:
+        """The rows that were appended ``split_by`` this column and have one of the values. No other file is opened."""
+        pattern = self.batch_path(f"*/{column}={{{','.join(map(str, values))}}}")
+        try:
+            return self.spark.read.format(self.file_format).schema(schema).load(pattern, recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.read(schema, [])
+
+    def read_stream(
+        self, schema: StructType | str, files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    ) -> DataFrame:
+        """All rows, past and future, as a stream, in micro-batches of so many files, or else of so many bytes."""
         storage.create_folder(self.path)
-        limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
         reader = self.spark.readStream.format(self.file_format).schema(schema)
         return reader.load(self.path, recursiveFileLookup=True, **limits)
 
 
-def append_routed(rows: DataFrame, route: str, folders: Mapping[str, BatchFolder], batch: Batch) -> None:
+def append_routed(
+    rows: DataFrame, route: str, folders: Mapping[str, BatchFolder], batch: Batch, split_by: Sequence[str] = ()
+) -> None:
     """Append each row to the folder that its ``route`` column names, in a single pass over the rows.
 
-    The folders must share a format and a file system.
+    The folders must share a format and a file system. Within a batch, each value of ``split_by`` gets a subfolder.
     """
     missing = {name: folder for name, folder in folders.items() if not folder.has(batch)}
     if not missing:
         return
     host = next(iter(missing.values()))
     with storage.draft_folder(host.path) as draft:
-        host.writer(rows).partitionBy(route).save(f"{draft}/rows")
+        host.writer(rows).partitionBy(route, *split_by).save(f"{draft}/rows")
         for name, folder in missing.items():
             if storage.exists(f"{draft}/rows/{route}={name}"):
                 storage.move(f"{draft}/rows/{route}={name}", folder.batch_path(batch.name))

@@ -5,17 +5,18 @@ which validation treats differently, and a scan per schema would not survive tho
 spread over tasks, and each is encoded by its own schema, a column at a time.
 """
 
-import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanmill.functions.numeric import holds
 from scanmill.sources import storage
+from scanmill.sources.arrow_json import json_objects
 from scanmill.sources.files import list_files, map_files, scan_files, spread
 from scanmill.workspace import materialize
 
@@ -26,6 +27,51 @@ _ROW_GROUP_SCHEMA = "file_name string, location string, row_group int, rows bigi
 _ROW_SCHEMA = "file_name string, position bigint, payload string, error string"
 
 
+class _Unreadable(Exception):
+    """A file that no further attempt could read."""
+
+
+class _WatchedFile:
+    """Remembers a fault of the storage, which Arrow reports with the same ``OSError`` as a corrupt page."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source, self.fault = source, None
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._source.read(size)
+        except OSError as error:
+            self.fault = error
+            raise
+
+    def seek(self, position: int, whence: int = 0) -> int:
+        return self._source.seek(position, whence)
+
+    def tell(self) -> int:
+        return self._source.tell()
+
+    @property
+    def closed(self) -> bool:
+        return self._source.closed
+
+
+@contextmanager
+def _opened(location: str) -> Iterator[pq.ParquetFile]:
+    """Bad content raises ``_Unreadable``. A passing storage fault stays an ``OSError``, for Spark to retry."""
+    try:
+        source = storage.open_file(location)
+    except (FileNotFoundError, PermissionError) as error:
+        raise _Unreadable(error) from error
+    with source:
+        watched = _WatchedFile(source)
+        try:
+            yield pq.ParquetFile(pa.PythonFile(watched, "r"))
+        except (pa.ArrowException, OSError) as error:
+            if watched.fault or isinstance(error, MemoryError):
+                raise
+            raise _Unreadable(error) from error
+
+
 def list_row_groups(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The row groups of each ``*.parquet`` table in a folder, with the number of ``rows_before`` in that table.
 
@@ -49,9 +95,9 @@ def _table_of(path: Column) -> Column:
 
 def _describe(part: dict) -> Iterator[dict]:
     try:
-        with storage.open_file(part["location"]) as source:
-            footer = pq.read_metadata(source)
-    except (pa.ArrowException, OSError) as error:
+        with _opened(part["location"]) as file:
+            footer = file.metadata
+    except _Unreadable as error:
         yield part | {"rows": 0, "error": str(error)}
         return
     if not footer.num_row_groups:
@@ -64,9 +110,11 @@ def _describe(part: dict) -> Iterator[dict]:
 def read_as_json(row_groups: DataFrame) -> DataFrame:
     """The first ``rows`` of each row group: ``file_name``, ``position`` from 1, and the JSON ``payload``.
 
-    A row that JSON cannot hold has a null payload. An unreadable file gives an ``error`` at ``WHOLE_FILE``.
+    A row that JSON cannot hold has an ``error`` instead. An unreadable file gives one at ``WHOLE_FILE``.
     """
-    return scan_files(spread(row_groups.where("rows > 0 OR error IS NOT NULL")), _read_row_group, _ROW_SCHEMA)
+    rows = scan_files(spread(row_groups.where("rows > 0 OR error IS NOT NULL")), _read_row_group, _ROW_SCHEMA)
+    formless = F.when(~holds(F.is_valid_utf8("payload")), "a value has no JSON form")
+    return rows.withColumn("error", F.coalesce("error", formless))
 
 
 def _read_row_group(group: dict) -> Iterator[dict]:
@@ -74,7 +122,7 @@ def _read_row_group(group: dict) -> Iterator[dict]:
     try:
         if fault is None:
             yield from _encode_row_group(group)
-    except (pa.ArrowException, OSError) as error:
+    except _Unreadable as error:
         fault = str(error)
     if fault is not None:
         yield {"file_name": group["file_name"], "position": [WHOLE_FILE], "payload": None, "error": fault}
@@ -82,46 +130,11 @@ def _read_row_group(group: dict) -> Iterator[dict]:
 
 def _encode_row_group(group: dict) -> Iterator[dict]:
     done, last = group["rows_before"], group["rows_before"] + group["rows"]
-    with storage.open_file(group["location"]) as source:
-        for batch in pq.ParquetFile(source).iter_batches(row_groups=[group["row_group"]], use_threads=False):
-            payloads = _json_objects(batch[: last - done])
+    with _opened(group["location"]) as file:
+        for batch in file.iter_batches(row_groups=[group["row_group"]], use_threads=False):
+            payloads = json_objects(batch.schema.names, batch[: last - done].columns)
             positions = done + 1 + np.arange(len(payloads))
             yield {"file_name": group["file_name"], "position": positions, "payload": payloads, "error": None}
             done += len(payloads)
             if done == last:
                 break
-
-
-def _json_objects(batch: pa.RecordBatch) -> pa.Array:
-    pieces = []
-    for name, column in zip(batch.schema.names, batch.columns):
-        opening = "," if pieces else "{"
-        pieces += [f"{opening}{json.dumps(name, ensure_ascii=False)}:", _json_values(column)]
-    return pc.binary_join_element_wise(*pieces, "}", "")
-
-
-def _json_values(column: pa.Array) -> pa.Array:
-    if pa.types.is_integer(column.type) or pa.types.is_boolean(column.type):
-        return column.cast(pa.string()).fill_null("null")
-    if not pa.types.is_floating(column.type):
-        return pa.array(map(_json_value, column), pa.string())
-    # Widening first makes a 32-bit value come back as the same number when it is parsed as a double.
-    text = column.cast(pa.float64()).cast(pa.string())
-    if not pc.all(pc.is_finite(column)).as_py():
-        for spelling, quoted in {"nan": '"NaN"', "inf": '"Infinity"', "-inf": '"-Infinity"'}.items():
-            text = pc.if_else(pc.equal(text, spelling), quoted, text)
-    return text.fill_null("null")
-
-
-def _json_value(value: pa.Scalar) -> str | None:
-    try:
-        return json.dumps(value.as_py(), ensure_ascii=False, default=_as_text)
-    except (TypeError, ValueError, OverflowError):
-        return None
-
-
-def _as_text(value: object) -> str:
-    """Times and decimals are sent as strings. Raw bytes have no JSON form."""
-    if isinstance(value, bytes):
-        raise TypeError("bytes cannot be encoded")
-    return str(value)

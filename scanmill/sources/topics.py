@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmill.functions.times import add_micros, moment
-from scanmill.sources.batch_folder import Batch, BatchFolder, append_routed
+from scanmill.sources.batch_folder import BYTES_PER_BATCH, Batch, BatchFolder, append_routed
 
 # Default topic names.
 POINT_TOPIC = "lidar-stream"
@@ -22,19 +22,26 @@ DIRTY_TOPIC = "lidar-dirty"
 
 MESSAGE_SCHEMA = "message_id bigint, received_at timestamp_ntz, payload string"
 
-_BATCH_HEADER = "batch"
+_BATCH_HEADER, _ID_HEADER = "batch", "message_id"
 _OFFSET_BITS = 48
+# How far the clocks of the executors and the broker may lag.
+_CLOCK_SKEW_SECONDS = 300
 
 
 class Broker(Protocol):
+    max_message_bytes: int | None
+
     def send(self, messages: DataFrame, topics: Sequence[str], batch: Batch) -> None:
         """Send each message, without a key, to the one of ``topics`` that its ``topic`` column names."""
 
-    def read(self, spark: SparkSession, topic: str, batch: Batch | None = None) -> DataFrame:
-        """The messages now in a topic, or only those that were sent as ``batch``."""
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The messages now in a topic."""
+
+    def receipts(self, spark: SparkSession, topic: str, batch: Batch, since: float) -> DataFrame:
+        """The ``topic`` and the sender's ``message_id`` of all that arrived of a batch sent ``since`` then."""
 
     def read_stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        """A topic as a stream, from its first message."""
+        """A topic as a stream, from its first message. A backlog comes in micro-batches of bounded size."""
 
 
 @dataclass(frozen=True)
@@ -42,17 +49,21 @@ class FolderBroker:
     """Topics as folders of Parquet files below ``root``. A batch that is sent twice arrives once."""
 
     root: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
+    max_message_bytes: int | None = None
 
     def send(self, messages: DataFrame, topics: Sequence[str], batch: Batch) -> None:
         folders = {topic: self._folder(messages.sparkSession, topic) for topic in topics}
         append_routed(messages.select("topic", "message_id", "received_at", "payload"), "topic", folders, batch)
 
-    def read(self, spark: SparkSession, topic: str, batch: Batch | None = None) -> DataFrame:
-        return self._folder(spark, topic).read(MESSAGE_SCHEMA, [batch.name] if batch else None)
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        return self._folder(spark, topic).read(MESSAGE_SCHEMA)
+
+    def receipts(self, spark: SparkSession, topic: str, batch: Batch, since: float) -> DataFrame:
+        return self._folder(spark, topic).read("message_id bigint", [batch.name]).withColumn("topic", F.lit(topic))
 
     def read_stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return self._folder(spark, topic).read_stream(MESSAGE_SCHEMA, self.files_per_batch)
+        return self._folder(spark, topic).read_stream(MESSAGE_SCHEMA, bytes_per_batch=self.bytes_per_batch)
 
     def _folder(self, spark: SparkSession, topic: str) -> BatchFolder:
         return BatchFolder(spark, f"{self.root}/{topic}")
@@ -62,23 +73,38 @@ class FolderBroker:
 class KafkaBroker:
     """Topics on Kafka, through Spark's ``spark-sql-kafka`` package. Sending is at least once.
 
-    ``options`` go to the connector, for instance ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    ``options`` go to the connector, for instance ``kafka.security.protocol``.
     """
 
     servers: str
     options: dict[str, str] = field(default_factory=dict)
+    messages_per_batch: int = 50_000_000
+    max_message_bytes: int | None = 1_000_000
 
     def send(self, messages: DataFrame, topics: Sequence[str], batch: Batch) -> None:
         records = to_kafka_records(messages.where(F.col("topic").isin(*topics)), batch)
         records.write.format("kafka").options(**self._options()).save()
 
-    def read(self, spark: SparkSession, topic: str, batch: Batch | None = None) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self._options(subscribe=topic, includeHeaders="true"))
-        return from_kafka_records(reader.load(), batch)
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        return from_kafka_records(spark.read.load(format="kafka", **self._options(subscribe=topic)))
+
+    def receipts(self, spark: SparkSession, topic: str, batch: Batch, since: float) -> DataFrame:
+        options = self._options(
+            subscribe=topic,
+            includeHeaders="true",
+            startingTimestamp=str(int(1000 * (since - _CLOCK_SKEW_SECONDS))),
+            startingOffsetsByTimestampStrategy="latest",
+        )
+        return kafka_receipts(spark.read.load(format="kafka", **options), batch)
 
     def read_stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self._options(subscribe=topic, startingOffsets="earliest"))
-        return from_kafka_records(reader.load())
+        options = self._options(
+            subscribe=topic,
+            startingOffsets="earliest",
+            groupIdPrefix=f"{topic}-cleaner",
+            maxOffsetsPerTrigger=str(self.messages_per_batch),
+        )
+        return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers} | defaults | self.options
@@ -94,14 +120,21 @@ def read_decoded(spark: SparkSession, broker: Broker, topics: Sequence[str], sch
 
 
 def to_kafka_records(messages: DataFrame, batch: Batch) -> DataFrame:
-    """Messages in the columns of Spark's Kafka sink. A header names the batch, so that it can be counted later."""
-    return messages.select("topic", F.col("payload").alias("value"), F.array(_header(batch)).alias("headers"))
+    """Messages in the columns of Spark's Kafka sink. Headers name the batch and the message, to find it again."""
+    headers = F.array(_header(_BATCH_HEADER, F.lit(batch.name)), _header(_ID_HEADER, F.col("message_id")))
+    return messages.select("topic", F.col("payload").alias("value"), headers.alias("headers"))
+
+
+def kafka_receipts(records: DataFrame, batch: Batch) -> DataFrame:
+    """Among rows of Spark's Kafka source, the ``topic`` and original ``message_id`` of those sent as ``batch``."""
+    sent_as = F.filter("headers", lambda header: header["key"] == _ID_HEADER)[0]["value"]
+    return records.where(F.array_contains("headers", _header(_BATCH_HEADER, F.lit(batch.name)))).select(
+        "topic", sent_as.cast("string").cast("bigint").alias("message_id")
+    )
 
 
-def from_kafka_records(records: DataFrame, batch: Batch | None = None) -> DataFrame:
+def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages. Partition and offset together make the id."""
-    if batch is not None:
-        records = records.where(F.array_contains("headers", _header(batch)))
     return records.select(
         (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
         add_micros(moment("1970-01-01"), F.unix_micros("timestamp")).alias("received_at"),
@@ -109,5 +142,5 @@ def from_kafka_records(records: DataFrame, batch: Batch | None = None) -> DataFr
     )
 
 
-def _header(batch: Batch) -> Column:
-    return F.struct(F.lit(_BATCH_HEADER).alias("key"), F.lit(batch.name).cast("binary").alias("value"))
+def _header(key: str, value: Column) -> Column:
+    return F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))

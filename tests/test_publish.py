@@ -1,17 +1,33 @@
+import io
 import json
 import math
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
+from decimal import Decimal
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from scanmill.operators.file_order import cap_rows, progress_marks
 from scanmill.plans.publish import PublishPolicy, publish_folder, publish_points
+from scanmill.sources import parquet_folder
+from scanmill.sources.arrow_json import json_objects
 from scanmill.sources.batch_folder import Batch
-from scanmill.sources.topics import METADATA_TOPIC, POINT_TOPIC, FolderBroker, from_kafka_records, to_kafka_records
-from tests.support import messages_of, points_of, rows_of
+from scanmill.sources.topics import (
+    METADATA_TOPIC,
+    POINT_TOPIC,
+    FolderBroker,
+    from_kafka_records,
+    kafka_receipts,
+    to_kafka_records,
+)
+from tests.support import Stop, messages_of, points_of, rows_of, stopping_at
 
 
 @pytest.fixture
@@ -65,13 +81,15 @@ def test_each_table_is_sent_with_its_own_columns(spark, broker, folder):
 
 
 @pytest.mark.parametrize("cap, sent", [(13, 13), (0, 20)])
-def test_the_cap_counts_across_parts_and_spares_metadata(spark, broker, folder, cap, sent):
+def test_the_cap_counts_across_parts_and_spares_metadata(spark, broker, folder, caplog, cap, sent):
     (folder / "points.parquet").mkdir()
     (folder / "points.parquet" / "_SUCCESS").touch()
     for part in (0, 1):
         pq.write_table(pa.table({"n": range(part * 10, part * 10 + 10)}), folder / "points.parquet" / f"part-{part}", 4)
     pq.write_table(pa.table({"n": range(20)}), folder / "metadata.parquet")
-    assert publish_folder(spark, str(folder), broker, PublishPolicy(row_cap=cap)).success
+    delivery = publish_folder(spark, str(folder), broker, PublishPolicy(row_cap=cap))
+    assert delivery.success and delivery.cut_rows == 20 - sent
+    assert ("cuts points.parquet from 20 rows to 13" in caplog.text) == (sent < 20)
     assert sorted(row["n"] for row in received(spark, broker, POINT_TOPIC)) == list(range(sent))
     assert len(received(spark, broker, METADATA_TOPIC)) == 20
 
@@ -85,7 +103,7 @@ def test_failures_use_up_the_budget_of_their_own_file(spark, broker, folder):
     (folder / "damaged.parquet").write_bytes(sound[:4] + b"\xff" * 60 + sound[64:])
     (folder / "garbage.parquet").write_text("not a table")
 
-    delivery = publish_folder(spark, str(folder), broker, PublishPolicy(max_message_bytes=50))
+    delivery = publish_folder(spark, str(folder), FolderBroker(broker.root, max_message_bytes=50))
 
     assert counts(delivery) == {
         "ten.parquet": (20, 10, 10, False),
@@ -158,5 +176,105 @@ def test_messages_survive_the_columns_of_the_kafka_connector(spark):
 
     records = as_consumed("é", Batch("run", 1)).union(as_consumed("other", Batch("run", 2)))
     expected = {"message_id": 2 * 2**48 + 5, "received_at": datetime(1970, 1, 2), "payload": "é"}
-    assert rows_of(from_kafka_records(records, Batch("run", 1))) == [expected]
-    assert from_kafka_records(records).count() == 2
+    assert rows_of(from_kafka_records(records)) == [expected, expected | {"payload": "other"}]
+    assert kafka_receipts(records, Batch("run", 1)).collect() == [("t", 0)]
+
+
+def test_by_default_no_row_is_cut_and_no_message_too_large(spark, broker, folder):
+    pq.write_table(pa.table({"n": range(500_001)}), folder / "many.parquet")
+    pq.write_table(pa.table({"text": ["x" * 2_000_000]}), folder / "large.parquet")
+    delivery = publish_folder(spark, str(folder), broker)
+    assert (delivery.success, delivery.cut_rows, delivery.arrived[POINT_TOPIC]) == (True, 0, 500_002)
+    marks = delivery.progress.where("file_name = 'many.parquet'").select("through_row", "delivered").collect()
+    assert dict(marks) == dict.fromkeys(range(10_000, 500_001, 10_000), 10_000) | {510_000: 1}
+
+
+def test_folders_have_no_say_in_the_topic(spark, broker, folder):
+    for number, path in enumerate(["a/scan", "metadata/scan", "old_colorscale/b/scan", "a/b_metadata"]):
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"n": [number]}), folder / f"{path}.parquet")
+    publish_folder(spark, str(folder), broker, recursive=True)
+    assert received(spark, broker, POINT_TOPIC) == [{"n": 0}, {"n": 1}, {"n": 2}]
+
+
+def test_each_row_group_is_read_once_even_with_failures(spark, broker, folder):
+    pq.write_table(pa.table({"blob": [b"?", *[None] * 8]}), folder / "a.parquet", row_group_size=3)
+    reads, encode = spark.sparkContext.accumulator(0), parquet_folder._encode_row_group
+
+    def counted(group: dict):
+        reads.add(1)
+        return encode(group)
+
+    with mock.patch.object(parquet_folder, "_encode_row_group", counted):
+        delivery = publish_folder(spark, str(folder), broker)
+    assert (counts(delivery)["a.parquet"], reads.value) == ((9, 8, 1, False), 3)
+
+
+def test_a_storage_fault_reaches_spark_instead_of_condemning_the_file(spark, broker, folder):
+    pq.write_table(pa.table({"n": [1]}), folder / "a.parquet")
+
+    class Unsteady(io.BytesIO):
+        def read(self, size=None):
+            raise OSError("made-up connection reset")
+
+    with mock.patch.object(parquet_folder.storage, "open_file", lambda location: Unsteady(b"." * 100)):
+        with pytest.raises(PythonException, match="connection reset"):
+            publish_folder(spark, str(folder), broker)
+
+
+@dataclass(frozen=True)
+class ChoosyBroker(FolderBroker):
+    """Takes only even numbers, and may then fail outright."""
+
+    crashes: bool = False
+
+    def send(self, messages, topics, batch):
+        super().send(messages.where("int(get_json_object(payload, '$.n')) % 2 = 0"), topics, batch)
+        if self.crashes:
+            raise OSError("made-up outage")
+
+
+@pytest.mark.parametrize(
+    "crashes, error", [(False, "refused by the broker"), (True, "the broker failed: made-up outage")]
+)
+def test_refusals_are_reported_and_only_they_are_sent_again(spark, broker, folder, tmp_path, crashes, error):
+    pq.write_table(pa.table({"n": range(40)}), folder / "a.parquet")
+    brokers = (ChoosyBroker(broker.root, crashes=crashes), broker, broker)
+    runs = [publish_folder(spark, str(folder), each, outbox_dir=str(tmp_path / "outbox")) for each in brokers]
+    outcomes = [(run.run_no, run.delivered, run.refused, run.success) for run in runs]
+    assert outcomes == [(1, 20, 20, False), (2, 20, 0, True), (3, 0, 0, True)]
+    assert runs[0].first_errors == [f"a.parquet at {row}: {error}" for row in (2, 4, 6, 8, 10)]
+    assert sorted(row["n"] for row in received(spark, broker, POINT_TOPIC)) == list(range(40))
+
+
+@pytest.mark.parametrize("stop_at", ["refused/batch=", "run=1/batch="])
+def test_a_stopped_run_is_resumed_wave_by_wave(spark, broker, folder, tmp_path, caplog, stop_at):
+    pq.write_table(pa.table({"n": range(20)}), folder / "a.parquet", row_group_size=10)
+    settings = {"policy": PublishPolicy(wave_tasks=1), "outbox_dir": str(tmp_path / "outbox")}
+    with stopping_at(stop_at), pytest.raises(Stop):
+        publish_folder(spark, str(folder), ChoosyBroker(broker.root), **settings)
+    with caplog.at_level("INFO", "scanmill"):
+        assert [publish_folder(spark, str(folder), broker, **settings).delivered for _ in range(2)] == [15, 5]
+    assert "Wave 1 of 2: 5 arrived, 5 refused" in caplog.text and "Wave 2 of 2: 10 arrived, 0 refused" in caplog.text
+    assert sorted(row["n"] for row in received(spark, broker, POINT_TOPIC)) == list(range(20))
+
+
+@given(st.lists(st.tuples(st.none() | st.text(), st.none() | st.lists(st.none() | st.text())), min_size=2))
+def test_strings_and_lists_survive_encoding_by_the_column(rows):
+    columns = [pa.array(cells, kind)[1:] for cells, kind in zip(zip(*rows), (pa.string(), pa.list_(pa.string())))]
+    assert [tuple(json.loads(text).values()) for text in json_objects("ab", columns).to_pylist()] == rows[1:]
+
+
+def test_nested_and_rare_types_are_encoded():
+    columns = {
+        "pose": pa.array([{"x": 1.5, "on": [date(2025, 3, 4)]}, None]),
+        "tags": pa.array([[("k", 1)], None], pa.map_(pa.string(), pa.int8())),
+        "unit": pa.array(["m", None]).dictionary_encode(),
+        "gain": pa.array([Decimal("1.00"), None]),
+        "none": pa.nulls(2),
+    }
+    assert list(map(json.loads, json_objects(list(columns), list(columns.values())).to_pylist())) == [
+        {"pose": {"x": 1.5, "on": ["2025-03-04"]}, "tags": [{"key": "k", "value": 1}]}
+        | {"unit": "m", "gain": "1.00", "none": None},
+        dict.fromkeys(columns),
+    ]
