@@ -14,7 +14,7 @@ class FrameCatalog:
     """The highest ``header_id`` wins as a whole, so the order in which batches are applied does not matter."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, id_range_shard("frame_id", bits=20))
+        self.table = VersionedTable(spark, path, id_range_shard("frame_id", bits=20), fold=_one_per_frame)
 
     def add(self, headers: DataFrame, batch: Batch) -> None:
         """Insert new frames and update known ones, once per batch."""
@@ -25,7 +25,7 @@ class FrameCatalog:
             F.lit(1).alias("versions"),
             F.col("received_at").alias("first_received_at"),
         )
-        self.table.merge(_one_per_frame(entries), _one_per_frame, batch)
+        self.table.append(_one_per_frame(entries), batch)
 
     def read(self, version: int | None = None) -> DataFrame:
         return self.table.read(version)

@@ -14,7 +14,7 @@ from scanmill.workspace import materialize_table
 
 
 class VoxelStore:
-    """Keeps sums and counts, not means, so that batches add up exactly. A batch rewrites only its districts.
+    """Keeps sums and counts, not means, so that batches add up exactly. A batch writes only its own voxels.
 
     ``highest`` gives the types of further columns that keep a maximum, as described for ``voxel_sums``.
     """
@@ -30,12 +30,13 @@ class VoxelStore:
         columns = dict.fromkeys((*VOXEL, "points"), "bigint") | highest
         for source in means.values():
             columns |= {f"sum_{source}": "double", f"count_{source}": "bigint"}
-        self.table = VersionedTable(spark, path, voxel_district(), ", ".join(map(" ".join, columns.items())))
+        schema = ", ".join(map(" ".join, columns.items()))
+        self.table = VersionedTable(spark, path, voxel_district(), schema, fold=add_sums)
         self.means, self.size = means, size
 
     def add(self, points: DataFrame, batch: Batch, **highest: Column) -> None:
         """Upsert the voxels of valid points, once per batch. ``highest`` has the values for those columns."""
-        self.table.merge(voxel_sums(points, self.means, self.size, **highest), add_sums, batch)
+        self.table.append(voxel_sums(points, self.means, self.size, **highest), batch)
 
     def read(self, version: int | None = None) -> DataFrame:
         """``voxel_id``, ``points`` and the means, as of ``version`` or now."""

@@ -1,8 +1,8 @@
 """Parquet tables that change in whole, numbered versions.
 
-Rows are partitioned into shards. A change writes only the shards that it touches, to a new folder, and then a small
-manifest that lists the current folders of every shard. Until that manifest appears, readers see the version before.
-A table has one writer at a time.
+Rows are partitioned into shards. A change writes only its own rows, to a new folder, and then a small manifest that
+lists the current folders of every shard. Until that manifest appears, readers see the version before. A table has one
+writer at a time.
 """
 
 import json
@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scanmill.operators.skew import attach
 from scanmill.sources import storage
 from scanmill.sources.batch_folder import Batch
 from scanmill.sources.tables import parquet_writer
 
-MAX_SHARDS = 100_000
+# For each shard, the names of its folders with their sizes in bytes, oldest first.
+Layout = dict[str, dict[str, int]]
 
 _SHARD = "_shard"
 _FEW_SHARDS = 4
-_MAX_FOLDERS_PER_SHARD = 16
+_FOLDERS_PER_MERGE = 8
 
 
 def id_range_shard(column: Column | str, bits: int, shards: int = 4096) -> Column:
@@ -38,11 +38,19 @@ def day_shard(time: str) -> Column:
 class VersionedTable:
     """``shard`` is an expression over the table's columns that gives a number or a plain name, never null.
 
-    With a ``schema``, the table reads as empty before its first write.
+    With a ``schema``, the table reads as empty before its first write. With a ``fold``, which reduces rows to one per
+    key in any grouping, appending rows with one per key is an upsert: they are folded with the stored ones on reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard: Column | None = None, schema: str | None = None):
-        self.spark, self.path, self.schema = spark, storage.qualify(spark, path), schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        shard: Column | None = None,
+        schema: str | None = None,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.spark, self.path, self.schema, self.fold = spark, storage.qualify(spark, path), schema, fold
         self.shard = (F.lit(0) if shard is None else shard).cast("string")
         self._is_sharded = shard is not None
 
@@ -58,8 +66,9 @@ class VersionedTable:
         return known
 
     def has(self, batch: Batch | None) -> bool:
-        """Whether this batch is already part of the table."""
-        return batch is not None and self._manifest()["applied"].get(batch.writer, -1) >= batch.number
+        """Whether this very batch is already part of the table. Batches may come in any order."""
+        ranges = self._manifest()["applied"].get(batch.writer, []) if batch else []
+        return any(first <= batch.number <= last for first, last in ranges)
 
     def read(self, version: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest, optionally only some of its shards."""
@@ -67,89 +76,80 @@ class VersionedTable:
         schema = StructType.fromJson(manifest["schema"]) if manifest["version"] else self.schema
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        paths = self._paths(manifest, shards)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        # The limit tells the optimizer that there are no rows, so that it drops joins and unions with them.
-        return rows if paths else rows.limit(0)
+        wanted = {shard: folders for shard, folders in manifest["shards"].items() if shards is None or shard in shards}
+        layered = {shard: folders for shard, folders in wanted.items() if self.fold and len(folders) > 1}
+        rows = self._scan(_without(wanted, layered), schema)
+        return rows.unionByName(self.fold(self._scan(layered, schema))) if layered else rows
 
     def superseded_paths(self, before_version: int) -> set[str]:
         """The folders that only versions before ``before_version`` need. Deleting them is left to retention policy."""
-        needed_once = {path for version in range(1, before_version) for path in self._paths(self._manifest(version))}
-        return needed_once - set(self._paths(self._manifest(before_version)))
+        *earlier, current = (self._paths(self._manifest(version)["shards"]) for version in range(before_version + 1))
+        return set().union(*earlier).difference(current)
 
     def shards_of(self, rows: DataFrame) -> set[str]:
         """The shards that ``rows`` fall into."""
-        shards = {row[0] for row in rows.select(self.shard).distinct().take(MAX_SHARDS + 1)}
-        if len(shards) > MAX_SHARDS:
-            raise ValueError(f"More than {MAX_SHARDS} shards: choose a coarser shard expression")
-        return shards
+        return {row[0] for row in rows.select(self.shard).distinct().collect()}
+
+    def locate(self, rows: DataFrame, column: str) -> tuple[set[str], Column]:
+        """The shards of ``rows``, and a filter on their span of ``column`` that lets a scan skip older files there."""
+        spans = rows.groupBy(self.shard).agg(F.min(column), F.max(column)).collect()
+        shards, lows, highs = zip(*spans) if spans else ((), [None], [None])
+        return set(shards), F.col(column).between(F.lit(min(lows)), F.lit(max(highs)))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole next version, and return its number."""
         return self._commit(rows, self._manifest()["shards"], None, gather=self._is_sharded)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, into: Collection[str] | None = None) -> None:
-        """Add rows; naming the shards they go ``into`` can save a shuffle. Fragmented shards are rewritten too."""
-        stored = self._manifest()["shards"]
-        fragmented = {shard for shard, folders in stored.items() if len(folders) >= _MAX_FOLDERS_PER_SHARD}
-        if fragmented:
-            rows = rows.unionByName(self.read(shards=fragmented))
-        self._commit(rows, fragmented, batch, gather=bool(fragmented) or into is None or len(into) > _FEW_SHARDS)
+        """Add rows; naming the shards they go ``into`` can save a shuffle.
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Upsert. ``combine`` gets the changes together with the stored rows of their shards and reduces them.
-
-        The changes have one row per key. They are read twice, the first time only for their shards.
+        Small folders that have piled up in a shard are merged along with them. A large one joins in only once the
+        additions rival it, so a row is rewritten a logarithmic number of times, however many batches follow.
         """
-        if not self.latest_version():
-            self.append(changes, batch)
-        elif not self.has(batch):
-            shards = self.shards_of(changes)
-            self.replace(combine(changes.unionByName(self.read(shards=shards))), shards, batch)
-
-    def replace_keys(
-        self, rows: DataFrame, keys: DataFrame, shards: Collection[str], batch: Batch | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the stored rows that match one of ``keys``, which all lie in ``shards``."""
-        others = attach(self.read(shards=shards), keys, keys.columns, "left_anti")
-        self.replace(rows.unionByName(others), shards, batch)
+        piles = {shard: pile for shard, folders in self._manifest()["shards"].items() if (pile := _pile(folders))}
+        if piles:
+            rows = rows.unionByName(self._scan(piles, rows.schema))
+            rows = self.fold(rows) if self.fold else rows
+        self._commit(rows, piles, batch, gather=bool(piles) or into is None or len(into) > _FEW_SHARDS)
 
     def replace(self, rows: DataFrame, shards: Collection[str], batch: Batch | None = None) -> None:
         """Make ``rows`` the new content of ``shards``."""
-        self._commit(rows, shards, batch, gather=len(shards) > _FEW_SHARDS)
+        dropped = {shard: folders for shard, folders in self._manifest()["shards"].items() if shard in shards}
+        self._commit(rows, dropped, batch, gather=True)
 
-    def _commit(self, rows: DataFrame, shards: Collection[str], batch: Batch | None, gather: bool) -> int:
-        """Drop the stored rows of ``shards`` and add ``rows``, as one version. Returns the newest version."""
+    def _commit(self, rows: DataFrame, dropped: Layout, batch: Batch | None, gather: bool) -> int:
+        """Add ``rows`` and leave out the ``dropped`` folders, as one version. Returns the newest version."""
         before = self._manifest()
         if self.has(batch):
             return before["version"]
         folder = uuid.uuid4().hex
         sharded = rows.withColumn(_SHARD, self.shard)
-        if gather or before["version"] % _MAX_FOLDERS_PER_SHARD == _MAX_FOLDERS_PER_SHARD - 1:
-            # This gives a small shard one file and shares a hot one among many tasks. Writes to few shards skip the
-            # shuffle, except now and then to keep their files from multiplying.
+        if gather:
+            # This gives a small shard one file and shares a hot one among many tasks.
             sharded = sharded.hint("rebalance", _SHARD)
         parquet_writer(sharded).partitionBy(_SHARD).save(f"{self.path}/data/{folder}")
 
-        current = {shard: folders for shard, folders in before["shards"].items() if shard not in shards}
+        current = _without(before["shards"], dropped)
         for name in storage.names(f"{self.path}/data/{folder}"):
             if name.startswith(f"{_SHARD}="):
-                current.setdefault(name.removeprefix(f"{_SHARD}="), []).append(folder)
-        version = before["version"] + 1
-        applied = before["applied"] | ({batch.writer: batch.number} if batch else {})
+                size = sum(file.size for file in storage.entries(f"{self.path}/data/{folder}/{name}"))
+                current.setdefault(name.removeprefix(f"{_SHARD}="), {})[folder] = size
+        version, applied = before["version"] + 1, before["applied"]
+        if batch:
+            applied[batch.writer] = _with_number(applied.get(batch.writer, []), batch.number)
         if storage.exists(self._manifest_path(version)):
             raise RuntimeError(f"Another writer changed {self.path}; nothing was committed")
         manifest = {"version": version, "schema": rows.schema.jsonValue(), "shards": current, "applied": applied}
         storage.write_text(self._manifest_path(version), json.dumps(manifest))
         return version
 
-    def _paths(self, manifest: dict, shards: Collection[str] | None = None) -> list[str]:
-        return [
-            f"{self.path}/data/{folder}/{_SHARD}={shard}"
-            for shard, folders in manifest["shards"].items()
-            if shards is None or shard in shards
-            for folder in folders
-        ]
+    def _scan(self, layout: Layout, schema: StructType | str) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*self._paths(layout))
+        # The limit tells the optimizer that there are no rows, so that it drops joins and unions with them.
+        return rows if layout else rows.limit(0)
+
+    def _paths(self, layout: Layout) -> list[str]:
+        return [f"{self.path}/data/{name}/{_SHARD}={shard}" for shard, folders in layout.items() for name in folders]
 
     def _manifest(self, version: int | None = None) -> dict:
         version = self.latest_version() if version is None else version
@@ -159,3 +159,32 @@ class VersionedTable:
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
+
+
+def _without(layout: Layout, dropped: Layout) -> Layout:
+    kept = {
+        shard: {name: size for name, size in folders.items() if name not in dropped.get(shard, ())}
+        for shard, folders in layout.items()
+    }
+    return {shard: folders for shard, folders in kept.items() if folders}
+
+
+def _pile(folders: dict[str, int]) -> dict[str, int]:
+    """A shard's newest folders, back to one of over twice their joint size, if they are enough to be worth merging."""
+    pile = {}
+    for name, size in reversed(folders.items()):
+        if pile and size > 2 * sum(pile.values()):
+            break
+        pile[name] = size
+    return pile if len(pile) >= _FOLDERS_PER_MERGE else {}
+
+
+def _with_number(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Inclusive ranges with one more number. Those that touch are joined, so a steady stream needs only one."""
+    joined = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if joined and joined[-1][1] + 1 == first:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined

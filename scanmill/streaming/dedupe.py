@@ -27,6 +27,6 @@ class PointDeduplicator:
         return self.table.read()
 
     def _write(self, points: DataFrame, batch: Batch) -> None:
-        shards = self.table.shards_of(points)
-        new = distinct_points(points).join(self.table.read(shards=shards), "point_id", "left_anti")
+        shards, nearby = self.table.locate(points, "point_id")
+        new = distinct_points(points).join(self.table.read(shards=shards).where(nearby), "point_id", "left_anti")
         self.table.append(new, batch, into=shards)

@@ -15,14 +15,14 @@ _SCHEMA = f"vehicle_id bigint, window_start timestamp_ntz, points bigint, {' big
 
 
 class FleetQuality:
-    """Adds each batch's counts to a stored table, rewriting only the days it touches.
+    """Adds each batch's counts to a stored table.
 
     There is no watermark: uploads come days late and sensor clocks jump, so any watermark would drop good rows. The
     table is the state instead, and a late row corrects its window whenever it arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str, width: str = "10 minutes", rules: PointRules = DEFAULT_RULES):
-        self.table = VersionedTable(spark, path, day_shard("window_start"), _SCHEMA)
+        self.table = VersionedTable(spark, path, day_shard("window_start"), _SCHEMA, fold=_add_counts)
         self.width, self.rules = width, rules
 
     def start(self, points: DataFrame, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
@@ -34,5 +34,8 @@ class FleetQuality:
         return with_dirty_share(self.table.read())
 
     def _write(self, points: DataFrame, batch: Batch) -> None:
-        counts = count_quality(points, *_KEYS, rules=self.rules)
-        self.table.merge(counts, lambda rows: rows.groupBy(*_KEYS).agg(*quality_totals()), batch)
+        self.table.append(count_quality(points, *_KEYS, rules=self.rules), batch)
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_KEYS).agg(*quality_totals())

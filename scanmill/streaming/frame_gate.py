@@ -23,7 +23,7 @@ _HEADER_FIELDS = ("header_id", "declared_points")
 _ARRIVAL_SCHEMA = f"{POINT_SCHEMA}, header_id bigint, declared_points bigint"
 _FRAME_SCHEMA = (
     "frame_id bigint, closed_at timestamp_ntz, declared_points bigint, points bigint, dirty_points bigint, "
-    "late_points bigint, status string"
+    "late_points bigint, status string, revision bigint"
 )
 
 
@@ -32,7 +32,7 @@ class FrameGate:
 
     Only ``received_at`` decides, and the two streams may be read in any order, so a verdict can be overturned by a
     row that is read later. Every arrival is therefore stored, and each batch judges again just the frames that it
-    touches. All three tables are sharded by range of ``frame_id``.
+    touches, and appends their verdicts and points as a new revision. The tables are sharded by range of ``frame_id``.
     """
 
     def __init__(
@@ -45,8 +45,8 @@ class FrameGate:
     ):
         shard = id_range_shard("frame_id", bits=14)
         self.arrivals = VersionedTable(spark, f"{path}/arrivals", shard, _ARRIVAL_SCHEMA)
-        self.frames = VersionedTable(spark, f"{path}/frames", shard, _FRAME_SCHEMA)
-        self.released = VersionedTable(spark, f"{path}/released", shard, POINT_SCHEMA)
+        self.frames = VersionedTable(spark, f"{path}/frames", shard, _FRAME_SCHEMA, fold=_newest_revisions)
+        self.released = VersionedTable(spark, f"{path}/released", shard, f"{POINT_SCHEMA}, revision bigint")
         self.wait_seconds, self.max_dirty_share, self.rules = wait_seconds, max_dirty_share, rules
 
     def start(
@@ -56,22 +56,33 @@ class FrameGate:
         arrivals = points.unionByName(announcements, allowMissingColumns=True)
         return start_stream(arrivals.where(F.col("frame_id").isNotNull()), self._write, checkpoint, interval)
 
+    def verdicts(self) -> DataFrame:
+        """The current verdict on each frame."""
+        return self.frames.read().drop("revision")
+
+    def released_points(self) -> DataFrame:
+        """The valid, timely points of the frames that now stand released."""
+        stored = self.released.read()
+        return attach(stored, self.frames.read(), ["frame_id", "revision"], "left_semi").drop("revision")
+
     def _write(self, arrivals: DataFrame, batch: Batch) -> None:
         with cached(arrivals.select("frame_id")) as frame_ids:
-            shards = self.arrivals.shards_of(frame_ids)
+            shards, nearby = self.arrivals.locate(frame_ids, "frame_id")
             self.arrivals.append(arrivals, batch, into=shards)
-            self._revise(frame_ids.distinct(), shards, batch)
-
-    def _revise(self, touched: DataFrame, shards: set[str], batch: Batch) -> None:
-        """Replace the verdicts and the released points of the touched frames."""
-        known = attach(self.arrivals.read(shards=shards), touched, _FRAME, "left_semi")
-        self.frames.replace_keys(self._verdicts(known), touched, shards, batch)
+            stored = self.arrivals.read(shards=shards).where(nearby)
+            with cached(attach(stored, frame_ids.distinct(), _FRAME, "left_semi")) as known:
+                self._revise(known, shards, batch)
 
-        passed = self.frames.read(shards=shards).where(F.col("status") == RELEASED).select("frame_id", "closed_at")
-        timely = attach(known.where(self.rules.accepts()), passed, _FRAME).where("received_at <= closed_at")
-        self.released.replace_keys(distinct_points(timely.drop("closed_at", *_HEADER_FIELDS)), touched, shards, batch)
+    def _revise(self, known: DataFrame, shards: set[str], batch: Batch) -> None:
+        """The points go first: readers see them only once the verdicts of their revision are stored."""
+        revision = F.lit(self.arrivals.latest_version()).cast("bigint")
+        with cached(self._judge(known).withColumn("revision", revision)) as verdicts:
+            passed = verdicts.where(F.col("status") == RELEASED).select("frame_id", "closed_at", "revision")
+            timely = attach(known.where(self.rules.accepts()), passed, _FRAME).where("received_at <= closed_at")
+            self.released.append(distinct_points(timely.drop("closed_at", *_HEADER_FIELDS)), batch, into=shards)
+            self.frames.append(verdicts, batch)
 
-    def _verdicts(self, arrivals: DataFrame) -> DataFrame:
+    def _judge(self, arrivals: DataFrame) -> DataFrame:
         is_point, in_time = F.col("point_id").isNotNull(), F.col("received_at") <= F.col("closed_at")
         closed_at = F.min("received_at") + seconds(self.wait_seconds)
         closing = arrivals.where(is_point).groupBy("frame_id").agg(closed_at.alias("closed_at"))
@@ -94,3 +105,7 @@ class FrameGate:
             .otherwise(RELEASED)
         )
         return counted.withColumn("status", status)
+
+
+def _newest_revisions(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy("frame_id").agg(F.max_by(F.struct("*"), "revision").alias("newest")).select("newest.*")

@@ -81,6 +81,11 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The rows in all Parquet files below a folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def frame_of(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(schema)), schema).repartition(3)
 

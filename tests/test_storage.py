@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from scanmill.operators.voxels import BASIC_MEANS, downsample
+from scanmill.functions.grid import voxel_id, voxel_indices
+from scanmill.operators.features import enrich
+from scanmill.operators.voxels import FEATURE_MEANS, downsample
 from scanmill.plans.frame_catalog import FrameCatalog
 from scanmill.plans.quarantine import split_by_verdict
 from scanmill.plans.tiled_table import TiledTable
@@ -18,7 +20,7 @@ from scanmill.sources.batch_folder import Batch, BatchFolder
 from scanmill.sources.dataset import load
 from scanmill.sources.versioned_table import VersionedTable
 from scanmill.workspace import shared_folder
-from tests.support import Stop, assert_same_rows, points_of, rows_of, run_sql, stopping_at
+from tests.support import Stop, assert_same_rows, points_of, rows_of, rows_on_disk, run_sql, stopping_at
 
 
 def ids(rows) -> list[int]:
@@ -62,26 +64,32 @@ def test_a_failed_batch_is_invisible_and_can_be_offered_again(spark, tmp_path):
     assert ids(folder.read("id bigint")) == [0, 1, 2, 3]
 
 
-def test_merged_batches_equal_a_rebuild(spark, datasets, tmp_path):
-    points, store = load_valid(spark, datasets["awkward"]), VoxelStore(spark, str(tmp_path))
-    for number in (0, 1, 1, 0, 2):
-        store.add(points.where(F.pmod("point_id", F.lit(3)) == number), Batch("points", number))
-    assert_same_rows(store.read().drop("points"), downsample(points, means=BASIC_MEANS))
-    assert store.read().agg(F.sum("points")).first()[0] == points.count()
+def test_merged_batches_equal_a_rebuild_in_any_order(spark, datasets, tmp_path):
+    points = enrich(load_valid(spark, datasets["awkward"])).withColumn("part", F.expr("int(pmod(point_id, 3))"))
+    store = VoxelStore(spark, str(tmp_path), FEATURE_MEANS, last_batch="int")
+    for number in (2, 0, 2, 1, 0):
+        store.add(points.where(F.col("part") == number), Batch("points", number), last_batch=F.lit(number))
+    counts = points.groupBy(*voxel_indices()).agg(F.count("*").alias("points"), F.max("part").alias("last_batch"))
+    rebuilt = downsample(points).join(counts.select(voxel_id(), "points", "last_batch"), "voxel_id")
+    assert_same_rows(store.read(), rebuilt)
 
 
-def test_a_merge_leaves_other_districts_alone(spark, tmp_path):
+def test_small_upserts_never_rewrite_a_large_district(spark, tmp_path):
     store = VoxelStore(spark, str(tmp_path))
-    store.add(points_of(spark, [{"x": 1.0}, {"x": 900.0}]), Batch("points", 0))
-    store.add(points_of(spark, [{"x": 2.0}]), Batch("points", 1))
-    assert len(set(store.table.read(1).inputFiles()) & set(store.table.read(2).inputFiles())) == 1
-    assert [path.rsplit("=")[-1] for path in store.table.superseded_paths(before_version=2)] == ["0_0"]
+    street = ({"x": n % 200 / 10, "y": n // 200 / 10 + n / 1e6} for n in range(20_000))
+    store.add(points_of(spark, street), Batch("map"))
+    base = set(store.table.read().inputFiles())
+    for number in range(9):
+        store.add(points_of(spark, [{"x": 0.0}, {"x": 50.0 + number}]), Batch("frames", number))
+    assert rows_on_disk(tmp_path) == 20_000 + 8 * 2 + 10
+    assert base < set(store.table.read().inputFiles()) and len(store.table.superseded_paths(before_version=10)) == 8
+    assert tuple(store.read().agg(F.count("*"), F.max("points")).first()) == (20_009, 10)
 
 
 def test_the_catalog_does_not_depend_on_the_order_of_batches(spark, datasets, tmp_path):
     headers, catalog = load(spark, datasets["awkward"], "frame_headers"), FrameCatalog(spark, str(tmp_path))
     for part in (2, 0, 2, 1):
-        catalog.add(headers.where(F.floor(F.col("header_id") / 400) == part), Batch(f"part-{part}"))
+        catalog.add(headers.where(F.floor(F.col("header_id") / 400) == part), Batch("headers", part))
     assert_same_rows(catalog.read(), run_sql(FRAME_CATALOG_SQL, datasets["awkward"]))
 
 
@@ -130,7 +138,7 @@ def test_both_outputs_of_validation_keep_all_columns(spark, tmp_path):
 def test_writing_a_frame_again_replaces_its_file(spark, tmp_path):
     pcd.write_frames(points_of(spark, [{"frame_id": 1}, {"frame_id": 1}, {"frame_id": -2}]), str(tmp_path))
     pcd.write_frames(points_of(spark, [{"frame_id": 1, "x": 0.1}]), str(tmp_path))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["-2.pcd", "1.pcd"]
+    assert sorted(tmp_path.rglob("*.*")) == [tmp_path / "000/000/1.pcd", tmp_path / "999/999/-2.pcd"]
     assert sorted(
         (row.frame_id, row.x) for row in pcd.read_frames(spark, str(tmp_path)).collect()
     ) == [(-2, 0.0), (1, 0.1)]
