@@ -11,7 +11,7 @@ from scanmill.functions.rules import POINT_FIELDS
 from scanmill.functions.times import received_on
 from scanmill.operators.messages import VERDICT_KEYS, decode_points
 from scanmill.sources.batch_folder import BatchFolder
-from scanmill.sources.record_folders import read_records
+from scanmill.sources.record_folders import read_days, read_records
 from scanmill.sources.tables import parquet_writer
 
 
@@ -20,13 +20,12 @@ def compact_clean(
 ) -> DataFrame:
     """Write the clean records of ``days``, by default all, to the table, and return the whole table.
 
-    Each day that is written replaces that day and no other. The point fields become typed columns, and the rest of
-    each record, less its verdict, is kept as the JSON object ``other_keys``.
+    Only the files of those days are opened, and each day that is written replaces that day and no other. The point
+    fields become typed columns, and the rest of each record, less its verdict, is kept as JSON in ``other_keys``.
     """
-    records = read_records(BatchFolder(spark, clean_dir, "text")).select("message_id", received_on(), "payload")
-    if days is not None:
-        records = records.where(F.col("received_on").isin(list(days)))
-    typed = decode_points(records).select(
+    folder = BatchFolder(spark, clean_dir, "text")
+    records = read_records(folder) if days is None else read_days(folder, days)
+    typed = decode_points(records.select("message_id", received_on(), "payload")).select(
         "message_id",
         "received_on",
         *POINT_FIELDS[:-1],

@@ -1,20 +1,26 @@
 """The clean and dirty folders: marked records as JSON lines.
 
 Each line is the record with one key put in front, ``_message``, that holds the id and arrival time of the message
-it came from. Any JSON reader can load the lines; :meth:`RecordFolders.read` splits that key off again.
+it came from. Any JSON reader can load the lines; :meth:`RecordFolders.read` splits that key off again. If the record
+has such a key itself, underscores are added to ours until it differs. A batch has a subfolder for each day of arrival.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmill.functions.rules import CLEAN, DIRTY
+from scanmill.functions.times import received_on
 from scanmill.sources.batch_folder import Batch, BatchFolder, append_routed
 
-_BEFORE_ID = '{"_message":{"id":'
+_DAY = "received_on"
+_KEY = '"_message'
+_BEFORE_ID = '":{"id":'
 _BEFORE_TIME = ',"received_at":"'
 _BEFORE_RECORD = '"},'
+_FRONT = rf"^\{{{_KEY}_*\Q{_BEFORE_ID}\E-?\d+{_BEFORE_TIME}[-+\d :.]+\Q{_BEFORE_RECORD}\E"
 
 
 class RecordFolders:
@@ -26,7 +32,10 @@ class RecordFolders:
 
     def append(self, marked: DataFrame, batch: Batch) -> None:
         """Add each ``record`` to the folder that its ``result`` names."""
+        longest_own = F.array_max(F.regexp_extract_all("record", F.lit(f"{_KEY}(_*)")))
         line = F.concat(
+            F.lit("{" + _KEY),
+            F.when(F.col("record").contains(_KEY), F.concat(longest_own, F.lit("_"))).otherwise(""),
             F.lit(_BEFORE_ID),
             F.col("message_id").cast("string"),
             F.lit(_BEFORE_TIME),
@@ -34,9 +43,8 @@ class RecordFolders:
             F.lit(_BEFORE_RECORD),
             F.substr("record", F.lit(2)),
         )
-        append_routed(
-            marked.select("result", line.alias("value")), "result", {CLEAN: self.clean, DIRTY: self.dirty}, batch
-        )
+        lines = marked.select("result", received_on().alias(_DAY), line.alias("value"))
+        append_routed(lines, "result", {CLEAN: self.clean, DIRTY: self.dirty}, batch, split_by=[_DAY])
 
     def read(self, result: str, batch_names: Sequence[str] | None = None) -> DataFrame:
         """The records of the ``clean`` or the ``dirty`` folder."""
@@ -44,11 +52,25 @@ class RecordFolders:
 
 
 def read_records(folder: BatchFolder, batch_names: Sequence[str] | None = None) -> DataFrame:
-    """Stored records as messages (``message_id``, ``received_at``, ``payload``) with the ``batch`` that wrote them."""
-    front = F.substring_index("value", _BEFORE_RECORD, 1)
-    return folder.read("value string", batch_names).select(
-        F.substring_index(F.substring_index(front, _BEFORE_TIME, 1), _BEFORE_ID, -1).cast("bigint").alias("message_id"),
-        F.substring_index(front, _BEFORE_TIME, -1).cast("timestamp_ntz").alias("received_at"),
-        F.concat(F.lit("{"), F.substr("value", F.length(front) + len(_BEFORE_RECORD) + 1)).alias("payload"),
+    """Stored records as messages (``message_id``, ``received_at``, ``payload``) with the ``batch`` that wrote them.
+
+    A line that another tool wrote, without the key in front, is a payload as it stands, with null id and time.
+    """
+    return _as_messages(folder.read("value string", batch_names))
+
+
+def read_days(folder: BatchFolder, days: Sequence[date]) -> DataFrame:
+    """As :func:`read_records`, from only the files of these days."""
+    return _as_messages(folder.read_parts("value string", _DAY, days))
+
+
+def _as_messages(lines: DataFrame) -> DataFrame:
+    front = F.when(F.col("value").rlike(_FRONT), F.substring_index("value", _BEFORE_RECORD, 1))
+    message_id = F.substring_index(F.substring_index(front, _BEFORE_TIME, 1), _BEFORE_ID, -1)
+    record = F.concat(F.lit("{"), F.substr("value", F.length(front) + len(_BEFORE_RECORD) + 1))
+    return lines.where(F.trim("value") != "").select(
+        message_id.try_cast("bigint").alias("message_id"),
+        F.substring_index(front, _BEFORE_TIME, -1).try_cast("timestamp_ntz").alias("received_at"),
+        F.coalesce(record, "value").alias("payload"),
         F.substring_index(F.substring_index("_metadata.file_path", "/batch=", -1), "/", 1).alias("batch"),
     )

@@ -11,8 +11,10 @@ from scanmill.functions.rules import PointRules
 from scanmill.operators.messages import mark_messages
 from scanmill.plans.compact import compact_clean
 from scanmill.plans.reclean import reclean_dirty
+from scanmill.plans.voxelize import enrich_clean_records
 from scanmill.sources.batch_folder import Batch, BatchFolder
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
+from scanmill.sources.record_folders import read_days
 from scanmill.sources.topics import CLEAN_TOPIC, DIRTY_TOPIC, MESSAGE_SCHEMA, POINT_TOPIC, FolderBroker
 from scanmill.streaming.cleaner import METRICS, Cleaner
 from scanmill.streaming.dedupe import PointDeduplicator
@@ -21,8 +23,18 @@ from scanmill.streaming.frame_gate import FrameGate
 from scanmill.streaming.sessions import DriveSessions
 from scanmill.streaming.timestamp_gate import TimestampGate
 from scanmill.streaming.voxel_map import LiveVoxelMap
-from tests.awkward import MESSAGES_BY_REASON, message
-from tests.support import NOON, Stop, assert_same_rows, headers_of, messages_of, point_rows, points_of, stopping_at
+from tests.awkward import MESSAGES_BY_REASON, message, write_files
+from tests.support import (
+    NOON,
+    Stop,
+    assert_same_rows,
+    headers_of,
+    messages_of,
+    point_rows,
+    points_of,
+    rows_on_disk,
+    stopping_at,
+)
 
 PAYLOADS = [payload for group in MESSAGES_BY_REASON.values() for payload in group]
 
@@ -106,6 +118,30 @@ def test_the_cleaner_reports_progress_and_writes_plain_json_lines(spark, raw, cl
     ) == [(5, "clean"), (6, "clean")]
 
 
+def test_a_backlog_drains_in_full_over_several_micro_batches(spark, raw, run, tmp_path):
+    raw.add(messages_of(spark, [message()] * 30))
+    broker = FolderBroker(str(tmp_path / "topics"), bytes_per_batch=100)
+    cleaner = Cleaner(spark, broker, str(tmp_path / "clean"), str(tmp_path / "dirty"))
+    sizes = [progress.numInputRows for progress in run(cleaner).recentProgress]
+    assert len(sizes) == 3 and sum(sizes) == cleaner.read().count() == 30
+
+
+def test_a_message_may_use_the_key_that_the_folders_add(spark, cleaner):
+    marked = mark_messages(messages_of(spark, [message(_message=1, _message_={"id": 2})]))
+    cleaner.folders.append(marked, Batch("run"))
+    (line,) = spark.read.text(cleaner.folders.clean.path).select("value").first()
+    keys = [key for key, _ in json.loads(line, object_pairs_hook=list)]
+    assert len(keys) == len(set(keys))
+    assert_same_rows(cleaner.read(), marked.drop("payload"))
+
+
+def test_clean_records_of_another_tool_keep_their_values(spark, tmp_path):
+    folder = write_files(tmp_path / "clean", {"plain.json": f"{message(x=5, unit={'name': 'm'}, red=7)}\n\n".encode()})
+    enrich_clean_records(spark, folder, str(tmp_path / "enriched"))
+    assert spark.read.json(str(tmp_path / "enriched")).select("x", "red").collect() == [(5, 7)]
+    assert compact_clean(spark, folder, str(tmp_path / "table")).select("message_id", "x").collect() == [(None, 5)]
+
+
 def test_a_fresh_checkpoint_is_not_taken_for_a_repeat(spark, raw, cleaner, tmp_path):
     raw.add(messages_of(spark, [message()]))
     for checkpoint in ("first", "second"):
@@ -148,6 +184,9 @@ def test_compacting_a_day_again_replaces_only_that_day(spark, cleaner, tmp_path)
     assert [row.message_id for row in rows] == [0, 1, 2, 3, 6, 7] and len(table.inputFiles()) == 2
     assert tuple(rows[0])[:-1] == (0, date(2025, 3, 4), 2.5, 2, 3, None, 9)
     assert [json.loads(row.other_keys) for row in rows[:2]] == [{"unit": {"x": [1]}}, {"red": 7}]
+    opened = read_days(cleaner.folders.clean, [date(2025, 3, 5), date(2025, 3, 6)]).inputFiles()
+    assert opened and all("2025-03-05" in path for path in opened)
+    assert read_days(cleaner.folders.clean, [date(2025, 3, 6)]).isEmpty()
 
 
 def test_late_rows_correct_written_windows(spark, points, run, tmp_path):
@@ -195,8 +234,8 @@ def test_frame_verdicts_follow_rows_that_are_read_later(spark, points, headers,
     gate = FrameGate(spark, str(tmp_path / "gate"))
 
     def state() -> tuple[dict, list]:
-        frames = {row.frame_id: (row.status, row.points, row.late_points) for row in gate.frames.read().collect()}
-        return frames, sorted(row.point_id for row in gate.released.read().collect())
+        frames = {row.frame_id: (row.status, row.points, row.late_points) for row in gate.verdicts().collect()}
+        return frames, sorted(row.point_id for row in gate.released_points().collect())
 
     points.add(points_of(spark, [{}, {"point_id": 1}, {"point_id": 9, "frame_id": 2}]))
     headers.add(headers_of(spark, [{"declared_points": 2}, {"declared_points": 1, "received_at": after(seconds=61)}]))
@@ -218,6 +257,16 @@ def test_frame_verdicts_follow_rows_that_are_read_later(spark, points, headers,
     assert state() == ({1: ("corrupt", 2, 2), 2: ("released", 1, 0)}, [9])
 
 
+def test_one_more_frame_writes_only_its_own_rows(spark, points, headers, run, tmp_path):
+    gate, written = FrameGate(spark, str(tmp_path / "gate")), []
+    for frames in (range(100), [100]):
+        points.add(points_of(spark, ({"frame_id": at, "point_id": 10 * at + n} for at in frames for n in range(10))))
+        headers.add(headers_of(spark, ({"frame_id": at, "header_id": at, "declared_points": 10} for at in frames)))
+        run(gate, points, headers)
+        written.append(rows_on_disk(tmp_path / "gate"))
+    assert written == [100 * 22, 101 * 22] and gate.released_points().count() == 1010
+
+
 def test_a_late_header_joins_two_sessions(spark, headers, run, tmp_path):
     job = DriveSessions(spark, str(tmp_path / "drives"))
 
