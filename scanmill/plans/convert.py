@@ -45,6 +45,7 @@ def convert_files(
 
     A broken file writes no rows and does not stop the others. Converting a file again replaces only its own table.
     Returns the outcomes: per file its ``kind``, ``output_path``, ``size_bytes``, ``rows_written`` and any ``error``.
+    Files with one ``output_path`` never share a table: a warning names the ``table_path`` of the one that gave way.
     """
     root = storage.qualify(files.sparkSession, output_dir)
     stagers = {
@@ -58,7 +59,11 @@ def convert_files(
         return tables.commit(stagers[kind](kind.select(files), tables)).withColumn("kind", F.lit(kind.name))
 
     storage.create_folder(root)
-    outcomes = materialize(reduce(DataFrame.unionByName, map(convert, kinds)))
+    # One kind after the other, so that each sees which places are taken.
+    outcomes = reduce(DataFrame.unionByName, [materialize(convert(kind)) for kind in kinds])
+    displaced = outcomes.where("table_path != output_path").select("file_path", "output_path", "table_path")
+    for row in displaced.hint("rebalance").toLocalIterator():
+        log.warning("%s shares the output path %s with another file, so its table is at %s", *row)
     return outcomes.join(files.select("file_path", "size_bytes"), "file_path")
 
 

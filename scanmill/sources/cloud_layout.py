@@ -14,7 +14,11 @@ LITTLE_ENDIAN = "binary_little_endian"
 BIG_ENDIAN = "binary_big_endian"
 VERTEX = "vertex"
 
-_MAX_HEADER_BYTES = 16 << 20
+# A header may have any number of lines, but this many bytes without a line end are no text.
+_MAX_LINE_BYTES = 16 << 20
+# Records with lists are checked in bulk for as long as they keep one shape, starting with this many.
+_FIRST_STRETCH = 64
+_WALKED_RECORDS = 1024
 
 
 class Property(NamedTuple):
@@ -53,12 +57,15 @@ class Span(NamedTuple):
 def header_lines(source: pa.NativeFile) -> Iterator[tuple[list[str], int]]:
     """The words of each leading line of a file, with the offset of the line after it."""
     offset, chunk_bytes = 0, 2048
-    while offset < source.size() and chunk_bytes <= _MAX_HEADER_BYTES:
+    while offset < source.size():
         *lines, rest = source.read_at(chunk_bytes, offset).split(b"\n")
-        for line in lines + [rest] * (offset + chunk_bytes >= source.size()):
+        lines += [rest] * (offset + chunk_bytes >= source.size())
+        if not lines and chunk_bytes == _MAX_LINE_BYTES:
+            return
+        for line in lines:
             offset = min(offset + len(line) + 1, source.size())
             yield [word.decode(errors="replace") for word in line.split()], offset
-        chunk_bytes *= 2
+        chunk_bytes = min(2 * chunk_bytes, _MAX_LINE_BYTES)
 
 
 def cut(source: pa.NativeFile, header: Header, start: int, stop: int) -> Iterator[Span]:
@@ -88,14 +95,19 @@ def decode(source: pa.NativeFile, header: Header, span: Span, records_before: in
     if header.encoding != ASCII:
         return records_before, _decode_binary(source.read_at(span.stop - span.start, span.start), header, span.records)
 
-    counts = [element.records for element in header.elements]
-    if span.stop >= source.size() and records_before + span.records < sum(counts):
+    if span.stop >= source.size() and records_before + span.records < sum(part.records for part in header.elements):
         raise ValueError("the body is shorter than the header declares")
-    first_vertex = records_before - sum(counts[: header.elements.index(vertex)])
     text = storage.read_lines(source, span.start, span.stop)
-    lines = pc.split_pattern(pa.array([text]), b"\n").flatten()[: span.records]
-    wanted = lines[max(-first_vertex, 0) : max(vertex.records - first_vertex, 0)]
-    return max(first_vertex, 0), _decode_text(wanted.cast(pa.string()), vertex, has_plus=b"+" in text)
+    lines, skipped = pc.split_pattern(pa.array([text]), b"\n").flatten()[: span.records], records_before
+    # The other elements are decoded only to find out whether they are sound.
+    for element in header.elements:
+        own = lines[max(-skipped, 0) : max(element.records - skipped, 0)].cast(pa.string())
+        if element is vertex:
+            vertices = max(skipped, 0), _decode_text(own, element, has_plus=b"+" in text)
+        elif len(own) and element.properties:
+            _decode_text(own, element, has_plus=b"+" in text)
+        skipped -= element.records
+    return vertices
 
 
 def _binary_spans(
@@ -108,7 +120,7 @@ def _binary_spans(
             stop = start + records * width
         else:
             offsets = _record_offsets(source.read_at(span_bytes, start), header, element, left)
-            records, stop = len(offsets) - 1, start + offsets[-1]
+            records, stop = len(offsets) - 1, start + int(offsets[-1])
         if records:
             yield Span(start, stop, records)
             start, left = stop, left - records
@@ -127,18 +139,51 @@ def _byte_width(dtype: str | None) -> int:
     return np.dtype(dtype).itemsize if dtype else 0
 
 
-def _record_offsets(data: bytes, header: Header, element: Element, limit: int) -> list[int]:
-    """Where up to ``limit`` whole records with lists begin in ``data``, and where the last one ends."""
+def _record_offsets(data: bytes, header: Header, element: Element, limit: int) -> np.ndarray:
+    """Where up to ``limit`` whole records with lists begin in ``data``, and where the last one ends.
+
+    Most lists keep one length, as the corners of a triangle mesh do. So the records are taken to be shaped like the
+    first, in stretches that double, and walked one by one only for a while after that turns out wrong.
+    """
     order = "big" if header.encoding == BIG_ENDIAN else "little"
     widths = [(_byte_width(prop.length_dtype), _byte_width(prop.dtype)) for prop in element.properties]
-    offsets, position = [0], 0
+    found, stretch = [np.zeros(1, np.int64)], _FIRST_STRETCH
+    while limit:
+        position = int(found[-1][-1])
+        if stretch:
+            ends = _alike_records(data, position, widths, order, min(limit, stretch))
+            stretch = 2 * stretch if len(ends) == stretch else 0
+        else:
+            ends, stretch = _walk_records(data, position, widths, order, min(limit, _WALKED_RECORDS)), _FIRST_STRETCH
+        if not len(ends):
+            break
+        found.append(ends)
+        limit -= len(ends)
+    return np.concatenate(found)
+
+
+def _alike_records(data: bytes, start: int, widths: list[tuple[int, int]], order: str, limit: int) -> np.ndarray:
+    """The ends of up to ``limit`` records from ``start`` on whose lists are as long as those of the first."""
+    position, length_bytes = start, []
+    for prefix, item in widths:
+        length_bytes += range(position - start, position - start + prefix)
+        position += prefix + item * int.from_bytes(data[position : position + prefix], order) if prefix else item
+    width = position - start
+    count = min(limit, (len(data) - start) // width)
+    lengths = np.frombuffer(data, np.uint8)[start : start + count * width].reshape(count, width)[:, length_bytes]
+    alike = np.append((lengths != lengths[:1]).any(axis=1), True).argmax()
+    return start + width * np.arange(1, alike + 1)
+
+
+def _walk_records(data: bytes, position: int, widths: list[tuple[int, int]], order: str, limit: int) -> np.ndarray:
+    ends = []
     for _ in range(limit):
         for prefix, item in widths:
             position += prefix + item * int.from_bytes(data[position : position + prefix], order) if prefix else item
         if position > len(data):
             break
-        offsets.append(position)
-    return offsets
+        ends.append(position)
+    return np.array(ends, np.int64)
 
 
 def _decode_binary(data: bytes, header: Header, records: int) -> pa.Table:
@@ -151,10 +196,10 @@ def _decode_binary(data: bytes, header: Header, records: int) -> pa.Table:
         raw = np.frombuffer(data, np.uint8)[positions[:, None] + np.arange(_byte_width(dtype))]
         return raw.ravel().view(order + dtype).astype(dtype)
 
-    return _gather(vertex, np.array(_record_offsets(data, header, vertex, records)), read, _byte_width)
+    return _gather(vertex, _record_offsets(data, header, vertex, records), read, _byte_width)
 
 
-def _decode_text(lines: pa.Array, vertex: Element, has_plus: bool) -> pa.Table:
+def _decode_text(lines: pa.Array, element: Element, has_plus: bool) -> pa.Table:
     words_by_line = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lines))
     words = words_by_line.flatten()
     if has_plus:
@@ -163,7 +208,7 @@ def _decode_text(lines: pa.Array, vertex: Element, has_plus: bool) -> pa.Table:
     def read(positions: np.ndarray, dtype: str) -> np.ndarray:
         return words.take(positions).cast(pa.from_numpy_dtype(np.dtype(dtype))).to_numpy()
 
-    return _gather(vertex, words_by_line.offsets.to_numpy().astype(np.int64), read, lambda dtype: 1)
+    return _gather(element, words_by_line.offsets.to_numpy().astype(np.int64), read, lambda dtype: 1)
 
 
 def _gather(element: Element, offsets: np.ndarray, read: Callable, width: Callable[[str], int]) -> pa.Table:
@@ -172,7 +217,7 @@ def _gather(element: Element, offsets: np.ndarray, read: Callable, width: Callab
     for prop in element.properties:
         leading = prop.length_dtype or prop.dtype
         if (cursor + width(leading) > ends).any():
-            raise ValueError("a vertex has too few values")
+            raise ValueError(f"a record of {element.name} has too few values")
         values, cursor = read(cursor, leading), cursor + width(leading)
         if prop.length_dtype:
             lengths = values.astype(np.int64)
@@ -184,5 +229,5 @@ def _gather(element: Element, offsets: np.ndarray, read: Callable, width: Callab
             values, cursor = pa.ListArray.from_arrays(bounds, items), cursor + lengths * width(prop.dtype)
         columns[prop.name] = values
     if (cursor != ends).any():
-        raise ValueError("a vertex has too many values")
+        raise ValueError(f"a record of {element.name} has too many values")
     return pa.table(columns)

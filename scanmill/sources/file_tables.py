@@ -4,6 +4,8 @@ A Spark write has one schema and one destination, but here each of possibly mill
 write the parts under hidden names, and a second step reveals them once all parts of a file are known to be sound.
 """
 
+import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -20,7 +22,7 @@ from scanmill.sources.files import map_files, scan_files, spread
 PART_SCHEMA = "file_path string, part_no int, rows bigint, bytes bigint, error string"
 
 _OUTCOME_SCHEMA = (
-    "file_path string, output_path string, rows_written bigint, error string, "
+    "file_path string, output_path string, table_path string, rows_written bigint, error string, "
     "parts array<struct<location string, first_row bigint, bytes bigint>>"
 )
 
@@ -56,7 +58,11 @@ class FileTables:
         return {"file_path": file_path, "part_no": part_no, "rows": rows, "bytes": size}
 
     def commit(self, parts: DataFrame) -> DataFrame:
-        """Reveal the staged parts of every file without an error. Gives one row per file, and is safe to repeat."""
+        """Reveal the staged parts of every file without an error. Gives one row per file, and is safe to repeat.
+
+        A table lies at its ``output_path``, unless a file of another kind has taken that, as ``a.txt`` takes the one
+        of ``a_metadata.ply``. Its ``table_path`` is then a folder deeper, below the name of the file itself.
+        """
         described = F.struct("part_no", "rows", "bytes")
         by_file = parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_path")
         files = by_file.groupBy("file_path").agg(
@@ -66,13 +72,17 @@ class FileTables:
         return map_files(files, self._commit_file, _OUTCOME_SCHEMA)
 
     def _commit_file(self, file: dict) -> Iterator[dict]:
-        file_path, folder = file["file_path"], self._folder(file["file_path"])
-        present = {f"{folder}/{name}" for name in storage.names(folder)}
+        file_path = file["file_path"]
+        table_path = output_path = self._output_path(file_path)
+        present = self._listing(output_path)
+        if any(_kind_of_part(location) not in (None, self.kind.name) for location in present):
+            table_path = f"{file_path}/{posixpath.basename(output_path)}"
+            present |= self._listing(table_path)
         parts, rows = [], 0
         for part in file["parts"]:
             staged = self._staged(file_path, part["part_no"])
             if file["error"] is None:
-                location = f"{folder}/{self.kind.name}-{part['part_no']:08d}.parquet"
+                location = f"{self.root}/{table_path}/{self.kind.name}-{part['part_no']:08d}.parquet"
                 if staged in present:
                     storage.move(staged, location)
                 parts.append({"location": location, "first_row": rows, "bytes": part["bytes"]})
@@ -81,18 +91,23 @@ class FileTables:
                 filesystem, path = storage.locate(staged)
                 filesystem.delete_file(path)
         for location in present - {part["location"] for part in parts}:
-            if location.startswith(f"{folder}/{self.kind.name}-"):
+            if _kind_of_part(location) == self.kind.name:
                 _supersede(location)
-        yield file | {"output_path": self._output_path(file_path), "rows_written": rows, "parts": parts}
+        yield file | {"output_path": output_path, "table_path": table_path, "rows_written": rows, "parts": parts}
+
+    def _listing(self, table_path: str) -> set[str]:
+        return {f"{self.root}/{table_path}/{name}" for name in storage.names(f"{self.root}/{table_path}")}
 
     def _output_path(self, file_path: str) -> str:
         return file_path.removesuffix(self.kind.ending) + self.kind.table_ending
 
-    def _folder(self, file_path: str) -> str:
-        return f"{self.root}/{self._output_path(file_path)}"
-
     def _staged(self, file_path: str, part_no: int) -> str:
-        return f"{self._folder(file_path)}/.staged-{self.run}-{part_no}"
+        return f"{self.root}/{self._output_path(file_path)}/.staged-{self.run}-{part_no}"
+
+
+def _kind_of_part(location: str) -> str | None:
+    named = re.fullmatch(r"([a-z]+)-[0-9]{8}\.parquet", posixpath.basename(location))
+    return named and named[1]
 
 
 def _supersede(location: str) -> None:

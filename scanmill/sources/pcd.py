@@ -38,8 +38,13 @@ _FIELD_TYPES = {"I1", "I2", "I4", "I8", "U1", "U2", "U4", "U8", "F4", "F8"}
 _PIECE_SCHEMA = "frame_id bigint, first_id bigint, points bigint, location string"
 
 
+def frame_path(frame_id: int) -> str:
+    """Such as ``012/345/12345678.pcd``. Up to a billion frames, no folder has more than a thousand entries."""
+    return f"{frame_id // 10**6 % 1000:03d}/{frame_id // 1000 % 1000:03d}/{frame_id}.pcd"
+
+
 def write_frames(points: DataFrame, folder: str, max_rows: int = MAX_GROUP_ROWS) -> None:
-    """Write each frame's rows, in ``point_id`` order, to ``<frame_id>.pcd``, replacing an earlier file.
+    """Write each frame's rows, in ``point_id`` order, to its :func:`frame_path`, replacing an earlier file.
 
     The point fields must not be null. Rows without a frame are not stored. A frame with more than ``max_rows`` is
     sorted and encoded by many tasks, and only the finished bytes are streamed into its one file.
@@ -94,7 +99,7 @@ def _encode(points: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _write_file(root: str, frame_id: int, points: int, body: Iterable[bytes]) -> None:
-    with storage.replacing(f"{root}/{frame_id}.pcd") as sink:
+    with storage.replacing(f"{root}/{frame_path(frame_id)}") as sink:
         sink.write(_HEADER.format(points=points).encode())
         for chunk in body:
             sink.write(chunk)

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
+# One client for each remote store, made on first use.
+_CLIENTS: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -34,7 +36,10 @@ def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
     authority, _, path = rest.partition("/")
-    filesystem, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if store not in _CLIENTS:
+        _CLIENTS[store] = arrow_fs.FileSystem.from_uri(store)
+    filesystem, root = _CLIENTS[store]
     return filesystem, f"{root.rstrip('/')}/{path}"
 
 

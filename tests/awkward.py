@@ -169,7 +169,9 @@ def upload_files() -> dict[str, bytes]:
         "nameless.ply": text[4:],
         "empty.ply": b"",
         "both_metadata.ply": text,
-        "metadata/kept.ply": text,
+        "metadata/kept.ply": ply_bytes("ascii", {"vertex": (declarations, [(77, *row[1:]) for row in rows[:9]])}),
+        "wordy_faces.ply": files["ascii/mesh.ply"][:-2] + b"seven\n",
+        "short_faces.ply": files["ascii/mesh.ply"][:-3],
         "folder.ply/inner.ply": text,
         "flat.ply": ply_bytes("ascii", {"vertex": (["float x", "float y", "int classification"], [(1, 2, 3)])}),
         "bare.ply": ply_bytes(

@@ -1,5 +1,6 @@
 import math
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,9 +8,10 @@ import pytest
 
 from scanmill.plans import convert
 from scanmill.plans.remap import remap_clouds
+from scanmill.sources import cloud_layout
 from scanmill.sources.file_tables import FileTables
 from scanmill.sources.files import RANGE_BYTES, list_files
-from scanmill.sources.ply import catalog_clouds, stage_clouds
+from scanmill.sources.ply import catalog_clouds, parse_header, stage_clouds
 from scanmill.workspace import materialize
 from tests import expected_uploads
 from tests.awkward import ply_bytes, upload_files, write_files
@@ -83,6 +85,29 @@ def test_bytes_written_by_hand(spark, tmp_path):
     assert [(row.x, row.red, row.y) for row in rows] == [(1.5, 255, None), (-math.inf, 10, None)]
 
 
+def test_files_with_one_output_path_never_share_a_table(spark, tmp_path, caplog):
+    for values in ([1, 2], [3]):
+        uploads = write_files(tmp_path / "in", {"a_metadata.ply": cloud(*values), "a.txt": b"Road 1"})
+        convert.convert_folder(spark, uploads, str(tmp_path / "out"))
+        assert stored_x(spark, tmp_path / "out/a_metadata.parquet") == values
+        assert spark.read.parquet(str(tmp_path / "out/a.txt/a_metadata.parquet")).collect() == [(1, "Road")]
+    assert "a.txt/a_metadata.parquet" in caplog.text
+
+
+@pytest.mark.parametrize("quads, walks", [((), 0), ((3000,), 1)])
+def test_faces_are_walked_only_where_their_shape_changes(quads, walks):
+    faces = (["list uchar int corners"], [([1, 2, 3, 4] if n in quads else [1, 2, 3],) for n in range(20_000)])
+    source = pa.BufferReader(ply_bytes("binary_big_endian", {"face": faces, "vertex": (["double x"], [(7,)])}))
+    with mock.patch.object(cloud_layout, "_walk_records", wraps=cloud_layout._walk_records) as walk:
+        spans = list(cloud_layout.cut(source, parse_header(source), 0, source.size()))
+    assert (spans, walk.call_count) == ([(source.size() - 8, source.size(), 1)], walks)
+
+
+def test_a_header_may_be_of_any_length():
+    data = ply_bytes("ascii", {"vertex": (["int x"], [])}, note="\ncomment ".join(["x" * 100_000] * 400))
+    assert parse_header(pa.BufferReader(data)).body_start == len(data)
+
+
 def test_tasks_that_run_again_change_nothing(spark, tmp_path):
     files = list_files(spark, write_files(tmp_path / "in", {"a.ply": cloud(*range(100))}))
     tables = FileTables(f"file://{tmp_path}/out", convert.CLOUD)
