@@ -12,6 +12,7 @@ import numpy as np
 _BOX_POINTS = 96
 _LINK_CANDIDATES = 384
 _BOXES_PER_MERGE = 32
+_TURNS_AT_ONCE = 2048
 
 
 class Boxes:
@@ -122,17 +123,38 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
             labels = shortened
 
 
-def pick_spaced(xyz: np.ndarray, spacing: float) -> np.ndarray:
-    """Mark points so that no two marked ones are closer than ``spacing`` and no further one could be marked."""
-    boxes, reach, picked = Boxes(xyz), _reach(math.nextafter(spacing, 0)), np.zeros(xyz.shape[1], bool)
-    for box, group in boxes:
+def cover_in_turn(xyz: np.ndarray, players: int, spacing: float) -> np.ndarray:
+    """For each point, the first picked one closer than ``spacing``, or -1.
+
+    The first ``players`` points take turns, and each is picked unless an earlier pick covers it.
+    """
+    count, reach = xyz.shape[1], _reach(math.nextafter(spacing, 0))
+    covers, waiting = np.full(count, count), np.arange(count)
+    while len(playing := waiting[waiting < players][:_TURNS_AT_ONCE]):
+        picked = playing[_pick_in_turn(xyz.take(playing, axis=1), reach)]
+        for covered, cover in _pairs_within(xyz.take(waiting, axis=1), xyz.take(picked, axis=1), reach):
+            np.minimum.at(covers, waiting[covered], picked[cover])
+        waiting = waiting[covers[waiting] == count]
+    return np.where(covers < count, covers, -1)
+
+
+def _pick_in_turn(xyz: np.ndarray, reach: float) -> np.ndarray:
+    """All points with no undecided one before them in reach are picked at once, which equals going one by one."""
+    later, earlier = np.hstack([np.array(pairs)[:, pairs[0] > pairs[1]] for pairs in _pairs_within(xyz, xyz, reach)])
+    covered = np.zeros(xyz.shape[1], bool)
+    while len(later):
+        covered[later[np.isin(earlier, later, invert=True, kind="table")]] = True
+        undecided = ~(covered[later] | covered[earlier])
+        later, earlier = later[undecided], earlier[undecided]
+    return ~covered
+
+
+def _pairs_within(queries: np.ndarray, targets: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    boxes = Boxes(targets)
+    for box, group in boxes if queries is targets else Boxes(queries):
         near = boxes.near(group, reach)
-        blocked = (boxes.distances(group, near[picked[near]]) <= reach).any(axis=1)
-        for place, too_close in enumerate(boxes.distances(group, box) <= reach):
-            if not blocked[place]:
-                picked[box[place]] = True
-                blocked |= too_close
-    return picked
+        rows, columns = np.nonzero(boxes.distances(group, near) <= reach)
+        yield box[rows], near[columns]
 
 
 def _reach(radius: float) -> float:

@@ -13,18 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scanmill.functions.numeric import AXES
-from scanmill.operators.skew import Groups, attach, map_groups, tasks_for_rows
+from scanmill.operators.lanes import ROUNDING_MARGIN, Lanes
+from scanmill.operators.skew import Groups, map_groups, tasks_for_rows
 from scanmill.sources.files import arrow_schema
-from scanmill.workspace import materialize, materialize_table
+from scanmill.workspace import materialize
 
 MAX_BLOCK_POINTS = 100_000
 
-_ROUNDING_MARGIN = 1.000001
-_LANE_PAIR = "xxhash64(block, query_lane, target_lane) AS block"
-
 
 class Points(NamedTuple):
     """Points within a task."""
@@ -80,32 +77,26 @@ class BlockSearch:
             points = materialize(blocks.crowded.drop("group_rows"))
         return reduce(DataFrame.union, results), points
 
-    def in_lanes(self, points: DataFrame) -> DataFrame:
-        """Search blocks of any size. The results are partial: a query has one for each lane of targets.
+    def in_lanes(self, points: DataFrame, settle: Callable[[Lanes, DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Search blocks of any size. The results are partial: a query has one for each lane of targets in reach.
 
-        Queries and targets are each dealt into as many lanes as they need, and each pair of lanes is searched on its
-        own. The cost is linear as long as one side is small, which callers arrange before they come here.
+        If given, ``settle`` makes the results for the pairs of lanes that lie wholly within reach of each other.
         """
-        counts = (
-            F.expr(f"ceil(count_if(is_{role}) / {self.max_points}) AS {role}_lanes") for role in ("query", "target")
-        )
-        lanes = materialize_table(points.groupBy("block").agg(*counts).where("query_lanes > 0 AND target_lanes > 0"))
-        pairs = lanes.selectExpr("zeroifnull(sum(query_lanes * target_lanes))").first()[0]
-
-        def dealt(role: str, other: str) -> DataFrame:
-            return (
-                attach(points.where(f"is_{role}"), lanes, ["block"])
-                .selectExpr("*", f"pmod(xxhash64(id), {role}_lanes) AS {role}_lane")
-                .selectExpr("*", f"explode(sequence(0, {other}_lanes - 1)) AS {other}_lane")
-                .selectExpr(_LANE_PAIR, "id", *AXES, f"true AS is_{role}", f"false AS is_{other}")
+        lanes = Lanes(points, self.radius, self.max_points)
+        measured = lanes.pairs.where("NOT enclosed") if settle else lanes.pairs
+        rows = measured.selectExpr("zeroifnull(sum(query_size + target_size))").first()[0]
+        queries, targets = (
+            lanes.with_members(measured, role).selectExpr(
+                "xxhash64(query_lane, target_lane) AS block", "id", *AXES, f"true AS is_{role}", f"false AS is_{other}"
             )
-
-        both = dealt("query", "target").unionByName(dealt("target", "query"))
-        return self._run(both, tasks_for_rows(points.sparkSession, 2 * pairs * self.max_points))
+            for role, other in (("query", "target"), ("target", "query"))
+        )
+        results = self._run(queries.unionByName(targets), tasks_for_rows(points.sparkSession, rows))
+        return results.union(settle(lanes, lanes.pairs.where("enclosed"))) if settle else results
 
     def _cut(self, points: DataFrame, side: float) -> DataFrame:
         """Subdivide the blocks. A query stays in its own cube; a target is copied to every cube within the radius."""
-        reach = f"if(is_target, {self.radius * _ROUNDING_MARGIN}D, 0)"
+        reach = f"if(is_target, {self.radius * ROUNDING_MARGIN}D, 0)"
         for axis in AXES:
             first, last = cube_index(f"{axis} - {reach}", side), cube_index(f"{axis} + {reach}", side)
             points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")

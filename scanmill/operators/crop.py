@@ -76,6 +76,9 @@ def _with_cells(regions: DataFrame, axis: str, first: str, last: str, rules: Poi
     start = F.greatest(F.expr(first) - _ROUNDING_MARGIN, F.lit(low))
     end = F.least(F.expr(last) + _ROUNDING_MARGIN, F.lit(high))
     cells = F.when(start <= end, F.sequence(F.floor(start / cell_size), F.floor(end / cell_size)))
+    if strips := [name for name in _CELL if name in regions.columns]:
+        # The strips of one huge region are shared among tasks before each is cut into its cells.
+        regions = regions.repartition(regions.sparkSession.sparkContext.defaultParallelism, "region_id", *strips)
     return regions.where(f"{first} IS NOT NULL").withColumn(f"cell_{axis}", F.explode(cells))
 
 

@@ -5,6 +5,7 @@ dense for any task, so each search has its own exact shortcut that settles the i
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.functions.grid import VOXEL, voxel_indices
-from scanmill.functions.numeric import AXES, length
+from scanmill.functions.numeric import AXES
 from scanmill.operators import block_math
 from scanmill.operators.block_search import MAX_BLOCK_POINTS, BlockSearch, Points, in_roles
 from scanmill.operators.components import connected_components
+from scanmill.operators.lanes import Lanes
 from scanmill.operators.skew import attach
 from scanmill.operators.validation import distinct_points
 from scanmill.workspace import materialize, materialize_table
@@ -53,24 +55,13 @@ def count_neighbours(positions: DataFrame, radius: float, max_points: int = MAX_
     search = BlockSearch(count, "id bigint, found bigint", radius, max_points)
     counted, crowded = search.in_cubes(in_roles(positions))
     if crowded is not None:
-        counted = counted.union(_count_in_clumps(search, crowded))
+        counted = counted.union(search.in_lanes(crowded, _count_enclosed).groupBy("id").agg(F.sum("found")))
     return counted.selectExpr("id", "found - 1 AS neighbours")
 
 
-def _count_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
-    """Positions within half the radius of a block's middle all reach each other, so they are counted wholesale."""
-    medians = (F.percentile_approx(axis, 0.5, 100).alias(f"middle_{axis}") for axis in AXES)
-    middles = materialize_table(crowded.groupBy("block").agg(*medians))
-    is_inner = length(*(F.expr(f"{axis} - middle_{axis}") for axis in AXES)) < 0.4999 * search.radius
-    points = attach(crowded, middles, ["block"]).select(*crowded.columns, is_inner.alias("is_inner"))
-
-    inner = points.where("is_inner")
-    wholesale = attach(inner.where("is_query"), inner.groupBy("block").count(), ["block"]).select("id", "count")
-    outer_to_all = points.withColumn("is_query", F.expr("is_query AND NOT is_inner"))
-    inner_to_outer = points.withColumns(
-        {"block": F.xxhash64("block"), "is_query": F.expr("is_query AND is_inner"), "is_target": F.expr("NOT is_inner")}
-    )
-    return search.in_lanes(outer_to_all.union(inner_to_outer)).union(wholesale).groupBy("id").agg(F.sum("found"))
+def _count_enclosed(lanes: Lanes, pairs: DataFrame) -> DataFrame:
+    found = pairs.groupBy("query_lane").agg(F.sum("target_size").alias("found"))
+    return lanes.with_members(found, "query").select("id", "found")
 
 
 def nearest_distances(positions: DataFrame, count: int, radius: float, max_points: int = MAX_BLOCK_POINTS) -> DataFrame:
@@ -166,4 +157,13 @@ def _link_in_clumps(search: BlockSearch, crowded: DataFrame) -> DataFrame:
     known = voxels.select(*keys, "first.*", "positions").groupBy("block").applyInArrow(largest_piece, schema)
     points = attach(placed, materialize_table(known), keys, "left")
     bulk = points.select("id", "piece").dropna()
-    return bulk.union(search.in_lanes(points.withColumn("is_query", F.isnull("piece"))))
+    return bulk.union(search.in_lanes(points.withColumn("is_query", F.isnull("piece")), _link_enclosed))
+
+
+def _link_enclosed(lanes: Lanes, pairs: DataFrame) -> DataFrame:
+    """Both lanes are one piece: each point goes with its lane's lowest, and those two with the lower of them."""
+    pieces = [pairs.selectExpr("explode(array(query_id, target_id)) AS id", "least(query_id, target_id) AS piece")]
+    for role in ("query", "target"):
+        whole = pairs.selectExpr(f"{role}_lane", f"{role}_id AS piece").distinct()
+        pieces.append(lanes.with_members(whole, role).select("id", "piece"))
+    return reduce(DataFrame.union, pieces)

@@ -1,12 +1,16 @@
 """Thinning a whole map to a minimum spacing, without holes and without seams.
 
-A task gets one cube and picks only among points at least one spacing inside its faces. Such picks cannot clash with
-another cube's, and every point they cover is in the same cube, so tasks exchange nothing. What is left along the
+Within a cube, the positions at least one spacing inside its faces take turns in a pseudo-random order. One is kept if
+no kept one covers it yet, and every other position goes to the first kept one that covers it. Such picks cannot clash
+with another cube's, and every point they cover is in the same cube, so tasks exchange nothing. What is left along the
 faces is swept again on a shifted grid. An axis can put a point near a face in only one of four shifts, so after four
-sweeps every point has been inside a cube. Crowded cubes are thinned beforehand; a shifted cube overlaps at most eight
-unshifted ones, so it is bounded too.
+sweeps every point has been inside a cube.
+
+Earlier turns never depend on later ones. So a cube too crowded for one task plays its first turns alone, lets many
+tasks serve what those cover, and goes on with the rest, to exactly the same result.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -14,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.functions.grid import voxel_indices
 from scanmill.functions.numeric import AXES
 from scanmill.operators import block_math
 from scanmill.operators.block_search import MAX_BLOCK_POINTS, Points, cube_index
-from scanmill.operators.neighbours import Positions, nearest_target
-from scanmill.operators.skew import Groups, map_groups
-from scanmill.workspace import materialize, materialize_table
+from scanmill.operators.neighbours import Positions
+from scanmill.operators.skew import Groups, attach, map_groups
+from scanmill.workspace import materialize_table
 
 _CUBE_SIDE_IN_SPACINGS = 64
 _SWEEPS = 4
@@ -30,58 +33,62 @@ _SCHEMA = "id bigint, x double, y double, z double, keeper bigint"
 def thin_to_spacing(points: DataFrame, spacing: float = 0.1, max_points: int = MAX_BLOCK_POINTS) -> DataFrame:
     """Mark points as ``kept`` so that no two of them are closer than ``spacing``.
 
-    Every other point is closer than ``spacing`` to the kept point that its ``kept_point_id`` names.
+    Every other point is closer than ``spacing`` to the kept point that its ``kept_point_id`` names. ``max_points``
+    bounds what a task holds and has no say in the result.
     """
     positions = Positions(points)
     waiting, settled = positions.rows, []
-    while (cubes := Groups(_in_cubes(waiting, spacing, 0), ["cube"], max_points)).crowded is not None:
-        served = _thin_crowd(waiting, cubes, spacing, max_points)
-        settled.append(served.where(F.col("keeper").isNotNull()))
-        waiting = served.where(F.col("keeper").isNull()).drop("keeper")
-    keepers = positions.to_points(reduce(DataFrame.unionByName, [*settled, _sweep(waiting, spacing, cubes.tasks)]))
-    return keepers.select(
-        "point_id", *AXES, (F.col("keeper") == F.col("point_id")).alias("kept"), F.col("keeper").alias("kept_point_id")
-    )
-
-
-def _thin_crowd(waiting: DataFrame, cubes: Groups, spacing: float, max_points: int) -> DataFrame:
-    """Pick among one position per voxel of the crowded cubes, which bounds a cube's rows, and serve all they cover."""
-    seeds = (
-        cubes.crowded.groupBy(*voxel_indices(spacing))
-        .agg(F.min(F.struct("id", *AXES)).alias("seed"))
-        .select("seed.*")
-    )
-    kept = _sweep(seeds, spacing, cubes.tasks).where(F.col("keeper") == F.col("id"))
-    covered = nearest_target(waiting, kept, spacing, max_points).where(F.col("distance") < spacing)
-    return materialize_table(waiting.join(covered.select("id", F.col("target").alias("keeper")), "id", "left"))
-
-
-def _sweep(positions: DataFrame, spacing: float, tasks: int) -> DataFrame:
-    settled, pick = [], partial(_pick_in_cubes, spacing=spacing)
     for sweep in range(_SWEEPS):
-        swept = materialize(map_groups(_in_cubes(positions, spacing, sweep), ["cube"], pick, _SCHEMA, tasks))
+        swept = materialize_table(reduce(DataFrame.union, _sweep(waiting, spacing, sweep, max_points)))
         settled.append(swept.where("keeper IS NOT NULL"))
-        positions, tasks = swept.where("keeper IS NULL"), tasks // 4 + 1
-    return reduce(DataFrame.union, settled)
+        waiting = swept.where("keeper IS NULL")
+    return positions.to_points(reduce(DataFrame.union, settled)).select(
+        "point_id", *AXES, (F.col("keeper") == F.col("point_id")).alias("kept"), F.col("keeper").alias("kept_point_id")
+    )
 
 
-def _pick_in_cubes(cubes: pa.Table, starts: np.ndarray, spacing: float) -> pa.Table:
-    points, is_inner = Points.of(cubes), cubes["is_inner"].to_numpy()
+def _sweep(positions: DataFrame, spacing: float, sweep: int, max_points: int) -> Iterator[DataFrame]:
+    """The positions, in several parts, each with its ``keeper``, or null if it has to wait for another sweep."""
+    while True:
+        cubes = Groups(_in_cubes(positions, spacing, sweep), ["cube"], max_points)
+        play = partial(map_groups, order=["cube"], handle=partial(_play, spacing), schema=_SCHEMA, tasks=cubes.tasks)
+        yield play(cubes.ordinary)
+        if cubes.crowded is None:
+            return
+        lanes = F.ceil(F.count("*") / max_points).alias("lanes")
+        plans = materialize_table(cubes.crowded.groupBy("cube").agg(F.min("turn").alias("first_turn"), lanes))
+        crowd = attach(cubes.crowded.drop("group_rows"), plans, ["cube"])
+        yield crowd.where("first_turn IS NULL").selectExpr("id", *AXES, "bigint(NULL) AS keeper")
+
+        kept = play(crowd.where("turn <= first_turn + (1 - first_turn) / lanes")).where("keeper = id")
+        servers = attach(_in_cubes(kept, spacing, sweep), plans, ["cube"])
+        everywhere = servers.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane", "false AS is_reported")
+        spread = crowd.where("first_turn IS NOT NULL").withColumn("turn", F.lit(None).cast("double"))
+        spread = spread.selectExpr("*", "pmod(xxhash64(id), lanes) AS lane", "true AS is_reported")
+        served = materialize_table(play(spread.unionByName(everywhere).withColumn("cube", F.xxhash64("cube", "lane"))))
+        yield served.where("keeper IS NOT NULL")
+        positions = served.where("keeper IS NULL")
+
+
+def _play(spacing: float, cubes: pa.Table, starts: np.ndarray) -> pa.Table:
+    """Play all turns of each cube. Positions without a turn can only be covered."""
+    points, turns = Points.of(cubes), cubes["turn"].fill_null(np.inf).to_numpy()
     keepers, is_left = np.zeros(len(cubes), np.int64), np.ones(len(cubes), bool)
     for rows in np.split(np.arange(len(cubes)), starts[1:]):
-        inner = points.by_id(rows[is_inner[rows]])
-        if len(inner.ids):
-            kept = inner.by_id(np.flatnonzero(block_math.pick_spaced(inner.xyz, spacing)))
-            distances, closest = block_math.nearest(points.xyz.take(rows, axis=1), kept.xyz, 1, spacing)
-            keepers[rows], is_left[rows] = kept.ids[closest], distances[:, 0] >= spacing
-    return cubes.select(["id", *AXES]).append_column("keeper", pa.array(keepers, mask=is_left))
+        rows = rows[np.lexsort((points.ids[rows], turns[rows]))]
+        covers = block_math.cover_in_turn(points.xyz.take(rows, axis=1), np.isfinite(turns[rows]).sum(), spacing)
+        keepers[rows], is_left[rows] = points.ids[rows[covers]], covers < 0
+    result = cubes.select(["id", *AXES]).append_column("keeper", pa.array(keepers, mask=is_left))
+    return result.filter(cubes["is_reported"]) if "is_reported" in cubes.column_names else result
 
 
 def _in_cubes(positions: DataFrame, spacing: float, sweep: int) -> DataFrame:
+    """Add each position's ``cube`` and, if it is clear of the faces, its ``turn`` between -1 and 1."""
     side, margin = _CUBE_SIDE_IN_SPACINGS * spacing, 1.001 * spacing
     shifted = [f"{axis} + {side * sweep / _SWEEPS}D" for axis in AXES]
     cube = ", ".join(cube_index(value, side) for value in shifted)
     clear_of_faces = (
         f"{cube_index(f'{at} - {margin}D', side)} = {cube_index(f'{at} + {margin}D', side)}" for at in shifted
     )
-    return positions.selectExpr("id", *AXES, f"xxhash64({cube}) AS cube", f"{' AND '.join(clear_of_faces)} AS is_inner")
+    turn = f"if({' AND '.join(clear_of_faces)}, xxhash64(id) / {2.0**63}D, NULL) AS turn"
+    return positions.selectExpr("id", *AXES, f"xxhash64({cube}) AS cube", turn)

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from scanmill.operators.block_search import MAX_BLOCK_POINTS
+from scanmill.operators.block_search import MAX_BLOCK_POINTS, in_roles
 from scanmill.operators.components import connected_components
+from scanmill.operators.lanes import Lanes
 from scanmill.operators.noise import radius_outliers, statistical_outliers
 from scanmill.operators.segmentation import cluster_by_density, find_objects
 from scanmill.operators.spacing import thin_to_spacing
@@ -86,11 +87,20 @@ def test_objects(spark, cloud, max_points):
     assert_same_rows(find_objects(points_of(spark, cloud), max_points=max_points), brute_force.objects(cloud))
 
 
-@task_sizes
-def test_spacing_holds_everywhere_whatever_the_row_order(spark, cloud, max_points):
-    rows = rows_of(thin_to_spacing(points_of(spark, cloud), max_points=max_points))
+def test_spacing_holds_everywhere_whatever_the_row_order_and_the_task_size(spark, cloud):
+    rows = rows_of(thin_to_spacing(points_of(spark, cloud)))
     assert_spaced(rows, brute_force.once(cloud))
-    assert_same_rows(thin_to_spacing(points_of(spark, cloud[::-1]).repartition(5), max_points=max_points), rows)
+    assert_same_rows(thin_to_spacing(points_of(spark, cloud[::-1]).repartition(5), max_points=150), rows)
+
+
+def test_lanes_wholly_in_or_out_of_reach_are_never_measured(spark):
+    rng = np.random.default_rng(4)
+    clumps = np.concatenate([rng.normal([at, 1.1, 1.1], 0.002, (1013, 3)) for at in (0.1, 0.4, 1.1, 1.4)])
+    points = points_of(spark, at_positions(clumps))
+    pairs = Lanes(in_roles(points.withColumnRenamed("point_id", "id")), 0.5, 100).pairs
+    work = dict(pairs.selectExpr("enclosed", "query_size * target_size AS work").groupBy("enclosed").sum().collect())
+    assert work.get(False, 0) < 0.15 * len(clumps) ** 2 and work[True] > 0.4 * len(clumps) ** 2
+    assert {row.neighbours for row in radius_outliers(points, max_points=100).collect()} == {2025}
 
 
 def test_density_clusters_of_a_dataset(spark, data_dir):
