@@ -1,11 +1,13 @@
 """Aligning recordings that cover the same street.
 
-Positioning errors turn and shift each recording a little, which smears surfaces when recordings are merged. The
-points are reduced, in one pass, to a *patch* per recording and flat voxel. Then two steps alternate, both of them
-aggregations over patches: each voxel agrees on where its surface lies, and each recording finds the yaw and shift
-that bring its patches closest to those surfaces. Recordings are never compared in pairs.
+Positioning errors turn and shift each recording a little, which smears surfaces when recordings are merged. To
+*match* them, the points are reduced, in one pass, to a *patch* per recording and flat voxel. Then two steps alternate
+until nothing moves, both of them aggregations over patches: each voxel agrees on where its surface lies, and each
+recording finds the yaw and shift that bring its patches closest to those surfaces. Recordings are never compared in
+pairs. Large voxels come first, to catch large errors; the corrected points are then matched again in smaller ones.
 """
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -13,53 +15,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.functions.grid import VOXEL, voxel_indices
-from scanmill.functions.numeric import AXES, total
+from scanmill.functions.numeric import AXES, holds, total
 from scanmill.operators.geometry import COVARIANCES, NORMAL, covariances, principal_shape
 from scanmill.operators.skew import attach
 from scanmill.workspace import materialize_table
 
 CORRECTION = ("yaw", "shift_x", "shift_y", "shift_z")
 
+_FILE = ["source_file"]
 # How far a patch moves along its normal for one unit of each part of the correction.
 _GRADIENT = ("leverage", *NORMAL)
+_MOVED = " + ".join(f"{slope} * {amount}" for slope, amount in zip(_GRADIENT, CORRECTION))
+_SOLUTION = f"{' double, '.join(CORRECTION)} double, travel double, last_step double, open_directions bigint"
 # A voxel is flat if it has this many positions beyond one per recording, and its variances have at most this ratio.
 _MIN_SPARE_POSITIONS = 5
 _MAX_THICKNESS = 0.02
-# A patch weighs as many positions as it has, up to this many, and half as much at this distance from the surface.
+# A patch weighs as many positions as it has, up to this many.
 _FULL_WEIGHT_POSITIONS = 5
-_OUTLIER_DISTANCE = 0.05
+# In voxel sizes: a patch this far from its surface weighs half, and a recording that moves so far is matched again.
+_FAR = 0.1
+# In voxel sizes: a recording has settled when a step moves its patches less than this, as a root mean square.
+_TOLERANCE, _COARSE_TOLERANCE = 0.002, 0.01
 # Keeps a recording in place along directions that its surfaces leave open, such as down a bare street.
 _RESTRAINT = 1.0
 
 _RMS = "sqrt(sum(weight * residual * residual) / sum(weight))"
 
 
-def estimate_corrections(points: DataFrame, size: float = 0.5, steps: int = 4) -> DataFrame:
-    """One row per recording with the correction that :func:`apply_corrections` takes.
+def estimate_corrections(points: DataFrame, sizes: Sequence[float] = (2.0, 0.5), max_steps: int = 25) -> DataFrame:
+    """One row per recording with the correction that :func:`apply_corrections` takes, and how far to trust it.
 
-    ``yaw`` is in radians about (``centre_x``, ``centre_y``). ``shared_voxels`` counts the flat voxels that the
-    recording shares with others; without any it stays where it is. ``rms_before`` and ``rms_after`` tell how far its
-    patches lie from the agreed surfaces. Errors must be well below the voxel ``size`` to be found.
+    ``yaw`` is in radians about (``centre_x``, ``centre_y``). Errors up to about half the first of the voxel ``sizes``
+    are found. ``shared_voxels`` counts the flat voxels of the last size that the recording shares with others, and
+    ``matched_share`` is the share of its positions that lie on their surfaces. ``rms_before`` and ``rms_after`` tell
+    how far those patches are from the agreed surfaces without and with the corrections.
+
+    ``open_directions`` counts the directions of shift that no shared surface pins down, be it that the street has
+    none or that the error is too large for them to meet. A recording has ``converged`` only if there is no such
+    direction and it settled within ``max_steps`` at the last size. One that shares nothing stays where it is.
     """
-    patches = materialize_table(
-        points.select("source_file", *AXES)
-        .distinct()
-        .groupBy("source_file", *voxel_indices(size))
-        .agg(F.count("*").alias("positions"), *(F.avg(axis).alias(axis) for axis in AXES), *covariances())
-    )
-    centres = patches.groupBy("source_file").agg(F.avg("x").alias("centre_x"), F.avg("y").alias("centre_y"))
-    shared = materialize_table(_on_shared_surfaces(patches, centres))
-
-    corrections = None
-    for _ in range(steps):
-        corrections = materialize_table(_improve(_measure(shared, corrections)))
-    outcome = (
-        _measure(shared, corrections)
-        .groupBy("source_file", *CORRECTION, "rms_before")
-        .agg(F.expr(f"{_RMS} AS rms_after"), F.count("*").alias("shared_voxels"))
-    )
-    return centres.join(outcome, "source_file", "left").fillna(0, [*CORRECTION, "shared_voxels"])
+    positions = materialize_table(points.select("source_file", *AXES).distinct())
+    middle = (((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in "xy")
+    recordings = materialize_table(positions.groupBy(_FILE).agg(*middle, F.count("*").alias("all_positions")))
+    solved = recordings.select(_FILE).withColumns(dict.fromkeys([*CORRECTION, "travel"], F.lit(0.0)))
+
+    for size in sizes:
+        # Larger voxels measure less exactly, so what these can find alone is left to them.
+        solved = solved.where(F.col("travel") > _FAR * size)
+        is_coarse, steps, travelled = size != sizes[-1], 0, size
+        while travelled > _FAR * size and steps < max_steps:
+            current = recordings.join(solved.select(*_FILE, *CORRECTION), _FILE, "left").fillna(0, CORRECTION)
+            patches = materialize_table(_match(positions, current, size, staggered=is_coarse))
+            travelled, step = 0.0, size
+            while step > (_COARSE_TOLERANCE if is_coarse else _TOLERANCE) * size and steps < max_steps:
+                solved = materialize_table(_improve(_measure(patches, solved), size))
+                step = solved.agg(F.zeroifnull(F.max("last_step"))).first()[0]
+                steps, travelled = steps + 1, travelled + step
+    return _report(recordings, patches, solved, sizes[-1])
 
 
 def apply_corrections(points: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -70,63 +82,109 @@ def apply_corrections(points: DataFrame, corrections: DataFrame) -> DataFrame:
         "y": F.col("centre_y") + dx * F.sin("yaw") + dy * F.cos("yaw") + F.col("shift_y"),
         "z": F.col("z") + F.col("shift_z"),
     }
-    joined = attach(points, corrections, ["source_file"], "left")
+    joined = attach(points, corrections.select(*_FILE, "centre_x", "centre_y", *CORRECTION), _FILE, "left")
     return joined.withColumns({axis: F.coalesce(value, axis) for axis, value in moved.items()}).select(*points.columns)
 
 
-def _on_shared_surfaces(patches: DataFrame, centres: DataFrame) -> DataFrame:
-    """The patches of flat voxels seen by several recordings, each with its ``level`` along the voxel's normal."""
+def _match(positions: DataFrame, corrections: DataFrame, size: float, staggered: bool) -> DataFrame:
+    """The patches of flat voxels seen by several corrected recordings, with their uncorrected ``level`` on the normal.
+
+    A ``staggered`` second grid catches the surfaces that a face of the first one happens to separate.
+    """
+    grids = F.explode(F.lit([0.5, 0.0] if staggered else [0.5]))
+    voxel = F.xxhash64("grid", *(F.floor(F.col(axis) / size + F.col("grid")) for axis in AXES))
+    patches = materialize_table(
+        apply_corrections(positions, corrections)
+        .withColumn("grid", grids)
+        .groupBy("source_file", voxel.alias("voxel"))
+        .agg(F.count("*").alias("positions"), *(F.avg(axis).alias(axis) for axis in AXES), *covariances())
+    )
     # Spread is pooled within recordings, so the very offsets being sought do not tilt the normal.
     pooled = (F.expr(f"sum({name} * positions) / sum(positions) AS {name}") for name in COVARIANCES)
     shape = F.col("shape")
     surfaces = (
-        patches.groupBy(*VOXEL)
+        patches.groupBy("voxel")
         .agg(F.count("*").alias("recordings"), F.sum(F.col("positions") - 1).alias("spare"), *pooled)
         .where((F.col("recordings") > 1) & (F.col("spare") >= _MIN_SPARE_POSITIONS))
-        .select(*VOXEL, F.explode(F.array(principal_shape())).alias("shape"))
+        .select("voxel", F.explode(F.array(principal_shape())).alias("shape"))
         .where((shape.smallest < _MAX_THICKNESS * shape.middle) & (shape.middle > _MAX_THICKNESS * shape.largest))
     )
-    dx, dy = F.col("x") - F.col("centre_x"), F.col("y") - F.col("centre_y")
-    return attach(attach(patches, surfaces, VOXEL), centres, ["source_file"]).select(
-        "source_file",
-        *VOXEL,
-        *(shape[name].alias(name) for name in NORMAL),
-        (shape.normal_y * dx - shape.normal_x * dy).alias("leverage"),
-        total(shape[name] * F.col(axis) for name, axis in zip(NORMAL, AXES)).alias("level"),
-        F.least("positions", F.lit(_FULL_WEIGHT_POSITIONS)).alias("weight"),
+    dx, dy = F.expr("x - centre_x - shift_x"), F.expr("y - centre_y - shift_y")
+    normals = {name: shape[name] for name in NORMAL}
+    return (
+        attach(attach(patches, surfaces, ["voxel"]), corrections, _FILE)
+        .withColumns(normals | {"leverage": shape.normal_y * dx - shape.normal_x * dy})
+        .select(
+            "source_file",
+            "voxel",
+            "positions",
+            *_GRADIENT,
+            (total(F.col(name) * F.col(axis) for name, axis in zip(NORMAL, AXES)) - F.expr(_MOVED)).alias("level"),
+            F.least("positions", F.lit(_FULL_WEIGHT_POSITIONS)).alias("weight"),
+        )
     )
 
 
-def _measure(shared: DataFrame, corrections: DataFrame | None) -> DataFrame:
+def _measure(patches: DataFrame, solved: DataFrame) -> DataFrame:
     """Add how far the corrections have ``moved`` each patch, and its ``residual`` from the voxel's agreed level."""
-    if corrections is None:
-        placed = shared.withColumns({"moved": F.lit(0.0), "rms_before": F.lit(None).cast("double")})
-    else:
-        moved = " + ".join(f"{slope} * {amount}" for slope, amount in zip(_GRADIENT, CORRECTION))
-        placed = attach(shared, corrections, ["source_file"]).withColumn("moved", F.expr(moved))
-    agreed = placed.groupBy(*VOXEL).agg(F.expr("sum(weight * (level + moved)) / sum(weight) AS agreed"))
-    return attach(placed, agreed, VOXEL).withColumn("residual", F.expr("level + moved - agreed"))
+    placed = attach(patches, solved.select(*_FILE, *CORRECTION), _FILE, "left").fillna(0, CORRECTION)
+    placed = placed.withColumn("moved", F.expr(_MOVED))
+    agreed = placed.groupBy("voxel").agg(F.expr("sum(weight * (level + moved)) / sum(weight) AS agreed"))
+    return attach(placed, agreed, ["voxel"]).withColumn("residual", F.expr("level + moved - agreed"))
 
 
-def _improve(measured: DataFrame) -> DataFrame:
+def _improve(measured: DataFrame, size: float) -> DataFrame:
     """Solve each recording's least-squares problem. Far-off patches, such as a car that has moved, count less."""
     left_side = [f"{a} * {b}" for a, b in combinations_with_replacement(_GRADIENT, 2)]
     right_side = [f"{slope} * (moved - residual)" for slope in _GRADIENT]
     sums = ", ".join(f"sum(trust * {product})" for product in left_side + right_side)
     equations = (
-        measured.withColumn("trust", F.expr(f"weight / (1 + pow(residual / {_OUTLIER_DISTANCE}D, 2))"))
-        .groupBy("source_file")
-        .agg(F.expr(f"array({sums}) AS sums"), F.expr(f"coalesce(max(rms_before), {_RMS}) AS rms_before"))
+        measured.withColumn("trust", F.expr(f"weight / (1 + pow(residual / {_FAR * size}D, 2))"))
+        .groupBy(*_FILE, *CORRECTION)
+        .agg(F.expr(f"array({sums}, {', '.join(CORRECTION)}) AS terms"))
     )
-    solve = F.arrow_udf(_solve, ", ".join(f"{name} double" for name in CORRECTION))
-    return equations.withColumn("solution", solve("sums")).select("source_file", "solution.*", "rms_before")
+    return equations.select(*_FILE, F.inline(F.array(F.arrow_udf(_solve, _SOLUTION)("terms"))))
 
 
-def _solve(sums: pa.Array) -> pa.Array:
+def _solve(terms: pa.Array) -> pa.Array:
     size = len(CORRECTION)
     rows, columns = np.triu_indices(size)
-    values = sums.flatten().to_numpy().reshape(len(sums), len(rows) + size)
-    matrices = np.zeros((len(sums), size, size))
-    matrices[:, rows, columns] = matrices[:, columns, rows] = values[:, :-size]
-    solutions = np.linalg.solve(matrices + _RESTRAINT * np.eye(size), values[:, -size:, None])
-    return pa.StructArray.from_arrays(list(solutions[:, :, 0].T), CORRECTION)
+    values = terms.flatten().to_numpy().reshape(len(terms), len(rows) + 2 * size)
+    products, targets, previous = np.split(values, [len(rows), len(rows) + size], axis=1)
+    matrices = np.zeros((len(terms), size, size))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = products
+    solutions = np.linalg.solve(matrices + _RESTRAINT * np.eye(size), targets[:, :, None])[:, :, 0]
+
+    def mean_movement(amounts: np.ndarray) -> np.ndarray:
+        # Normals have unit length, so the trace for the shifts is the weight of all patches.
+        squares = np.abs(np.einsum("ni,nij,nj->n", amounts, matrices, amounts))
+        return np.sqrt(squares / np.einsum("nii->n", matrices[:, 1:, 1:]))
+
+    results = dict(zip(CORRECTION, solutions.T)) | {
+        "travel": mean_movement(solutions),
+        "last_step": mean_movement(solutions - previous),
+        "open_directions": (np.linalg.eigvalsh(matrices[:, 1:, 1:]) < _RESTRAINT).sum(axis=1),
+    }
+    return pa.StructArray.from_arrays(list(results.values()), list(results))
+
+
+def _report(recordings: DataFrame, patches: DataFrame, solved: DataFrame, size: float) -> DataFrame:
+    before = _measure(patches, solved.limit(0)).groupBy(_FILE).agg(F.expr(f"{_RMS} AS rms_before"))
+    after = _measure(patches, solved).groupBy(_FILE).agg(
+        F.expr(f"{_RMS} AS rms_after"),
+        F.count("*").alias("shared_voxels"),
+        F.expr(f"sum(if(abs(residual) <= {_FAR * size}D, positions, 0)) AS matched"),
+    )
+    joined = recordings.join(solved.join(before, _FILE).join(after, _FILE), _FILE, "left")
+    return joined.fillna(dict.fromkeys([*CORRECTION, "shared_voxels", "matched"], 0) | {"open_directions": 3}).select(
+        *_FILE,
+        "centre_x",
+        "centre_y",
+        *CORRECTION,
+        "rms_before",
+        "rms_after",
+        "shared_voxels",
+        (F.col("matched") / F.col("all_positions")).alias("matched_share"),
+        "open_directions",
+        holds((F.col("open_directions") == 0) & (F.col("last_step") <= _TOLERANCE * size)).alias("converged"),
+    )

@@ -115,34 +115,55 @@ def test_the_random_sample_is_fair_and_stable(spark):
     assert {row.point_id for row in fewer.collect()} == {point_id for point_id in drawn if point_id < 5000}
 
 
-def test_alignment_undoes_known_errors(spark):
-    rng = np.random.default_rng(2)
-    errors = {
-        "a": (0.004, 0.03, -0.02, 0.02),
-        "b": (-0.001, -0.04, 0.0, -0.03),
-        "c": (-0.003, 0.01, 0.02, 0.01),
-        "alone": (0, 500, 0, 0),
-    }
+def scans_of_a_corner(errors: dict[str, tuple]) -> tuple[list[dict], np.ndarray]:
+    """A floor and two walls, scanned once for each (yaw, shift) error, and where the points truly lie."""
+    rng, rows, true_positions = np.random.default_rng(2), [], []
     surfaces = [([-4, -4, 0], [4, 4, 0]), ([4, -4, 0], [4, 4, 3]), ([-4, 4, 0], [4, 4, 3])]
-    rows, true_positions = [], []
     for name, (yaw, *shift) in errors.items():
-        xyz = (
-            np.concatenate([rng.uniform(low, high, (1500, 3)) for low, high in surfaces])
-            + rng.normal(0, 0.004, (4500, 3))
-        )
+        xyz = np.concatenate([rng.uniform(*corners, (1500, 3)) for corners in surfaces])
+        xyz += rng.normal(0, 0.004, (4500, 3))
         turn = np.array([[math.cos(yaw), math.sin(yaw), 0], [-math.sin(yaw), math.cos(yaw), 0], [0, 0, 1]])
         rows += at_positions(xyz @ turn + shift + [100, -50, 0], source_file=name)
         true_positions.append(xyz + [100, -50, 0])
+    return rows, np.concatenate(true_positions)
+
+
+def test_alignment_undoes_known_errors(spark):
+    errors = {"a": (0.004, 0.03, -0.02, 0.02), "b": (-0.001, -0.04, 0.0, -0.03), "c": (-0.003, 0.01, 0.02, 0.01)}
+    rows, truth = scans_of_a_corner(errors | {"alone": (0, 500, 0, 0)})
     points = points_of(spark, rows)
 
     corrections = estimate_corrections(points)
     corrected = brute_force.xyz_of(rows_of(apply_corrections(points, corrections).orderBy("point_id")))
 
-    assert np.abs(brute_force.xyz_of(rows)[:-4500] - np.concatenate(true_positions[:-1])).max() > 0.04
-    assert np.abs(corrected[:-4500] - np.concatenate(true_positions[:-1])).max() < 0.004
+    assert np.abs(brute_force.xyz_of(rows) - truth)[:-4500].max() > 0.04
+    assert np.abs(corrected - truth)[:-4500].max() < 0.004
     assert corrected[-4500:] == pytest.approx(brute_force.xyz_of(rows)[-4500:])
 
 
+def test_recordings_that_cannot_be_matched_are_flagged(spark):
+    shifts = {"a": 0.02, "b": -0.02, "far off": -3.5, "alone": 500}
+    rows, _ = scans_of_a_corner({name: (0, shift, 0, 0) for name, shift in shifts.items()})
+    found = {row.source_file: row for row in estimate_corrections(points_of(spark, rows)).collect()}
+    assert [(found[name].converged, found[name].open_directions) for name in shifts] == [
+        (True, 0), (True, 0), (False, 1), (False, 3)
+    ]
+    assert found["alone"].matched_share == 0 < found["far off"].matched_share < 0.5 < found["a"].matched_share
+
+
+def test_a_large_error_is_recovered_and_the_voxel_means_lie_on_the_surfaces(spark, tmp_path):
+    half = np.array([math.radians(1), 0.3, 0.1, 0.05]) / 2
+    rows, truth = scans_of_a_corner({"a": tuple(half), "b": tuple(-half)})
+    points = points_of(spark, rows)
+    corrected = rows_of(apply_corrections(points, estimate_corrections(points)).orderBy("point_id"))
+    assert np.abs(brute_force.xyz_of(corrected) - truth).max() < 0.005
+
+    points.write.parquet(str(tmp_path / "lidar_points.parquet"))
+    off_surface = F.median(F.expr("least(abs(mean_z), abs(mean_x - 104), abs(mean_y + 46))"))
+    assert downsample_valid_points(spark, tmp_path).agg(off_surface).first()[0] > 0.025
+    assert aligned_voxel_table(spark, tmp_path).agg(off_surface).first()[0] < 0.004
+
+
 def test_alignment_sharpens_points_it_has_not_seen(spark):
     points = load_valid(spark, sample_data("sf0.01"))
     is_held_out = F.xxhash64("point_id") < 0
