@@ -1,12 +1,13 @@
 """Predicting a point's class from its intensity, colour and height above the ground.
 
-The model is naive Bayes over binned features. Training is one pass of counting, so it scales like any aggregation,
+The model is naive Bayes over binned features. Training is two passes of counting, so it scales like any aggregation,
 and, unlike tree learners that sample their input, it gives exactly the same model however the rows are split. A
 missing feature is simply left out of the evidence.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,35 +18,52 @@ from scanmill.functions.numeric import named
 from scanmill.operators.terrain import ground_levels, with_height
 
 _BINS = 48
-_COUNT_SCHEMA = "classification int, feature string, bin int, points bigint"
+_COUNT_SCHEMA = "classification int, feature string, low double, high double, bin int, points bigint"
+# A feature's bins span its training values but for this share at either end.
+_TAIL = 0.002
+# That span is found on a histogram in hundredths between -20 and 20; features are logarithms and ratios.
+_STEPS, _MAX_STEP = 100, 2000
 
 
 def with_features(points: DataFrame) -> DataFrame:
-    """Add ``bins``, a struct with the bin of every feature. No label and no id goes into it."""
+    """Add the struct ``features``. No label and no id goes into it."""
     red, green, blue = (F.col(channel).cast("double") for channel in ("red", "green", "blue"))
     light = red + green + blue
     # Hue is kept apart from brightness, because the raw channels rise and fall together.
-    bins = {
-        "intensity": _bin(F.log1p("intensity"), 7.0, 11.2),
-        "brightness": _bin(brightness(), 0.0, 1.0),
-        "warmth": _bin(F.try_divide(red - blue, light), -0.45, 0.45),
-        "greenness": _bin(F.try_divide(green, light), 0.15, 0.7),
-        "height": _bin(F.asinh(F.col("height") * 20), -2.0, 7.0),
+    features = {
+        "intensity": F.log1p("intensity"),
+        "brightness": brightness(),
+        "warmth": F.try_divide(red - blue, light),
+        "greenness": F.try_divide(green, light),
+        "height": F.asinh(F.col("height") * 20),
     }
-    described = with_height(points, ground_levels(points)).withColumn("bins", F.struct(*named(bins)))
-    return described.select(*points.columns, "bins")
+    described = with_height(points, ground_levels(points))
+    return described.select(*points.columns, F.struct(*named(features)).alias("features"))
 
 
-def _bin(value: Column, low: float, high: float) -> Column:
+def _bin(value: Column, low: Column | float, high: Column | float) -> Column:
     """Equal bins from ``low`` to ``high``; the outermost two also take what lies beyond."""
     place = F.floor((value - low) * (_BINS / (high - low)))
     return F.when(value.isNotNull(), F.greatest(F.least(place, F.lit(_BINS - 1)), F.lit(0))).cast("int")
 
 
 def train(labelled: DataFrame, path: str) -> None:
-    """Count the bins of labelled points from :func:`with_features` by class, and save that as the model."""
-    features = labelled.select("classification", "bins.*").unpivot("classification", None, "feature", "bin")
-    features.groupBy("classification", "feature", "bin").agg(F.count("*").alias("points")).write.parquet(path)
+    """Learn each feature's bins from labelled points of :func:`with_features`, count them by class, and save both."""
+    values = labelled.select("classification", "features.*").unpivot("classification", None, "feature", "value")
+    spans = (F.when(F.col("feature") == name, F.lit(ends)) for name, ends in _spans(values).items())
+    span = F.coalesce(*spans, F.lit([0.0, 1.0]))
+    binned = values.withColumns({"low": span[0], "high": span[1], "bin": _bin(F.col("value"), span[0], span[1])})
+    binned.groupBy("classification", "feature", "low", "high", "bin").agg(F.expr("count(*) points")).write.parquet(path)
+
+
+def _spans(values: DataFrame) -> dict[str, list[float]]:
+    step = F.floor(F.greatest(F.least(F.col("value") * _STEPS, F.lit(_MAX_STEP)), F.lit(-_MAX_STEP)))
+    histogram, spans = values.dropna().groupBy("feature", step).count().collect(), {}
+    for feature, rows in groupby(sorted(histogram), lambda row: row.feature):
+        steps, counts = np.array([row[1:] for row in rows]).T
+        first, last = steps[np.searchsorted(counts.cumsum() / counts.sum(), [_TAIL, 1 - _TAIL])].tolist()
+        spans[feature] = [first / _STEPS, (last + 1) / _STEPS]
+    return spans
 
 
 @dataclass(frozen=True)
@@ -55,6 +73,7 @@ class PointClassifier:
     classes: list[int]
     priors: np.ndarray
     evidence: Mapping[str, np.ndarray]
+    spans: Mapping[str, tuple[float, float]]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PointClassifier":
@@ -68,7 +87,7 @@ class PointClassifier:
             if row.bin is not None:
                 counts[row.feature][classes.index(row.classification), row.bin] += row.points * _BINS
         evidence = {feature: np.log(_smoothed_shares(table)) for feature, table in counts.items()}
-        return cls(classes, np.log(sizes), evidence)
+        return cls(classes, np.log(sizes), evidence, {row.feature: (row.low, row.high) for row in rows})
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``predicted_class`` to points from :func:`with_features`; null if the model saw no labels."""
@@ -77,7 +96,9 @@ class PointClassifier:
         scores = ", ".join(
             f"struct({self._score(place)}, {label} AS label)" for place, label in enumerate(self.classes)
         )
-        return points.withColumn("predicted_class", F.expr(f"array_max(array({scores})).label"))
+        bins = {name: _bin(F.col("features")[name], *span) for name, span in self.spans.items()}
+        binned = points.withColumn("bins", F.explode(F.array(F.struct(*named(bins)))))
+        return binned.withColumn("predicted_class", F.expr(f"array_max(array({scores})).label")).drop("bins")
 
     def _score(self, place: int) -> str:
         """SQL for the log-probability of one class."""

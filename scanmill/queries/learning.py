@@ -51,7 +51,7 @@ def classify_points(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) ->
     is_labelled = F.col("classification") != UNLABELLED
     for_training = (is_labelled & (F.col("received_at") < moment(cutoff))).alias("for_training")
     described = materialize(
-        point_classifier.with_features(points).select("point_id", "classification", "bins", for_training)
+        point_classifier.with_features(points).select("point_id", "classification", "features", for_training)
     )
 
     point_classifier.train(described.where("for_training"), f"{folder}/model")
