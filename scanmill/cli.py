@@ -14,16 +14,16 @@ from scanmill import queries
 from scanmill.functions.grid import VOXEL_SIZE
 from scanmill.functions.numeric import AXES
 from scanmill.functions.rules import DEFAULT_RULES, PointRules
-from scanmill.operators.file_order import ROW_CAP
 from scanmill.plans.compact import compact_clean
 from scanmill.plans.convert import CLOUD, conversion_report, convert_folder
 from scanmill.plans.end_to_end import run_all_stages
+from scanmill.plans.object_table import build_object_table
 from scanmill.plans.publish import PublishPolicy, publish_folder
 from scanmill.plans.quarantine import split_by_verdict
 from scanmill.plans.reclean import reclean_dirty
 from scanmill.plans.refresh import UploadRefresh
 from scanmill.plans.remap import STAND_INS, remap_clouds
-from scanmill.plans.voxelize import enrich_clean_records, profile_lines, voxelize_lines
+from scanmill.plans.voxelize import check_input_schema, enrich_clean_records, profile_lines, voxelize_lines
 from scanmill.session import build_session
 from scanmill.sources.batch_folder import BatchFolder
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
@@ -75,7 +75,8 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> bool:
     """Publish the rows of a Parquet folder as JSON messages."""
-    delivery = publish_folder(spark, args.parquet_dir, _broker(args), PublishPolicy(args.row_cap), args.recursive)
+    policy = PublishPolicy(args.row_cap)
+    delivery = publish_folder(spark, args.parquet_dir, _broker(args), policy, args.recursive, args.outbox)
     delivery.report().orderBy("success", "send_order").show(truncate=False)
     print(*delivery.first_errors, sep="\n")
     return delivery.success
@@ -112,14 +113,29 @@ def profile(spark: SparkSession, args: Arguments) -> None:
     profile_lines(spark, args.input_path, args.size).show(vertical=True)
 
 
+def check_schema(spark: SparkSession, args: Arguments) -> bool:
+    """Compare the fields that enriched JSON lines really have with those that voxelize needs."""
+    fields = check_input_schema(spark, args.input_path)
+    fields.orderBy("field_name").show(100, truncate=False)
+    return fields.where("status IN ('missing', 'mistyped')").isEmpty()
+
+
 def voxelize(spark: SparkSession, args: Arguments) -> None:
     """Downsample enriched JSON lines into a voxel table."""
+    if not args.trust_schema:
+        check_input_schema(spark, args.input_path)
     voxelize_lines(spark, args.input_path, args.output_dir, args.size)
 
 
-def run_all(spark: SparkSession, args: Arguments) -> None:
+def objects(spark: SparkSession, args: Arguments) -> None:
+    """Clean a Parquet point table and store the objects above the ground with oriented boxes."""
+    build_object_table(spark.read.parquet(args.point_dir), args.output_dir, _rules(args))
+
+
+def run_all(spark: SparkSession, args: Arguments) -> bool:
     """Run every stage from an upload folder to the voxel table."""
-    run_all_stages(spark, args.upload_dir, args.output_dir, policy=PublishPolicy(args.row_cap), rules=_rules(args))
+    policy = PublishPolicy(args.row_cap)
+    return run_all_stages(spark, args.upload_dir, args.output_dir, policy=policy, rules=_rules(args)).success
 
 
 def stream_voxels(spark: SparkSession, args: Arguments) -> None:
@@ -217,9 +233,7 @@ def _stream_options(parser: Parser) -> None:
 
 
 def _cap_option(parser: Parser) -> None:
-    parser.add_argument(
-        "--row-cap", type=int, default=ROW_CAP, help="rows per point file, 0 for all; default %(default)s"
-    )
+    parser.add_argument("--row-cap", type=int, default=0, help="rows per point file, for a trial run; default all")
 
 
 def _size_option(parser: Parser) -> None:
@@ -245,7 +259,9 @@ def _parser() -> Parser:
     command = add(remap, "upload_dir output_dir", _rule_options)
     command.add_argument("--stand-in", nargs=2, action="append", default=[], metavar=("FIELD", "PROPERTY"))
     add(refresh, "upload_dir lake_dir", _rule_options)
-    add(publish, "parquet_dir", _broker_options, _cap_option).add_argument("--recursive", action="store_true")
+    command = add(publish, "parquet_dir", _broker_options, _cap_option)
+    command.add_argument("--recursive", action="store_true")
+    command.add_argument("--outbox", help="keeps what is still to be sent; name it again to send only that")
     command = add(clean, "clean_dir dirty_dir", _broker_options, _stream_options, _rule_options)
     for option, topic in (("--raw-topic", POINT_TOPIC), ("--clean-topic", CLEAN_TOPIC), ("--dirty-topic", DIRTY_TOPIC)):
         command.add_argument(option, default=topic, help="default %(default)s")
@@ -254,7 +270,10 @@ def _parser() -> Parser:
     add(validate, "point_dir output_dir", _rule_options)
     add(enrich, "clean_dir output_dir")
     add(profile, "input_path", _size_option)
-    add(voxelize, "input_path output_dir", _size_option)
+    add(check_schema, "input_path")
+    command = add(voxelize, "input_path output_dir", _size_option)
+    command.add_argument("--trust-schema", action="store_true", help="save the pass that checks the input's fields")
+    add(objects, "point_dir output_dir", _rule_options)
     add(run_all, "upload_dir output_dir", _cap_option, _rule_options)
     command = add(stream_voxels, "output_dir", _broker_options, _stream_options, _size_option, _rule_options)
     command.add_argument("--raw-topic", default=POINT_TOPIC, help="default %(default)s")

@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 from scanmill.functions.json_parsing import STRING_BODY, let
 
 _STRING = f'"{STRING_BODY}"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE])"
 _FLAT_ARRAY = r'\[[^"\[\]{}]*+\]'
 # Text up to and including the next bracket or comma that is not within a string or a flat array.
 _PIECE = rf"(?:{_STRING}|{_FLAT_ARRAY}|" + r'[^"\[\]{},]++)*+[\[\]{},]'
 
 
-def with_zeroed_numbers(text: str) -> Column:
-    """The text with its JSON numbers written as 0. Whether it is valid, and its keys and types, stay the same."""
-    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-]++)*+){_NUMBER}', r"$1\0")
-
-
 def with_members(text: str, dropped: Sequence[str], added: str = "''", may_have_dropped: str = "true") -> Column:
     """The valid JSON object ``text`` on one line, without the top-level keys ``dropped`` and with ``added`` last.
 

@@ -81,15 +81,24 @@ def with_fields(rows: DataFrame, text: str, fields: Mapping[str, FieldType], wat
     return _with_struct(rows, let("typed", parsed, f"if({is_settled}, {result('true', typed, typed)}, {from_text})"))
 
 
-def with_member_types(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``members``: each top-level ``key`` as written with the JSON ``type`` of its value; null for a non-object."""
-    members = """transform(map_entries(object), member -> struct(
+def explode_members(rows: DataFrame, text: str) -> DataFrame:
+    """A row for each top-level ``key`` of each object, with the JSON ``type`` of its last value.
+
+    ``is_integer`` marks 64-bit integers. One more row, with a null key, stands for the object itself. A text that is
+    not exactly one object gives no rows.
+    """
+    is_last = "array_position(reverse(map_keys(object)), member.key) + at = size(object)"
+    last_of_each = f"""if(size(array_distinct(map_keys(object))) = size(object),
+        map_entries(object), filter(map_entries(object), (member, at) -> {is_last}))"""
+    described = """struct(
         substr(member.key, 2) AS key,
         CASE WHEN member.value IS NULL THEN 'null'
              WHEN member.value IN ('true', 'false') THEN 'boolean'
              ELSE decode(left(member.value, 1), 's', 'string', '[', 'array', '{', 'object', 'number')
-        END AS type))"""
-    return _with_struct(rows, f"struct({_from_tagged_object(text, members)} AS members)")
+        END AS type,
+        btrim(member.value, '-0123456789') = '' AND try_cast(member.value AS bigint) IS NOT NULL AS is_integer)"""
+    members = f"array_append(transform({last_of_each}, member -> {described}), NULL)"
+    return rows.selectExpr("*", f"inline({_from_tagged_object(text, members)})")
 
 
 def let(name: str, value: str, body: str) -> str:

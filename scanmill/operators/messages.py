@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.functions.json_editing import with_members, with_zeroed_numbers
-from scanmill.functions.json_parsing import LENIENT_CODE, LENIENT_NUMBER, with_fields, with_member_types
+from scanmill.functions.json_editing import with_members
+from scanmill.functions.json_parsing import LENIENT_CODE, LENIENT_NUMBER, explode_members, with_fields
 from scanmill.functions.rules import (
     DEFAULT_RULES,
     DIRTY,
@@ -15,7 +15,7 @@ from scanmill.functions.rules import (
     PointRules,
     verdict,
 )
-from scanmill.workspace import materialize
+from scanmill.workspace import materialize_table
 
 # The keys that carry the verdict in a marked record, and the one that keeps a malformed message.
 RESULT_KEY = "_clean_result"
@@ -82,25 +82,17 @@ def _reason(rules: PointRules) -> Column:
 
 
 def profile_keys(messages: DataFrame) -> DataFrame:
-    """Which top-level keys occur with which JSON types, how often and since when.
-
-    Messages differ mostly in their numbers. With those blanked they fall into few shapes, and each is parsed once.
-    """
-    counted = messages.groupBy(with_zeroed_numbers("payload").alias("shape")).agg(
-        F.count("*").alias("messages"),
-        F.min("received_at").alias("first_seen"),
-        F.max("received_at").alias("last_seen"),
-    )
-    shapes = materialize(with_member_types(counted, "shape").where(F.col("members").isNotNull()).drop("shape"))
-    last_type = F.expr("element_at(members.type, -int(array_position(reverse(members.key), key_name)))")
-    return (
-        shapes.withColumn("key_name", F.explode(F.array_distinct("members.key")))
-        .groupBy("key_name", last_type.alias("json_type"))
+    """Which top-level keys occur with which JSON types, how often and since when. No payload is shuffled."""
+    counted = materialize_table(
+        explode_members(messages.select("received_at", "payload"), "payload")
+        .groupBy(F.col("key").alias("key_name"), F.col("type").alias("json_type"))
         .agg(
-            F.sum("messages").alias("messages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.count("*").alias("messages"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
         )
-        .withColumn("share", F.col("messages") / shapes.agg(F.sum("messages")).scalar())
-        .select("key_name", "json_type", "messages", "share", "first_seen", "last_seen")
+    )
+    share = F.col("messages") / counted.where("key_name IS NULL").agg(F.sum("messages")).scalar()
+    return counted.where("key_name IS NOT NULL").select(
+        "key_name", "json_type", "messages", share.alias("share"), "first_seen", "last_seen"
     )

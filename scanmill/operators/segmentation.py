@@ -7,11 +7,14 @@ from scanmill.functions.grid import VOXEL, voxel_indices
 from scanmill.functions.numeric import AXES, holds
 from scanmill.operators.block_search import MAX_BLOCK_POINTS
 from scanmill.operators.neighbours import Positions, link_neighbours, nearest_distances, nearest_target
+from scanmill.operators.skew import attach
 from scanmill.operators.validation import distinct_points
-from scanmill.workspace import materialize
+from scanmill.workspace import materialize, materialize_table
 
 # In voxel steps: above the diagonal of a voxel, the square root of 3, and below two steps along an axis.
 _TOUCHING = 1.75
+# Below this share of the total variance, a difference is taken for rounding noise.
+_NOISE = 1e-10
 
 
 def find_objects(
@@ -48,6 +51,49 @@ def find_objects(
     )
 
 
+def oriented_objects(
+    points: DataFrame, size: float = 0.25, min_points: int = 10, max_points: int = MAX_BLOCK_POINTS
+) -> DataFrame:
+    """Join distinct points in touching grid cells, whatever their class, into objects with an upright box each.
+
+    ``heading``, above -pi/2 and up to pi/2, is the direction of greatest horizontal variance, or 0 if all tie. The
+    box is the tightest with its ``length`` along that. An object is named by its lowest ``point_id``.
+    """
+    placed = points.select("point_id", *AXES, *(F.floor(F.col(a) / size).alias(i) for a, i in zip(AXES, VOXEL)))
+    cells = materialize_table(placed.groupBy(*VOXEL).agg(F.min("point_id").alias("id")))
+    on_grid = cells.select("id", *(F.col(index).cast("double").alias(axis) for index, axis in zip(VOXEL, AXES)))
+    objects = cells.join(link_neighbours(on_grid, _TOUCHING, max_points=max_points), "id")
+    members = materialize_table(attach(placed, objects, VOXEL).selectExpr("component AS object_id", *AXES))
+
+    def denoised(value: str) -> str:
+        return f"if(abs({value}) <= {_NOISE}D * (var_pop(x) + var_pop(y)), 0, {value})"
+
+    heading = f"atan2({denoised('2 * covar_pop(x, y)')}, {denoised('var_pop(x) - var_pop(y)')}) / 2 AS heading"
+    turned = members.groupBy("object_id").agg(F.expr("count(*) AS points"), F.expr(heading))
+    sides = {
+        "length": "x * cos(heading) + y * sin(heading)",
+        "width": "y * cos(heading) - x * sin(heading)",
+        "height": "z",
+    }
+    return (
+        attach(members, turned.where(F.col("points") >= min_points), ["object_id"])
+        .groupBy("object_id", "points", "heading")
+        .agg(
+            *(F.expr(f"max({place}) - min({place}) AS {side}") for side, place in sides.items()),
+            *(F.expr(f"(max({place}) + min({place})) / 2 AS mid_{side}") for side, place in sides.items()),
+        )
+        .selectExpr(
+            "object_id",
+            "points",
+            "heading",
+            "mid_length * cos(heading) - mid_width * sin(heading) AS centre_x",
+            "mid_length * sin(heading) + mid_width * cos(heading) AS centre_y",
+            "mid_height AS centre_z",
+            *sides,
+        )
+    )
+
+
 def cluster_by_density(
     points: DataFrame, radius: float = 0.25, min_positions: int = 5, max_points: int = MAX_BLOCK_POINTS
 ) -> DataFrame:

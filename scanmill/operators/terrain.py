@@ -69,6 +69,13 @@ def ground_levels(points: DataFrame, cell_size: float = 1.0) -> DataFrame:
     )
 
 
+def strip_ground(points: DataFrame, clearance: float = 0.25, cell_size: float = 1.0) -> DataFrame:
+    """The points that lie more than ``clearance`` above the lowest point of their cell."""
+    placed = points.select("*", *tile_indices(cell_size, CELL))
+    lowest = placed.groupBy(*CELL).agg(F.min("z").alias("lowest_z"))
+    return attach(placed, lowest, CELL).where(F.col("z") - F.col("lowest_z") > clearance).select(*points.columns)
+
+
 def with_height(points: DataFrame, levels: DataFrame, cell_size: float = 1.0, tolerance: float = 0.25) -> DataFrame:
     """Add ``ground_z`` from :func:`ground_levels`, the ``height`` above it, and ``is_ground``."""
     height = F.col("z") - F.col("ground_z")

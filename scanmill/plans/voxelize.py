@@ -12,9 +12,10 @@ from scanmill.functions.json_parsing import LENIENT_NUMBER, with_fields
 from scanmill.functions.numeric import AXES
 from scanmill.operators.features import enrich, with_brightness
 from scanmill.operators.profiling import PROFILED_FIELDS, profile_enriched
+from scanmill.operators.schema_check import compare_schema
 from scanmill.operators.voxels import FEATURE_MEANS, group_means
 from scanmill.sources.batch_folder import BatchFolder
-from scanmill.sources.enriched_lines import FEATURE_FIELDS, read_enriched, write_enriched
+from scanmill.sources.enriched_lines import FEATURE_FIELDS, FEATURE_TYPES, read_enriched, write_enriched
 from scanmill.sources.record_folders import read_records
 from scanmill.sources.tables import store
 
@@ -39,16 +40,24 @@ def enrich_clean_records(spark: SparkSession, clean_dir: str, output_path: str)
     write_enriched(enrich(points), output_path)
 
 
+def check_input_schema(spark: SparkSession, input_path: str) -> DataFrame:
+    """Infer the schema of all JSON lines at ``input_path``, and warn of missing, mistyped and unexpected fields."""
+    fields = compare_schema(spark.read.text(input_path), "value", FEATURE_TYPES)
+    for field in fields.toLocalIterator():
+        level = logging.INFO if field.status in ("ok", "incomplete") else logging.WARNING
+        log.log(level, "Input field %r is %s; inferred type: %s", field.field_name, field.status, field.inferred_type)
+    return fields
+
+
 def voxelize_lines(
     spark: SparkSession, input_path: str, output_path: str, size: float = VOXEL_SIZE, preview_rows: int = 20
 ) -> VoxelRun:
     """Overwrite the voxel table at ``output_path`` with the means of the enriched points at ``input_path``.
 
-    The counts are observed during the one pass over the input. Records without a position are not processed.
+    The counts are observed during the one pass over the input. Records without a position are not processed. A
+    renamed or retyped field reads as null, so run :func:`check_input_schema` first on lines from another tool.
     """
-    full_records = read_enriched(spark, input_path).drop("malformed")
-    preview = full_records.take(preview_rows)
-    log.info("Input schema: %s", full_records.schema.simpleString())
+    preview = read_enriched(spark, input_path).drop("malformed").take(preview_rows)
     log.info("First records:\n%s", "\n".join(map(str, preview)))
 
     records = read_enriched(spark, input_path, [name for name in FEATURE_MEANS.values() if name in FEATURE_FIELDS])

@@ -1,4 +1,6 @@
-"""Cropping, terrain, segmentation and alignment."""
+"""Cropping, terrain, segmentation, free space and alignment."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +10,18 @@ from scanmill.functions.rules import GROUND_CLASSES, OBJECT_CLASSES
 from scanmill.operators.alignment import apply_corrections, estimate_corrections
 from scanmill.operators.crop import crop_outlines, crop_solids
 from scanmill.operators.features import enrich
+from scanmill.operators.free_space import trace_free_space
 from scanmill.operators.segmentation import cluster_by_density, find_objects
 from scanmill.operators.terrain import ground_levels, ground_planes, rasterize, with_height
 from scanmill.operators.validation import distinct_points
 from scanmill.operators.voxels import downsample
+from scanmill.plans.object_table import build_object_table
 from scanmill.queries.shared import VALID_POINTS, VALID_ROWS, load_points, load_valid
 from scanmill.sources.dataset import load
-from scanmill.workspace import materialize_table
+from scanmill.sources.tables import store
+from scanmill.workspace import materialize_table, work_folder
+
+log = logging.getLogger(__name__)
 
 
 def crop_boxes_and_spheres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +98,17 @@ def extract_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_objects(load_valid(spark, data_dir).where(F.col("classification").isin(*OBJECT_CLASSES)))
 
 
+def recordings_to_object_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects above the ground, with oriented boxes, once corrupt frames, invalid points and bad times are gone."""
+    return build_object_table(load_points(spark, data_dir), work_folder(spark, "objects")).table
+
+
+def free_space_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored map of how often each half-metre voxel stopped a ray, and how often one went through it."""
+    traced = trace_free_space(load_valid(spark, data_dir), load(spark, data_dir, "frame_headers"))
+    return store(traced, work_folder(spark, "free-space"))
+
+
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that is not labelled ground, segmented into dense clusters and noise whatever its class."""
     return cluster_by_density(load_valid(spark, data_dir).where(~F.col("classification").isin(*GROUND_CLASSES)))
@@ -104,4 +122,7 @@ def align_overlapping_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_voxel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voxel table of the valid points after each recording has been aligned with the others."""
     points = load_valid(spark, data_dir)
-    return downsample(enrich(apply_corrections(points, materialize_table(estimate_corrections(points)))))
+    corrections = materialize_table(estimate_corrections(points))
+    if doubtful := corrections.where("NOT converged").count():
+        log.warning("%d recordings are aligned only in part or not at all; see align_overlapping_scans", doubtful)
+    return downsample(enrich(apply_corrections(points, corrections)))

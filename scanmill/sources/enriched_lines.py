@@ -25,6 +25,7 @@ FEATURE_FIELDS = (
     "blue_normalized",
 )
 _TEXT_FIELD = "brightness_class"
+FEATURE_TYPES = dict.fromkeys(FEATURE_FIELDS, "number") | {_TEXT_FIELD: "string"}
 
 
 def non_blank(lines: DataFrame, text: str = "json_text") -> DataFrame:

@@ -283,3 +283,29 @@ def ground_planes(points: list[dict]) -> list[dict]:
             | dict(zip(("centre_z", "slope_x", "slope_y"), plane.tolist()))
         )
     return [row for row in result if row["points"] >= 50]
+
+
+def field_report(objects: list[dict], expected: dict[str, str]) -> list[dict]:
+    def kind(value) -> str:
+        if type(value) is int and -(2**63) <= value < 2**63:
+            return "bigint"
+        return {bool: "boolean", list: "array", dict: "object", str: "string"}.get(type(value), "double")
+
+    def describe(name: str) -> dict:
+        values = [found[name] for found in objects if name in found]
+        kinds = [kind(value) for value in values if value is not None]
+        widest = set(kinds) - {"bigint"} if "double" in kinds else set(kinds)
+        allowed = {"number": ("bigint", "double"), "string": ("string",), None: kinds}[expected.get(name)]
+        mistyped = sum(own not in allowed for own in kinds)
+        faults = {"unexpected": name not in expected, "missing": not kinds, "mistyped": mistyped}
+        faults |= {"incomplete": len(kinds) < len(objects), "ok": True}
+        return {
+            "field_name": name,
+            "inferred_type": "string" if len(widest) > 1 else min(widest, default=None),
+            "absent_lines": len(objects) - len(values),
+            "null_lines": len(values) - len(kinds),
+            "mistyped_lines": mistyped,
+            "status": next(status for status, applies in faults.items() if applies),
+        }
+
+    return [describe(name) for name in set(expected).union(*objects)]

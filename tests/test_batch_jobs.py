@@ -6,11 +6,11 @@ from scanmill.operators.features import enrich
 from scanmill.plans.end_to_end import run_all_stages
 from scanmill.plans.publish import PublishPolicy
 from scanmill.plans.refresh import UploadRefresh
-from scanmill.plans.voxelize import profile_lines, voxelize_lines
+from scanmill.plans.voxelize import check_input_schema, profile_lines, voxelize_lines
 from scanmill.queries.features import brightness_histogram, distance_range_filter, preview_enriched_points
 from scanmill.queries.shared import load_valid
 from scanmill.queries.voxels import downsample_valid_points
-from scanmill.sources.enriched_lines import FEATURE_FIELDS, write_enriched
+from scanmill.sources.enriched_lines import FEATURE_FIELDS, FEATURE_TYPES, write_enriched
 from tests import brute_force, expected_uploads
 from tests.awkward import upload_files, write_files
 from tests.support import Stop, assert_same_rows, stopping_at, table_rows
@@ -41,6 +41,22 @@ def test_profile(spark, records, lines_path):
     assert_same_rows(profile_lines(spark, lines_path), [brute_force.profile(records)])
 
 
+def test_the_input_schema_is_inferred_from_every_line(spark, data_dir, lines_path):
+    objects = (brute_force.json_object(row["json_text"]) for row in table_rows(data_dir, "enriched_lines"))
+    expected = brute_force.field_report([found for found in objects if found is not None], FEATURE_TYPES)
+    assert_same_rows(check_input_schema(spark, lines_path), expected)
+
+
+def test_renamed_and_retyped_fields_are_warned_of(spark, tmp_path, caplog):
+    lines = ['{"pos_x": 1, "y": "2", "z": 1e2, "red": "a", "\\u0072ed": 3, "blue": 9223372036854775808}', "{}", "[1]"]
+    (tmp_path / "points.jsonl").write_text("\n".join(lines))
+    found = {row.field_name: row[1:] for row in check_input_schema(spark, str(tmp_path)).collect()}
+    types = {"x": None, "pos_x": "bigint", "z": "double", "red": "bigint", "blue": "double"}
+    assert {name: found[name][0] for name in types} == types
+    assert found["y"] == ("string", 1, 0, 1, "mistyped")
+    assert all(part in caplog.text for part in ("'x' is missing", "'pos_x' is unexpected", "'y' is mistyped"))
+
+
 def test_brightness_histogram(spark, data_dir, records):
     assert dict(brightness_histogram(spark, data_dir).collect()) == Counter(
         record["brightness_class"] for record in records
@@ -78,7 +94,11 @@ def test_all_stages_in_one_go(spark, tmp_path):
     )
     assert_same_rows(run.table, expected_uploads.voxel_table(files, cap=100), tolerance=1e-12)
     assert run.counts["converted"] == len(expected_uploads.vertices(files))
-    assert run.counts["converted"] > run.counts["published"] == run.counts["clean"] + run.counts["dirty"]
+    sizes = Counter(row["file_path"] for row in expected_uploads.vertices(files))
+    del sizes["both_metadata.ply"]
+    assert run.counts["published"] == sum(min(size, 100) for size in sizes.values())
+    assert run.counts["published"] == run.counts["clean"] + run.counts["dirty"] == sizes.total() - run.counts["cut"]
+    assert not run.success and "did not convert" in run.failures[0]
 
 
 def test_all_stages_on_an_empty_folder(spark, tmp_path):

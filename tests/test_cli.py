@@ -28,6 +28,7 @@ def test_from_uploads_to_voxels_step_by_step(spark, run, tmp_path):
         "compact @clean @archive",
         "enrich @clean @enriched",
         "profile @enriched",
+        "run-all @in @all-in-one",
         "voxelize @enriched @voxels --size 0.5",
         "stream-voxels @map --topics-dir @topics --checkpoint @mapper --once --classes 40",
     ):
@@ -39,7 +40,12 @@ def test_from_uploads_to_voxels_step_by_step(spark, run, tmp_path):
 
 def test_a_broken_cloud_fails_the_conversion(run, tmp_path):
     write_files(tmp_path / "in", {"a.ply": b"ply"})
-    assert run("convert @in @parquet") == 1
+    assert run("convert @in @parquet") == run("run-all @in @voxels") == 1
+
+
+def test_a_missing_field_fails_the_schema_check(run, tmp_path):
+    write_files(tmp_path / "in", {"points.jsonl": b'{"x": 1}'})
+    assert run("check-schema @in") == 1
 
 
 @pytest.mark.parametrize(
