@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanmill.operators.block_math import merge_labels
 from scanmill.operators.skew import attach
-from scanmill.workspace import materialize_table
+from scanmill.workspace import LoopState
 
 EDGES_AT_ONCE = 1_000_000
 
@@ -21,9 +21,9 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     (2014), whose number of passes grows with the logarithm of the graph's size rather than with the length of its
     chains. In the small-star step a task contracts all that it sees, ``edges_at_once`` at a time, which saves passes.
     """
-    edges = _contract(edges.select("node", "other"), edges_at_once)
+    state, edges = LoopState(), _contract(edges.select("node", "other"), edges_at_once)
     while True:
-        edges = materialize_table(_contract(edges.repartition("node").sortWithinPartitions("node"), edges_at_once))
+        edges = state.advance(_contract(edges.repartition("node").sortWithinPartitions("node"), edges_at_once))
         if _are_stars(edges):
             return edges.withColumnRenamed("other", "component")
         edges = _large_star(edges)

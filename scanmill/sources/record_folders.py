@@ -31,7 +31,7 @@ class RecordFolders:
         self.dirty = BatchFolder(spark, dirty_path, "text")
 
     def append(self, marked: DataFrame, batch: Batch) -> None:
-        """Add each ``record`` to the folder that its ``result`` names."""
+        """Add each ``record`` to the folder that its ``result`` names. One without id or time is written as it is."""
         longest_own = F.array_max(F.regexp_extract_all("record", F.lit(f"{_KEY}(_*)")))
         line = F.concat(
             F.lit("{" + _KEY),
@@ -43,7 +43,7 @@ class RecordFolders:
             F.lit(_BEFORE_RECORD),
             F.substr("record", F.lit(2)),
         )
-        lines = marked.select("result", received_on().alias(_DAY), line.alias("value"))
+        lines = marked.select("result", received_on().alias(_DAY), F.coalesce(line, "record").alias("value"))
         append_routed(lines, "result", {CLEAN: self.clean, DIRTY: self.dirty}, batch, split_by=[_DAY])
 
     def read(self, result: str, batch_names: Sequence[str] | None = None) -> DataFrame:

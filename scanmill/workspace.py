@@ -47,6 +47,22 @@ def materialize_table(rows: DataFrame, **options: str) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession, "table"), **options)
 
 
+class LoopState:
+    """The table that a loop carries from pass to pass. Only the newest copy stays on disk."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. Nothing may be read afterwards that was derived from the one before."""
+        earlier, self._folder = self._folder, work_folder(rows.sparkSession, "state")
+        stored = store(rows, self._folder)
+        if earlier:
+            filesystem, path = storage.locate(earlier)
+            filesystem.delete_dir(path)
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lineage stays, so a lost partition is recomputed."""

@@ -37,6 +37,16 @@ def test_held_out_accuracy(spark, scale):
     assert np.mean([row["predicted_class"] == row["classification"] for row in labelled]) > 0.85
 
 
+def test_an_eight_bit_scanner_keeps_intensity_as_a_feature(spark, tmp_path):
+    rows = [
+        {"intensity": 40.0 + 150 * (n % 2) + n % 7, "classification": 1 + n % 2, "received_at": datetime(2025, 3, day)}
+        for day in (4, 8)
+        for n in range(40)
+    ]
+    points_of(spark, rows).write.parquet(str(tmp_path / "lidar_points.parquet"))
+    assert learning.classify_points(spark, tmp_path).where("predicted_class = classification").count() == 40
+
+
 def test_every_point_outside_training_gets_a_known_class(spark, data_dir):
     points, predicted = brute_force.once(valid_rows(data_dir)), rows_of(learning.classify_points(spark, data_dir))
     assert sorted(row["point_id"] for row in predicted) == [

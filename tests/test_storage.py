@@ -15,11 +15,11 @@ from scanmill.plans.tiled_table import TiledTable
 from scanmill.plans.voxel_store import PointStore, VoxelStore
 from scanmill.queries.lake import FRAME_CATALOG_SQL
 from scanmill.queries.shared import load_valid
-from scanmill.sources import pcd
+from scanmill.sources import pcd, storage
 from scanmill.sources.batch_folder import Batch, BatchFolder
 from scanmill.sources.dataset import load
 from scanmill.sources.versioned_table import VersionedTable
-from scanmill.workspace import shared_folder
+from scanmill.workspace import LoopState, shared_folder
 from tests.support import Stop, assert_same_rows, points_of, rows_of, rows_on_disk, run_sql, stopping_at
 
 
@@ -155,3 +155,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state = LoopState()
+    first = state.advance(spark.range(3))
+    second = state.advance(first.select(F.col("id") + 1))
+    assert ids(second) == [1, 2, 3] and not any(map(storage.exists, first.inputFiles()))

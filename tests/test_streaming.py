@@ -166,6 +166,12 @@ def test_recleaning_moves_recovered_records_once(spark, cleaner, stop_at):
         ]
 
 
+def test_recleaning_keeps_dirty_records_of_another_tool(spark, cleaner, tmp_path):
+    write_files(tmp_path / "dirty/batch=imported", {"plain.json": message(classification=12).encode()})
+    reclean_dirty(cleaner.folders, PointRules(classes=(12,)))
+    assert cleaner.read().select("message_id", "result").collect() == [(None, "clean")]
+
+
 def test_compacting_a_day_again_replaces_only_that_day(spark, cleaner, tmp_path):
     def arrive(number: int, day: int) -> None:
         payloads = [message(without="intensity", x="2.5", classification=9.9, unit={"x": [1]}), message(red=7)]
