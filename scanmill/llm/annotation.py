@@ -1,12 +1,14 @@
 """Adding columns that Python computes from one text column, a bounded amount of text at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmill.sources.files import arrow_schema
@@ -40,6 +42,16 @@ def annotate(
     return rows.drop(*(field.name for field in fields)).select("*", F.inline(F.array(compute(readable(column)))))
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with the code of its class, so that executors need no copy of this package."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def readable(column: str) -> Column:
     """A text as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.llm.annotation import annotate, readable, slices
+from scanmill.llm.annotation import annotate, readable, share, slices
 from scanmill.llm.arrays import offsets_of, progressions
 from scanmill.llm.tiling import greedy_tiles
 from scanmill.llm.words import KarpRabin, Words
@@ -82,7 +82,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
 
 
 def _match_block(rows: DataFrame, index: "_SeedIndex") -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(index)
+    shared = share(rows.sparkSession, index)
 
     def make_kernel():
         hasher = KarpRabin()

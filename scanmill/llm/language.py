@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmill.llm.annotation import annotate, readable, slices
+from scanmill.llm.annotation import annotate, readable, share, slices
 from scanmill.llm.arrays import offsets_of, progressions
 from scanmill.llm.words import SPACE, Words
 
@@ -80,7 +80,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 6
     text, one without a letter, and any text under a model that learned nothing get ``und`` and 0. Each row is judged
     alone, so repeated rows get equal results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     slice_bytes = _CELLS_AT_ONCE // model.log_probs.shape[1]
     return annotate(docs, "text", lambda: lambda texts: _identify(texts, shared.value, penalty), _SCHEMA, slice_bytes)
 

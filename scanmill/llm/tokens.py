@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from scanmill.llm.annotation import annotate
+from scanmill.llm.annotation import annotate, share
 from scanmill.llm.arrays import from_binary, offsets_of, to_binary
 
 _SLICE_BYTES = 6 << 20
@@ -70,7 +70,7 @@ def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary, schema: str, shape) -> DataFrame:
     # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(vocabulary))
+    shared = share(docs.sparkSession, _Encoder(vocabulary))
     return annotate(docs, "text", lambda: lambda texts: [shape(*shared.value.encode(texts))], schema, _SLICE_BYTES)
 
 
