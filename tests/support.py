@@ -42,7 +42,12 @@ _HEADER = {"frame_id": 1, "vehicle_id": 1, "source_file": "run", "captured_at":
 
 def local_session() -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs spend more time on compiling code than on running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")

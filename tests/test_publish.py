@@ -23,6 +23,7 @@ from scanmill.sources.topics import (
     METADATA_TOPIC,
     POINT_TOPIC,
     FolderBroker,
+    KafkaBroker,
     from_kafka_records,
     kafka_receipts,
     to_kafka_records,
@@ -180,6 +181,15 @@ def test_messages_survive_the_columns_of_the_kafka_connector(spark):
     assert kafka_receipts(records, Batch("run", 1)).collect() == [("t", 0)]
 
 
+def test_kafka_is_read_in_bounded_batches_and_reconciled_from_the_time_of_sending(spark):
+    session, kafka = mock.Mock(), KafkaBroker("made-up-host:9092")
+    kafka.read_stream(session, "raw")
+    kafka.receipts(session, "raw", Batch("run"), since=1000.0)
+    streamed = session.readStream.load.call_args.kwargs
+    assert (streamed["groupIdPrefix"], streamed["maxOffsetsPerTrigger"]) == ("raw-cleaner", "50000000")
+    assert session.read.load.call_args.kwargs["startingTimestamp"] == "700000"
+
+
 def test_by_default_no_row_is_cut_and_no_message_too_large(spark, broker, folder):
     pq.write_table(pa.table({"n": range(500_001)}), folder / "many.parquet")
     pq.write_table(pa.table({"text": ["x" * 2_000_000]}), folder / "large.parquet")
