@@ -12,7 +12,6 @@ small packets with the shards. The texts are shuffled once, into their blocks, a
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,8 @@ BLOCK_BYTES = 4 << 20
 _ROW_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _COUNTERS_PER_ENTRY = 4
 _BLOCKS_PER_SHARD = 2
+# What a row weighs besides its text, so that empty texts cannot pile up in a block without bound.
+_ROW_BYTES = 64
 _DIGEST = np.dtype([("high", np.uint64), ("low", np.uint64)])
 
 _SKETCHES = "shard int, block int, slots binary, counts binary"
@@ -59,8 +60,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_b
         raise ValueError("A window has at least one word")
     added = StructType.fromDDL(_RESULT)
     docs = docs.drop(*added.names)
-    text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    block_count = max(-(-text_bytes // block_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + _ROW_BYTES * F.count("*")).first()[0]
+    block_count = max(-(-size // block_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shards = -(-block_count // _BLOCKS_PER_SHARD)
 
     # Under neutral names no column of the caller's can clash with ours.
@@ -70,14 +71,14 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_b
     block = F.pmod(F.xxhash64(doc_id, "text"), F.lit(block_count)).cast("int")
     blocks = rows.withColumn("block", block).groupBy("block")
 
-    sketches = blocks.applyInArrow(_of_group(partial(_sketch_block, window, shards)), _SKETCHES)
+    sketches = blocks.applyInArrow(lambda own: _sketch_block(window, shards, own), _SKETCHES)
     estimates = sketches.groupBy("shard").applyInArrow(_merge_sketches, _ESTIMATES)
     suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
-        _of_groups(partial(_digest_suspects, window, shards)), _SUSPECTS
+        lambda own, answers: _digest_suspects(window, shards, own, answers), _SUSPECTS
     )
-    repeats = suspects.groupBy("shard").applyInArrow(_group_digests, _REPEATS)
+    repeats, fields = suspects.groupBy("shard").applyInArrow(_group_digests, _REPEATS), arrow_schema(_RESULT)
     cut = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        _of_groups(partial(_cut_block, window, arrow_schema(_RESULT))), StructType([*rows.schema, *added])
+        lambda own, answers: _cut_block(window, fields, own, answers), StructType([*rows.schema, *added])
     )
     return cut.toDF(*docs.columns, *added.names)
 
@@ -94,13 +95,9 @@ def count_min_estimates(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return estimates
 
 
-def _of_group(handle):
+def _in_order(block: pa.Table) -> pa.Table:
     """Windows are known by their number within the block, so every pass must see its texts in one order."""
-    return lambda block: handle(block.sort_by("text"))
-
-
-def _of_groups(handle):
-    return lambda block, answers: handle(block.sort_by("text"), answers)
+    return block.sort_by("text")
 
 
 def _sliced_words(block: pa.Table) -> Iterator[tuple[list[bytes], Words]]:
@@ -137,7 +134,7 @@ def _packets(block: pa.Table, shards: np.ndarray, **columns: np.ndarray) -> pa.T
 
 
 def _sketch_block(window: int, shards: int, block: pa.Table) -> pa.Table:
-    parts = [words for _, words in _sliced_words(block)]
+    parts = [words for _, words in _sliced_words(_in_order(block))]
     keys, counts = np.unique(_sketch_keys(parts, window, shards), return_counts=True)
     # Only "once" and "more often" matter, so counts stop at 2.
     return _packets(block, keys >> 32, slots=keys.astype(np.uint32), counts=np.minimum(counts, 2).astype(np.uint8))
@@ -150,7 +147,7 @@ def _merge_sketches(sketches: pa.Table) -> pa.Table:
 
 
 def _digest_suspects(window: int, shards: int, block: pa.Table, estimates: pa.Table) -> pa.Table:
-    parts = [words for _, words in _sliced_words(block)]
+    parts = [words for _, words in _sliced_words(_in_order(block))]
     entries = np.unique(_sketch_keys(parts, window, shards), return_inverse=True)[1]
     numbers = np.flatnonzero(from_binary(estimates.sort_by("shard")["repeated"], bool)[0][entries]).astype(np.uint32)
     digests = bytearray()
@@ -188,6 +185,7 @@ def _sort_digests(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def _cut_block(window: int, added: pa.Schema, block: pa.Table, repeats: pa.Table) -> pa.Table:
     numbers = np.sort(np.concatenate([from_binary(repeats[name], np.uint32)[0] for name in ("windows", "settled")]))
+    block = _in_order(block)
     texts, parts = zip(*_sliced_words(block))
     results = []
     for part_texts, words, firsts in zip(texts, parts, _first_words(parts, window, numbers)):
