@@ -6,8 +6,8 @@ that into the probability of rejection. Everything that touches the rows is a co
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanmill.llm.expressions import let, map_windows
-from scanmill.operators.skew import attach
+from scanmill.operators.skew import attach, tasks_for_rows
 from scanmill.workspace import materialize_table
 
 ALLOW, BLOCK = "allow", "block"
-MAX_BROADCAST_NGRAMS = 1_000_000
+MAX_BROADCAST_NGRAMS = 500_000
 
 _CLASSES = ("accepted", "rejected")
 _START, _END = "\x02", "\x03"
@@ -40,10 +40,12 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class UrlModel:
-    """``contexts`` has a row for each kept context with the counts of what follows it, in both classes."""
+    """For both classes, the counts of each context with each symbol, and each context's total and kinds of symbols."""
 
+    ngrams: DataFrame
     contexts: DataFrame
     max_order: int
+    max_broadcast: int
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -73,20 +75,25 @@ def fit_url_model(
     """Learn from every distinct pair of ``url`` and ``verdict``; a fifth of the URLs, by hash, calibrates the rest.
 
     Contexts have up to ``max_order`` characters. Those seen fewer than ``min_context_count`` times are left to their
-    shorter suffixes. The model is broadcast if it has at most ``max_broadcast`` n-grams and joined by shuffle if not,
-    with equal results. Rows whose verdict is neither ``allow`` nor ``block`` teach nothing.
+    shorter suffixes. When scoring, up to ``max_broadcast`` distinct n-grams are broadcast and more are joined by
+    shuffle, with equal results. Rows whose verdict is neither ``allow`` nor ``block`` teach nothing.
     """
     decided, blocked = examples.where(F.col("verdict").isin(ALLOW, BLOCK)), F.col("verdict") == BLOCK
     known = materialize_table(decided.select(_url().alias("url"), blocked.alias("blocked")).distinct())
     held_out = F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT_ONE_IN)) == 0
 
-    contexts = materialize_table(_count_contexts(known.where(~held_out), max_order, min_context_count))
-    if contexts.agg(F.zeroifnull(F.sum(F.size("followers")))).first()[0] <= max_broadcast:
-        contexts = F.broadcast(contexts)
-    scores = _scores(known.where(held_out), UrlModel(contexts, max_order), "blocked")
+    ngrams = materialize_table(_count_ngrams(known.where(~held_out), max_order))
+    contexts = ngrams.groupBy("context").agg(
+        _per_class("total", lambda name: F.sum(F.col("seen")[name])),
+        _per_class("kinds", lambda name: F.count_if(F.col("seen")[name] > 0)),
+    )
+    contexts = materialize_table(contexts.where(F.col("total.accepted") + F.col("total.rejected") >= min_context_count))
+    model = UrlModel(ngrams, contexts, max_order, max_broadcast)
+    scores = _scores(known.where(held_out), model, "blocked")
     # A score is a mean of bounded log ratios, so rounding it leaves a histogram of bounded size.
     histogram = scores.groupBy(F.round("score", 3), "blocked").count().collect()
-    return UrlModel(contexts, max_order, *platt_scaling(sorted(histogram)))
+    slope, intercept = platt_scaling(sorted(histogram))
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
@@ -97,7 +104,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thr
     Repeated rows and null ids all stay.
     """
     pages = pages.select("page_id", "url")
-    scores = _scores(pages.select(_url().alias("url")).distinct(), model)
+    scores = _scores(materialize_table(pages.select(_url().alias("url")).distinct()), model)
     scored = attach(pages.withColumn("digest", _digest(_url())), scores, ["digest"]).drop("digest")
     probability = F.round(1 / (1 + F.exp(-(model.slope * F.col("score") + model.intercept))), 6)
     verdict = F.coalesce("verdict", F.when(probability > threshold, BLOCK).otherwise(ALLOW))
@@ -132,53 +139,60 @@ def _url() -> Column:
 
 def _digest(url: Column) -> Column:
     """Stands for a URL in its many rows of one character each, where a long one would cost its length squared."""
-    return F.unhex(F.sha2(url, 256))
+    return F.unhex(F.substring(F.sha2(url, 256), 1, 32))
 
 
-def _steps(max_order: int) -> Column:
-    """A row for each ``symbol`` of ``url``, and for its end, with its ``contexts`` in order of length."""
+def _per_class(alias: str, measure: Callable[[str], Column]) -> Column:
+    return F.struct(*(measure(name).alias(name) for name in _CLASSES)).alias(alias)
 
-    def step(members: list[Column], _: Column) -> Column:
-        contexts = (F.concat_ws("", *members[max_order - order : -1]) for order in range(max_order + 1))
-        return F.struct(F.array(*contexts).alias("contexts"), members[-1].alias("symbol"))
 
+def _steps(urls: DataFrame, max_order: int) -> DataFrame:
+    """A row for each character of each ``url`` and for its end. A ``step`` is that with the ``max_order`` before it."""
+    # Spark would share out the URLs by their bytes, but each of those becomes a row.
+    characters = urls.agg(F.zeroifnull(F.sum(F.length("url")))).first()[0]
+    spread = urls.repartition(tasks_for_rows(urls.sparkSession, characters), "url")
     padded = F.split(F.concat(F.lit(_START * max_order), "url", F.lit(_END)), "")
-    return F.inline(let(padded, lambda characters: map_windows(characters, max_order + 1, step)))
+    steps = let(padded, lambda chars: map_windows(chars, max_order + 1, lambda members, _: F.concat(*members)))
+    return spread.withColumn("digest", _digest(F.col("url"))).withColumn("step", F.explode(steps))
 
 
-def _count_contexts(examples: DataFrame, max_order: int, min_count: int) -> DataFrame:
-    longest = (
-        examples.select("blocked", _steps(max_order))
-        .groupBy(F.col("contexts")[max_order].alias("history"), "symbol")
-        .agg(F.count_if(~F.col("blocked")).alias("accepted"), F.count_if("blocked").alias("rejected"))
-    )
-    suffixes = F.array(*(F.right(F.col("history"), F.lit(order)) for order in range(max_order + 1)))
-    ngrams = (
-        longest.withColumn("context", F.explode(suffixes))
-        .groupBy("context", "symbol")
-        .agg(*(F.sum(name).alias(name) for name in _CLASSES))
-    )
-    # A context has at most one follower for each character of the alphabet.
-    contexts = ngrams.groupBy("context").agg(
-        F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*_CLASSES)))).alias("followers"),
-        F.struct(*(F.sum(name).alias(name) for name in _CLASSES)).alias("total"),
-        F.struct(*(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES)).alias("kinds"),
+def _at_every_order(steps: DataFrame, max_order: int) -> DataFrame:
+    """Each step with its last character as ``symbol``, once for each ``order`` of ``context`` before that."""
+    contexts = (F.substring("step", max_order - order + 1, order) for order in range(max_order + 1))
+    symbol = F.substring("step", max_order + 1, 1).alias("symbol")
+    return steps.select("*", symbol, F.posexplode(F.array(*contexts)).alias("order", "context"))
+
+
+def _count_ngrams(examples: DataFrame, max_order: int) -> DataFrame:
+    counts = F.count_if(~F.col("blocked")).alias("accepted"), F.count_if("blocked").alias("rejected")
+    longest = _steps(examples, max_order).groupBy("step").agg(*counts)
+    return _at_every_order(longest, max_order).groupBy("context", "symbol").agg(_per_class("seen", F.sum))
+
+
+def _log_ratios(steps: DataFrame, model: UrlModel) -> DataFrame:
+    """For distinct steps, the ``log_ratio`` of their symbol's two probabilities, refined from order 0 upwards."""
+
+    def probability(name: str) -> Column:
+        def refine(shorter: Column, level: Column) -> Column:
+            seen, total, kinds = (level[count][name] for count in ("seen", "total", "kinds"))
+            return F.coalesce(F.try_divide(F.coalesce(seen, F.lit(0)) + kinds * shorter, total + kinds), shorter)
+
+        return F.aggregate("levels", F.lit(_BASE_PROBABILITY), refine)
+
+    in_context = attach(_at_every_order(steps, model.max_order), model.contexts, ["context"], "left")
+    log_ratio = F.log(probability("rejected") / probability("accepted"))
+    return (
+        attach(in_context, model.ngrams, ["context", "symbol"], "left")
+        .groupBy("step")
+        .agg(F.sort_array(F.collect_list(F.struct("order", "seen", "total", "kinds"))).alias("levels"))
+        .select("step", F.rint(log_ratio * _SCALE).cast("bigint").alias("log_ratio"))
     )
-    return contexts.where(F.col("total.accepted") + F.col("total.rejected") >= min_count)
 
 
 def _scores(urls: DataFrame, model: UrlModel, *carried: str) -> DataFrame:
     """The ``digest`` and ``score`` of each distinct ``url``; above 0 the model of rejected URLs explains it better."""
-    keyed = urls.withColumn("digest", _digest(F.col("url")))
-    steps = keyed.select("digest", *carried, _steps(model.max_order))
-    steps = steps.withColumns({name: F.lit(_BASE_PROBABILITY) for name in _CLASSES})
-
-    def refined(name: str) -> Column:
-        seen, kinds = F.zeroifnull(F.try_element_at("followers", "symbol")[name]), F.col("kinds")[name]
-        return F.coalesce(F.try_divide(seen + kinds * F.col(name), F.col("total")[name] + kinds), name)
-
-    for order in range(model.max_order + 1):
-        joined = steps.withColumn("context", F.col("contexts")[order]).join(model.contexts, "context", "left")
-        steps = joined.withColumns({name: refined(name) for name in _CLASSES}).select(steps.columns)
-    log_ratio = F.rint(F.log(F.col("rejected") / F.col("accepted")) * _SCALE).cast("bigint")
-    return steps.groupBy("digest", *carried).agg((F.sum(log_ratio) / F.count("*") / _SCALE).alias("score"))
+    steps = _steps(urls, model.max_order)
+    ratios = materialize_table(_log_ratios(steps.select("step").distinct(), model))
+    ratios = F.broadcast(ratios) if ratios.count() <= model.max_broadcast else ratios
+    score = F.sum("log_ratio") / F.count("*") / _SCALE
+    return steps.join(ratios, "step").groupBy("digest", *carried).agg(score.alias("score"))
