@@ -33,6 +33,7 @@ _TOLERANCE = 1e-4
 # No span counts more than this against a language, in nats, so no likelihood is zero.
 _MAX_EVIDENCE = 60.0
 _CELLS_AT_ONCE = 1 << 21
+_SPANS_AT_ONCE = 1 << 12
 _SCHEMA = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -57,7 +58,7 @@ def fit_language_model(examples: DataFrame) -> LanguageModel:
             langs, texts = batch.columns
             for lang in langs.unique().to_pylist():
                 for part in slices(texts.filter(pc.equal(langs, lang))):
-                    for buckets in _ngram_buckets(Words.folded(part.to_pylist(), str.isalpha)):
+                    for buckets in _ngram_buckets(Words.folded(part.to_pylist(), str.isalpha).units):
                         uses[labels.index(lang)] += np.bincount(buckets, minlength=_BUCKETS)
         yield pa.record_batch({"cell": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
@@ -139,16 +140,28 @@ def _per_document(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, offsets_of(sizes)[:-1])
 
 
-def _ngram_buckets(words: Words) -> Iterator[np.ndarray]:
+def _ngram_buckets(chars: np.ndarray) -> Iterator[np.ndarray]:
     """For each order, the bucket of the n-gram that ends at each character. None reaches into the word before."""
-    hashes, carries_on = np.zeros(len(words.units), np.uint32), words.units[:-1] != SPACE
+    hashes, carries_on = np.zeros(len(chars), np.uint32), chars[:-1] != SPACE
     for order in _ORDERS:
-        longer = words.units + np.uint32(order << 24)
+        longer = chars + np.uint32(order << 24)
         longer[1:] += (hashes[:-1] ^ hashes[:-1] >> 15) * carries_on
         hashes = longer * np.uint32(0x9E3779B1)
         yield (hashes >> (32 - _BUCKET_BITS)).astype(np.intp)
 
 
+def _evidence(chars: np.ndarray, span_starts: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
+    """Each span's log-likelihood in each language, less the best of them. A long text is looked up piece by piece."""
+    bounds, sums = np.append(span_starts, len(chars)), []
+    for first in range(0, len(span_starts), _SPANS_AT_ONCE):
+        edges = bounds[first : first + _SPANS_AT_ONCE + 1]
+        looked_up = (log_probs.take(buckets, axis=0) for buckets in _ngram_buckets(chars[edges[0] : edges[-1]]))
+        sums.append(np.add.reduceat(sum(looked_up), edges[:-1] - edges[0]))
+    # A character takes part in 1 + 2 + 3 + 4 n-grams, but is evidence only once.
+    evidence = np.concatenate(sums, dtype=np.float64) / sum(_ORDERS)
+    return np.maximum(evidence - evidence.max(axis=1, keepdims=True), -_MAX_EVIDENCE)
+
+
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> list:
     words = Words.folded(texts.to_pylist(), str.isalpha)
     names, scores, mixtures = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), [[]] * len(texts)
@@ -158,10 +171,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> list:
 
     sizes = -(-words.counts[lettered] // _SPAN_WORDS)
     span_starts = words.starts[progressions(words.offsets[lettered], sizes, _SPAN_WORDS)]
-    per_character = sum(model.log_probs.take(buckets, axis=0) for buckets in _ngram_buckets(words))
-    # A character takes part in 1 + 2 + 3 + 4 n-grams, but is evidence only once.
-    evidence = np.add.reduceat(per_character, span_starts).astype(np.float64) / sum(_ORDERS)
-    evidence = np.maximum(evidence - evidence.max(axis=1, keepdims=True), -_MAX_EVIDENCE)
+    evidence = _evidence(words.units, span_starts, model.log_probs)
     likelihoods = np.exp(evidence)
     shares = select_mixtures(likelihoods, sizes, penalty)
 
