@@ -21,7 +21,8 @@ from scanmill.workspace import work_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents declare, and keep the documents that are mostly in one of them.
 
-    A null ``lang`` is no reason to go. Null texts and those without letters go, as do all if no language is declared.
+    A null ``lang`` is no reason to go. Null texts, those without letters and mixtures in which no language has half
+    go, as do all documents if no language is declared.
     """
     return keep_languages(docs, fit_language_model(docs))
 
