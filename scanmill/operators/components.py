@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     (2014), whose number of passes grows with the logarithm of the graph's size rather than with the length of its
     chains. In the small-star step a task contracts all that it sees, ``edges_at_once`` at a time, which saves passes.
     """
-    state, edges = LoopState(), _contract(edges.select("node", "other"), edges_at_once)
+    state = LoopState()
+    # Edges often come out of Python. Contracting them in the same task would take a second worker for every core.
+    edges = _contract(state.advance(edges.select("node", "other")), edges_at_once)
     while True:
         edges = state.advance(_contract(edges.repartition("node").sortWithinPartitions("node"), edges_at_once))
         if _are_stars(edges):
