@@ -37,6 +37,7 @@ def annotate(
         kernel = make_kernel()
         for texts in batches:
             yield pa.concat_arrays([as_struct(kernel(part)) for part in slices(texts, slice_bytes)])
+            pa.default_memory_pool().release_unused()
 
     # Behind a generator the kernel runs once, even when a filter on its results follows.
     return rows.drop(*(field.name for field in fields)).select("*", F.inline(F.array(compute(readable(column)))))

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from scanmill.llm.annotation import annotate, share
 from scanmill.llm.arrays import from_binary, offsets_of, to_binary
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 _MEMORY_BYTES = 64 << 20
 _WORDS_AT_ONCE = 128
 
