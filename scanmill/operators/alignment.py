@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scanmill.functions.numeric import AXES, holds, total
 from scanmill.operators.geometry import COVARIANCES, NORMAL, covariances, principal_shape
 from scanmill.operators.skew import attach
-from scanmill.workspace import materialize_table
+from scanmill.workspace import LoopState, materialize_table
 
 CORRECTION = ("yaw", "shift_x", "shift_y", "shift_z")
 
@@ -58,6 +58,7 @@ def estimate_corrections(points: DataFrame, sizes: Sequence[float] = (2.0, 0.5),
     middle = (((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in "xy")
     recordings = materialize_table(positions.groupBy(_FILE).agg(*middle, F.count("*").alias("all_positions")))
     solved = recordings.select(_FILE).withColumns(dict.fromkeys([*CORRECTION, "travel"], F.lit(0.0)))
+    matches, solutions = LoopState(), LoopState()
 
     for size in sizes:
         # Larger voxels measure less exactly, so what these can find alone is left to them.
@@ -65,10 +66,11 @@ def estimate_corrections(points: DataFrame, sizes: Sequence[float] = (2.0, 0.5),
         is_coarse, steps, travelled = size != sizes[-1], 0, size
         while travelled > _FAR * size and steps < max_steps:
             current = recordings.join(solved.select(*_FILE, *CORRECTION), _FILE, "left").fillna(0, CORRECTION)
-            patches = materialize_table(_match(positions, current, size, staggered=is_coarse))
+            patches = matches.advance(_patches(apply_corrections(positions, current), size, staggered=is_coarse))
+            patches = matches.advance(_match(patches, current))
             travelled, step = 0.0, size
             while step > (_COARSE_TOLERANCE if is_coarse else _TOLERANCE) * size and steps < max_steps:
-                solved = materialize_table(_improve(_measure(patches, solved), size))
+                solved = solutions.advance(_improve(_measure(patches, solved), size))
                 step = solved.agg(F.zeroifnull(F.max("last_step"))).first()[0]
                 steps, travelled = steps + 1, travelled + step
     return _report(recordings, patches, solved, sizes[-1])
@@ -86,19 +88,19 @@ def apply_corrections(points: DataFrame, corrections: DataFrame) -> DataFrame:
     return joined.withColumns({axis: F.coalesce(value, axis) for axis, value in moved.items()}).select(*points.columns)
 
 
-def _match(positions: DataFrame, corrections: DataFrame, size: float, staggered: bool) -> DataFrame:
-    """The patches of flat voxels seen by several corrected recordings, with their uncorrected ``level`` on the normal.
-
-    A ``staggered`` second grid catches the surfaces that a face of the first one happens to separate.
-    """
+def _patches(positions: DataFrame, size: float, staggered: bool) -> DataFrame:
+    """A ``staggered`` second grid catches the surfaces that a face of the first one happens to separate."""
     grids = F.explode(F.lit([0.5, 0.0] if staggered else [0.5]))
     voxel = F.xxhash64("grid", *(F.floor(F.col(axis) / size + F.col("grid")) for axis in AXES))
-    patches = materialize_table(
-        apply_corrections(positions, corrections)
-        .withColumn("grid", grids)
+    return (
+        positions.withColumn("grid", grids)
         .groupBy("source_file", voxel.alias("voxel"))
         .agg(F.count("*").alias("positions"), *(F.avg(axis).alias(axis) for axis in AXES), *covariances())
     )
+
+
+def _match(patches: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrected patches of flat voxels seen by several recordings, each with its uncorrected ``level``."""
     # Spread is pooled within recordings, so the very offsets being sought do not tilt the normal.
     pooled = (F.expr(f"sum({name} * positions) / sum(positions) AS {name}") for name in COVARIANCES)
     shape = F.col("shape")
