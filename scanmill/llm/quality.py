@@ -7,6 +7,7 @@ is a column expression, and no text is shuffled.
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,6 @@ MAX_TRUSTED = 500_000
 
 # The n-grams are made of runs of letters and digits, and of single other characters.
 _TOKEN = r"[\p{L}\p{N}]+|[^\x20\x09-\x0D]"
-_ORDERS = (1, 2)
 _REPEAT_WINDOW = 3
 
 
@@ -42,11 +42,16 @@ class RatioModel:
         """The mean log ratio of a text's tokens and pairs of tokens; 0 if it has none."""
         # Spark folds this into one constant; an array of literals would be an expression per bucket.
         log_ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return let(
-            _ngram_buckets(text, len(self.log_ratios)),
-            lambda buckets: F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + log_ratios[bucket])
-            / F.greatest(F.size(buckets), F.lit(1)),
-        )
+
+        def mean(tokens: Column) -> Column:
+            def weigh(token: Column, at: Column) -> Column:
+                alone, paired = (_bucket(ngram, len(self.log_ratios)) for ngram in ([token], [tokens[at - 1], token]))
+                return log_ratios[alone] + F.when(at > 0, log_ratios[paired]).otherwise(0.0)
+
+            total = F.aggregate(F.transform(tokens, weigh), F.lit(0.0), lambda total, weight: total + weight)
+            return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
+
+        return let(_tokens(text), mean)
 
 
 def fit_ratio_model(
@@ -63,10 +68,14 @@ def fit_ratio_model(
     bucket towards 1. Null and repeated trusted ids change nothing. Without trusted words every ratio is 1.
     """
     chosen = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    paired = F.when(F.col("next").isNotNull(), _bucket(["token", "next"], buckets))
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        .select("trusted", F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+        .select("trusted", _tokens(F.col("text")).alias("token"))
+        .select("trusted", F.inline(F.arrays_zip("token", F.slice("token", 2, F.size("token")).alias("next"))))
+        .select("trusted", F.explode(F.array(_bucket(["token"], buckets), paired)).alias("bucket"))
+        .dropna(subset="bucket")
         .groupBy("bucket")
         .agg(F.count("trusted").alias("in_trusted"), F.count("*").alias("in_corpus"))
         .collect()
@@ -106,14 +115,12 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= rules.min_score)})
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def bucket(members: list[Column], _: Column) -> Column:
-        return F.pmod(F.xxhash64(*members), F.lit(buckets))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
 
-    return let(
-        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0),
-        lambda tokens: F.concat(*(map_windows(tokens, order, bucket) for order in _ORDERS)),
-    )
+
+def _bucket(ngram: list[Column | str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*ngram), F.lit(buckets))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -122,19 +129,31 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a text of n words takes n log n steps."""
-
-    def window(members: list[Column], start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *members).alias("words"), start.alias("start"))
+    """Sorting brings equal windows together. All are sorted by a hash, and only those that share one by their words."""
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return (own["words"] == F.get(windows, at - 1)["words"]) | (own["words"] == F.get(windows, at + 1)["words"])
+    def hashed(members: list[Column], start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*members), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.slice(words, start + 1, _REPEAT_WINDOW).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    return let(let(F.sort_array(map_windows(words, _REPEAT_WINDOW, window)), repeated_starts), covered)
+    suspects = _with_twins(map_windows(words, _REPEAT_WINDOW, hashed), lambda entry: F.shiftright(entry, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["words"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, which leads their sort order, with another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
