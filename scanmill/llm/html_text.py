@@ -46,9 +46,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> str:
     """The text that a reader sees, menus and footers included.
 
-    Scripts, styles, templates, comments, closed dialogs and whatever ``hidden``, ``display`` or ``visibility`` in an
-    inline style hides are left out; style sheets are not applied. White space collapses except in preformatted text.
-    Paragraphs, headings, lists and tables have an empty line around them, and other blocks a line break.
+    Scripts, styles, templates, comments, closed dialogs and whatever ``hidden``, ``display`` or ``visibility`` hides
+    are left out. Inline styles and the page's own style sheets count (see ``html_style``); linked sheets are not
+    fetched, and no style hides the body itself. White space collapses except in preformatted text. Paragraphs,
+    headings, lists and tables have an empty line around them, and other blocks a line break.
     """
     return _text(parse(html))
 
@@ -128,7 +129,9 @@ class _Flow:
         if tag == "br":
             self._break_line()
         elif tag != "table" and (display.startswith(("inline", "contents")) if display else tag not in _OWN_LINE):
-            self.add(element.children, inherited)
+            # Menu items and boxes that are set side by side are kept apart by margins, which a space stands for.
+            is_box = tag == "li" or tag in _OWN_LINE and display != "inline"
+            self.add([" ", *element.children, " "] if is_box else element.children, inherited)
         else:
             margin = tag in _SPACED and not (tag in LISTS and inherited.in_list)
             self._leave_margin(margin)

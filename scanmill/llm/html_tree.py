@@ -5,6 +5,8 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
+from scanmill.llm.html_style import Match, StyleSheet
+
 # Deeper elements become siblings, as in browsers. Their text is kept.
 MAX_DEPTH = 128
 
@@ -44,20 +46,23 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
-_LAYOUT_ATTRIBUTE = re.compile("hidden|style|open|span|start|value", re.IGNORECASE)
+_LAYOUT_ATTRIBUTE = re.compile("hidden|style|open|span|start|value|media", re.IGNORECASE)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(?:(\d{1,7})(?!\d)|\d++|(?<=0))")
 
 
 @dataclass(slots=True)
 class Element:
+    """``markup`` is the rest of the start tag. It is read into ``attributes`` only where the layout may need them."""
+
     tag: str
+    markup: str = ""
     attributes: dict[str, str] = field(default_factory=dict)
     style: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
 
     def is_rendered(self) -> bool:
-        """Whether the element takes part in the layout, by its tag, its attributes and its inline style."""
+        """Whether the element takes part in the layout, by its tag, its attributes and its style."""
         if self.tag in _UNRENDERED:
             return False
         if "display" in self.style:
@@ -82,8 +87,12 @@ def parse(html: str) -> Element:
         if tag in _RAW_TEXT and builder.current.tag == tag:
             raw = html[position : _RAW_ENDS[tag].search(html, position).start()]
             builder.add_text(_decoded(raw) if tag in ("textarea", "title") else raw)
+            if tag == "style":
+                builder.add_rules(raw)
             position += len(raw)
     builder.add_text(_decoded(html[position:]))
+    if builder.sheet:
+        _apply_rules(builder.root, builder.sheet.start())
     return builder.body
 
 
@@ -94,17 +103,30 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(lambda match: f"&#{match[1] or 0}", text))
 
 
-def _element(tag: str, source: str) -> Element:
-    if not _LAYOUT_ATTRIBUTE.search(source):
-        return Element(tag)
-    attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
-    declarations = (part.partition(":") for part in attributes.get("style", "").lower().split(";") if ":" in part)
-    return Element(tag, attributes, {name.strip(): value.partition("!")[0].strip() for name, _, value in declarations})
+def _attributes(markup: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
+
+
+def _element(tag: str, markup: str) -> Element:
+    if not _LAYOUT_ATTRIBUTE.search(markup):
+        return Element(tag, markup)
+    attributes = _attributes(markup)
+    return Element(tag, markup, attributes, Match().style(attributes.get("style", "")))
+
+
+def _apply_rules(element: Element, above: Match) -> None:
+    attributes = element.attributes or _attributes(element.markup)
+    match = above.child(element.tag, attributes)
+    element.style = match.style(attributes.get("style", ""))
+    for child in element.children:
+        if isinstance(child, Element):
+            _apply_rules(child, match)
 
 
 class _TreeBuilder:
     def __init__(self):
         self.body = Element("body")
+        self.root, self.sheet = Element("html", children=[self.body]), StyleSheet()
         self._open = [self.body]
 
     @property
@@ -115,7 +137,14 @@ class _TreeBuilder:
         if text:
             self.current.children.append(text)
 
+    def add_rules(self, css: str) -> None:
+        if not self._find(("template",), ()):
+            self.sheet.add(css, self.current.attributes.get("media", ""))
+
     def start(self, tag: str, attributes: str = "") -> None:
+        if tag in ("html", "body"):
+            implied = self.root if tag == "html" else self.body
+            implied.markup = implied.markup or attributes
         if tag in ("html", "head", "body") or tag in _TABLE_PARTS and not self._enter_table(tag):
             return
         if tag in _IMPLIED_ENDS:

@@ -45,6 +45,50 @@ def test_layout(html, text):
     assert render(html) == text
 
 
+STYLED = {
+    "class and id": (".ad, #top {display: none}", '<p class="big ad">x<p id=top>y<p class=Ad>a<p class=adx>b', "a b"),
+    "compound": ("P.a.b{display:none}", '<p class="b a">x<p class=a>a<div class="a b">b</div>', "a b"),
+    "descendant": ("nav b{display:none}", "<nav><p>a <b>x</b></nav><b>b</b>", "a b"),
+    "child": ("div > b{display:none}", "<div><b>x</b><p><b>a</b></div>", "a"),
+    "implied tags": ("html > .home p{display:none}", "<body class=home><p>x</p>a", "a"),
+    "attributes": ('p{display:block} [hidden],[role="ad"]{display:none}', "<p hidden>x<p role=ad>y<p role=b>a", "a"),
+    "specificity": ("#a{display:block} .b{display:none} p{display:block}", "<p id=a class=b>a<p class=b>x", "a"),
+    "order": (".a{display:none} .b{display:block} .c{display:none}", '<p class="a b">a<p class="b c">x', "a"),
+    "inline wins": ("p{display:none}", '<p style="display:block">a<p>x', "a"),
+    "important": ("p{display:none!important}", '<p style="display:block">x<p style="display:block !important">a', "a"),
+    "inherited": (".a{visibility:hidden} b{visibility:visible}", "<p class=a>x<b>a</b>", "a"),
+    "media": ("@media print{p{display:none}} @media screen{b{display:none}}", "<p>a<b>x</b>", "a"),
+    "doubt hides nothing": ("@media (max-width:9px){p{display:none}} p:not(.a,p),b+p{display:none}", "<p>a", "a"),
+    "doubt shows": ("b{display:none} b:first-child{display:block}", "<p><b>a</b>b", "ab"),
+    "untouched page": ("ul ul{display:none} li:hover ul,ul ul::after{display:block}", "<ul><li>a<ul><li>x", "* a"),
+    "menu": ("li{display:inline}", "<ul><li>a</li><li>b</li></ul>", "a b"),
+    "whole page": ("html,body{display:none}", "a", "a"),
+    "broken": ('}/* p{display:none} */@import "x";i{content:"}"}{display:none}b{display:none', "<p>a<b>x</b>", "a"),
+}
+
+
+@pytest.mark.parametrize("css, html, words", STYLED.values(), ids=STYLED)
+def test_style_sheets_decide_what_is_seen_wherever_they_stand(css, html, words):
+    assert render(f"<style>{css}</style>{html}").split() == words.split()
+    assert render(f"{html}<style>{css}</style>").split() == words.split()
+
+
+@pytest.mark.parametrize("holder", ["<style media=print>{}</style>", "<template><style>{}</style></template>"])
+def test_inactive_style_sheets_hide_nothing(holder):
+    assert render(holder.format("p{display:none}") + "<p>a") == "a"
+
+
+@given(st.lists(st.sampled_from([*"{}[]():;,>+*.#@\\\"'= p", "display:none", "@media", "/*"]), max_size=30))
+def test_no_style_sheet_hides_text_outside_all_elements(pieces):
+    assert render(f"<style>{''.join(pieces)}</style>a<p>b").split() in (["a"], ["a", "b"])
+
+
+def test_many_rules_on_many_deep_elements():
+    css = "".join(f"div div .c{number}{{display:none}}" for number in range(0, 10_000, 2))
+    html = "<div>" * 500 + "".join(f"<b class=c{number}>{number} </b>" for number in range(10_000))
+    assert render(f"<style>{css}</style>{html}").split() == list(map(str, range(1, 10_000, 2)))
+
+
 TAGS = "p div b a ul ol li table tr td th tbody caption pre h1 dl dd br select option blockquote button".split()
 
 
