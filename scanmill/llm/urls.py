@@ -75,8 +75,8 @@ def fit_url_model(
     """Learn from every distinct pair of ``url`` and ``verdict``; a fifth of the URLs, by hash, calibrates the rest.
 
     Contexts have up to ``max_order`` characters. Those seen fewer than ``min_context_count`` times are left to their
-    shorter suffixes. When scoring, up to ``max_broadcast`` distinct n-grams are broadcast and more are joined by
-    shuffle, with equal results. Rows whose verdict is neither ``allow`` nor ``block`` teach nothing.
+    shorter suffixes. Scoring broadcasts at most ``max_broadcast`` common n-grams and joins the others by shuffle; the
+    bound does not change a score. Rows whose verdict is neither ``allow`` nor ``block`` teach nothing.
     """
     decided, blocked = examples.where(F.col("verdict").isin(ALLOW, BLOCK)), F.col("verdict") == BLOCK
     known = materialize_table(decided.select(_url().alias("url"), blocked.alias("blocked")).distinct())
@@ -133,6 +133,16 @@ def platt_scaling(histogram: Sequence[tuple[float, bool, int]]) -> tuple[float,
     return slope, intercept
 
 
+def split_by_uses(entries: DataFrame, max_common: int) -> tuple[DataFrame, DataFrame]:
+    """The entries that have at least one in ``max_common`` of all ``uses``, and the others, both without that column.
+
+    The first can be no more than ``max_common``, so they may be broadcast. None of the others can be a hot join key.
+    """
+    total = entries.agg(F.zeroifnull(F.sum("uses"))).first()[0]
+    is_common = F.col("uses") >= -(-total // max_common) if max_common else F.lit(False)
+    return entries.where(is_common).drop("uses"), entries.where(~is_common).drop("uses")
+
+
 def _url() -> Column:
     return F.coalesce(F.col("url"), F.lit(""))
 
@@ -183,16 +193,19 @@ def _log_ratios(steps: DataFrame, model: UrlModel) -> DataFrame:
     log_ratio = F.log(probability("rejected") / probability("accepted"))
     return (
         attach(in_context, model.ngrams, ["context", "symbol"], "left")
-        .groupBy("step")
+        .groupBy("step", "uses")
         .agg(F.sort_array(F.collect_list(F.struct("order", "seen", "total", "kinds"))).alias("levels"))
-        .select("step", F.rint(log_ratio * _SCALE).cast("bigint").alias("log_ratio"))
+        .select("step", "uses", F.rint(log_ratio * _SCALE).cast("bigint").alias("log_ratio"))
     )
 
 
 def _scores(urls: DataFrame, model: UrlModel, *carried: str) -> DataFrame:
     """The ``digest`` and ``score`` of each distinct ``url``; above 0 the model of rejected URLs explains it better."""
     steps = _steps(urls, model.max_order)
-    ratios = materialize_table(_log_ratios(steps.select("step").distinct(), model))
-    ratios = F.broadcast(ratios) if ratios.count() <= model.max_broadcast else ratios
+    ratios = materialize_table(_log_ratios(steps.groupBy("step").agg(F.count("*").alias("uses")), model))
+    common, rare = split_by_uses(ratios, model.max_broadcast)
+    looked_up = steps.join(F.broadcast(common), "step", "left")
+    shuffled = looked_up.where("log_ratio IS NULL").drop("log_ratio").join(rare, "step")
     score = F.sum("log_ratio") / F.count("*") / _SCALE
-    return steps.join(ratios, "step").groupBy("digest", *carried).agg(score.alias("score"))
+    scored = looked_up.where("log_ratio IS NOT NULL").unionByName(shuffled)
+    return scored.groupBy("digest", *carried).agg(score.alias("score"))

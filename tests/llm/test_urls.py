@@ -7,7 +7,16 @@ import pytest
 import xxhash
 
 from scanmill.llm import queries
-from scanmill.llm.urls import ALLOW, BLOCK, UrlRule, apply_rules, filter_urls, fit_url_model, platt_scaling
+from scanmill.llm.urls import (
+    ALLOW,
+    BLOCK,
+    UrlRule,
+    apply_rules,
+    filter_urls,
+    fit_url_model,
+    platt_scaling,
+    split_by_uses,
+)
 from tests.llm.texts import by_id, numbered, prose, with_clashes
 from tests.support import physical_plan
 
@@ -67,7 +76,14 @@ def test_the_longest_fitting_rule_decides(spark):
     assert apply_rules(numbered(spark, [(1, "x://a.b/cd")], PAGES), tied).first().verdict == BLOCK
 
 
-@pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("bound, expected", [(0, []), (1, []), (2, [0]), (4, [0, 1]), (100, [0, 1, 2, 3])])
+def test_common_entries_stay_within_their_bound_and_include_every_hot_one(spark, bound, expected):
+    common, rare = split_by_uses(numbered(spark, enumerate([50, 25, 24, 1]), "key int, uses bigint"), bound)
+    assert sorted(by_id(common)) == expected
+    assert sorted(by_id(rare)) == list(range(len(expected), 4))
+
+
+@pytest.mark.parametrize("max_broadcast", [10**6, 5000], ids=["broadcast", "partly shuffled"])
 def test_scores_match_brute_force(spark, max_broadcast):
     examples = labelled(range(60))
     model = fit_url_model(numbered(spark, [*examples, *examples[:9], ("x", None)], EXAMPLES), 3, 2, max_broadcast)
