@@ -11,6 +11,7 @@ small packets with the shards. The texts are shuffled once, into their blocks, a
 3. Each block cuts those windows out of its texts.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,14 +25,17 @@ from scanmill.llm.annotation import slices
 from scanmill.llm.arrays import from_binary, offsets_of, to_binary
 from scanmill.llm.words import KarpRabin, Words
 from scanmill.sources.files import arrow_schema
+from scanmill.workspace import materialize_table
 
 WINDOW_WORDS = 35
-BLOCK_BYTES = 4 << 20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 
 # One odd multiplier for each row of the sketch: it turns a 32-bit slot into that row's counter.
 _ROW_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _COUNTERS_PER_ENTRY = 4
 _BLOCKS_PER_SHARD = 2
+# The text whose windows should share a packet, so that they outweigh the row that carries them.
+_TEXT_PER_PACKET = 128
 # What a row weighs besides its text, so that empty texts cannot pile up in a block without bound.
 _ROW_BYTES = 64
 _DIGEST = np.dtype([("high", np.uint64), ("low", np.uint64)])
@@ -45,7 +49,7 @@ _RESULT = (
 )
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int | None = None) -> DataFrame:
     """Cut from each ``text`` every word in a run of ``window`` words that also starts elsewhere, in any document.
 
     Adds ``n_words``, ``n_removed``, the ``removed`` spans and ``kept_text``. Words stand between ASCII white space
@@ -53,23 +57,20 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_b
     and all other text stays as it was. Null stays null, with no words. Texts shorter than the window are untouched.
     Repeated rows repeat each other's windows. ``doc_id`` only spreads the rows over blocks and may be null.
 
-    Windows count as equal when their 128-bit digests are. ``block_bytes`` sets how much text a task holds at once
-    and does not change the result.
+    Windows count as equal when their 128-bit digests are. ``block_bytes`` sets how much text a task holds at once,
+    by default as ``block_size`` says, and does not change the result.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
     added = StructType.fromDDL(_RESULT)
     docs = docs.drop(*added.names)
-    size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + _ROW_BYTES * F.count("*")).first()[0]
-    block_count = max(-(-size // block_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shards = -(-block_count // _BLOCKS_PER_SHARD)
 
     # Under neutral names no column of the caller's can clash with ours.
     rows = docs.toDF(*("text" if name.lower() == "text" else f"c{at}" for at, name in enumerate(docs.columns)))
     doc_id = rows.columns[[name.lower() for name in docs.columns].index("doc_id")]
     rows = rows.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
-    block = F.pmod(F.xxhash64(doc_id, "text"), F.lit(block_count)).cast("int")
-    blocks = rows.withColumn("block", block).groupBy("block")
+    dealt, block_count = deal_into_blocks(rows, doc_id, block_bytes)
+    blocks, shards = dealt.groupBy("block"), -(-block_count // _BLOCKS_PER_SHARD)
 
     sketches = blocks.applyInArrow(lambda own: _sketch_block(window, shards, own), _SKETCHES)
     estimates = sketches.groupBy("shard").applyInArrow(_merge_sketches, _ESTIMATES)
@@ -83,13 +84,40 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_b
     return cut.toDF(*docs.columns, *added.names)
 
 
+def block_size(corpus_bytes: int) -> int:
+    """The bytes of text in a block. A task needs about 13 times as much memory.
+
+    Every block writes to every shard, so packets stay full only if blocks grow with the square root of the corpus.
+    """
+    wanted = math.isqrt(corpus_bytes * _TEXT_PER_PACKET // _BLOCKS_PER_SHARD)
+    return min(max(wanted, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
+def deal_into_blocks(rows: DataFrame, key: str, block_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """Each row with its ``block``, which is the same however often it is computed, and the number of blocks.
+
+    Rows are dealt by their ``key`` and ``text``. If so many share both that they would overfill a block, all rows are
+    dealt by their position instead and stored, since a repeated task need not see them in the same order.
+    """
+    identity, weight = F.xxhash64(key, "text"), F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    alike = rows.groupBy(identity).agg(F.sum(weight).alias("together"), F.max(weight).alias("alone"))
+    size, repeated = alike.selectExpr("zeroifnull(sum(together))", "zeroifnull(max(together - alone))").first()
+    block_bytes = block_bytes or block_size(size)
+    count = max(-(-size // block_bytes), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    overfull = repeated > block_bytes
+    spread = F.xxhash64(F.monotonically_increasing_id()) if overfull else identity
+    dealt = rows.withColumn("block", F.pmod(spread, F.lit(count)).cast("int"))
+    return materialize_table(dealt) if overfull else dealt, count
+
+
 def count_min_estimates(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Add sparse sketches into one table of counters, and return for each entry the least of its counters."""
     width_bits = min((_COUNTERS_PER_ENTRY * max(len(slots), 1)).bit_length(), 32)
     counts, estimates = counts.astype(np.uint32), np.full(len(slots), np.iinfo(np.uint32).max, np.uint32)
+    counters = np.empty(1 << width_bits, np.uint32)
     for multiplier in _ROW_MULTIPLIERS:
         cells = (slots * multiplier >> (32 - width_bits)).astype(np.intp)
-        counters = np.zeros(1 << width_bits, np.uint32)
+        counters.fill(0)
         np.add.at(counters, cells, counts)
         np.minimum(estimates, counters[cells], out=estimates)
     return estimates

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from scanmill.llm import queries
-from scanmill.llm.substrings import count_min_estimates, remove_repeated_windows
+from scanmill.llm.substrings import block_size, count_min_estimates, deal_into_blocks, remove_repeated_windows
 from tests.llm.texts import ODD_TEXTS, by_id, documents, numbered, prose, with_clashes, words_of
 from tests.support import physical_plan, sample_data
 
@@ -58,6 +58,22 @@ def test_repeats_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_thousands_of_equal_rows_without_an_id_are_spread_over_blocks(spark):
+    others = [(number, prose(number, 40)) for number in range(1, 50)]
+    docs = numbered(spark, [*[(None, prose(0, 40))] * 3000, *others])
+    dealt, count = deal_into_blocks(docs, "doc_id", block_bytes=50_000)
+    sizes = Counter(row.block for row in dealt.collect())
+    assert len(sizes) == count and max(sizes.values()) < 1.5 * 3049 / count
+    found = remove_repeated_windows(docs, block_bytes=50_000).select("doc_id", "kept_text").collect()
+    assert Counter(found) == {(None, ""): 3000} | dict.fromkeys(others, 1)
+
+
+@pytest.mark.parametrize("corpus_bytes", [1, 10**9, 10**12, 10**13, 10**14])
+def test_blocks_stay_bounded_and_have_text_for_every_other_block(corpus_bytes):
+    size = block_size(corpus_bytes)
+    assert size <= 64 << 20 and size / (corpus_bytes / size) > 40
+
+
 def test_no_rows_or_no_windows(spark):
     assert remove_repeated_windows(documents(spark, [])).collect() == []
     assert remove_repeated_windows(documents(spark, [None])).collect() == [(0, None, 0, 0, [], None)]
