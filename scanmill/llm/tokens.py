@@ -92,6 +92,14 @@ class _Encoder:
     def _tokenizer(self) -> Tokenizer:
         return _parse(self._vocabulary.definition)
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray | None:
+        """For each id, whether its token ends a word. None if the model does not mark that."""
+        if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            return None
+        tokens = map(self._tokenizer.id_to_token, range(self._vocabulary.size))
+        return np.array([token is not None and token.endswith(suffix) for token in tokens])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets."""
         ids, offsets = self._word_by_word(texts) if self._vocabulary.word_by_word else self._whole(texts)
@@ -119,15 +127,28 @@ class _Encoder:
         rows[rows < 0] = len(self._known_words) + np.arange(len(new))
         self._known_words, self._known_ids = (
             pa.concat_arrays([self._known_words, new]),
-            pa.concat_arrays([self._known_ids, self._encode_words(new.to_numpy(zero_copy_only=False).tolist())]),
+            pa.concat_arrays([self._known_ids, self._encode_words(new)]),
         )
         return self._known_ids.take(rows)
 
-    def _encode_words(self, words: list[str]) -> pa.BinaryArray:
-        ids, sizes = [], []
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[first : first + _WORDS_AT_ONCE]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)).tolist()
-        return to_binary(np.array(ids, self._vocabulary.id_type), offsets_of(sizes))
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        order = pc.sort_indices(pc.utf8_is_alpha(words)).to_numpy()
+        spelled, ids, sizes = words.take(order).to_numpy(zero_copy_only=False).tolist(), [], []
+        for first in range(0, len(spelled), _WORDS_AT_ONCE):
+            some = spelled[first : first + _WORDS_AT_ONCE]
+            own_ids, own_sizes = self._encode_together(some) or self._encode_apart(some)
+            ids += own_ids
+            sizes += own_sizes.tolist()
+        return to_binary(np.array(ids, self._vocabulary.id_type), offsets_of(sizes)).take(np.argsort(order))
+
+    def _encode_together(self, words: list[str]) -> tuple[list[int], np.ndarray] | None:
+        """Words of letters alone are encoded faster as one text. None unless the ids show one end for each word."""
+        if self._ends_word is None or not "".join(words).isalpha():
+            return None
+        ids = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else None
+
+    def _encode_apart(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))

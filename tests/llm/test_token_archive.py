@@ -55,6 +55,12 @@ def test_ids_are_those_of_the_whole_text(spark, name, end_id, word_by_word):
         assert (found[number].token_ids, found[number].n_tokens) == (ids, len(ids))
 
 
+def test_words_of_letters_from_every_script_keep_their_own_ids(spark):
+    words = [word for letter in map(chr, range(0x3100)) if letter.isalpha() for word in (letter, f"a{letter}b")]
+    found = by_id(with_token_ids(documents(spark, words), corpus.vocabulary()))
+    assert [found[number].token_ids for number in range(len(words))] == token_ids(words)
+
+
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_word_by_word():
     with pytest.raises(ValueError):
         Vocabulary.load("byte_bpe_50k.json", 50256, word_by_word=True)
