@@ -12,6 +12,7 @@ from scanmill.operators.crop import crop_outlines, crop_solids
 from scanmill.operators.features import enrich
 from scanmill.operators.free_space import trace_free_space
 from scanmill.operators.segmentation import cluster_by_density, find_objects
+from scanmill.operators.skew import broadcast_if_few
 from scanmill.operators.terrain import ground_levels, ground_planes, rasterize, with_height
 from scanmill.operators.validation import distinct_points
 from scanmill.operators.voxels import downsample
@@ -125,4 +126,4 @@ def aligned_voxel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = materialize_table(estimate_corrections(points))
     if doubtful := corrections.where("NOT converged").count():
         log.warning("%d recordings are aligned only in part or not at all; see align_overlapping_scans", doubtful)
-    return downsample(enrich(apply_corrections(points, corrections)))
+    return downsample(enrich(apply_corrections(points, broadcast_if_few(corrections, corrections.count()))))
