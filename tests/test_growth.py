@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from scanmill.operators import skew
+from scanmill.operators.alignment import estimate_corrections
 from scanmill.queries.spatial import aligned_voxel_table
-from tests.support import physical_plan, points_of, session_with
+from tests.support import assert_same_rows, physical_plan, points_of, rows_of, session_with
 from tests.test_geometry import scans_of_a_corner
 
 
@@ -51,3 +52,15 @@ def test_aligned_voxels_shuffle_patches_once_per_match_and_points_only_into_voxe
     matches = plans_writing("level")
     assert shuffles(physical_plan(aligned_voxel_table(session, str(tmp_path)))) == 1
     assert {len(re.findall(r"\bExchange .*voxel", plan)) for plan in matches} == {1}
+
+
+def test_a_step_of_alignment_leaves_the_patches_in_place(session, plans_writing, monkeypatch):
+    rows, _ = scans_of_a_corner({"a": (0.001, 0.01, 0, 0.01), "b": (0, -0.01, 0, -0.01)})
+    monkeypatch.setattr(skew, "TASK_ROWS", 700, raising=False)
+    steps = plans_writing("last_step")
+    corrections = rows_of(estimate_corrections(points_of(session, rows), sizes=[0.5]))
+    assert set(map(shuffles, steps)) == {1}
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    assert_same_rows(estimate_corrections(points_of(session, rows * 2), sizes=[0.5]), corrections)
