@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from scanmill.functions.grid import VOXEL, voxel_id
 from scanmill.functions.numeric import AXES, is_finite, length
 from scanmill.operators.frames import newest_headers
-from scanmill.operators.skew import attach
+from scanmill.operators.skew import attach, tasks_to_hold
 from scanmill.operators.validation import distinct_points
 
 _RAYS_AT_ONCE = 5_000
+# Rays are ordered by where they start: by strips of the map so many voxels wide, and along each strip.
+_PLACE, _STRIP_VOXELS = ("strip", "from_y", "frame_id"), 200
 _TALLY_SCHEMA = ", ".join(f"{name} bigint" for name in (*VOXEL, "hits", "passes"))
 
 
@@ -25,8 +27,15 @@ def trace_free_space(points: DataFrame, headers: DataFrame, size: float = 0.5, m
     pose, or for one beyond ``max_range``, which betrays a jump in the positioning.
     """
     poses = newest_headers(headers, "pose").where(is_finite("pose.x", "pose.y", "pose.z"))
-    returns = distinct_points(points.where("frame_id IS NOT NULL AND (x != 0 OR y != 0 OR z != 0)"), "frame_id", *AXES)
-    rays = attach(returns, poses, ["frame_id"]).where(length(*(F.expr(f"{a} - pose.{a}") for a in AXES)) <= max_range)
+    returns = points.where("frame_id IS NOT NULL AND (x != 0 OR y != 0 OR z != 0)")
+    origin = [f"from_{axis}" for axis in AXES]
+    # A hash join holds only a task's poses, where a merge join would sort its returns.
+    rays = (
+        attach(returns, poses.hint("shuffle_hash"), ["frame_id"])
+        .where(length(*(F.expr(f"{axis} - pose.{axis}") for axis in AXES)) <= max_range)
+        .selectExpr("point_id", "frame_id", *AXES, *(f"pose.{axis} AS {name}" for axis, name in zip(AXES, origin)))
+        .withColumn("strip", F.floor(F.col("from_x") / (_STRIP_VOXELS * size)))
+    )
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -34,10 +43,13 @@ def trace_free_space(points: DataFrame, headers: DataFrame, size: float = 0.5, m
                 starts, ends = np.split(np.array(batch[first : first + _RAYS_AT_ONCE].columns) / size, 2)
                 yield _tally(_rounded(ends), _passed_voxels(starts, ends))
 
-    # The rays of one frame share most of their voxels, which are then added up before they leave the task.
-    in_frames = rays.sortWithinPartitions("frame_id").selectExpr(*(f"pose.{a} AS from_{a}" for a in AXES), *AXES)
+    # Rays that start close together share most of their voxels, so a task adds up only its own corner of the map.
+    nearby = rays.repartitionByRange(tasks_to_hold(points.sparkSession, returns.count()), *_PLACE, "point_id")
     return (
-        in_frames.mapInArrow(trace, _TALLY_SCHEMA)
+        distinct_points(nearby, within=_PLACE)
+        .sortWithinPartitions(*_PLACE)
+        .select(*origin, *AXES)
+        .mapInArrow(trace, _TALLY_SCHEMA)
         .groupBy(*VOXEL)
         .agg(F.sum("hits").alias("hits"), F.sum("passes").alias("passes"))
         .select(voxel_id(), "hits", "passes", F.expr("hits / (hits + passes) AS occupancy"))

@@ -1,5 +1,7 @@
 """Validation of typed point tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,15 @@ def with_verdict(points: DataFrame, rules: PointRules = DEFAULT_RULES) -> DataFr
     return points.withColumn("reason", rules.reason()).withColumn("result", verdict(F.col("reason")))
 
 
-def distinct_points(points: DataFrame, *columns: str) -> DataFrame:
-    """Each point once, however often it was delivered: ``point_id`` and ``columns``, or else all columns."""
+def distinct_points(points: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each point once, however often it was delivered: ``point_id`` and ``columns``, or else all columns.
+
+    Points that are already partitioned by ``point_id`` or the columns ``within`` are not shuffled again.
+    """
     selected = points.select("point_id", *columns) if columns else points
     # Copies agree in every column. Grouping by the strings too keeps this a hash aggregate rather than a sort.
     strings = [name for name, dtype in selected.dtypes if dtype == "string"]
-    return selected.dropDuplicates(["point_id", *strings])
+    return selected.dropDuplicates(["point_id", *within, *strings])
 
 
 def first_rejected(points: DataFrame, count: int = 5, rules: PointRules = DEFAULT_RULES) -> DataFrame:

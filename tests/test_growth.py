@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from scanmill.operators import skew
 from scanmill.operators.alignment import estimate_corrections
+from scanmill.operators.free_space import trace_free_space
 from scanmill.queries.spatial import aligned_voxel_table
-from tests.support import assert_same_rows, physical_plan, points_of, rows_of, session_with
+from tests.support import assert_same_rows, header_rows, headers_of, physical_plan, point_rows, points_of, rows_of, session_with
 from tests.test_geometry import scans_of_a_corner
+from tests.test_mapping import free_space
 
 
 @pytest.fixture
@@ -64,3 +66,12 @@ def test_a_step_of_alignment_leaves_the_patches_in_place(session, plans_writing,
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     assert_same_rows(estimate_corrections(points_of(session, rows * 2), sizes=[0.5]), corrections)
+
+
+def test_rays_are_shared_out_by_where_they_start(session, small_tasks):
+    poses = ({"x": 9.1 * n, "y": 0.1, "z": 2.1, "yaw": 0.0} for n in range(5))
+    headers = header_rows({"frame_id": n, "pose": pose} for n, pose in enumerate(poses))
+    points = point_rows({"frame_id": n % 5, "x": n / 17, "y": 3.3} for n in range(300))
+    traced = trace_free_space(points_of(session, points * 2), headers_of(session, headers))
+    assert re.search(r"rangepartitioning\(strip.*, 12\)", physical_plan(traced))
+    assert_same_rows(traced, free_space(points, headers))
