@@ -8,7 +8,9 @@ from pyspark.sql import DataFrameWriter
 from scanmill.operators import skew
 from scanmill.operators.alignment import estimate_corrections
 from scanmill.operators.free_space import trace_free_space
+from scanmill.plans.publish import publish_points
 from scanmill.queries.spatial import aligned_voxel_table
+from scanmill.sources.topics import POINT_TOPIC, FolderBroker, read_decoded
 from tests.support import assert_same_rows, header_rows, headers_of, physical_plan, point_rows, points_of, rows_of, session_with
 from tests.test_geometry import scans_of_a_corner
 from tests.test_mapping import free_space
@@ -75,3 +77,18 @@ def test_rays_are_shared_out_by_where_they_start(session, small_tasks):
     traced = trace_free_space(points_of(session, points * 2), headers_of(session, headers))
     assert re.search(r"rangepartitioning\(strip.*, 12\)", physical_plan(traced))
     assert_same_rows(traced, free_space(points, headers))
+
+
+class ThirdRefusingBroker(FolderBroker):
+    def send(self, messages, topics, batch):
+        super().send(messages.where("int(get_json_object(payload, '$.point_id')) % 3 > 0"), topics, batch)
+
+
+def test_refused_messages_are_kept_without_shuffling_their_texts(session, plans_writing, tmp_path):
+    points, topics, outbox = points_of(session, [{}] * 200), str(tmp_path / "topics"), str(tmp_path / "outbox")
+    plans = plans_writing("payload")
+    assert publish_points(points, ThirdRefusingBroker(topics), outbox_dir=outbox).refused == 66
+    assert shuffles(plans[-1]) == 0
+    assert publish_points(points, FolderBroker(topics), outbox_dir=outbox).delivered == 66
+    arrived = read_decoded(session, FolderBroker(topics), [POINT_TOPIC], "point_id bigint")
+    assert sorted(row.point_id for row in arrived.collect()) == list(range(1, 201))
