@@ -15,15 +15,16 @@ from scanmill.operators.ordering import (
     with_id_blocks,
     with_range_block,
 )
-from scanmill.operators.skew import attach
+from scanmill.operators.skew import attach, spread
 
 
 def find_time_faults(points: DataFrame) -> DataFrame:
     """The points whose ``ts`` is missing, or earlier than the last known time of their recording."""
     blocked, block, folds = with_id_blocks(points, "point_id"), ["source_file", *ID_BLOCKS], {"ts": LAST_KNOWN}
     carried = block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", folds).drop("ts")
+    in_blocks = spread(blocked.select(*block, "point_id", "ts"), points.count(), *block)
     # Copies of a point share its block, so dropping them needs no shuffle of its own.
-    once = blocked.select(*block, "point_id", "ts").join(carried, block).distinct()
+    once = in_blocks.join(carried, block).distinct()
     paired = carry_within(once, block, "point_id", folds)
     time, previous = F.col("ts"), F.col("ts_before")
     return paired.where(time.isNull() | (time < previous)).select(

@@ -1,6 +1,7 @@
 """A larger input gets more tasks rather than larger ones, and wide rows are not shuffled or sorted without need."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 from scanmill.operators import skew
 from scanmill.operators.alignment import estimate_corrections
 from scanmill.operators.free_space import trace_free_space
+from scanmill.operators.timestamps import find_time_faults
 from scanmill.plans.publish import publish_points
 from scanmill.queries.spatial import aligned_voxel_table
 from scanmill.sources.topics import POINT_TOPIC, FolderBroker, read_decoded
-from tests.support import assert_same_rows, header_rows, headers_of, physical_plan, point_rows, points_of, rows_of, session_with
+from tests.support import NOON, assert_same_rows, header_rows, headers_of, physical_plan, point_rows, points_of, rows_of, session_with
 from tests.test_geometry import scans_of_a_corner
 from tests.test_mapping import free_space
 
@@ -92,3 +94,10 @@ def test_refused_messages_are_kept_without_shuffling_their_texts(session, plans_
     assert publish_points(points, FolderBroker(topics), outbox_dir=outbox).delivered == 66
     arrived = read_decoded(session, FolderBroker(topics), [POINT_TOPIC], "point_id bigint")
     assert sorted(row.point_id for row in arrived.collect()) == list(range(1, 201))
+
+
+def test_the_time_check_takes_more_tasks_for_more_points(session, small_tasks):
+    rows = ({"point_id": n << 14, "ts": NOON - timedelta(seconds=n % 2)} for n in range(600))
+    faults = find_time_faults(points_of(session, rows))
+    assert faults.rdd.getNumPartitions() == 12
+    assert sorted(row.point_id >> 14 for row in faults.collect()) == list(range(1, 600, 2))
