@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.numeric import squared_length
 from scanmill.models.scaling import fit_scale
-from scanmill.workspace import materialize
+from scanmill.operators import skew
+from scanmill.workspace import materialize_table
 
 
 def cluster_rows(rows: DataFrame, key: str, features: Sequence[str], clusters: int = 8, seed: int = 1) -> DataFrame:
@@ -17,9 +18,12 @@ def cluster_rows(rows: DataFrame, key: str, features: Sequence[str], clusters: i
 
     Rows with a null feature are left out. There are fewer clusters than asked only if there are fewer distinct rows.
     """
-    complete = materialize(rows.select(key, *features).dropna(subset=list(features)))
+    complete = materialize_table(rows.select(key, *features).dropna(subset=list(features)))
     vectors = complete.withColumns(dict(zip(features, fit_scale(complete, features).standardized())))
-    centres = _learn_centres(vectors, features, clusters, seed)
+    # MLlib caches every vector as objects of several times its size, and a task reads its share in each pass.
+    total = complete.count()
+    training = skew.spread(vectors, total, key) if total > skew.TASK_ROWS else vectors
+    centres = _learn_centres(training, features, clusters, seed)
     cluster_no = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     return vectors.withColumn("distances", _squared_distances(features, centres)).select(
         key,

@@ -4,8 +4,10 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
 
+from scanmill.models.clustering import cluster_rows
 from scanmill.operators import skew
 from scanmill.operators.alignment import estimate_corrections
 from scanmill.operators.free_space import trace_free_space
@@ -101,3 +103,16 @@ def test_the_time_check_takes_more_tasks_for_more_points(session, small_tasks):
     faults = find_time_faults(points_of(session, rows))
     assert faults.rdd.getNumPartitions() == 12
     assert sorted(row.point_id >> 14 for row in faults.collect()) == list(range(1, 600, 2))
+
+
+def test_clustering_learns_from_all_rows_in_bounded_tasks(session, small_tasks, monkeypatch):
+    seen, fit = [], KMeans.fit
+
+    def record(model, training):
+        seen.append((training.count(), training.rdd.getNumPartitions()))
+        return fit(model, training)
+
+    monkeypatch.setattr(KMeans, "fit", record)
+    rows = session.range(600, numPartitions=1).selectExpr("id", "double(id % 2) AS value")
+    assert cluster_rows(rows, "id", ["value"], clusters=2).where("squared_distance < 1e-12").count() == 600
+    assert seen == [(600, 12)]
