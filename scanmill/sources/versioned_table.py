@@ -100,8 +100,10 @@ class VersionedTable:
         """Make ``rows`` the whole next version, and return its number."""
         return self._commit(rows, self._manifest()["shards"], None, gather=self._is_sharded)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, into: Collection[str] | None = None) -> None:
-        """Add rows; naming the shards they go ``into`` can save a shuffle.
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, into: Collection[str] | None = None, gathered: bool = False
+    ) -> None:
+        """Add rows. Naming the shards they go ``into``, or having them ``gathered`` by shard, can save a shuffle.
 
         Small folders that have piled up in a shard are merged along with them. A large one joins in only once the
         additions rival it, so a row is rewritten a logarithmic number of times, however many batches follow.
@@ -110,7 +112,8 @@ class VersionedTable:
         if piles:
             rows = rows.unionByName(self._scan(piles, rows.schema))
             rows = self.fold(rows) if self.fold else rows
-        self._commit(rows, piles, batch, gather=bool(piles) or into is None or len(into) > _FEW_SHARDS)
+        scattered = not gathered and (into is None or len(into) > _FEW_SHARDS)
+        self._commit(rows, piles, batch, gather=bool(piles) or scattered)
 
     def replace(self, rows: DataFrame, shards: Collection[str], batch: Batch | None = None) -> None:
         """Make ``rows`` the new content of ``shards``."""

@@ -1,12 +1,13 @@
 """Assembling frames from the point and header streams, and releasing those that are complete and sound in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanmill.functions.numeric import holds
 from scanmill.functions.rules import DEFAULT_RULES, PointRules
 from scanmill.functions.times import seconds
+from scanmill.operators import skew
 from scanmill.operators.frames import MAX_DIRTY_SHARE
 from scanmill.operators.skew import attach
 from scanmill.operators.validation import distinct_points
@@ -66,26 +67,54 @@ class FrameGate:
         return attach(stored, self.frames.read(), ["frame_id", "revision"], "left_semi").drop("revision")
 
     def _write(self, arrivals: DataFrame, batch: Batch) -> None:
-        with cached(arrivals.select("frame_id")) as frame_ids:
-            shards, nearby = self.arrivals.locate(frame_ids, "frame_id")
+        with cached(arrivals.select("frame_id").distinct()) as touched:
+            shards, nearby = self.arrivals.locate(touched, "frame_id")
             self.arrivals.append(arrivals, batch, into=shards)
-            stored = self.arrivals.read(shards=shards).where(nearby)
-            with cached(attach(stored, frame_ids.distinct(), _FRAME, "left_semi")) as known:
-                self._revise(known, shards, batch)
+            self._revise(self.arrivals.read(shards=shards).where(nearby), touched, batch)
 
-    def _revise(self, known: DataFrame, shards: set[str], batch: Batch) -> None:
+    def _revise(self, stored: DataFrame, touched: DataFrame, batch: Batch) -> None:
         """The points go first: readers see them only once the verdicts of their revision are stored."""
         revision = F.lit(self.arrivals.latest_version()).cast("bigint")
-        with cached(self._judge(known).withColumn("revision", revision)) as verdicts:
-            passed = verdicts.where(F.col("status") == RELEASED).select("frame_id", "closed_at", "revision")
-            timely = attach(known.where(self.rules.accepts()), passed, _FRAME).where("received_at <= closed_at")
-            self.released.append(distinct_points(timely.drop("closed_at", *_HEADER_FIELDS)), batch, into=shards)
+        with cached(self._judge(_narrowed(stored, touched), touched).withColumn("revision", revision)) as verdicts:
+            timely = self._timely_points(stored, verdicts.where(F.col("status") == RELEASED))
+            self.released.append(timely.withColumn("revision", revision), batch, gathered=True)
             self.frames.append(verdicts, batch)
 
-    def _judge(self, arrivals: DataFrame) -> DataFrame:
+    def _timely_points(self, stored: DataFrame, passed: DataFrame) -> DataFrame:
+        """The valid, timely points of the ``passed`` frames, once each and gathered by shard, in a single shuffle.
+
+        A shard has as many *lanes* as its points need tasks. A point takes the lane of its id, and each frame's
+        closing time goes to all lanes of its shard, so a frame of any size is shared out.
+        """
+        shard, lanes, lane = self.released.shard.alias("shard"), F.col("lanes"), F.col("lane")
+        # There are a few thousand shards at most, so one task may number their lanes.
+        layout = (
+            passed.groupBy(shard)
+            .agg(F.ceil(F.sum("points") / skew.TASK_ROWS).alias("lanes"))
+            .withColumn("first_lane", F.sum(lanes).over(Window.orderBy("shard")) - lanes)
+        )
+        layout = stored.sparkSession.createDataFrame(numbered := layout.toArrow(), layout.schema)
+
+        def in_lanes(rows: DataFrame, number: Column) -> DataFrame:
+            placed = rows.select("*", shard).join(F.broadcast(layout), "shard").withColumn("lane", number)
+            return placed.select(*rows.columns, (F.col("first_lane") + lane).cast("int").alias("lane"))
+
+        points = _narrowed(stored.where(self.rules.accepts()).drop(*_HEADER_FIELDS), passed)
+        closings = in_lanes(passed.select("frame_id", "closed_at"), F.explode(F.sequence(F.lit(0), lanes - 1)))
+        timely = (
+            in_lanes(points, F.pmod(F.xxhash64("point_id"), lanes))
+            .unionByName(closings, allowMissingColumns=True)
+            .repartitionById(max(sum(numbered["lanes"].to_pylist()), 1), lane)
+            .withColumn("closed_at", F.max("closed_at").over(Window.partitionBy(lane, "frame_id")))
+            .where("received_at <= closed_at")
+        )
+        return distinct_points(timely, within=["lane"]).select(points.columns)
+
+    def _judge(self, arrivals: DataFrame, touched: DataFrame) -> DataFrame:
         is_point, in_time = F.col("point_id").isNotNull(), F.col("received_at") <= F.col("closed_at")
         closed_at = F.min("received_at") + seconds(self.wait_seconds)
         closing = arrivals.where(is_point).groupBy("frame_id").agg(closed_at.alias("closed_at"))
+        closing = closing.join(touched, _FRAME, "left_semi")
         is_valid = holds(self.rules.accepts()).alias("is_valid")
         events = arrivals.select("frame_id", "point_id", "received_at", *_HEADER_FIELDS, is_valid).distinct()
         counted = (
@@ -107,5 +136,12 @@ class FrameGate:
         return counted.withColumn("status", status)
 
 
+def _narrowed(rows: DataFrame, frames: DataFrame) -> DataFrame:
+    """At least the rows of these ``frames``. The others are dropped here if that takes no shuffle."""
+    if frames.count() > skew.MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(frames.select(_FRAME)), _FRAME, "left_semi").select(rows.columns)
+
+
 def _newest_revisions(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("frame_id").agg(F.max_by(F.struct("*"), "revision").alias("newest")).select("newest.*")

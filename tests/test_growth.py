@@ -14,10 +14,13 @@ from scanmill.operators.free_space import trace_free_space
 from scanmill.operators.timestamps import find_time_faults
 from scanmill.plans.publish import publish_points
 from scanmill.queries.spatial import aligned_voxel_table
+from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
 from scanmill.sources.topics import POINT_TOPIC, FolderBroker, read_decoded
+from scanmill.streaming.frame_gate import FrameGate
 from tests.support import NOON, assert_same_rows, header_rows, headers_of, physical_plan, point_rows, points_of, rows_of, session_with
 from tests.test_geometry import scans_of_a_corner
 from tests.test_mapping import free_space
+from tests.test_streaming import Feed
 
 
 @pytest.fixture
@@ -116,3 +119,18 @@ def test_clustering_learns_from_all_rows_in_bounded_tasks(session, small_tasks,
     rows = session.range(600, numPartitions=1).selectExpr("id", "double(id % 2) AS value")
     assert cluster_rows(rows, "id", ["value"], clusters=2).where("squared_distance < 1e-12").count() == 600
     assert seen == [(600, 12)]
+
+
+def test_the_points_of_a_large_frame_are_shared_out_in_one_shuffle(
+    session, small_tasks, plans_writing, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0, raising=False)
+    points, headers = Feed(session, tmp_path / "p", POINT_SCHEMA), Feed(session, tmp_path / "h", HEADER_SCHEMA)
+    others = [{"frame_id": 1 << 20}, {"x": None}, {"received_at": NOON + timedelta(hours=1)}, {"frame_id": 2}]
+    points.add(points_of(session, point_rows([{}] * 300 + others) * 2))
+    headers.add(headers_of(session, [{"declared_points": 300}, {"frame_id": 1 << 20, "declared_points": 1}]))
+    gate, plans = FrameGate(session, str(tmp_path / "gate")), plans_writing("point_id")
+    gate.start(points.stream(), headers.stream(), str(tmp_path / "checkpoint"), interval=None).awaitTermination()
+    assert shuffles(plans[-1]) == 1
+    assert_same_rows(gate.released_points(), point_rows([{}] * 300 + others[:1]))
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "gate/released").rglob("*.parquet")) < 100
