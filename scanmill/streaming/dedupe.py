@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from scanmill.operators.skew import spread
 from scanmill.operators.validation import distinct_points
 from scanmill.sources.batch_folder import Batch
 from scanmill.sources.dataset import POINT_SCHEMA
@@ -28,5 +29,7 @@ class PointDeduplicator:
 
     def _write(self, points: DataFrame, batch: Batch) -> None:
         shards, nearby = self.table.locate(points, "point_id")
-        new = distinct_points(points).join(self.table.read(shards=shards).where(nearby), "point_id", "left_anti")
+        stored = self.table.read(shards=shards).where(nearby)
+        once = distinct_points(spread(points, max(points.count(), stored.count()), "point_id"))
+        new = once.join(stored, "point_id", "left_anti")
         self.table.append(new, batch, into=shards)

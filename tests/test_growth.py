@@ -16,6 +16,7 @@ from scanmill.plans.publish import publish_points
 from scanmill.queries.spatial import aligned_voxel_table
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
 from scanmill.sources.topics import POINT_TOPIC, FolderBroker, read_decoded
+from scanmill.streaming.dedupe import PointDeduplicator
 from scanmill.streaming.frame_gate import FrameGate
 from tests.support import NOON, assert_same_rows, header_rows, headers_of, physical_plan, point_rows, points_of, rows_of, session_with
 from tests.test_geometry import scans_of_a_corner
@@ -134,3 +135,11 @@ def test_the_points_of_a_large_frame_are_shared_out_in_one_shuffle(
     assert shuffles(plans[-1]) == 1
     assert_same_rows(gate.released_points(), point_rows([{}] * 300 + others[:1]))
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "gate/released").rglob("*.parquet")) < 100
+
+
+def test_a_large_batch_is_deduplicated_in_bounded_tasks(session, small_tasks, tmp_path):
+    feed, job = Feed(session, tmp_path / "feed", POINT_SCHEMA), PointDeduplicator(session, str(tmp_path / "table"))
+    feed.add(points_of(session, point_rows([{}] * 600) * 2))
+    job.start(feed.stream(), str(tmp_path / "checkpoint"), interval=None).awaitTermination()
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "table").rglob("*.parquet")]
+    assert sum(sizes) == 600 and max(sizes) <= 50
