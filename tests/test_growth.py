@@ -12,13 +12,26 @@ from scanmill.operators import skew
 from scanmill.operators.alignment import estimate_corrections
 from scanmill.operators.free_space import trace_free_space
 from scanmill.operators.timestamps import find_time_faults
+from scanmill.operators.voxels import majority_class
 from scanmill.plans.publish import publish_points
 from scanmill.queries.spatial import aligned_voxel_table
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
+from scanmill.sources.legends import LEGEND_SCHEMA
 from scanmill.sources.topics import POINT_TOPIC, FolderBroker, read_decoded
 from scanmill.streaming.dedupe import PointDeduplicator
 from scanmill.streaming.frame_gate import FrameGate
-from tests.support import NOON, assert_same_rows, header_rows, headers_of, physical_plan, point_rows, points_of, rows_of, session_with
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    frame_of,
+    header_rows,
+    headers_of,
+    physical_plan,
+    point_rows,
+    points_of,
+    rows_of,
+    session_with,
+)
 from tests.test_geometry import scans_of_a_corner
 from tests.test_mapping import free_space
 from tests.test_streaming import Feed
@@ -143,3 +156,11 @@ def test_a_large_batch_is_deduplicated_in_bounded_tasks(session, small_tasks, tm
     job.start(feed.stream(), str(tmp_path / "checkpoint"), interval=None).awaitTermination()
     sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "table").rglob("*.parquet")]
     assert sum(sizes) == 600 and max(sizes) <= 50
+
+
+def test_votes_are_counted_in_bounded_tasks(session, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 500, raising=False)
+    points = points_of(session, point_rows({"classification": (0, 1, 2, 2)[n % 4]} for n in range(3000)) * 2)
+    voxels = majority_class(points, frame_of(session, [{"class_id": 2, "class_name": "road"}], LEGEND_SCHEMA))
+    assert len(re.findall(r"hashpartitioning\(.*, 12\)", physical_plan(voxels))) == 2
+    assert voxels.collect() == [("0_0_0", 3000, 2250, 2, "road", 2 / 3)]
