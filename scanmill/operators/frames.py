@@ -7,6 +7,7 @@ from scanmill.functions.numeric import AXES, holds, is_finite, length
 from scanmill.functions.rules import DEFAULT_RULES, PointRules
 from scanmill.operators.ordering import ID_BLOCKS, LAST_KNOWN, carry_forward, with_id_blocks
 from scanmill.operators.skew import attach
+from scanmill.operators.validation import distinct_points
 
 MAX_DIRTY_SHARE = 0.1
 
@@ -25,17 +26,18 @@ def with_sensor_range(points: DataFrame, headers: DataFrame) -> DataFrame:
     return attach(points, poses, ["frame_id"], "left").withColumn("sensor_range", distance).drop("pose")
 
 
-def dirty_shares(points: DataFrame, rules: PointRules = DEFAULT_RULES) -> DataFrame:
-    """Each frame's ``frame_dirty_share``: its invalid rows divided by all its rows."""
-    share = F.count_if(~holds(rules.accepts())) / F.count("*")
-    return points.where(F.col("frame_id").isNotNull()).groupBy("frame_id").agg(share.alias("frame_dirty_share"))
+def dirty_shares(points: DataFrame, rules: PointRules = DEFAULT_RULES, once: bool = False) -> DataFrame:
+    """Each frame's ``frame_dirty_share``: its invalid rows divided by all its rows. Copies may count just ``once``."""
+    judged = points.where(F.col("frame_id").isNotNull()).withColumn("is_dirty", ~holds(rules.accepts()))
+    counted = distinct_points(judged, "frame_id", "is_dirty") if once else judged
+    return counted.groupBy("frame_id").agg((F.count_if("is_dirty") / F.count("*")).alias("frame_dirty_share"))
 
 
 def corrupt_frames(
-    points: DataFrame, max_share: float = MAX_DIRTY_SHARE, rules: PointRules = DEFAULT_RULES
+    points: DataFrame, max_share: float = MAX_DIRTY_SHARE, rules: PointRules = DEFAULT_RULES, once: bool = False
 ) -> DataFrame:
     """The ``frame_id`` of each frame in which more than ``max_share`` of the rows are invalid."""
-    return dirty_shares(points, rules).where(F.col("frame_dirty_share") > max_share).select("frame_id")
+    return dirty_shares(points, rules, once).where(F.col("frame_dirty_share") > max_share).select("frame_id")
 
 
 def sound_points(points: DataFrame, max_share: float = MAX_DIRTY_SHARE, rules: PointRules = DEFAULT_RULES) -> DataFrame:

@@ -13,6 +13,7 @@ from scanmill.operators.alignment import estimate_corrections
 from scanmill.operators.free_space import trace_free_space
 from scanmill.operators.timestamps import find_time_faults
 from scanmill.operators.voxels import majority_class
+from scanmill.plans.object_table import build_object_table
 from scanmill.plans.publish import publish_points
 from scanmill.queries.spatial import aligned_voxel_table
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
@@ -164,3 +165,11 @@ def test_votes_are_counted_in_bounded_tasks(session, monkeypatch):
     voxels = majority_class(points, frame_of(session, [{"class_id": 2, "class_name": "road"}], LEGEND_SCHEMA))
     assert len(re.findall(r"hashpartitioning\(.*, 12\)", physical_plan(voxels))) == 2
     assert voxels.collect() == [("0_0_0", 3000, 2250, 2, "road", 2 / 3)]
+
+
+def test_the_object_job_writes_whole_points_only_once(session, plans_writing, tmp_path):
+    rows = point_rows([{}] * 10 + [{"x": None}])
+    plans = plans_writing("intensity")
+    run = build_object_table(points_of(session, rows + rows[-1:] * 5), str(tmp_path))
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    assert run.counts == {"distinct": 11, "clean": 10, "quarantined": 1, "above_ground": 0, "objects": 0}
