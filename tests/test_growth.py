@@ -1,5 +1,7 @@
 """A larger input gets more tasks rather than larger ones, and wide rows are not shuffled or sorted without need."""
 
+import gzip
+import json
 import re
 from datetime import timedelta
 
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from scanmill.models.clustering import cluster_rows
 from scanmill.operators import skew
 from scanmill.operators.alignment import estimate_corrections
+from scanmill.operators.features import enrich
 from scanmill.operators.free_space import trace_free_space
 from scanmill.operators.timestamps import find_time_faults
 from scanmill.operators.voxels import majority_class
@@ -17,6 +20,7 @@ from scanmill.plans.object_table import build_object_table
 from scanmill.plans.publish import publish_points
 from scanmill.queries.spatial import aligned_voxel_table
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
+from scanmill.sources.enriched_lines import FEATURE_FIELDS, write_enriched
 from scanmill.sources.legends import LEGEND_SCHEMA
 from scanmill.sources.topics import POINT_TOPIC, FolderBroker, read_decoded
 from scanmill.streaming.dedupe import PointDeduplicator
@@ -173,3 +177,10 @@ def test_the_object_job_writes_whole_points_only_once(session, plans_writing, tm
     run = build_object_table(points_of(session, rows + rows[-1:] * 5), str(tmp_path))
     assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
     assert run.counts == {"distinct": 11, "clean": 10, "quarantined": 1, "above_ground": 0, "objects": 0}
+
+
+def test_enriched_lines_are_compressed(spark, tmp_path):
+    write_enriched(enrich(points_of(spark, ({"x": n / 7} for n in range(600)))), str(tmp_path / "lines"))
+    stored = b"".join(file.read_bytes() for file in (tmp_path / "lines").glob("part-*"))
+    assert len(stored) < 600 * 100
+    assert [tuple(json.loads(line)) for line in gzip.decompress(stored).splitlines()] == [FEATURE_FIELDS] * 600
