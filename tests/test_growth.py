@@ -25,6 +25,7 @@ from scanmill.sources.legends import LEGEND_SCHEMA
 from scanmill.sources.topics import POINT_TOPIC, FolderBroker, read_decoded
 from scanmill.streaming.dedupe import PointDeduplicator
 from scanmill.streaming.frame_gate import FrameGate
+from scanmill.streaming.timestamp_gate import TimestampGate
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -184,3 +185,25 @@ def test_enriched_lines_are_compressed(spark, tmp_path):
     stored = b"".join(file.read_bytes() for file in (tmp_path / "lines").glob("part-*"))
     assert len(stored) < 600 * 100
     assert [tuple(json.loads(line)) for line in gzip.decompress(stored).splitlines()] == [FEATURE_FIELDS] * 600
+
+
+@pytest.fixture
+def open_files(monkeypatch) -> list[int]:
+    """For each write, the number of open files at which a task starts to sort its rows instead."""
+    limits, save = [], DataFrameWriter.save
+
+    def record(writer, *args, **options):
+        limits.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    return limits
+
+
+def test_the_time_gate_routes_its_rows_without_sorting_them(session, open_files, tmp_path):
+    feed = Feed(session, tmp_path / "feed", POINT_SCHEMA)
+    feed.add(points_of(session, [{}, {"ts": None}] * 20))
+    gate = TimestampGate(session, str(tmp_path / "table"), str(tmp_path / "quarantine"))
+    gate.start(feed.stream(), str(tmp_path / "checkpoint"), interval=None).awaitTermination()
+    assert open_files[-1] > 2
+    assert dict(gate.read().groupBy("accepted").count().collect()) == {True: 20, False: 20}
