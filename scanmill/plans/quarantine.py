@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from scanmill.functions.rules import DEFAULT_RULES, PointRules
 from scanmill.operators.validation import with_verdict
-from scanmill.sources.tables import store
+from scanmill.sources.tables import store, unsorted_writes
 
 
 def split_by_verdict(points: DataFrame, path: str, rules: PointRules = DEFAULT_RULES) -> DataFrame:
     """Write the clean table to ``<path>/result=clean`` and the quarantine to ``<path>/result=dirty``.
 
-    Both get all columns and the ``reason``, in one pass without a shuffle. Returns the two read back together.
+    Both get all columns and the ``reason``, in one pass without a shuffle or a sort. Returns the two read back.
     """
-    return store(with_verdict(points, rules), path, ["result"])
+    with unsorted_writes(points.sparkSession, outputs=2):
+        return store(with_verdict(points, rules), path, ["result"])

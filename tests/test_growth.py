@@ -5,6 +5,7 @@ import json
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
@@ -18,6 +19,7 @@ from scanmill.operators.timestamps import find_time_faults
 from scanmill.operators.voxels import majority_class
 from scanmill.plans.object_table import build_object_table
 from scanmill.plans.publish import publish_points
+from scanmill.plans.quarantine import split_by_verdict
 from scanmill.queries.spatial import aligned_voxel_table
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
 from scanmill.sources.enriched_lines import FEATURE_FIELDS, write_enriched
@@ -207,3 +209,9 @@ def test_the_time_gate_routes_its_rows_without_sorting_them(session, open_files,
     gate.start(feed.stream(), str(tmp_path / "checkpoint"), interval=None).awaitTermination()
     assert open_files[-1] > 2
     assert dict(gate.read().groupBy("accepted").count().collect()) == {True: 20, False: 20}
+
+
+def test_validation_splits_its_rows_without_sorting_them(session, open_files, tmp_path):
+    stored = split_by_verdict(points_of(session, [{}, {"x": None}] * 20), str(tmp_path / "out"))
+    assert open_files[-1] > 2 and session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert dict(stored.groupBy("result").count().collect()) == {"clean": 20, "dirty": 20}
