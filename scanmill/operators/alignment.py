@@ -6,11 +6,12 @@ until nothing moves, both of them aggregations over patches: each voxel agrees o
 recording finds the yaw and shift that bring its patches closest to those surfaces. Recordings are never compared in
 pairs. Large voxels come first, to catch large errors; the corrected points are then matched again in smaller ones.
 
-The positions are stored along their recordings, so a match shuffles patches rather than points. The matched patches
-are laid out along the map and stay in place, so a step shuffles only a few sums per recording.
+How many matches and steps it takes depends on the data. So the positions are laid out in districts of the map once,
+and stay there with their patches. A match shuffles only the sums that a district cannot make alone, and a step only a
+few sums per recording.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from scanmill.functions.grid import VOXEL
 from scanmill.functions.numeric import AXES, holds, total
-from scanmill.operators.geometry import COVARIANCES, NORMAL, principal_shape
-from scanmill.operators.skew import attach, broadcast_if_few, spread, tasks_to_hold
+from scanmill.operators.districts import Districts
+from scanmill.operators.geometry import COVARIANCES, NORMAL, with_principal_shape
+from scanmill.operators.skew import attach, broadcast_if_few
 from scanmill.workspace import LoopState, cached, materialize_table
 
 CORRECTION = ("yaw", "shift_x", "shift_y", "shift_z")
@@ -29,12 +31,9 @@ CORRECTION = ("yaw", "shift_x", "shift_y", "shift_z")
 _FILE = ["source_file"]
 # Grids go by number, since Spark shuffles again for a window whose keys include a double.
 _CELL, _GRID_OFFSETS = ("grid", *VOXEL), (0.5, 0.0)
-# The order of voxels along the map: by strips of this width, and along each strip.
-_PLACE, _STRIP_WIDTH = ("strip", "voxel_y", "voxel_x", "voxel_z", "grid"), 128.0
+_PLACE = ("voxel_district", *_CELL)
 # The two axes of each of the covariances.
-_AXIS_PAIRS = ((0, 0), (1, 1), (2, 2), (0, 1), (0, 2), (1, 2))
-_PART = {"source_file": "string"} | dict.fromkeys([*_CELL, "positions"], "bigint")
-_PART |= dict.fromkeys([*AXES, *COVARIANCES], "double")
+_AXIS_PAIRS = ("xx", "yy", "zz", "xy", "xz", "yz")
 # How far a patch moves along its normal for one unit of each part of the correction.
 _GRADIENT = ("leverage", *NORMAL)
 _MOVED = " + ".join(f"{slope} * {amount}" for slope, amount in zip(_GRADIENT, CORRECTION))
@@ -51,7 +50,7 @@ _TOLERANCE, _COARSE_TOLERANCE = 0.002, 0.01
 # Keeps a recording in place along directions that its surfaces leave open, such as down a bare street.
 _RESTRAINT = 1.0
 
-_RMS = "sqrt(sum(weight * residual * residual) / sum(weight))"
+_RMS = "sqrt(sum(weight * {0} * {0}) / sum(weight))"
 
 
 def estimate_corrections(points: DataFrame, sizes: Sequence[float] = (2.0, 0.5), max_steps: int = 25) -> DataFrame:
@@ -66,30 +65,35 @@ def estimate_corrections(points: DataFrame, sizes: Sequence[float] = (2.0, 0.5),
     none or that the error is too large for them to meet. A recording has ``converged`` only if there is no such
     direction and it settled within ``max_steps`` at the last size. One that shares nothing stays where it is.
     """
-    spark, positions = points.sparkSession, _positions(points, 2 * max(sizes))
-    middle = (((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in "xy")
-    recordings = materialize_table(positions.groupBy(_FILE).agg(*middle, F.count("*").alias("all_positions")))
-    files, count = recordings.selectExpr("count(*)", "zeroifnull(sum(all_positions))").first()
-    solved = recordings.select(_FILE).withColumns(dict.fromkeys([*CORRECTION, "travel"], F.lit(0.0)))
-    matches, solutions = LoopState(), LoopState()
-
-    for size in sizes:
-        # Larger voxels measure less exactly, so what these can find alone is left to them.
-        solved = solved.where(F.col("travel") > _FAR * size)
-        is_coarse, steps, travelled = size != sizes[-1], 0, size
-        while travelled > _FAR * size and steps < max_steps:
-            current = recordings.join(solved.select(*_FILE, *CORRECTION), _FILE, "left").fillna(0, CORRECTION)
-            current = broadcast_if_few(current, files)
-            patches = _patches(apply_corrections(positions, current), count, size, staggered=is_coarse)
-            patches = matches.advance(_match(patches, current, size))
-            patches = patches.repartitionByRange(tasks_to_hold(spark, patches.count()), *_PLACE)
-            travelled, step = 0.0, size
-            with cached(patches.sortWithinPartitions(*_PLACE)) as placed:
-                while step > (_COARSE_TOLERANCE if is_coarse else _TOLERANCE) * size and steps < max_steps:
-                    solved = solutions.advance(_improve(_measure(placed, broadcast_if_few(solved, files)), size))
-                    step = solved.agg(F.zeroifnull(F.max("last_step"))).first()[0]
-                    steps, travelled = steps + 1, travelled + step
-    return _report(recordings, patches, solved, files, sizes[-1])
+    districts = Districts(points.select(*_FILE, *AXES), rim=max(sizes))
+    with cached(districts.lay_out()) as positions:
+        middle = (((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in "xy")
+        recordings = districts.without_rims(positions).groupBy(_FILE).agg(*middle, F.count("*").alias("all_positions"))
+        recordings = materialize_table(recordings)
+        solved = recordings.select(_FILE).withColumns(dict.fromkeys([*CORRECTION, "travel"], F.lit(0.0)))
+        files, solutions, matched_with = recordings.count(), LoopState(), LoopState()
+
+        for size in sizes:
+            # Larger voxels measure less exactly, so what these can find alone is left to them.
+            solved = solved.where(F.col("travel") > _FAR * size)
+            is_coarse, steps, needs_match = size != sizes[-1], 0, True
+            while needs_match:
+                current = recordings.join(solved.select(*_FILE, *CORRECTION), _FILE, "left").fillna(0, CORRECTION)
+                current = broadcast_if_few(current, files)
+                patches = _patches(apply_corrections(positions, current), districts, size, staggered=is_coarse)
+                patches = _match(patches, current, size)
+                # The corrections behind this match stay on disk, in case its patches have to be computed again.
+                solutions, matched_with = matched_with, solutions
+                travelled, step = 0.0, size
+                with cached(patches.sortWithinPartitions(*_PLACE)) as placed:
+                    while step > (_COARSE_TOLERANCE if is_coarse else _TOLERANCE) * size and steps < max_steps:
+                        solved = solutions.advance(_improve(_measure(placed, broadcast_if_few(solved, files)), size))
+                        step = solved.agg(F.zeroifnull(F.max("last_step"))).first()[0]
+                        steps, travelled = steps + 1, travelled + step
+                    needs_match = travelled > _FAR * size and steps < max_steps
+                    if not (is_coarse or needs_match):
+                        last_match = materialize_table(placed)
+    return _report(recordings, last_match, solved, files, sizes[-1])
 
 
 def apply_corrections(points: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -104,68 +108,34 @@ def apply_corrections(points: DataFrame, corrections: DataFrame) -> DataFrame:
     return joined.withColumns({axis: F.coalesce(value, axis) for axis, value in moved.items()}).select(*points.columns)
 
 
-def _positions(points: DataFrame, strip_width: float) -> DataFrame:
-    """Each recording's distinct positions, stored such that those close together are read together."""
-    rows, order = points.select(*_FILE, *AXES), [*_FILE, "strip", "y", "x", "z"]
-    in_strips = rows.withColumn("strip", F.floor(F.col("x") / strip_width))
-    ranged = in_strips.repartitionByRange(tasks_to_hold(rows.sparkSession, rows.count()), *order)
-    return materialize_table(ranged.distinct().sortWithinPartitions(*order).drop("strip"))
-
-
-def _patches(positions: DataFrame, count: int, size: float, staggered: bool) -> DataFrame:
+def _patches(positions: DataFrame, districts: Districts, size: float, staggered: bool) -> DataFrame:
     """A ``staggered`` second grid catches the surfaces that a face of the first one happens to separate."""
-    grids = [0, 1] if staggered else [0]
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_patch_parts(batch, size, grid) for batch in batches for grid in grids)
-
-    def mean(value: str) -> str:
-        return f"(sum(({value}) * positions) / sum(positions))"
-
-    parts = positions.mapInArrow(summarize, ", ".join(map(" ".join, _PART.items())))
-    pairs = {name: (AXES[first], AXES[second]) for name, (first, second) in zip(COVARIANCES, _AXIS_PAIRS)}
-    return (
-        spread(parts, count, *_CELL)
-        .groupBy(*_CELL, *_FILE)
-        .agg(
-            F.sum("positions").alias("positions"),
-            *(F.expr(f"{index} * {size}D + {mean(axis)} AS {axis}") for index, axis in zip(VOXEL, AXES)),
-            *(
-                F.expr(f"{mean(name)} + ({mean(f'{a} * {b}')} - {mean(a)} * {mean(b)}) AS {name}")
-                for name, (a, b) in pairs.items()
-            ),
-        )
+    grids = ", ".join(f"{offset}D" for offset in _GRID_OFFSETS[: 2 if staggered else 1])
+    terms = (
+        positions.selectExpr("*", f"posexplode(array({grids})) AS (grid, grid_offset)")
+        .selectExpr("*", *(f"floor({axis} / {size}D + grid_offset) AS {index}" for index, axis in zip(VOXEL, AXES)))
+        # Coordinates count from the voxel, to keep digits.
+        .withColumns({axis: F.expr(f"{axis} - {index} * {size}D") for index, axis in zip(VOXEL, AXES)})
+        .selectExpr("*", "1L AS positions", *(f"{a} * {b} AS {a}{b}" for a, b in _AXIS_PAIRS))
+    )
+    return districts.sum_by_voxel(terms, size, [*_CELL, *_FILE], ["positions", *AXES, *_AXIS_PAIRS]).selectExpr(
+        *_PLACE,
+        *_FILE,
+        "positions",
+        *(f"{index} * {size}D + {axis} / positions AS {axis}" for index, axis in zip(VOXEL, AXES)),
+        *(f"({a}{b} - {a} * {b} / positions) / positions AS {name}" for name, (a, b) in zip(COVARIANCES, _AXIS_PAIRS)),
     )
-
-
-def _patch_parts(batch: pa.RecordBatch, size: float, grid: int) -> pa.RecordBatch:
-    """Count, mean and covariances of what one batch has of each patch. Means count from the voxel, to keep digits."""
-    xyz = np.array([batch[axis].to_numpy(zero_copy_only=False) for axis in AXES], dtype=np.float64)
-    files = batch["source_file"].dictionary_encode(null_encoding="encode").indices.to_numpy()
-    keys = np.vstack([np.floor(xyz / size + _GRID_OFFSETS[grid]).astype(np.int64), files])
-    order = np.lexsort(keys)
-    starts = np.flatnonzero(np.append(True, np.diff(keys[:, order]).any(axis=0)))
-    counts, firsts = np.diff(starts, append=len(order)), order[starts]
-
-    offsets = (xyz - keys[:3] * size)[:, order]
-    means = np.add.reduceat(offsets, starts, axis=1) / counts
-    deviations = offsets - means.repeat(counts, axis=1)
-    spreads = (np.add.reduceat(deviations[a] * deviations[b], starts) / counts for a, b in _AXIS_PAIRS)
-    cells = np.full(len(starts), grid), *keys[:3, firsts]
-    return pa.record_batch([batch["source_file"].take(firsts), *cells, counts, *means, *spreads], names=list(_PART))
 
 
 def _match(patches: DataFrame, corrections: DataFrame, size: float) -> DataFrame:
     """The corrected patches of flat voxels seen by several recordings, each with its uncorrected ``level``."""
-    voxel, positions, shape = Window.partitionBy(*_CELL), F.col("positions"), F.col("shape")
+    voxel, positions, shape = Window.partitionBy(*_PLACE), F.col("positions"), F.col("shape")
     # Spread is pooled within recordings, so the very offsets being sought do not tilt the normal.
     pooled = {name: F.sum(F.col(name) * positions).over(voxel) / F.sum(positions).over(voxel) for name in COVARIANCES}
     support = {"recordings": F.count("*").over(voxel), "spare": F.sum(positions - 1).over(voxel)}
-    flat = (
-        patches.withColumns(pooled | support)
-        .where((F.col("recordings") > 1) & (F.col("spare") >= _MIN_SPARE_POSITIONS))
-        .withColumn("shape", F.explode(F.array(principal_shape())))
-        .where((shape.smallest < _MAX_THICKNESS * shape.middle) & (shape.middle > _MAX_THICKNESS * shape.largest))
+    shared = patches.withColumns(pooled | support).where(f"recordings > 1 AND spare >= {_MIN_SPARE_POSITIONS}")
+    flat = with_principal_shape(shared).where(
+        (shape.smallest < _MAX_THICKNESS * shape.middle) & (shape.middle > _MAX_THICKNESS * shape.largest)
     )
     dx, dy = F.expr("x - centre_x - shift_x"), F.expr("y - centre_y - shift_y")
     normals = {name: shape[name] for name in NORMAL}
@@ -174,8 +144,7 @@ def _match(patches: DataFrame, corrections: DataFrame, size: float) -> DataFrame
         .withColumns(normals | {"leverage": shape.normal_y * dx - shape.normal_x * dy})
         .select(
             "source_file",
-            F.floor(F.col("voxel_x") * size / _STRIP_WIDTH).alias("strip"),
-            *_CELL,
+            *_PLACE,
             "positions",
             *_GRADIENT,
             (total(F.col(name) * F.col(axis) for name, axis in zip(NORMAL, AXES)) - F.expr(_MOVED)).alias("level"),
@@ -228,13 +197,14 @@ def _solve(terms: pa.Array) -> pa.Array:
 
 
 def _report(recordings: DataFrame, patches: DataFrame, solved: DataFrame, files: int, size: float) -> DataFrame:
-    before = _measure(patches, solved.limit(0)).groupBy(_FILE).agg(F.expr(f"{_RMS} AS rms_before"))
-    after = _measure(patches, broadcast_if_few(solved, files)).groupBy(_FILE).agg(
-        F.expr(f"{_RMS} AS rms_after"),
+    before = _measure(patches, solved.limit(0)).selectExpr(*patches.columns, "residual AS uncorrected")
+    fits = _measure(before, broadcast_if_few(solved, files)).groupBy(_FILE).agg(
+        F.expr(_RMS.format("uncorrected")).alias("rms_before"),
+        F.expr(_RMS.format("residual")).alias("rms_after"),
         F.count("*").alias("shared_voxels"),
         F.expr(f"sum(if(abs(residual) <= {_FAR * size}D, positions, 0)) AS matched"),
     )
-    joined = recordings.join(solved.join(before, _FILE).join(after, _FILE), _FILE, "left")
+    joined = recordings.join(solved.join(fits, _FILE), _FILE, "left")
     return joined.fillna(dict.fromkeys([*CORRECTION, "shared_voxels", "matched"], 0) | {"open_directions": 3}).select(
         *_FILE,
         "centre_x",

@@ -36,6 +36,42 @@ def _decompose(entries: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*values.clip(min=0)[:, ::-1].T, *normals.T], _SHAPE_FIELDS)
 
 
+def with_principal_shape(rows: DataFrame) -> DataFrame:
+    """Add :func:`principal_shape` as ``shape``, in closed form, since Spark forgets a partitioning at a Python call.
+
+    Two eigenvalues that are nearly equal keep only half their digits. The normal of a flat voxel does not suffer.
+    """
+    steps = [
+        {"_mean": "(var_x + var_y + var_z) / 3", "_xy": "cov_xy", "_xz": "cov_xz", "_yz": "cov_yz"},
+        {f"_{axis}": f"var_{axis} - _mean" for axis in AXES},
+        {
+            "_radius": "sqrt((_x * _x + _y * _y + _z * _z + 2 * (_xy * _xy + _xz * _xz + _yz * _yz)) / 6)",
+            "_det": "_x * _y * _z + 2 * _xy * _xz * _yz - _x * _yz * _yz - _y * _xz * _xz - _z * _xy * _xy",
+        },
+        {"_angle": "acos(least(greatest(try_divide(_det, 2 * _radius * _radius * _radius), -1), 1)) / 3"},
+        {
+            "_largest": "_mean + 2 * _radius * cos(_angle)",
+            "_smallest": "_mean + 2 * _radius * cos(_angle + 2 * pi() / 3)",
+        },
+        {"_middle": "3 * _mean - _largest - _smallest"} | {f"_{axis}": f"var_{axis} - _smallest" for axis in AXES},
+        # With the smallest eigenvalue taken off, each row of cofactors lies along the normal. The longest is surest.
+        {"_cxx": "_y * _z - _yz * _yz", "_cyy": "_x * _z - _xz * _xz", "_czz": "_x * _y - _xy * _xy"},
+        {"_cxy": "_xz * _yz - _xy * _z", "_cxz": "_xy * _yz - _xz * _y", "_cyz": "_xy * _xz - _yz * _x"},
+        {
+            f"_n{axis}": f"CASE greatest(_cxx, _cyy, _czz) WHEN _cxx THEN _c{a} WHEN _cyy THEN _c{b} ELSE _c{c} END"
+            for axis, (a, b, c) in zip(AXES, (("xx", "xy", "xz"), ("xy", "yy", "yz"), ("xz", "yz", "zz")))
+        },
+        {"_length": "sqrt(_nx * _nx + _ny * _ny + _nz * _nz)"},
+    ]
+    solved = rows
+    for step in steps:
+        solved = solved.withColumns({name: F.expr(formula) for name, formula in step.items()})
+    values = (f"greatest(_{name}, 0) AS {name}" for name in _SHAPE_FIELDS[:3])
+    normal = (f"try_divide(_n{axis}, _length) AS {name}" for axis, name in zip(AXES, NORMAL))
+    # Exploding keeps Spark from copying all these formulas into a filter on the shape.
+    return solved.select(*rows.columns, F.expr(f"explode(array(struct({', '.join([*values, *normal])}))) AS shape"))
+
+
 def voxel_shapes(points: DataFrame, size: float = 0.5) -> DataFrame:
     """Count, density, extent and covariance of the points in each voxel."""
     extents = {f"extent_{axis}": F.max(axis) - F.min(axis) for axis in AXES}

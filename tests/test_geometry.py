@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from scanmill.functions.grid import voxel_indices
 from scanmill.operators.alignment import apply_corrections, estimate_corrections
 from scanmill.operators.crop import crop_outlines
-from scanmill.operators.geometry import voxel_normals
+from scanmill.operators.geometry import COVARIANCES, NORMAL, principal_shape, voxel_normals, with_principal_shape
 from scanmill.operators.sampling import nearest_to_centre, random_sample
 from scanmill.operators.voxels import downsample
 from scanmill.queries.shared import load_valid
@@ -82,6 +82,19 @@ def test_a_line_has_no_normal_and_a_tie_goes_to_the_first_axis(spark):
     assert normals == {"0_0_0": (None, None, None), "20_0_0": pytest.approx((0.5**0.5, -(0.5**0.5), 0), abs=1e-9)}
 
 
+def test_the_closed_form_finds_the_same_shapes(spark):
+    rng = np.random.default_rng(3)
+    turns = [np.roll(np.eye(3), n, axis=0) for n in range(3)] + list(np.linalg.qr(rng.normal(size=(20, 3, 3)))[0])
+    variances = [(1, 0.5, 0), (1, 1, 0.01), (1, 0.021, 0.0004), (1, 0.6, 0.3), (1, 0, 0), (1, 1, 1), (0, 0, 0)]
+    matrices = np.array([turn * values @ turn.T for turn in turns for values in variances])
+    entries = matrices[:, [0, 1, 2, 0, 0, 1], [0, 1, 2, 1, 2, 2]].tolist()
+    shapes = with_principal_shape(spark.createDataFrame(entries, list(COVARIANCES)))
+    for found, expected in shapes.select("shape", principal_shape()).collect():
+        assert found[:3] == pytest.approx(expected[:3], abs=1e-7)
+        if expected.middle - expected.smallest > 0.01:
+            assert [found[name] for name in NORMAL] == pytest.approx([expected[name] for name in NORMAL], abs=1e-11)
+
+
 def test_ground_planes(spark, data_dir):
     assert_same_rows(
         fit_ground_planes(spark, data_dir),

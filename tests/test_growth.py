@@ -5,14 +5,18 @@ import json
 import re
 from datetime import timedelta
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from scanmill.functions.grid import VOXEL, voxel_indices
 from scanmill.models.clustering import cluster_rows
 from scanmill.operators import skew
 from scanmill.operators.alignment import estimate_corrections
+from scanmill.operators.districts import Districts
 from scanmill.operators.features import enrich
 from scanmill.operators.free_space import trace_free_space
 from scanmill.operators.timestamps import find_time_faults
@@ -31,6 +35,7 @@ from scanmill.streaming.timestamp_gate import TimestampGate
 from tests.support import (
     NOON,
     assert_same_rows,
+    at_positions,
     frame_of,
     header_rows,
     headers_of,
@@ -99,6 +104,36 @@ def test_a_step_of_alignment_leaves_the_patches_in_place(session, plans_writing,
     assert_same_rows(estimate_corrections(points_of(session, rows * 2), sizes=[0.5]), corrections)
 
 
+def test_matching_again_neither_stores_nor_shuffles_all_patches_again(session, plans_writing):
+    rows, _ = scans_of_a_corner({"a": (0.008, 0.3, 0.1, 0), "b": (-0.008, -0.3, -0.1, 0)})
+    matches = plans_writing("level")
+    assert all(row.converged for row in estimate_corrections(points_of(session, rows * 2)).collect())
+    assert len(matches) == 1
+    _, from_positions_to_patches, *_ = matches[0].split("InMemoryRelation")
+    assert "Window" in from_positions_to_patches and shuffles(from_positions_to_patches) == 0
+
+
+@pytest.mark.parametrize("shift", [0.0, 0.9, -3.1, 700.0])
+def test_districts_count_each_position_once_however_far_it_moves(session, small_tasks, shift):
+    rng = np.random.default_rng(5)
+    on_borders = [(x, y, 0) for x in (-8, -2, 0, 2, 6, 32) for y in (-16, -1, 0, 14)]
+    xyz = [*rng.uniform(-60, 60, (500, 3)) * [1, 1, 0.01], *rng.uniform(7.9, 8.1, (200, 3)), *on_borders]
+    positions = points_of(session, at_positions(xyz * 2)).select("x", "y", "z")
+
+    def moved(rows):
+        shifted = rows.withColumns({"x": F.col("x") + shift, "y": F.col("y") - shift / 2, "positions": F.lit(1)})
+        return shifted.select("*", *voxel_indices(2.0))
+
+    districts = Districts(positions, rim=2.0)
+    laid_out = districts.lay_out()
+    assert districts.without_rims(laid_out).count() == len(xyz)
+    assert laid_out.groupBy("district").count().agg(F.max("count")).first()[0] <= skew.TASK_ROWS
+    assert_same_rows(
+        districts.sum_by_voxel(moved(laid_out), 2.0, VOXEL, ["positions", "z"]).drop("voxel_district"),
+        moved(positions.distinct()).groupBy(*VOXEL).agg(F.count("*").alias("positions"), F.sum("z").alias("z")),
+    )
+
+
 def test_rays_are_shared_out_by_where_they_start(session, small_tasks):
     poses = ({"x": 9.1 * n, "y": 0.1, "z": 2.1, "yaw": 0.0} for n in range(5))
     headers = header_rows({"frame_id": n, "pose": pose} for n, pose in enumerate(poses))
