redeliver_refused_points: stop rereading rows only to count them

Symptom: Three publishing runs over 3.5 million points read 49.0 million rows, 14 times the table.
Evidence: The event log shows a third scan of the points just for file sizes, separate scans of each wave for its checksum, its progress marks and its refusal count, jobs for waves with nothing to send, and both topics decoded in full after every run.
Fix: Counts are reused. File sizes come from the block sizes that number the rows, one summary of a wave gives its checksum and marks, finished waves are skipped, and a FolderConsumer reads only what each run added, which is counted once in tasks of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2043 -> 1488 s, shuffle 3.12 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 5.46 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 9640 -> 6502 s, shuffle 18.92 -> 18.38 GB, spill 2.96 -> 0.00 GB, read 46.12 -> 32.83 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 1111 -> 814 MB; with hot keys, at 1 GB of input CPU 1698 -> 1409 s, shuffle 3.20 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 5.61 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -18,7 +18,7 @@ from scanmill.operators.ordering import (
     with_range_block,
 )
 from scanmill.operators.skew import attach, broadcast_if_few, spread
-from scanmill.workspace import materialize_table
+from scanmill.workspace import materialize, materialize_table
 
 # The usual cap for a trial run. Nothing is capped unless a caller asks for it.
 TRIAL_ROW_CAP = 500_000
@@ -34,17 +34,23 @@ def is_metadata(name: Column) -> Column:
     return F.array_contains(F.array(*(name.contains(marker) for marker in METADATA_MARKERS)), True)
 
 
-def cap_rows(points: DataFrame, cap: int = TRIAL_ROW_CAP) -> DataFrame:
+def block_sizes(points: DataFrame) -> DataFrame:
+    """The number of ``rows`` that each file has in each block of ids."""
+    return materialize(with_id_blocks(points, "point_id").groupBy(*_BLOCK).agg(F.count("*").alias("rows")))
+
+
+def cap_rows(points: DataFrame, cap: int = TRIAL_ROW_CAP, sizes: DataFrame | None = None) -> DataFrame:
     """The first ``cap`` rows of each point file, with their ``row_no`` from 1.
 
     Metadata files stay whole, and so does every file if ``cap`` is zero or less. Blocks that lie wholly past the
-    cap are dropped before their rows are sorted.
+    cap are dropped before their rows are sorted. Giving the :func:`block_sizes` of the points saves counting them.
     """
     limit = F.when(F.lit(cap > 0) & ~is_metadata(F.col("source_file")), cap).otherwise(2**62)
     values = [name for name in points.columns if name not in ("source_file", "point_id")]
-    blocked = with_id_blocks(points, "point_id").withColumn("copies", F.lit(1))
+    blocked = with_id_blocks(points, "point_id")
     has_room = F.col("copies_before") < limit
-    blocks = block_totals(blocked, ["source_file"], ID_BLOCKS, "point_id", {"copies": SUM})
+    blocks = (block_sizes(points) if sizes is None else sizes).withColumnRenamed("rows", "copies")
+    blocks = carry_forward(blocks, ["source_file"], ID_BLOCKS[:-1], ID_BLOCKS[-1], {"copies": SUM})
     blocks = materialize_table(blocks.where(has_room))
     count, rows = blocks.selectExpr("count(*)", "zeroifnull(sum(copies))").first()
     counted = (

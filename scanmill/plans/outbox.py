@@ -26,7 +26,7 @@ from scanmill.sources.batch_folder import Batch, BatchFolder
 from scanmill.sources.parquet_folder import WHOLE_FILE
 from scanmill.sources.tables import store, unsorted_writes
 from scanmill.sources.topics import Broker
-from scanmill.workspace import cached
+from scanmill.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,7 @@ _FILES = "file_name string, is_metadata boolean, topic string, file_rows bigint,
 _MESSAGES = "file_name string, is_metadata boolean, topic string, position bigint, payload string, error string"
 _FAILURES = "file_name string, is_metadata boolean, position bigint, error string, is_fatal boolean"
 _MARKS = "file_name string, through_row bigint, delivered bigint, refused bigint"
+_THROUGH_ROW = f"((position - 1) div {ROWS_PER_MARK} + 1) * {ROWS_PER_MARK} AS through_row"
 _COUNTS = ("file_rows", "cut_rows", "total_rows", "delivered", "refused", "failed")
 _TOTALS = (*(f"zeroifnull(sum({name})) AS {name}" for name in _COUNTS), "count_if(abandoned) > 0 AS abandoned")
 
@@ -126,7 +127,8 @@ class _Run:
         self._progress = BatchFolder(self._spark, f"{outbox.path}/progress/run={self._number}")
 
     def finish(self) -> Delivery:
-        arrived, batches = Counter(dict.fromkeys(self._topics, 0)), [Batch(self._writer, wave) for wave in self._waves]
+        arrived = Counter(dict.fromkeys(self._topics, 0))
+        batches = [Batch(self._writer, wave) for wave in self._waves if self._is_open(wave)]
         for done, batch in enumerate(batches, 1):
             if not self._progress.has(batch):
                 found, refused = self._offer(self._waiting(batch.number), batch)
@@ -144,6 +146,9 @@ class _Run:
         storage.write_text(f"{self._root}/finished/{self._number}", "")
         return Delivery(self._number, files, progress, *counts, dict(arrived), errors[:_ERRORS_SHOWN])
 
+    def _is_open(self, wave: int) -> bool:
+        return self._number == 1 or self._refused.has(Batch(self._earlier_writer, wave))
+
     def _waiting(self, wave: int) -> DataFrame:
         if self._number > 1:
             return self._refused.read(_MESSAGES, [Batch(self._earlier_writer, wave).name])
@@ -166,16 +171,19 @@ class _Run:
         try:
             parts = (self._broker.receipts(self._spark, topic, batch, since) for topic in self._topics)
             receipts = reduce(DataFrame.unionByName, parts)
-            tallies, missing = _tally(receipts), offered.join(receipts, ["topic", "message_id"], "left_anti")
+            counted = receipts.selectExpr("topic", "1 AS messages", "message_id AS checksum")
+            tallies, missing = _tally(counted), offered.join(receipts, ["topic", "message_id"], "left_anti")
         except _BROKER_FAULTS:
             log.exception("What arrived of %s is unknown, so all of it counts as refused", batch.name)
 
-        if tallies != _tally(offered):
+        stretches = materialize(_stretches(offered))
+        if tallies != _tally(stretches):
             self._keep_for_next_run(messages.withColumn("error", F.lit(reason)), missing, batch)
-        refused = self._refused.read(_MESSAGES, [batch.name])
-        self._progress.append(_marks(messages, refused), batch)
+        self._progress.append(_marks(stretches, self._refused.read(_MESSAGES, [batch.name])), batch)
         arrivals = {topic: count for topic, (count, _) in tallies.items()}
-        return arrivals, refused.count() if self._refused.has(batch) else 0
+        if not self._refused.has(batch):
+            return arrivals, 0
+        return arrivals, self._progress.read(_MARKS, [batch.name]).selectExpr("zeroifnull(sum(refused))").first()[0]
 
     def _keep_for_next_run(self, messages: DataFrame, missing: DataFrame, batch: Batch) -> None:
         """Store the ``missing`` messages. Masks with a bit per message pick them out, so their texts stay in place."""
@@ -206,18 +214,25 @@ class _Run:
         return self._spark.read.schema(schema).parquet(f"{self._root}/{name}")
 
 
-def _tally(messages: DataFrame) -> dict[str, tuple[int, int]]:
+def _stretches(messages: DataFrame) -> DataFrame:
+    """The number of ``messages`` and the ``checksum`` of their ids for every ``ROWS_PER_MARK`` rows of a file."""
+    return messages.groupBy("file_name", "topic", F.expr(_THROUGH_ROW)).agg(
+        F.count("*").alias("messages"), F.bit_xor("message_id").alias("checksum")
+    )
+
+
+def _tally(counted: DataFrame) -> dict[str, tuple[int, int]]:
     """Count and checksum by topic. Where those of the sent and the arrived agree, no ids need to be compared."""
-    rows = messages.groupBy("topic").agg(F.count("*"), F.bit_xor("message_id")).collect()
+    rows = counted.groupBy("topic").agg(F.sum("messages"), F.bit_xor("checksum")).collect()
     return {topic: (count, checksum) for topic, count, checksum in rows}
 
 
-def _marks(offered: DataFrame, refused: DataFrame) -> DataFrame:
-    """Delivered and refused messages for every ``ROWS_PER_MARK`` rows of a file."""
-    counted = offered.selectExpr("file_name", "position", "1 AS delivered", "0 AS refused")
+def _marks(stretches: DataFrame, refused: DataFrame) -> DataFrame:
+    """Delivered and refused messages for each of the offered :func:`_stretches`."""
+    counted = stretches.selectExpr("file_name", "through_row", "messages AS delivered", "0 AS refused")
     return (
-        counted.union(refused.selectExpr("file_name", "position", "-1", "1"))
-        .groupBy("file_name", F.expr(f"((position - 1) div {ROWS_PER_MARK} + 1) * {ROWS_PER_MARK} AS through_row"))
+        counted.union(refused.selectExpr("file_name", _THROUGH_ROW, "-1", "1"))
+        .groupBy("file_name", "through_row")
         .agg(F.sum("delivered").alias("delivered"), F.sum("refused").alias("refused"))
     )
 

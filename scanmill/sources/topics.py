@@ -56,8 +56,11 @@ class FolderBroker:
         folders = {topic: self._folder(messages.sparkSession, topic) for topic in topics}
         append_routed(messages.select("topic", "message_id", "received_at", "payload"), "topic", folders, batch)
 
-    def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return self._folder(spark, topic).read(MESSAGE_SCHEMA)
+    def read(self, spark: SparkSession, topic: str, batch_names: Sequence[str] | None = None) -> DataFrame:
+        return self._folder(spark, topic).read(MESSAGE_SCHEMA, batch_names)
+
+    def batch_names(self, spark: SparkSession, topic: str) -> list[str]:
+        return self._folder(spark, topic).batch_names()
 
     def receipts(self, spark: SparkSession, topic: str, batch: Batch, since: float) -> DataFrame:
         return self._folder(spark, topic).read("message_id bigint", [batch.name]).withColumn("topic", F.lit(topic))
@@ -69,6 +72,21 @@ class FolderBroker:
         return BatchFolder(spark, f"{self.root}/{topic}")
 
 
+class FolderConsumer:
+    """Follows topics that are kept in folders. A batch never changes once it is there, so each is read only once."""
+
+    def __init__(self, broker: FolderBroker):
+        self._broker = broker
+        self._seen: dict[str, set[str]] = {}
+
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The messages that have arrived in a topic since the call before."""
+        seen = self._seen.setdefault(topic, set())
+        new = [name for name in self._broker.batch_names(spark, topic) if name not in seen]
+        seen.update(new)
+        return self._broker.read(spark, topic, new)
+
+
 @dataclass(frozen=True)
 class KafkaBroker:
     """Topics on Kafka, through Spark's ``spark-sql-kafka`` package. Sending is at least once.
@@ -110,7 +128,7 @@ class KafkaBroker:
         return {"kafka.bootstrap.servers": self.servers} | defaults | self.options
 
 
-def read_decoded(spark: SparkSession, broker: Broker, topics: Sequence[str], schema: str) -> DataFrame:
+def read_decoded(spark: SparkSession, broker: Broker | FolderConsumer, topics: Sequence[str], schema: str) -> DataFrame:
     """What a consumer finds: each message's ``topic``, its sorted ``message_keys``, and the fields of ``schema``."""
     messages = reduce(
         DataFrame.union, (broker.read(spark, topic).withColumn("topic", F.lit(topic)) for topic in topics)

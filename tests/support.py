@@ -3,8 +3,9 @@
 import io
 import math
 import os
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+import re
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from scanmill.session import build_session
 from scanmill.sources import storage
@@ -138,6 +140,26 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_passes() -> Iterator[Callable[[str], int]]:
+    """Gives a function that tells how many actions of the block scanned files whose path contains a pattern."""
+    actions = {ClassicDataFrame: ("collect", "count", "checkpoint"), DataFrameWriter: ("save", "json")}
+    scanned = []
+
+    def recording(action: Callable) -> Callable:
+        def run(target, *args, **options):
+            scanned.append((target._df if isinstance(target, DataFrameWriter) else target).inputFiles())
+            return action(target, *args, **options)
+
+        return run
+
+    with ExitStack() as patches:
+        for kind, names in actions.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(kind, name, recording(getattr(kind, name))))
+        yield lambda pattern: sum(any(re.search(pattern, path) for path in paths) for paths in scanned)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:

@@ -19,16 +19,18 @@ from scanmill.plans.publish import PublishPolicy, publish_folder, publish_points
 from scanmill.sources import parquet_folder
 from scanmill.sources.arrow_json import json_objects
 from scanmill.sources.batch_folder import Batch
+from scanmill.sources.tables import store
 from scanmill.sources.topics import (
     METADATA_TOPIC,
     POINT_TOPIC,
     FolderBroker,
+    FolderConsumer,
     KafkaBroker,
     from_kafka_records,
     kafka_receipts,
     to_kafka_records,
 )
-from tests.support import Stop, messages_of, points_of, rows_of, stopping_at
+from tests.support import Stop, counting_passes, messages_of, points_of, rows_of, stopping_at
 
 
 @pytest.fixture
@@ -269,6 +271,47 @@ def test_a_stopped_run_is_resumed_wave_by_wave(spark, broker, folder, tmp_path,
     assert sorted(row["n"] for row in received(spark, broker, POINT_TOPIC)) == list(range(20))
 
 
+def test_a_point_table_is_read_once_to_count_and_once_to_encode(spark, broker, folder):
+    points = store(points_of(spark, [{}] * 10), str(folder / "points"))
+    with counting_passes() as passes_over:
+        delivery = publish_points(points, broker, policy=PublishPolicy(row_cap=3))
+    assert (delivery.delivered, delivery.cut_rows) == (3, 7)
+    assert (passes_over("/tables/points/"), passes_over("/messages/wave=0/")) == (2, 3)
+
+
+def test_a_later_run_counts_what_it_offers_once_and_skips_finished_waves(spark, broker, tmp_path):
+    points, outbox = spark.range(25_000).selectExpr("'run' AS source_file", "id AS point_id", "id AS n"), str(tmp_path)
+    first = publish_points(points, ChoosyBroker(broker.root), outbox_dir=outbox)
+    with counting_passes() as passes_over:
+        second = publish_points(points, broker, outbox_dir=outbox)
+    # Once to send them and once to count them.
+    assert passes_over("/refused/batch=") == 2
+    halves = {10_000: 5000, 20_000: 5000, 30_000: 2500}
+    assert {row[1:] for row in first.progress.collect()} == {(mark, half, half) for mark, half in halves.items()}
+    assert {row[1:] for row in second.progress.collect()} == {(mark, half, 0) for mark, half in halves.items()}
+
+    with mock.patch.object(FolderBroker, "send") as send:
+        third = publish_points(points, broker, outbox_dir=outbox)
+    assert not send.called and third.success and third.progress.isEmpty()
+    assert counts(third)["run.parquet"] == (25_000, 0, 0, False)
+
+
+def test_file_sizes_include_copies_and_rows_without_a_file_or_an_id(spark, broker):
+    rows = [{"point_id": 1}, {"point_id": 1}, {"point_id": 2**50}, {"point_id": None}, {"source_file": None}]
+    delivery = publish_points(points_of(spark, rows), broker)
+    sizes = {row.file_name: (row.file_rows, row.delivered) for row in delivery.files.collect()}
+    assert sizes == {"run.parquet": (4, 3), None: (1, 0)}
+
+
+def test_a_consumer_gets_each_message_once(spark, broker):
+    consumer, reads = FolderConsumer(broker), []
+    for writer, payloads in {"z": ["a", "a"], "y": [], "x": [None]}.items():
+        broker.send(messages_of(spark, payloads).withColumn("topic", F.lit("t")), ["t"], Batch(writer))
+        reads.append(consumer.read(spark, "t"))
+    assert [[row.payload for row in rows.collect()] for rows in reads] == [["a", "a"], [], [None]]
+    assert consumer.read(spark, "unused").isEmpty()
+
+
 @given(st.lists(st.tuples(st.none() | st.text(), st.none() | st.lists(st.none() | st.text())), min_size=2))
 def test_strings_and_lists_survive_encoding_by_the_column(rows):
     columns = [pa.array(cells, kind)[1:] for cells, kind in zip(zip(*rows), (pa.string(), pa.list_(pa.string())))]
