retract_corrupt_frames: find and correct the voxels in one pass

Symptom: Storing 3.5 million points and retracting their corrupt frames read 24.9 million rows and shuffled 770 MB.
Evidence: The event log shows one scan of the whole point store to count losses and another to sum the same voxels, a scan and join of the new voxel table to return rows just computed, and a 155 MB shuffle to gather points that were already stored by district.
Fix: Each step keeps what the one before found. Judging the frames also lists their districts, one aggregation there gives the losses and new sums for both the table and the result, and the remaining points are rewritten as they lie. Frames given without districts are still searched for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 753 -> 738 s, shuffle 6.24 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.69 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3963 -> 3188 s, shuffle 46.82 -> 32.81 GB, spill 0.00 -> 0.00 GB, read 26.16 -> 22.05 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 785 -> 712 s, shuffle 6.41 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.77 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,6 +1,8 @@
 """Frames, the single sweeps of a scanner, and the headers that describe them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanmill.functions.numeric import AXES, holds, is_finite, length
@@ -26,18 +28,33 @@ def with_sensor_range(points: DataFrame, headers: DataFrame) -> DataFrame:
     return attach(points, poses, ["frame_id"], "left").withColumn("sensor_range", distance).drop("pose")
 
 
-def dirty_shares(points: DataFrame, rules: PointRules = DEFAULT_RULES, once: bool = False) -> DataFrame:
-    """Each frame's ``frame_dirty_share``: its invalid rows divided by all its rows. Copies may count just ``once``."""
+def dirty_shares(
+    points: DataFrame, rules: PointRules = DEFAULT_RULES, once: bool = False, places: Sequence[str] = ()
+) -> DataFrame:
+    """Each frame's ``frame_dirty_share``: its invalid rows divided by all its rows. Copies may count just ``once``.
+
+    A frame is listed, with the share of the whole, for each of its values in the columns ``places``. Invalid rows
+    have no place, and are listed under null.
+    """
     judged = points.where(F.col("frame_id").isNotNull()).withColumn("is_dirty", ~holds(rules.accepts()))
-    counted = distinct_points(judged, "frame_id", "is_dirty") if once else judged
-    return counted.groupBy("frame_id").agg((F.count_if("is_dirty") / F.count("*")).alias("frame_dirty_share"))
+    counted = distinct_points(judged, "frame_id", "is_dirty", *places) if once else judged
+    dirty, rows = F.count_if("is_dirty"), F.count("*")
+    if places:
+        dirty, rows = (F.sum(count).over(Window.partitionBy("frame_id")) for count in (dirty, rows))
+    place = (F.when(~F.col("is_dirty"), F.col(name)).alias(name) for name in places)
+    return counted.groupBy("frame_id", *place).agg((dirty / rows).alias("frame_dirty_share"))
 
 
 def corrupt_frames(
-    points: DataFrame, max_share: float = MAX_DIRTY_SHARE, rules: PointRules = DEFAULT_RULES, once: bool = False
+    points: DataFrame,
+    max_share: float = MAX_DIRTY_SHARE,
+    rules: PointRules = DEFAULT_RULES,
+    once: bool = False,
+    places: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``frame_id`` of each frame in which more than ``max_share`` of the rows are invalid."""
-    return dirty_shares(points, rules, once).where(F.col("frame_dirty_share") > max_share).select("frame_id")
+    """The ``frame_id``, and any ``places``, of each frame in which more than ``max_share`` of the rows are invalid."""
+    shares = dirty_shares(points, rules, once, places)
+    return shares.where(F.col("frame_dirty_share") > max_share).select("frame_id", *places)
 
 
 def sound_points(points: DataFrame, max_share: float = MAX_DIRTY_SHARE, rules: PointRules = DEFAULT_RULES) -> DataFrame:

@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmill.functions.grid import VOXEL, VOXEL_SIZE, voxel_district, voxel_indices
-from scanmill.operators.skew import attach
+from scanmill.operators import skew
+from scanmill.operators.skew import attach, broadcast_if_few
 from scanmill.operators.voxels import BASIC_MEANS, add_sums, means_of_sums, voxel_sums
 from scanmill.sources.batch_folder import Batch
+from scanmill.sources.tables import unsorted_writes
 from scanmill.sources.versioned_table import VersionedTable
 from scanmill.workspace import materialize_table
 
+DISTRICT = "district"
+
+# With Spark's default settings, a task reads at most so many small files.
+_FILES_PER_TASK = 32
+
 
 class VoxelStore:
     """Keeps sums and counts, not means, so that batches add up exactly. A batch writes only its own voxels.
@@ -54,22 +61,49 @@ class PointStore:
         self.points.append(points.select("*", *voxel_indices(self.voxels.size)), batch)
         self.voxels.add(points, batch)
 
-    def retract_frames(self, frames: DataFrame) -> DataFrame:
+    def with_district(self, points: DataFrame) -> DataFrame:
+        """Add the ``DISTRICT`` in which a valid point is stored."""
+        indexed = points.select("*", *voxel_indices(self.voxels.size, "double"))
+        return indexed.withColumn(DISTRICT, voxel_district()).drop(*VOXEL)
+
+    def retract_frames(self, frames: DataFrame, located: bool = False) -> DataFrame:
         """Delete the points of the given ``frame_id`` values and correct their voxels.
 
+        The whole store is searched for the frames, unless they come ``located``: listed with every ``DISTRICT`` that
+        holds a point of theirs.
+
         Returns the voxels that lost points, with ``removed_points`` and what is left of them. They are summed anew
         from the remaining points rather than by subtraction, and the points go last, so a retraction that is
         repeated, or resumed after a stop, comes to the same result.
         """
-        frames = materialize_table(frames.select("frame_id"))
-        doomed = attach(self.points.read(), frames, ["frame_id"], "left_semi")
-        losses = materialize_table(doomed.groupBy(*VOXEL).agg(F.count("*").alias("removed_points")))
-        districts, sums = self.points.shards_of(losses), self.voxels.table
+        frames = materialize_table(frames.select("frame_id", DISTRICT) if located else self._locate(frames))
+        frames = frames.where(F.col(DISTRICT).isNotNull())
+        count, reached = frames.agg(F.count("*"), F.collect_set(DISTRICT)).first()
+        doomed = broadcast_if_few(frames.select("frame_id"), count)
+        changes = materialize_table(self._changes(self.points.read(shards=reached), doomed))
+        districts, sums = self.points.shards_of(changes), self.voxels.table
         if districts:
-            remaining = attach(self.points.read(shards=districts), frames, ["frame_id"], "left_anti")
-            corrected = voxel_sums(attach(remaining, losses, VOXEL, "left_semi"), self.voxels.means, self.voxels.size)
-            untouched = attach(sums.read(shards=districts), losses, VOXEL, "left_anti")
-            sums.replace(untouched.unionByName(corrected), districts)
-            self.points.replace(remaining, districts)
-        left = losses.join(sums.read(shards=districts), list(VOXEL), "left").fillna(0, "points")
-        return means_of_sums(left, self.voxels.means)
+            untouched = attach(sums.read(shards=districts), changes.select(*VOXEL), VOXEL, "left_anti")
+            sums.replace(untouched.unionByName(changes.where("points > 0").drop("removed_points")), districts)
+            remaining = attach(self.points.read(shards=districts), doomed, ["frame_id"], "left_anti")
+            # A broadcast join leaves the points as they are stored, gathered by district.
+            with unsorted_writes(self.points.spark, _FILES_PER_TASK):
+                self.points.replace(remaining, districts, gathered=count <= skew.MAX_BROADCAST_ROWS)
+        return means_of_sums(changes, self.voxels.means)
+
+    def _locate(self, frames: DataFrame) -> DataFrame:
+        found = attach(self.points.read(), materialize_table(frames.select("frame_id")), ["frame_id"], "left_semi")
+        return found.select("frame_id", voxel_district().alias(DISTRICT)).distinct()
+
+    def _changes(self, points: DataFrame, frames: DataFrame) -> DataFrame:
+        """For each voxel with points of the frames, their number as ``removed_points``, and the sums of the others."""
+        marked = attach(points, frames.distinct().withColumn("removed", F.lit(1)), ["frame_id"], "left")
+        sources = self.voxels.means.values()
+        kept = {f"kept_{name}": F.when(F.col("removed").isNull(), F.col(name)) for name in sources}
+        sums = voxel_sums(marked.withColumns(kept), {name: name for name in ("removed", *kept)}, self.voxels.size)
+        return sums.where("count_removed > 0").selectExpr(
+            *VOXEL,
+            "count_removed AS removed_points",
+            "points - count_removed AS points",
+            *(f"{kind}_kept_{name} AS {kind}_{name}" for name in sources for kind in ("sum", "count")),
+        )

@@ -12,7 +12,7 @@ from scanmill.operators.frames import corrupt_frames
 from scanmill.operators.voxels import diff_voxels, means_of_sums, voxel_sums
 from scanmill.plans.frame_catalog import FrameCatalog
 from scanmill.plans.tiled_table import TiledTable
-from scanmill.plans.voxel_store import PointStore
+from scanmill.plans.voxel_store import DISTRICT, PointStore
 from scanmill.queries.shared import CUTOFF, JUDGED_ROWS, VALID_ROWS, load_points, load_valid, voxel_id_sql
 from scanmill.sources.batch_folder import Batch
 from scanmill.sources.dataset import load
@@ -86,7 +86,8 @@ def retract_corrupt_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all valid points and their voxels, delete the frames found corrupt, and list the corrected voxels."""
     stored = PointStore(spark, work_folder(spark, "point-store"))
     stored.add(load_valid(spark, data_dir), Batch("points"))
-    return stored.retract_frames(corrupt_frames(load_points(spark, data_dir)))
+    frames = corrupt_frames(stored.with_district(load_points(spark, data_dir)), places=[DISTRICT])
+    return stored.retract_frames(frames, located=True)
 
 
 CORRECTED_VOXELS_SQL = f"""

@@ -115,10 +115,12 @@ class VersionedTable:
         scattered = not gathered and (into is None or len(into) > _FEW_SHARDS)
         self._commit(rows, piles, batch, gather=bool(piles) or scattered)
 
-    def replace(self, rows: DataFrame, shards: Collection[str], batch: Batch | None = None) -> None:
-        """Make ``rows`` the new content of ``shards``."""
+    def replace(
+        self, rows: DataFrame, shards: Collection[str], batch: Batch | None = None, gathered: bool = False
+    ) -> None:
+        """Make ``rows`` the new content of ``shards``. Having them ``gathered`` by shard saves a shuffle."""
         dropped = {shard: folders for shard, folders in self._manifest()["shards"].items() if shard in shards}
-        self._commit(rows, dropped, batch, gather=True)
+        self._commit(rows, dropped, batch, gather=not gathered)
 
     def _commit(self, rows: DataFrame, dropped: Layout, batch: Batch | None, gather: bool) -> int:
         """Add ``rows`` and leave out the ``dropped`` folders, as one version. Returns the newest version."""

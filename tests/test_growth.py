@@ -24,7 +24,9 @@ from scanmill.operators.voxels import majority_class
 from scanmill.plans.object_table import build_object_table
 from scanmill.plans.publish import publish_points
 from scanmill.plans.quarantine import split_by_verdict
+from scanmill.plans.voxel_store import PointStore
 from scanmill.queries.spatial import aligned_voxel_table
+from scanmill.sources.batch_folder import Batch
 from scanmill.sources.dataset import HEADER_SCHEMA, POINT_SCHEMA
 from scanmill.sources.enriched_lines import FEATURE_FIELDS, write_enriched
 from scanmill.sources.legends import LEGEND_SCHEMA
@@ -158,6 +160,15 @@ def test_refused_messages_are_kept_without_shuffling_their_texts(session, plans_
     assert sorted(row.point_id for row in arrived.collect()) == list(range(1, 201))
 
 
+def test_a_retraction_rewrites_whole_points_without_shuffling_them(session, plans_writing, tmp_path):
+    store = PointStore(session, str(tmp_path))
+    store.add(points_of(session, ({"frame_id": n % 2, "x": 50.0 * n} for n in range(8))), Batch("points"))
+    plans = plans_writing("point_id")
+    store.retract_frames(points_of(session, [{"frame_id": 1}]))
+    assert list(map(shuffles, plans)) == [0]
+    assert store.points.read().count() == len(store.points.read().inputFiles()) == 4
+
+
 def test_the_time_check_takes_more_tasks_for_more_points(session, small_tasks):
     rows = ({"point_id": n << 14, "ts": NOON - timedelta(seconds=n % 2)} for n in range(600))
     faults = find_time_faults(points_of(session, rows))

@@ -1,5 +1,6 @@
 """Stored tables: versions, repeated batches, and stops in the middle of a write."""
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,20 +8,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanmill.functions.grid import voxel_id, voxel_indices
+from scanmill.operators import skew
 from scanmill.operators.features import enrich
+from scanmill.operators.frames import corrupt_frames
+from scanmill.operators.validation import valid_points
 from scanmill.operators.voxels import FEATURE_MEANS, downsample
 from scanmill.plans.frame_catalog import FrameCatalog
 from scanmill.plans.quarantine import split_by_verdict
 from scanmill.plans.tiled_table import TiledTable
-from scanmill.plans.voxel_store import PointStore, VoxelStore
-from scanmill.queries.lake import FRAME_CATALOG_SQL
+from scanmill.plans.voxel_store import DISTRICT, PointStore, VoxelStore
+from scanmill.queries.lake import FRAME_CATALOG_SQL, retract_corrupt_frames
 from scanmill.queries.shared import load_valid
 from scanmill.sources import pcd, storage
 from scanmill.sources.batch_folder import Batch, BatchFolder
 from scanmill.sources.dataset import load
 from scanmill.sources.versioned_table import VersionedTable
 from scanmill.workspace import LoopState, shared_folder
-from tests.support import Stop, assert_same_rows, points_of, rows_of, rows_on_disk, run_sql, stopping_at
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    counting_passes,
+    points_of,
+    rows_of,
+    rows_on_disk,
+    run_sql,
+    session_with,
+    stopping_at,
+)
 
 
 def ids(rows) -> list[int]:
@@ -115,6 +129,45 @@ def test_a_retraction_can_be_resumed_and_repeated(spark, tmp_path):
     assert {row.voxel_id: row.mean_x for row in store.voxels.read().collect()} == {"0_0_0": 0.03, "70_0_0": 7.0}
 
 
+def test_a_retraction_reads_only_the_districts_of_its_frames_and_their_voxels_once(spark, tmp_path):
+    rows = [{"frame_id": 1}, {"frame_id": 1, "z": None}, {"frame_id": 2}, {"frame_id": 2, "x": 500.0}]
+    points_of(spark, rows).write.parquet(str(tmp_path / "lidar_points.parquet"))
+    with counting_passes() as passes_over:
+        assert retract_corrupt_frames(spark, str(tmp_path)).collect() == [("0_0_0", 1, 1, 0.0, 0.0, 0.0, 100.0)]
+    assert [passes_over(path) for path in ("/points/data/", "/voxels/data/", "_shard=5_0")] == [2, 1, 0]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_located_frames_are_retracted_from_all_their_districts(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up faults. Frame 2 has a tenth of invalid rows, which is allowed, and frame 3 has no valid row at all.
+    rows = [
+        *({"frame_id": 1, "x": x} for x in (99.94, 99.96, -0.06, math.nan, -math.inf, 1e300, None)),
+        *[{"frame_id": 1, "point_id": 50}] * 2,
+        *[{"frame_id": 2, "point_id": 60, "x": 99.96}] * 9,
+        *({"frame_id": frame, "x": 700.0, "intensity": -1.0} for frame in (2, 3, None)),
+        {"frame_id": None, "point_id": 70},
+    ]
+    store, points = PointStore(session, str(tmp_path)), points_of(session, rows)
+    store.add(valid_points(points), Batch("points"))
+    frames = corrupt_frames(store.with_district(points), places=[DISTRICT])
+
+    changed = {row[:3] for row in store.retract_frames(frames, located=True).collect()}
+    assert changed == {("999_0_0", 1, 0), ("1000_0_0", 1, 9), ("-1_0_0", 1, 0), ("0_0_0", 2, 1)}
+    assert store.retract_frames(frames, located=True).isEmpty()
+    assert (store.points.latest_version(), store.voxels.table.latest_version()) == (2, 2)
+    assert ids(store.points.read()) == [60] * 9 + [70]
+    assert {row[:2] for row in store.voxels.read().collect()} == {("1000_0_0", 9), ("0_0_0", 1)}
+
+
+def test_frames_to_retract_may_be_repeated_null_or_unknown(spark, tmp_path):
+    store = PointStore(spark, str(tmp_path))
+    store.add(points_of(spark, ({"frame_id": frame} for frame in (1, None, 2))), Batch("points"))
+    changed = store.retract_frames(points_of(spark, ({"frame_id": frame} for frame in (1, 1, None, 9))))
+    assert [row[:3] for row in changed.collect()] == [("0_0_0", 2, 1)] and ids(store.points.read()) == [3]
+
+
 def test_new_columns_do_not_rewrite_old_files(spark, tmp_path):
     table, points = TiledTable(spark, str(tmp_path)), points_of(spark, [{"x": -0.5}, {"x": 100.0}])
     table.append(points.select("x", "y"))
