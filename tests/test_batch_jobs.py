@@ -11,9 +11,10 @@ from scanmill.queries.features import brightness_histogram, distance_range_filte
 from scanmill.queries.shared import load_valid
 from scanmill.queries.voxels import downsample_valid_points
 from scanmill.sources.enriched_lines import FEATURE_FIELDS, FEATURE_TYPES, write_enriched
+from scanmill.sources.record_folders import RecordFolders
 from tests import brute_force, expected_uploads
 from tests.awkward import upload_files, write_files
-from tests.support import Stop, assert_same_rows, stopping_at, table_rows
+from tests.support import Stop, assert_same_rows, counting_passes, stopping_at, table_rows
 
 
 @pytest.fixture
@@ -101,6 +102,32 @@ def test_all_stages_in_one_go(spark, tmp_path):
     assert not run.success and "did not convert" in run.failures[0]
 
 
+def cloud_of(*vertices: str) -> bytes:
+    """A made-up cloud without intensity or colours. Each vertex has x, y, z and a class."""
+    properties = (f"property float {name}" for name in (*"xyz", "classification"))
+    header = ["ply", "format ascii 1.0", f"element vertex {len(vertices)}", *properties, "end_header"]
+    return "\n".join([*header, *vertices, ""]).encode()
+
+
+@pytest.mark.parametrize("clean, voxels", [(2, 1), (0, 0)])
+def test_stage_counts_come_from_the_passes_that_do_the_work(spark, tmp_path, clean, voxels):
+    files = {"a.ply": cloud_of(*["1 2 3 1"] * clean, "nan 2 3 1"), "b_metadata.ply": cloud_of("1 2 3 1")}
+    with counting_passes() as passes_over:
+        run = run_all_stages(spark, write_files(tmp_path / "in", files), str(tmp_path / "voxels"))
+    published = {"converted": clean + 2, "cut": 0, "published": clean + 1}
+    assert run.counts == published | {"clean": clean, "dirty": 1, "voxels": voxels}
+    assert passes_over("/clean/batch=") == (1 if clean else 0)
+    assert passes_over("/progress/run=1/") == 1
+
+
+def test_records_missing_from_the_clean_folder_stop_the_run(spark, tmp_path, monkeypatch):
+    append = RecordFolders.append
+    monkeypatch.setattr(RecordFolders, "append", lambda folders, rows, batch: append(folders, rows.limit(1), batch))
+    uploads = write_files(tmp_path / "in", {"a.ply": cloud_of("1 2 3 1", "4 5 6 1")})
+    with pytest.raises(RuntimeError, match="lost or repeated"):
+        run_all_stages(spark, uploads, str(tmp_path / "voxels"))
+
+
 def test_all_stages_on_an_empty_folder(spark, tmp_path):
     run = run_all_stages(spark, write_files(tmp_path / "in", {}), str(tmp_path / "voxels"))
     assert run.table.isEmpty() and set(run.counts.values()) == {0}
